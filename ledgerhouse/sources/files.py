@@ -1,0 +1,83 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as a Hadoop object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of a table's ``column=value`` subfolders."""
+    prefix = f"{column}="
+    names = child_names(spark, folder)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file that appears either whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """Read a file made by `write_note`."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A new, uniquely named folder. Only folders made this way are ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the Spark application ends."""
+        self._file_system.deleteOnExit(self._location)

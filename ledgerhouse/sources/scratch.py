@@ -1,0 +1,65 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerhouse.session import runs_locally
+from ledgerhouse.sources.files import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a local session may go without one; it falls back on the machine's temporary folder.
+    """
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not runs_locally(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = OwnFolder(spark, shared_root(spark), "ledgerhouse")
+    folder.remove_on_exit()
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    Use it around work whose results are stored elsewhere, so that a long-lived application does
+    not pile up intermediate files.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a frame once, cutting its lineage.
+
+    Unlike `DataFrame.checkpoint` this stores Parquet, so later reads prune columns and the planner
+    knows the true size when it chooses how to join.
+    """
+    path = f"{scratch_dir(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
