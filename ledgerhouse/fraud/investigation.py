@@ -83,7 +83,7 @@ def compromised_terminals(
 
     frauds = window.apply(events.where(~is_visit), following=Lead(place))
     moves_on = F.when(~here.eqNullSafe(F.col("following.terminal_id")), F.col("following.txn_ts"))
-    frauds = window.reusable(frauds.withColumn("moves_on_at", moves_on).drop("following"))
+    frauds = frauds.withColumn("moves_on_at", moves_on).drop("following")
     visits = window.apply(
         events.where(is_visit).unionByName(frauds, allowMissingColumns=True),
         next_fraud=NextSeen(F.when(~is_visit, place)),

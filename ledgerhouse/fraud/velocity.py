@@ -51,7 +51,7 @@ def velocity_features(txns: DataFrame, feed: DataFrame | None = None) -> DataFra
         "terminals_24h": TrailingSum("_enters", DAY, leaving=F.col("_leaves")),
     }
     return (
-        by_account.apply(by_account.reusable(marked), **measures)
+        by_account.apply(marked, **measures)
         .withColumn("amount_24h", or_zero("amount_24h"))
         .select(*txns.columns, *measures, "new_terminal")
     )

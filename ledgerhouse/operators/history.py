@@ -54,7 +54,7 @@ def scd2_build(changes: DataFrame, log: ChangeLog, window: SlicedWindow | None =
     turns = window.apply(states, _before=Lag("_state"))
     turns = turns.where(~F.col("_state").eqNullSafe(F.col("_before"))).drop("_before")
     return (
-        window.apply(window.reusable(turns), valid_to=Lead(log.time))
+        window.apply(turns, valid_to=Lead(log.time))
         .where(F.col("_state").isNotNull())
         .select(
             surrogate_key(*log.keys, log.time).alias(log.version_key),

@@ -62,7 +62,7 @@ def label_runs(
     reached = window.apply(df, _reach=RunningMax(end_micros(F.col(end)), include_current=False))
     continues = epoch_micros(start) <= F.col("_reach") + micros(gap)
     opening = F.when(continues, None).otherwise(start)
-    return window.apply(window.reusable(reached), run_start=LastSeen(opening)).drop("_reach")
+    return window.apply(reached, run_start=LastSeen(opening)).drop("_reach")
 
 
 def latest_end(end: str) -> Column:

@@ -1,7 +1,7 @@
 """Window calculations that can be finished from per-slice summaries.
 
 `SlicedWindow` cuts the rows of a hot key into consecutive slices. Each measure here says how to
-compute it inside one slice, what a slice must tell the others, and how to combine the two.
+compute it on a whole key, what a slice must tell the others, and how to combine the two.
 """
 
 from abc import ABC, abstractmethod
@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.times import micros
 
-# Helper columns that `SlicedWindow` provides to measures.
+# Columns that `SlicedWindow` provides to summaries: a row's values in the window's order, and its
+# place in the slice counted from either end.
 POSITION = "_position"
 FROM_START = "_from_start"
 FROM_END = "_from_end"
-SLICE = "_slice"
-DELAY = "_delay"
 
 
 class Frames:
@@ -34,6 +33,11 @@ class Frames:
         """The rows in order, for ranking and offset functions."""
         return self._unordered.orderBy(*self._order)
 
+    @cached_property
+    def backwards(self) -> WindowSpec:
+        """The rows in reverse order."""
+        return self._unordered.orderBy(*map(F.desc, self._order))
+
     @cached_property
     def whole(self) -> WindowSpec:
         """Every row."""
@@ -45,8 +49,7 @@ class Frames:
 
     def after(self, include_current: bool = False) -> WindowSpec:
         """The rows behind this one, farthest first: Spark rescans frames that only shrink."""
-        backwards = self._unordered.orderBy(*map(F.desc, self._order))
-        return backwards.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        return self.backwards.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
 
     def older_by(self, delay: int) -> WindowSpec:
         """The rows whose first order column is lower than this row's by at least ``delay``."""
@@ -64,9 +67,13 @@ class Measure(ABC):
     def within(self, rows: Frames) -> Column:
         """The result if ``rows`` covers the whole key."""
 
+
+class RowMeasure(Measure):
+    """A measure that depends only on the order of the rows, not on their times."""
+
     @abstractmethod
-    def summary(self, counted: Column) -> Column:
-        """Aggregate: what other slices need to know about this slice's ``counted`` rows."""
+    def summary(self) -> Column:
+        """Aggregate: what other slices need to know about this one."""
 
     @abstractmethod
     def carry(self, summary: Column, slices: Frames) -> Column:
@@ -74,22 +81,22 @@ class Measure(ABC):
 
     @abstractmethod
     def across(self, rows: Frames, carry: Column) -> Column:
-        """The result if ``rows`` covers one slice. ``carry`` is null for a key that is not cut."""
+        """The result if ``rows`` covers one slice."""
 
 
-class _RowPick(Measure):
+class _RowPick(RowMeasure):
     """The value of one particular row. Boxing it tells a null value from a missing row."""
 
     @cached_property
     def box(self) -> Column:
         return F.struct(self.value.alias("value"))
 
-    def _edge(self, counted: Column, distance: str, size: int) -> Column:
+    def _edge(self, distance: str, size: int) -> Column:
         """Aggregate: the ``size`` rows at one end of a slice, outermost first."""
         if size == 1:
             outermost = F.min_by if distance == FROM_START else F.max_by
-            return F.array(outermost(self.box, F.when(counted, F.col(POSITION))))
-        near = F.when(counted & (F.col(distance) <= size), F.struct(distance, self.box.alias("box")))
+            return F.array(outermost(self.box, POSITION))
+        near = F.when(F.col(distance) <= size, F.struct(distance, self.box.alias("box")))
         return F.sort_array(F.collect_list(near))["box"]
 
 
@@ -103,8 +110,8 @@ class Lag(_RowPick):
     def within(self, rows: Frames) -> Column:
         return F.lag(self.value, self.offset).over(rows.ordered)
 
-    def summary(self, counted: Column) -> Column:
-        return self._edge(counted, FROM_END, self.offset)
+    def summary(self) -> Column:
+        return self._edge(FROM_END, self.offset)
 
     def carry(self, summary: Column, slices: Frames) -> Column:
         tails = F.collect_list(summary).over(slices.ordered.rowsBetween(-self.offset, -1))
@@ -122,8 +129,8 @@ class Lead(_RowPick):
     def within(self, rows: Frames) -> Column:
         return F.lead(self.value).over(rows.ordered)
 
-    def summary(self, counted: Column) -> Column:
-        return self._edge(counted, FROM_START, 1)[0]
+    def summary(self) -> Column:
+        return self._edge(FROM_START, 1)[0]
 
     def carry(self, summary: Column, slices: Frames) -> Column:
         return F.lead(summary).over(slices.ordered)
@@ -142,15 +149,15 @@ class Nth(_RowPick):
     def within(self, rows: Frames) -> Column:
         return F.nth_value(self.value, self.n).over(rows.whole)
 
-    def summary(self, counted: Column) -> Column:
-        return self._edge(counted, FROM_START, self.n)
+    def summary(self) -> Column:
+        return self._edge(FROM_START, self.n)
 
     def carry(self, summary: Column, slices: Frames) -> Column:
         heads = [F.nth_value(summary, place + 1).over(slices.whole) for place in range(self.n)]
-        return F.get(F.flatten(F.array_compact(F.array(*heads))), self.n - 1)
+        return F.get(F.flatten(F.array_compact(F.array(*heads))), self.n - 1)["value"]
 
     def across(self, rows: Frames, carry: Column) -> Column:
-        return F.when(carry.isNull(), self.within(rows)).otherwise(carry["value"])
+        return carry
 
 
 class Final(_RowPick):
@@ -159,17 +166,17 @@ class Final(_RowPick):
     def within(self, rows: Frames) -> Column:
         return F.last(self.value).over(rows.whole)
 
-    def summary(self, counted: Column) -> Column:
-        return self._edge(counted, FROM_END, 1)[0]
+    def summary(self) -> Column:
+        return self._edge(FROM_END, 1)[0]["value"]
 
     def carry(self, summary: Column, slices: Frames) -> Column:
         return F.last(summary).over(slices.whole)
 
     def across(self, rows: Frames, carry: Column) -> Column:
-        return F.when(carry.isNull(), self.within(rows)).otherwise(carry["value"])
+        return carry
 
 
-class _Running(Measure):
+class _Running(RowMeasure):
     """A value accumulated from one end of the key up to the current row."""
 
     def __init__(self, value: Column | str, include_current: bool = True) -> None:
@@ -183,8 +190,8 @@ class LastSeen(_Running):
     def within(self, rows: Frames) -> Column:
         return F.last(self.value, ignorenulls=True).over(rows.before(self.include_current))
 
-    def summary(self, counted: Column) -> Column:
-        return F.max_by(self.value, F.when(counted & self.value.isNotNull(), F.col(POSITION)))
+    def summary(self) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), F.col(POSITION)))
 
     def carry(self, summary: Column, slices: Frames) -> Column:
         return F.last(summary, ignorenulls=True).over(slices.before())
@@ -199,8 +206,8 @@ class NextSeen(_Running):
     def within(self, rows: Frames) -> Column:
         return F.last(self.value, ignorenulls=True).over(rows.after(self.include_current))
 
-    def summary(self, counted: Column) -> Column:
-        return F.min_by(self.value, F.when(counted & self.value.isNotNull(), F.col(POSITION)))
+    def summary(self) -> Column:
+        return F.min_by(self.value, F.when(self.value.isNotNull(), F.col(POSITION)))
 
     def carry(self, summary: Column, slices: Frames) -> Column:
         return F.last(summary, ignorenulls=True).over(slices.after())
@@ -215,8 +222,8 @@ class RunningMax(_Running):
     def within(self, rows: Frames) -> Column:
         return F.max(self.value).over(rows.before(self.include_current))
 
-    def summary(self, counted: Column) -> Column:
-        return F.max(F.when(counted, self.value))
+    def summary(self) -> Column:
+        return F.max(self.value)
 
     def carry(self, summary: Column, slices: Frames) -> Column:
         return F.max(summary).over(slices.before())
@@ -231,30 +238,30 @@ class RunningSum(_Running):
     def within(self, rows: Frames) -> Column:
         return _sum_over(self.value, rows.before(self.include_current))
 
-    def summary(self, counted: Column) -> Column:
-        return F.sum(F.when(counted, self.value))
+    def summary(self) -> Column:
+        return F.sum(self.value)
 
     def carry(self, summary: Column, slices: Frames) -> Column:
-        return F.sum(summary).over(slices.before())
+        return _sum_over(summary, slices.before())
 
     def across(self, rows: Frames, carry: Column) -> Column:
-        return self.within(rows) + F.zeroifnull(carry)
+        return self.within(rows) + carry
 
 
-class Total(Measure):
+class Total(RowMeasure):
     """The sum over all rows of the key, skipping nulls, 0 if there is nothing to add."""
 
     def within(self, rows: Frames) -> Column:
         return _sum_over(self.value, rows.whole)
 
-    def summary(self, counted: Column) -> Column:
-        return F.sum(F.when(counted, self.value))
+    def summary(self) -> Column:
+        return F.sum(self.value)
 
     def carry(self, summary: Column, slices: Frames) -> Column:
-        return F.sum(summary).over(slices.whole)
+        return _sum_over(summary, slices.whole)
 
     def across(self, rows: Frames, carry: Column) -> Column:
-        return F.coalesce(carry, self.within(rows))
+        return carry
 
 
 class TrailingSum(Measure):
@@ -263,9 +270,6 @@ class TrailingSum(Measure):
     Spark adds up a sliding frame afresh for every row, which is quadratic for a busy key. This
     takes everything that has entered the span minus everything that has left it, in linear time.
     A row takes away what it brought, unless ``leaving`` says otherwise.
-
-    A span may cover any number of slices, so each row of a hot key sends an echo of itself to the
-    moment it enters and the moment it leaves; a running sum of the echoes is the result.
     """
 
     def __init__(
@@ -282,23 +286,17 @@ class TrailingSum(Measure):
         self.enters_after = 0 if include_now else 1
         self.leaves_after = micros(span) + 1
 
-    @cached_property
-    def _echoed(self) -> Column:
-        entering = F.when(F.col(DELAY) == self.enters_after, self.value)
-        return entering.when(F.col(DELAY) == self.leaves_after, -self.leaving)
-
     def within(self, rows: Frames) -> Column:
         entered = _sum_over(self.value, rows.older_by(self.enters_after))
         return entered - _sum_over(self.leaving, rows.older_by(self.leaves_after))
 
-    def summary(self, counted: Column) -> Column:
-        return F.sum(self._echoed)
-
-    def carry(self, summary: Column, slices: Frames) -> Column:
-        return _sum_over(summary, slices.before())
+    def echoes(self) -> dict[int, Column]:
+        """How a row changes the sum, by the microseconds after its own time at which it does.
 
-    def across(self, rows: Frames, carry: Column) -> Column:
-        return F.coalesce(carry + _sum_over(self._echoed, rows.before(True)), self.within(rows))
+        A span may cover any number of slices, so no summary could stand in for it. Instead each
+        row of a hot key sends these echoes ahead, and the result is their running sum.
+        """
+        return {self.enters_after: self.value, self.leaves_after: -self.leaving}
 
 
 def _sum_over(value: Column, frame: WindowSpec) -> Column:

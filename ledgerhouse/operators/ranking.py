@@ -50,7 +50,7 @@ def rank_in_groups(
     )
     opens_tie, closes_tie = ~value.eqNullSafe(F.col("_was")), ~value.eqNullSafe(F.col("_next"))
     ranked = window.apply(
-        window.reusable(numbered),
+        numbered,
         rank_no=LastSeen(F.when(opens_tie, row_no)),
         dense_rank_no=RunningSum(opens_tie.cast("int")),
         _through=NextSeen(F.when(closes_tie, row_no)),

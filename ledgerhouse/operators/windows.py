@@ -5,184 +5,144 @@ pooled account with a third of all transactions would therefore decide how long
 
 `SlicedWindow` finds such keys in a sample and cuts their rows, in window order, into slices of
 about equal size. Each slice is a window partition of its own. One summary row per slice carries
-what the others need (its last rows, its sum), and the summaries are broadcast back. Ordinary keys
-stay whole, and without any hot key the plan is a plain Spark window.
+what the others need (its last rows, its sum), and the summaries are broadcast back. All other keys
+go through a plain Spark window.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ledgerhouse.functions.times import epoch_micros
 from ledgerhouse.operators.measures import (
-    DELAY,
     FROM_END,
     FROM_START,
     POSITION,
-    SLICE,
     Frames,
     Measure,
+    RowMeasure,
+    RunningSum,
     TrailingSum,
 )
-from ledgerhouse.schemas import TIME
+from ledgerhouse.operators.slicing import Cut, as_number, find_cuts, key_hash, number_slices
 from ledgerhouse.sources.scratch import checkpointed
 
-MIN_SLICE_ROWS_SETTING = "spark.ledgerhouse.window.minSliceRows"
-MIN_SLICE_ROWS = 10_000
-SLICES_PER_TASK = 16
-# Bounds the sample, the cut points and the broadcast summaries, whatever the size of the data.
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 20
-# A key is cut once it would fill this many slices.
-HOT_KEY_SLICES = 4
-
 _CLOCK = "_clock"
 _REAL = "_real"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class SlicedWindow:
     """A window partitioned by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    Each cut is the hash of a hot key followed by the order values at which a slice starts.
-    Results are the same for any cuts; only the balance between tasks depends on them.
+    Results are the same for any ``cuts``; only the balance between tasks depends on them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: tuple[tuple, ...] = ()
+    cuts: tuple[Cut, ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
-        """Choose cuts from a count and a sample of ``rows``.
+        """A window whose cuts suit ``rows``.
 
         Any frame that is distributed roughly like the real input will do, so pass the cheapest:
         the raw feed rather than its deduplicated form.
         """
-        settings = rows.sparkSession.conf
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        row_count = rows.count()
-        slice_rows = max(smallest, row_count // min(tasks * SLICES_PER_TASK, MAX_SLICES))
-        if row_count < HOT_KEY_SLICES * slice_rows:
-            return cls(tuple(keys), tuple(order))
-
-        step = min(SAMPLES_PER_SLICE, slice_rows)
-        place = F.struct(*(_sortable(rows, name).alias(name) for name in order))
-        cuts = (
-            rows.select(*keys, *order)
-            .sample(step / slice_rows, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key"))
-            .agg(F.sort_array(F.collect_list(place)).alias("sample"))
-            .where(F.size("sample") >= HOT_KEY_SLICES * step)
-            .select("key", F.inline(F.filter("sample", lambda _, index: index % step == step - 1)))
-        )
-        return cls(tuple(keys), tuple(order), tuple(map(tuple, cuts.collect())))
+        return cls(tuple(keys), tuple(order), find_cuts(rows, keys, order))
 
     def apply(self, df: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure, all in one shuffle and one sort.
+        """Add one column per measure, all in one shuffle.
 
-        With hot keys ``df`` is read twice. `TrailingSum` needs a time as the first order column.
+        A `TrailingSum` needs a time as the first order column.
         """
         timed = {name: m for name, m in measures.items() if isinstance(m, TrailingSum)}
-        untimed = {name: m for name, m in measures.items() if name not in timed}
-        apply = self._apply_in_slices if self.cuts else self._apply_whole
-        return apply(df, timed, untimed).select(*df.columns, *measures)
-
-    def reusable(self, df: DataFrame) -> DataFrame:
-        """Store a costly frame if `apply` is going to read it twice."""
-        return checkpointed(df) if self.cuts else df
-
-    def _apply_whole(
-        self, df: DataFrame, timed: dict[str, TrailingSum], untimed: dict[str, Measure]
+        by_row = {name: m for name, m in measures.items() if isinstance(m, RowMeasure)}
+        columns = [*df.columns, *measures]
+        if not self.cuts:
+            return self._on_whole_keys(df, timed, by_row).select(*columns)
+
+        df = checkpointed(df)
+        is_hot = key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        ordinary = self._on_whole_keys(df.where(~is_hot), timed, by_row)
+        hot = self._on_slices(df.where(is_hot), timed, by_row)
+        return ordinary.select(*columns).union(hot.select(*columns))
+
+    def _on_whole_keys(
+        self, df: DataFrame, timed: Mapping[str, TrailingSum], by_row: Mapping[str, RowMeasure]
     ) -> DataFrame:
         order = self.order
         if timed:
-            df = df.withColumn(_CLOCK, _sortable(df, order[0]))
-            order = (_CLOCK, *order[1:])
+            df, order = df.withColumn(_CLOCK, as_number(df, order[0])), (_CLOCK, *order[1:])
         frames = Frames(self.keys, order)
         # Row frames come first: their sort also serves the time frames, but not the other way.
-        for measures in filter(None, (untimed, timed)):
+        for measures in filter(None, (by_row, timed)):
             df = df.withColumns({name: m.within(frames) for name, m in measures.items()})
         return df
 
-    def _apply_in_slices(
-        self, df: DataFrame, timed: dict[str, TrailingSum], untimed: dict[str, Measure]
+    def _on_slices(
+        self, df: DataFrame, timed: Mapping[str, TrailingSum], by_row: Mapping[str, RowMeasure]
     ) -> DataFrame:
-        delays = sorted({d for m in timed.values() for d in (m.enters_after, m.leaves_after)})
-        # An echo sorts ahead of the real rows of its moment, so that they all count it.
-        order = (_CLOCK, _REAL, *self.order[1:])
-        rows = self._sliced(df, order, delays)
-        slice_id = F.when(F.col(SLICE).isNotNull(), F.struct(*self.keys, SLICE))
-        carries = self._carries(rows, order, timed, untimed).withColumn("_slice_id", slice_id)
-
-        frames = Frames((*self.keys, SLICE), order)
-        result = (
-            rows.repartition(*self.keys, SLICE)
-            .withColumn("_slice_id", slice_id)
-            .join(F.broadcast(carries.select("_slice_id", "_carry")), "_slice_id", "left")
-            .sortWithinPartitions(*self.keys, SLICE, *order)
-        )
-        for measures in filter(None, (timed, untimed)):
-            columns = {n: m.across(frames, F.col("_carry")[n]) for n, m in measures.items()}
-            result = result.withColumns(columns).where(_REAL)
-        return result
-
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self.cuts}))
-
-    def _sliced(self, df: DataFrame, order: Sequence[str], delays: list[int]) -> DataFrame:
-        """Add the echoes of hot rows and every row's slice number, which is null if not hot."""
-        is_hot = self._is_hot()
-        no_delay = F.lit(None).cast("long")
-        rows = df.withColumns({_CLOCK: _sortable(df, self.order[0]), DELAY: no_delay})
-        if delays:
-            echoes = F.array(no_delay, *(F.lit(delay).cast("long") for delay in delays))
-            rows = rows.withColumn(DELAY, F.explode_outer(F.when(is_hot, echoes)))
-            rows = rows.withColumn(_CLOCK, F.col(_CLOCK) + F.zeroifnull(DELAY))
-        rows = rows.withColumn(_REAL, F.col(DELAY).isNull())
-        rows = rows.withColumn(POSITION, F.struct(F.xxhash64(*self.keys).alias("_key"), *order))
-
+        delays = sorted({delay for measure in timed.values() for delay in measure.echoes()})
         # A burst of rows is also a burst of echoes, so the cuts are echoed too.
-        starts = [(key, first, True, *rest) for key, first, *rest in self.cuts]
-        starts += [(key, at + d, False, *rest) for key, at, *rest in self.cuts for d in delays]
-        return _number_slices(rows, starts, is_hot)
-
-    def _carries(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        timed: dict[str, TrailingSum],
-        untimed: dict[str, Measure],
+        cuts = [(key, at, True, *rest) for key, at, *rest in self.cuts]
+        cuts += [(key, at + d, False, *rest) for key, at, *rest in self.cuts for d in delays]
+        position = [key_hash(self.keys), *map(F.col, self._slice_order)]
+
+        rows = df.withColumns({_CLOCK: as_number(df, self.order[0]), _REAL: F.lit(True)})
+        result = real = number_slices(rows, position, cuts, _SLICE)
+        if timed:
+            echoes = number_slices(self._echoes(rows, timed, delays), position, cuts, _SLICE)
+            sums = {name: RunningSum(f"_echo_{name}") for name in timed}
+            together = real.unionByName(echoes, allowMissingColumns=True)
+            result = self._finish(together, together, sums).where(_REAL)
+        return self._finish(result, real, by_row) if by_row else result
+
+    @property
+    def _slice_order(self) -> tuple[str, ...]:
+        """An echo sorts ahead of the real rows of its moment, so that they all count it."""
+        return _CLOCK, _REAL, *self.order[1:]
+
+    def _echoes(
+        self, rows: DataFrame, timed: Mapping[str, TrailingSum], delays: Sequence[int]
     ) -> DataFrame:
-        """One row per slice of a hot key, with a ``_carry`` field for each measure."""
-        in_slice = Window.partitionBy(*self.keys, SLICE, _REAL)
-        # Spark drops these two windows, and their shuffle, unless a measure refers to them.
-        distances = {
-            FROM_START: F.row_number().over(in_slice.orderBy(*order)),
-            FROM_END: F.row_number().over(in_slice.orderBy(*map(F.desc, order))),
-        }
-        measures = timed | untimed
-        summaries = (
-            rows.where(self._is_hot())
-            .withColumns(distances)
-            .groupBy(*self.keys, SLICE)
-            .agg(
-                F.max(_REAL).alias("_has_rows"),
-                *(m.summary(F.col(_REAL)).alias(f"_of_{name}") for name, m in measures.items()),
+        """For each row and delay, a row at that later moment with what it adds to each sum."""
+        changes = {f"_echo_{name}": measure.echoes() for name, measure in timed.items()}
+        sent = [
+            F.struct(
+                (F.col(_CLOCK) + delay).alias(_CLOCK),
+                *(change.get(delay, F.lit(None)).alias(name) for name, change in changes.items()),
             )
-        )
-        all_slices = Frames(self.keys, [SLICE])
-        slices_with_rows = Frames((*self.keys, "_has_rows"), [SLICE])
-        carries = [
-            m.carry(F.col(f"_of_{n}"), all_slices if n in timed else slices_with_rows).alias(n)
-            for n, m in measures.items()
+            for delay in delays
         ]
-        return summaries.select(*self.keys, SLICE, F.struct(*carries).alias("_carry"))
+        echoes = rows.select(*self.keys, *self.order[1:], F.inline(F.array(*sent)))
+        return echoes.withColumn(_REAL, F.lit(False))
+
+    def _finish(
+        self, rows: DataFrame, summarised: DataFrame, measures: Mapping[str, RowMeasure]
+    ) -> DataFrame:
+        """Add measures to sliced ``rows``, carrying the summaries of ``summarised`` across."""
+        in_slice = Frames((*self.keys, _SLICE), self._slice_order)
+        slices = Frames(self.keys, [_SLICE])
+        slice_id = F.struct(*self.keys, _SLICE).alias("_slice_id")
+        # Spark drops the two row numbers, and their shuffle, unless a summary refers to them.
+        helpers = {
+            POSITION: F.struct(*self._slice_order),
+            FROM_START: F.row_number().over(in_slice.ordered),
+            FROM_END: F.row_number().over(in_slice.backwards),
+        }
+        carried = [m.carry(F.col(f"_of_{n}"), slices).alias(f"_to_{n}") for n, m in measures.items()]
+        carries = (
+            summarised.withColumns(helpers)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*(m.summary().alias(f"_of_{name}") for name, m in measures.items()))
+            .select(slice_id, *carried)
+        )
+        # There is one row per slice, and the number of slices has a fixed bound.
+        joined = rows.select("*", slice_id).join(F.broadcast(carries), "_slice_id", "left")
+        return joined.withColumns({n: m.across(in_slice, F.col(f"_to_{n}")) for n, m in measures.items()})
 
 
 def account_window(*feeds: DataFrame) -> SlicedWindow:
@@ -195,29 +155,3 @@ def account_window(*feeds: DataFrame) -> SlicedWindow:
     for feed in feeds[1:]:
         rows = rows.unionByName(feed, allowMissingColumns=True).select(*columns)
     return SlicedWindow.fit(rows, columns[:1], columns[1:])
-
-
-def _sortable(df: DataFrame, name: str) -> Column:
-    """An order column as a value that survives JSON and can be shifted: times in microseconds."""
-    return epoch_micros(F.col(name)) if df.schema[name].dataType == TIME else F.col(name)
-
-
-def _number_slices(rows: DataFrame, starts: list[tuple], is_hot: Column) -> DataFrame:
-    """Give each hot row the number of ``starts`` at or before its position.
-
-    This is a binary search that finds one bit of the number per projection. Written as a loop
-    inside one expression, it would not be compiled.
-    """
-    position_type = rows.schema[POSITION].dataType
-    ascending = sorted(starts, key=lambda start: [(value is not None, value) for value in start])
-    entries = [dict(zip(position_type.names, start)) for start in ascending]
-
-    rows = rows.withColumn(SLICE, F.when(is_hot, 0))
-    for bit in reversed(range(len(entries).bit_length())):
-        as_json = json.dumps(entries[(1 << bit) - 1 :: 2 << bit], default=str)
-        pivot = F.get(F.from_json(F.lit(as_json), ArrayType(position_type)), SLICE)
-        reached = F.when(pivot <= F.col(POSITION), 1).otherwise(0)
-        rows = rows.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(reached))
-    # The optimiser traces join keys back through projections, and would expand these into an
-    # exponentially large expression. It does not look behind a generator.
-    return rows.withColumn(SLICE, F.explode(F.array(SLICE)))

@@ -57,7 +57,7 @@ def location_jump_as_of(spark: SparkSession, input_dir: str, rule: LocationJump
     )
     txns = latest_deliveries(inputs.bank_txns, "account_id", "txn_ts", "terminal_id")
     located = rules.with_city_as_of(txns.where(has("terminal_id")), inputs.terminal_snapshots, by_terminal)
-    return rules.location_jump(by_account.reusable(located), rule, by_account)
+    return rules.location_jump(located, rule, by_account)
 
 
 def amount_probing(spark: SparkSession, input_dir: str, rule: AmountProbing = AmountProbing()) -> DataFrame:
