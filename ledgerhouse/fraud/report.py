@@ -18,7 +18,8 @@ from ledgerhouse.fraud.rules import (
     with_history,
 )
 from ledgerhouse.functions.times import day_of, instant
-from ledgerhouse.operators.windows import SlicedWindow
+from ledgerhouse.operators.dedup import deliveries_around, latest_deliveries
+from ledgerhouse.operators.windows import SlicedWindow, account_window
 from ledgerhouse.schemas import DATE, LONG, MONEY, TEXT, TIME, TRANSACTION, schema
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import DayTable
@@ -92,7 +93,7 @@ class FraudScreen:
             flags = history_flags(txns, self.terminals, self.thresholds, window)
         else:
             days = set(days)
-            visible = txns.where(_falls_on(widened(days, before=self.thresholds.lookback_days)))
+            visible = txns.where(self._visible_from(days))
             flags = history_flags(visible, self.terminals, self.thresholds, window)
             flags = flags.where(_falls_on(days))
         any_hit = reduce(or_, (F.col(rule.name) for rule in self.thresholds.rules))
@@ -114,6 +115,14 @@ class FraudScreen:
         dated = flagged.withColumn("txn_date", day_of("txn_ts"))
         return one_row_per_hit(dated, RULE_NAMES).select(*REPORT.names)
 
+    def report_from_feed(self, deliveries: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+        """`report` straight from the raw feed, with its repeated and corrected deliveries."""
+        if days is not None:
+            days = set(days)
+            deliveries = deliveries_around(deliveries, self._visible_from(days))
+        txns = latest_deliveries(deliveries, *TRANSACTION.names)
+        return self.report(txns, days, account_window(deliveries))
+
     def refresh(self, mart: DayTable, facts: DayTable, changed_days: Iterable[date]) -> set[date]:
         """Score again the days that changed facts can affect, and return those days."""
         reach = self.thresholds.lookback_days
@@ -122,6 +131,10 @@ class FraudScreen:
             mart.replace(self.report(facts.read(widened(affected, before=reach)), affected), affected)
         return affected
 
+    def _visible_from(self, days: set[date]) -> Column:
+        """Whether a transaction can matter to the report of the given days."""
+        return _falls_on(widened(days, before=self.thresholds.lookback_days))
+
 
 def _falls_on(days: set[date]) -> Column:
     """Whether ``txn_ts`` is on one of the days. The range is there for the scan to skip files by."""

@@ -1,45 +1,46 @@
 """Typed fields from the JSON properties that the card system attaches to a transaction."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Column name, then the field's path in the document and the only JSON type accepted there.
 SCALAR_FIELDS = {
-    "channel": ("$.channel", "STRING"),
-    "entry": ("$.entry", "STRING"),
-    "pin_tries": ("$.pin_tries", "BIGINT"),
-    "device_id": ("$.device.id", "STRING"),
-    "device_known": ("$.device.known", "BOOLEAN"),
+    "channel": ("channel", "STRING"),
+    "pin_tries": ("pin_tries", "BIGINT"),
+    "device_id": ("device.id", "STRING"),
+    "device_known": ("device.known", "BOOLEAN"),
 }
 
+_END_MARK = uuid4().hex
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object without repeated keys, else null.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore read
-    both as the only element of a list and as a member of an object: nothing but white space can
-    follow it in both places.
-    """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(text.rlike(r"\A\s*\{") & alone, F.try_variant_get(wrapped, "$.v", "variant"))
 
+def unpack_props(txns: DataFrame) -> DataFrame:
+    """Replace ``props`` with ``is_valid``, the `SCALAR_FIELDS` and ``check_count``.
 
-def typed_field(document: Column, path: str, sql_type: str) -> Column:
-    """The value at a path if it has exactly that type; ``"3"`` and ``3.0`` are not integers."""
-    found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(found == sql_type, F.try_variant_get(document, path, sql_type))
+    A valid document is exactly one JSON object without repeated keys; any other gives nulls.
+    Spark's parser stops after the first value and ignores what follows. So the text is read as the
+    start of a list, and counts only if the next element is a mark that no document can contain.
+    """
+    listed = F.concat(F.lit("["), "props", F.lit(f',"{_END_MARK}"]'))
+    is_object = F.col("props").rlike(r"\A\s*\{")
+    ends_there = F.try_variant_get("props", "$[1]", "string").eqNullSafe(_END_MARK)
 
+    def field(path: str, sql_type: str) -> Column:
+        return F.when(F.col("is_valid"), F.try_variant_get("props", f"$[0].{path}", sql_type))
 
-def unpack_props(txns: DataFrame) -> DataFrame:
-    """Replace ``props`` with ``is_valid``, the `SCALAR_FIELDS` and ``check_count``."""
-    document = F.col("props")
-    fields = {name: typed_field(document, *field) for name, field in SCALAR_FIELDS.items()}
-    checks = F.try_variant_get(document, "$.checks", "array<variant>")
     return (
-        txns.withColumn("props", json_object(document))
-        .withColumns(
-            {"is_valid": document.isNotNull(), **fields, "check_count": F.array_size(checks)}
-        )
+        txns.withColumn("props", F.when(is_object, F.try_parse_json(listed)))
+        .withColumn("is_valid", ends_there)
+        .withColumns({name: field(path, "variant") for name, (path, _) in SCALAR_FIELDS.items()})
+        .withColumns({name: _exactly(name, kind) for name, (_, kind) in SCALAR_FIELDS.items()})
+        .withColumn("check_count", F.array_size(field("checks", "array<variant>")))
         .drop("props")
     )
+
+
+def _exactly(variant: str, sql_type: str) -> Column:
+    """A variant's value if it has exactly that type; ``"3"`` and ``3.0`` are not integers."""
+    has_type = F.schema_of_variant(variant) == sql_type
+    return F.when(has_type, F.try_variant_get(variant, "$", sql_type))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.money import ratio
 from ledgerhouse.models.traits import TRAITS
+from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.statistics import exact_quantiles
 from ledgerhouse.sources.scratch import checkpointed
 
@@ -62,21 +63,18 @@ def score_amounts(account: pd.DataFrame) -> pd.DataFrame:
 def score_amounts_at_scale(rows: DataFrame) -> DataFrame:
     """`score_amounts` for any number of accounts of any size."""
 
-    def centred_on_median(df: DataFrame, value: str, name: str) -> DataFrame:
-        medians = checkpointed(exact_quantiles(df, ["account_id"], value, {name: 0.5}))
-        return df.join(medians, "account_id")
+    def with_median(df: DataFrame, value: str, name: str) -> DataFrame:
+        medians = exact_quantiles(df, ["account_id"], value, {name: 0.5})
+        return checkpointed(lookup(df, medians, "account_id"))
 
     offset = F.col("cents") - F.col("median")
-    centred = centred_on_median(rows, "cents", "median").withColumn("distance", F.abs(offset))
+    centred = with_median(rows, "cents", "median").withColumn("distance", F.abs(offset))
+    centred = with_median(centred, "distance", "robust_spread")
     moments = centred.groupBy("account_id").agg(
         F.avg(offset.cast("double")).alias("mean"), F.stddev_samp(offset).alias("spread")
     )
-    return (
-        centred_on_median(centred, "distance", "robust_spread")
-        .join(checkpointed(moments), "account_id")
-        .select(
-            *rows.columns,
-            ratio(offset - F.col("mean"), F.col("spread")).alias("z_score"),
-            ratio(offset, F.col("robust_spread")).alias("robust_score"),
-        )
+    return lookup(centred, moments, "account_id").select(
+        *rows.columns,
+        ratio(offset - F.col("mean"), F.col("spread")).alias("z_score"),
+        ratio(offset, F.col("robust_spread")).alias("robust_score"),
     )

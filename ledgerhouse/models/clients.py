@@ -60,9 +60,13 @@ def match_clients(accounts: DataFrame) -> DataFrame:
 
 
 def name_words(name: str) -> Column:
-    """A name's words in lower case, without accents or punctuation; null if it has none."""
-    plain = F.translate(F.lower(name), "".join(_PLAIN), "".join(_PLAIN.values()))
-    words = F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """A name's distinct words in lower case, without accents or punctuation; null if it has none.
+
+    Whatever follows a semicolon is a clerk's remark and no part of the name.
+    """
+    lowered = F.lower(F.substring_index(name, ";", 1))
+    plain = F.regexp_replace(F.translate(lowered, "".join(_PLAIN), "".join(_PLAIN.values())), r"\p{M}", "")
+    words = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
     return F.when(F.size(words) > 0, words)
 
 
@@ -109,9 +113,14 @@ def _phone_links(holders: DataFrame) -> DataFrame:
 
 
 def _nameless_links(holders: DataFrame) -> DataFrame:
-    """Attach each account without a name to one that has both its document and its phone."""
-    numbers = ["document", "phone"]
-    complete = holders.where(has(*numbers))
-    best = F.min(F.struct(F.isnull("words"), "node"))["node"].alias("other")
-    nameless = complete.where(~has("words"))
-    return lookup(nameless, complete.groupBy(*numbers).agg(best), numbers).select("node", "other")
+    """Attach each account without a name to one with its document.
+
+    One that also has its phone is preferred. Otherwise the document must show a single name.
+    """
+    documented = holders.where(has("document"))
+    best = F.min(F.struct(F.isnull("words"), "node"))["node"]
+    name = F.sort_array("words")
+    by_both = documented.groupBy("document", "phone").agg(F.min(F.when(has("words"), F.col("node"))).alias("sure"))
+    by_document = documented.groupBy("document").agg(F.when(F.min(name).eqNullSafe(F.max(name)), best).alias("likely"))
+    nameless = lookup(documented.where(~has("words")), by_both, ["document", "phone"])
+    return lookup(nameless, by_document, "document").select("node", F.coalesce("sure", "likely").alias("other"))

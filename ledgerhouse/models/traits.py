@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.props import unpack_props
 from ledgerhouse.functions.text import trimmed
 from ledgerhouse.functions.txns import has, is_declined, is_type
 from ledgerhouse.operators.dedup import latest_deliveries
@@ -11,6 +10,7 @@ from ledgerhouse.operators.measures import Lag, LastSeen, Nth, RunningSum
 from ledgerhouse.operators.windows import account_window
 from ledgerhouse.schemas import TRANSACTION
 
+_PROPS = "channel string, entry string, pin_tries long, device struct<known: boolean>"
 _FROM_PROPS = ("channel", "entry", "pin_tries", "device_known")
 _DERIVED = ("time_of_day", "size", "size_against_habit", "pace", "after_decline", "moved")
 TRAITS = ("txn_type", "status", "kind", *_FROM_PROPS, *_DERIVED)
@@ -26,7 +26,9 @@ def transaction_traits(deliveries: DataFrame, terminals: DataFrame) -> DataFrame
     transaction. ``size_against_habit`` compares the amount with the account's earlier payments,
     and ``pace`` the pause before the transaction with its usual one, both in powers of e.
     """
-    txns = latest_deliveries(unpack_props(deliveries), *TRANSACTION.names, *_FROM_PROPS)
+    unpacked = deliveries.withColumn("props", F.from_json("props", _PROPS))
+    unpacked = unpacked.select("*", "props.*", F.col("props.device.known").alias("device_known"))
+    txns = latest_deliveries(unpacked, *TRANSACTION.names, *_FROM_PROPS)
     places = terminals.select("terminal_id", "kind", trimmed("city").alias("city"))
     size = F.log1p(F.abs("amount"))
     paid = F.when(is_type("PAYMENT"), size)

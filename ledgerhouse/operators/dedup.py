@@ -33,6 +33,16 @@ def latest_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     return deliveries.groupBy("txn_id").agg(latest).select("txn_id", "row.*")
 
 
+def deliveries_around(deliveries: DataFrame, wanted: Column) -> DataFrame:
+    """A part of the feed that holds every delivery of each transaction with a ``wanted`` one.
+
+    Filtering first would revive deliveries that a correction has moved out of sight. Ids roughly
+    follow time, so a range of them keeps the corrections and still lets the scan skip most files.
+    """
+    lowest, highest = deliveries.where(wanted).agg(F.min("txn_id"), F.max("txn_id")).first()
+    return deliveries.where(F.col("txn_id").between(lowest, highest))
+
+
 def _keep_one(
     df: DataFrame,
     keys: Sequence[str],

@@ -1,20 +1,25 @@
 """Running a caller's own calculation on each group."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import ledgerhouse
-from ledgerhouse.operators.joins import lookup_null_safe
+from ledgerhouse.operators.joins import lookup_group
 from ledgerhouse.sources.scratch import checkpointed
 
 MAX_GROUP_ROWS = 50_000
 
-# Calculations defined in this package travel with the job, so workers need not have it installed.
+Calculation = Callable[[pd.DataFrame], pd.DataFrame]
+
+# Functions defined in this package travel with the job, so workers need not have it installed.
 cloudpickle.register_pickle_by_value(ledgerhouse)
 
 
@@ -25,7 +30,7 @@ class GroupTooLarge(ValueError):
 def apply_per_group(
     df: DataFrame,
     keys: Sequence[str],
-    calculation: Callable[[pd.DataFrame], pd.DataFrame],
+    calculation: Calculation,
     schema: StructType | str,
     for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
@@ -36,13 +41,37 @@ def apply_per_group(
     groups go to ``for_large_groups``, the same calculation written with DataFrame operations.
     """
     rows = checkpointed(df)
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
+    large = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > max_group_rows))
     if large.isEmpty():
-        return rows.groupBy(*keys).applyInPandas(calculation, schema)
+        return _in_pandas(rows, keys, calculation, schema)
     if for_large_groups is None:
         raise GroupTooLarge(f"{large.first()} has more than {max_group_rows} rows")
 
-    ordinary = lookup_null_safe(rows, large, keys, "left_anti")
-    results = ordinary.groupBy(*keys).applyInPandas(calculation, schema)
-    others = for_large_groups(lookup_null_safe(rows, large, keys, "left_semi"))
+    results = _in_pandas(lookup_group(rows, large, keys, "left_anti"), keys, calculation, schema)
+    others = for_large_groups(checkpointed(lookup_group(rows, large, keys, "left_semi")))
     return results.union(others.select(*(F.col(f.name).cast(f.dataType) for f in results.schema)))
+
+
+def _in_pandas(
+    rows: DataFrame, keys: Sequence[str], calculation: Calculation, schema: StructType | str
+) -> DataFrame:
+    """Like `applyInPandas`, but many groups share each Arrow transfer, which suits small ones."""
+    opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) == 1
+    marked = rows.withColumn("_opens_group", opens_group)
+    return marked.mapInPandas(partial(_group_by_group, calculation), schema)
+
+
+def _group_by_group(
+    calculation: Calculation, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    """Cut sorted batches into groups. A batch's last group may go on in the next one."""
+    unfinished = None
+    for batch in batches:
+        rows = pd.concat([unfinished, batch], ignore_index=True)
+        starts = np.flatnonzero(rows["_opens_group"])
+        unfinished, values = rows.iloc[starts[-1] :], rows.drop(columns="_opens_group")
+        groups = (values.iloc[start:end].reset_index(drop=True) for start, end in pairwise(starts))
+        if len(starts) > 1:
+            yield pd.concat(map(calculation, groups))
+    if unfinished is not None:
+        yield calculation(unfinished.drop(columns="_opens_group").reset_index(drop=True))

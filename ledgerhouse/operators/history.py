@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import surrogate_key
 from ledgerhouse.operators.dedup import dedup_latest
-from ledgerhouse.operators.joins import named_in, not_named_in
+from ledgerhouse.operators.joins import lookup_group, not_named_in
 from ledgerhouse.operators.measures import Lag, Lead
 from ledgerhouse.operators.windows import SlicedWindow
 
@@ -75,6 +75,6 @@ def scd2_merge(
     ``all_changes`` is the retained log with the batch in it. The versions alone would not do: they
     have lost the updates that changed nothing, and a late change can give those an effect.
     """
-    affected = named_in(all_changes, batch, *log.keys)
+    affected = lookup_group(all_changes, batch.select(*log.keys).distinct(), log.keys, "left_semi")
     rebuilt = scd2_build(affected, log, log.window(all_changes))
     return not_named_in(history, batch, *log.keys).unionByName(rebuilt)

@@ -20,10 +20,14 @@ def lookup(
     return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
-def lookup_null_safe(
+def lookup_group(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """`lookup` for grouping keys, where null is a value like any other."""
+    """`lookup` for grouping keys, where null is a value like any other.
+
+    Use it also when the result is grouped by the same keys next. After a plain join Spark would
+    save that shuffle by leaving the hot key whole; here the join is on a derived column.
+    """
     group = F.struct(*keys)
     keyed = per_key.withColumn("_group", group).drop(*keys)
     return lookup(rows.withColumn("_group", group), keyed, "_group", how).drop("_group")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import lookup_null_safe
+from ledgerhouse.operators.joins import lookup_group
 
 # Each stratum is dealt into 2**16 lots, so even a trillion rows leave a lot small enough to sort.
 LOT_BITS = 16
@@ -35,7 +35,7 @@ def stratified_sample(
         .where(F.col("_places") > 0)
     )
     return (
-        lookup_null_safe(dealt, open_lots, lot, "inner")
+        lookup_group(dealt, open_lots, lot, "inner")
         .withColumn("_place", F.row_number().over(Window.partitionBy(*lot).orderBy(draw, key)))
         .where(F.col("_place") <= F.col("_places"))
         .select(*df.columns, "stratum_size")

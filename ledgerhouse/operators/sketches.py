@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.joins import lookup_null_safe
+from ledgerhouse.operators.joins import lookup_group
 from ledgerhouse.sources.scratch import checkpointed
 
 # 2**14 registers: a standard error of 0.8% in at most 16 KB.
@@ -53,7 +53,7 @@ def approx_percentiles(
     )
     if summary.where(F.abs("_rough") >= 10 ** (DOUBLE_DIGITS - kind.scale)).isEmpty():
         return summary.select(*keys, "pct", "count", F.col("_rough").cast(kind).alias(value))
-    matches = lookup_null_safe(df.withColumn("_rough", rough), summary, [*keys, "_rough"], "inner")
+    matches = lookup_group(df.withColumn("_rough", rough), summary, [*keys, "_rough"], "inner")
     return matches.groupBy(*keys, "pct", "count").agg(F.min(value).alias(value))
 
 

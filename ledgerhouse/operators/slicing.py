@@ -73,16 +73,18 @@ def number_slices(
     position is replaced by its rank among the cuts' values, and the ranks are the digits of one
     number. Parts that are not needed to tell the cuts apart are skipped.
     """
-    numbered, numbers = rows.withColumn(name, F.lit(0.0)), [0] * len(cuts)
+    numbered, numbers, capacity = rows.withColumn(name, F.lit(0.0)), [0] * len(cuts), 1
     for part, values in zip(position, zip(*cuts)):
         doubles = [_NULL_RANK if value is None else float(value) for value in values]
         edges = sorted({edge for value in doubles for edge in (value, nextafter(value, inf))})
         base = len(edges) + 1
+        if not _fits_double(capacity := capacity * base):
+            break
         numbered = _ranked(numbered, F.coalesce(part.cast("double"), F.lit(_NULL_RANK)), edges)
         numbered = numbered.withColumn(name, F.col(name) * base + F.col("_rank"))
         numbers = [n * base + bisect(edges, value) for n, value in zip(numbers, doubles)]
         # A later part may only break ties that are real, and not an effect of rounding.
-        if len(set(numbers)) == len(cuts) > 1 or not all(map(_fits_double, values)):
+        if len(set(numbers)) == len(cuts) or not all(map(_fits_double, values)):
             break
     numbered = _ranked(numbered, F.col(name), sorted(set(map(float, numbers))))
     return numbered.select(*rows.columns, F.col("_rank").cast("int").alias(name))

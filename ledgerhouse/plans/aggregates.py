@@ -10,7 +10,7 @@ from ledgerhouse.functions.txns import has, is_approved, is_declined, is_settled
 from ledgerhouse.operators import resample as series
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.graph import ancestors
-from ledgerhouse.operators.joins import lookup_null_safe
+from ledgerhouse.operators.joins import lookup_group
 from ledgerhouse.operators.statistics import correlation, exact_quantiles
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.scratch import checkpointed
@@ -108,7 +108,7 @@ def describe_groups(spark: SparkSession, input_dir: str) -> DataFrame:
         F.stddev_samp("amount").alias("stddev_amount"),
         correlation("amount", "opening_balance").alias("balance_corr"),
     )
-    described = lookup_null_safe(moments, exact_quantiles(rows, keys, "amount", QUANTILES), keys)
+    described = lookup_group(moments, exact_quantiles(rows, keys, "amount", QUANTILES), keys)
     quantiles = [F.col(name).cast("double") for name in QUANTILES]
     return described.select(*keys, "txns", "mean_amount", "stddev_amount", *quantiles, "balance_corr")
 
@@ -161,7 +161,7 @@ def cohort_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     share = ratio(F.col("active_accounts"), F.col("cohort_size")).alias("active_share")
-    return lookup_null_safe(active, sizes, ["cohort"]).select("cohort", "month", "cohort_size", "active_accounts", share)
+    return lookup_group(active, sizes, ["cohort"]).select("cohort", "month", "cohort_size", "active_accounts", share)
 
 
 def branch_rollup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Dimensions and their history, and tying facts to the right version."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions import keys
 from ledgerhouse.operators import history, intervals, snapshots
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.increments import batches
 from ledgerhouse.parallel import run_together
-from ledgerhouse.plans.defaults import LAST_DAY, LAST_NIGHT_LOAD, MARCH_LOAD
+from ledgerhouse.plans.defaults import LAST_DAY, LAST_NIGHT_LOAD, MARCH_LOAD, MONTH_STARTS
 from ledgerhouse.schemas import ACCOUNT_CHANGES, DATE, INT, LONG, MONEY, TEXT, TIME, TRANSACTION, schema
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.scratch import checkpointed, scratch_dir
@@ -32,7 +33,6 @@ INSERT_ONLY_FACTS = schema(
     amount=MONEY,
     batch=INT,
 )
-MONTH_STARTS = tuple(date(2024, month, 1) for month in (1, 2, 3, 4))
 
 
 def date_dimension(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -94,12 +94,18 @@ def scd2_merge(
     stored = AccountHistory(spark, work_dir or scratch_dir(spark))
     before, after = [stored.apply(batch.number, batch.of(changes)) for batch in batches(cut)]
 
-    keys, content, old = ["account_id", "valid_from"], F.struct("tier", "valid_to"), F.col("old")
+    version, content, old = ["account_id", "valid_from"], F.struct("tier", "valid_to"), F.col("old")
     outcome = F.when(old.isNull(), "new").when(old == content, "unchanged").otherwise("changed")
-    compared = after.join(before.select(*keys, content.alias("old")), keys, "left")
+    compared = after.join(before.select(*version, content.alias("old")), version, "left")
     return compared.select(*after.drop("account_sk").columns, outcome.alias("outcome"))
 
 
+def surrogate_key(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The key that a version gets if it starts at each logged change, whenever it is loaded."""
+    moments = Inputs(spark, input_dir).account_changes.select("account_id", "changed_at").distinct()
+    return moments.withColumn("account_sk", keys.surrogate_key(*moments.columns))
+
+
 def point_in_time_join(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every transaction with the account version that was valid at its time, if any."""
     inputs = Inputs(spark, input_dir)
@@ -159,15 +165,15 @@ def inferred_members(spark: SparkSession, input_dir: str, work_dir: str | None =
     """Store both dimensions with placeholders for unknown ids, and list those with their use."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
     masters = {"account": inputs.accounts, "terminal": inputs.terminals}
-    keys = {name: f"{name}_id" for name in masters}
-    txns = latest_deliveries(inputs.bank_txns, "txn_ts", *keys.values())
-    usage = checkpointed(dimensions.member_usage(txns, keys))
+    ids = {name: f"{name}_id" for name in masters}
+    txns = latest_deliveries(inputs.bank_txns, "txn_ts", *ids.values())
+    usage = checkpointed(dimensions.member_usage(txns, ids))
 
     def complete(name: str) -> DataFrame:
         used = usage.where(F.col("dimension") == name)
-        members = dimensions.with_inferred_members(masters[name], used.select(F.col("member_id").alias(keys[name])))
+        members = dimensions.with_inferred_members(masters[name], used.select("member_id").toDF(ids[name]))
         placeholders = store(members, f"{folder}/dim_{name}").where("inferred")
-        return used.join(placeholders, F.col("member_id") == F.col(keys[name]), "left_semi")
+        return used.join(placeholders, F.col("member_id") == F.col(ids[name]), "left_semi")
 
     accounts, terminals = run_together(spark, *(partial(complete, name) for name in masters))
     return accounts.unionByName(terminals)

@@ -1,6 +1,6 @@
 """What the queries in `dimensions` return, in DuckDB SQL."""
 
-from ledgerhouse.plans.shared_sql import TXNS, VALID_AT_TXN, VERSIONS, VERSIONS_LAST_NIGHT
+from ledgerhouse.plans.shared_sql import TXNS, VALID_AT_TXN, VERSION_KEY, VERSIONS, VERSIONS_LAST_NIGHT
 
 DATE_DIMENSION = """
 SELECT d::DATE AS date, year(d)::INT AS year, quarter(d)::INT AS quarter, month(d)::INT AS month,
@@ -66,6 +66,10 @@ SELECT account_id, b.tier, valid_from, b.valid_to, b.is_current,
 FROM ({VERSIONS}) b LEFT JOIN ({VERSIONS_LAST_NIGHT}) a USING (account_id, valid_from)
 """
 
+SURROGATE_KEY = f"""
+SELECT DISTINCT account_id, changed_at, {VERSION_KEY} AS account_sk FROM account_changes
+"""
+
 POINT_IN_TIME_JOIN = f"""
 SELECT txn_id, t.account_id, txn_ts, tier, valid_from, valid_to
 FROM ({TXNS}) t LEFT JOIN ({VERSIONS}) v ON {VALID_AT_TXN.format(v="v")}

@@ -83,8 +83,9 @@ def fraud_report(
 ) -> DataFrame:
     """Store the report by all four rules for the given days, or for all, and return it."""
     days = None if days is None else set(days)
-    mart = fraud_mart(spark, work_dir or scratch_dir(spark))
-    mart.replace(_report(Inputs(spark, input_dir), thresholds, days), days)
+    inputs, mart = Inputs(spark, input_dir), fraud_mart(spark, work_dir or scratch_dir(spark))
+    screen = FraudScreen.from_inputs(inputs, thresholds)
+    mart.replace(screen.report_from_feed(inputs.bank_txns, days), days)
     return mart.read(days)
 
 
@@ -113,8 +114,9 @@ def fraud_report_refresh(
 
 def fraud_report_export(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the report as a CSV folder per day and read it back; an empty day is a row of nulls."""
-    export = fraud_export(spark, work_dir or scratch_dir(spark))
-    export.publish(_report(Inputs(spark, input_dir)), {*days_between(FIRST_DAY, LAST_DAY), *export.days()})
+    inputs, export = Inputs(spark, input_dir), fraud_export(spark, work_dir or scratch_dir(spark))
+    report = FraudScreen.from_inputs(inputs).report_from_feed(inputs.bank_txns)
+    export.publish(report, {*days_between(FIRST_DAY, LAST_DAY), *export.days()})
     folders = spark.range(1).select(F.explode(F.lit(sorted(export.days()))).alias("txn_date"))
     flags = export.read()
     rows = not_named_in(folders, flags, "txn_date").unionByName(flags, allowMissingColumns=True)
@@ -187,8 +189,3 @@ def _transactions(inputs: Inputs) -> DataFrame:
 def _flagged(inputs: Inputs) -> DataFrame:
     screen = FraudScreen.from_inputs(inputs)
     return screen.flagged(_transactions(inputs), window=account_window(inputs.bank_txns))
-
-
-def _report(inputs: Inputs, thresholds: Thresholds = Thresholds(), days: set[date] | None = None) -> DataFrame:
-    screen = FraudScreen.from_inputs(inputs, thresholds)
-    return screen.report(_transactions(inputs), days, account_window(inputs.bank_txns))

@@ -90,6 +90,15 @@ FROM (SELECT false AS merged, * FROM ({TXNS_LAST_NIGHT}) UNION ALL SELECT true,
 GROUP BY txn_date
 """
 
+READ_TABLE = "SELECT * FROM bank_txns"
+
+WRITE_SNAPSHOT = """
+SELECT d::DATE AS as_of, account_id, count(*) AS orders
+FROM generate_series(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 MONTH) days(d)
+JOIN blocklist ON blocked_from <= d AND d < coalesce(blocked_to, 'infinity')
+GROUP BY ALL
+"""
+
 DEDUP_LATEST = """
 SELECT *, count(*) OVER (PARTITION BY txn_id) AS deliveries FROM bank_txns
 QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY received_at DESC) = 1
@@ -115,6 +124,8 @@ FROM lines
 
 CLEANSE_EXTRACTS = f"SELECT * EXCLUDE file_date FROM ({CLEANSED_LINES})"
 
+CLEANSE = f"SELECT file_date, reasons, count(*) AS lines FROM ({CLEANSED_LINES}) GROUP BY ALL"
+
 LOAD_EXTRACT_FILES = f"""
 SELECT file_name, count(*) AS line_count, count(*) FILTER (raw_line = {HEADER}) AS headers,
        count(c.reasons) AS rejected, count(c.txn_id) - count(w.txn_id) AS superseded,

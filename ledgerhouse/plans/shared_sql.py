@@ -13,9 +13,12 @@ TXNS = LATEST_OF.format(deliveries="bank_txns")
 
 TXNS_LAST_NIGHT = LATEST_OF.format(deliveries="bank_txns WHERE received_at <= '2024-03-31'")
 
-VERSIONS_OF = """
+VERSION_KEY = """sha256(concat(
+    length(account_id::VARCHAR), ':', account_id, length(changed_at::VARCHAR), ':', changed_at))"""
+
+VERSIONS_OF = f"""
 WITH decided AS (
-    SELECT account_id, changed_at, op = 'D' AS deleted, tier FROM {changes}
+    SELECT account_id, changed_at, op = 'D' AS deleted, tier FROM {{changes}}
     QUALIFY row_number() OVER (PARTITION BY account_id, changed_at ORDER BY seq DESC) = 1
 ), effective AS (
     SELECT * FROM decided
@@ -25,8 +28,7 @@ WITH decided AS (
     SELECT *, lead(changed_at) OVER (PARTITION BY account_id ORDER BY changed_at) AS valid_to
     FROM effective
 )
-SELECT sha256(concat(length(account_id::VARCHAR), ':', account_id,
-                     length(changed_at::VARCHAR), ':', changed_at)) AS account_sk,
+SELECT {VERSION_KEY} AS account_sk,
        account_id, tier, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM periods WHERE NOT deleted
 """

@@ -11,7 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Listing a year of day folders is quicker than launching a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Loads and streams run the same few hundred generated classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -25,7 +27,8 @@ def build_session(
 
     Leave ``master`` out under ``spark-submit``, which supplies it.
     """
-    builder = SparkSession.builder.appName("ledgerhouse").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("ledgerhouse")
+    builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,16 +1,25 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's path class and configuration. Each lookup would take several calls to the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +42,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def any_part(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the data files that Spark wrote into a folder, if there are any."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return None
+    names = (child.getPath().getName() for child in file_system.listStatus(location))
+    return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of a table's ``column=value`` subfolders."""
     prefix = f"{column}="

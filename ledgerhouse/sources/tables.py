@@ -7,12 +7,12 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerhouse.parallel import run_together
-from ledgerhouse.schemas import INT, schema as build_schema
+from ledgerhouse.schemas import INT
 from ledgerhouse.sources import files
 
 
@@ -84,7 +84,7 @@ class DayTable:
         stored = self.days() if days is None else self.days() & set(days)
         if not stored:
             return empty_frame(self.spark, self.schema)
-        folders = [f"{self.path}/{self.day}={day}" for day in sorted(stored)]
+        folders = [self._folder(day) for day in sorted(stored)]
         rows = self.spark.read.load(folders, self.format, self.schema, basePath=self.path, **options)
         return rows.select(*self.schema.names)
 
@@ -148,6 +148,9 @@ class DayTable:
                 self._publish(files.read_note(self.spark, f"{order}/plan.json"))
                 files.write_note(self.spark, f"{order}/recovered.json", True)
 
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.day}={day}"
+
     def _receipt(self, change_name: str) -> str:
         return f"{self.path}/_applied/{change_name}.json"
 
@@ -160,12 +163,11 @@ class DayTable:
     def _overwrite(self, rows: DataFrame, days: set[date]) -> None:
         """Write ``rows`` over their days, and leave those of ``days`` that got none empty."""
         target = {"path": self.path, "by": self.day, "format": self.format, **self.write_options}
-        rows = rows.select(*self.schema.names)
-        written = Observation()
-        if days:
-            rows = rows.observe(written, F.collect_set(self.day).alias("days"))
-        write_partitions(rows, sort_by=self.sort_by, **target)
-        if days and (emptied := days - set(written.get.get("days") or ())):
+        old_files = {day: files.any_part(self.spark, self._folder(day)) for day in days}
+        write_partitions(rows.select(*self.schema.names), sort_by=self.sort_by, **target)
+        # Spark names files afresh in every write, so a day whose old file remains got no rows.
+        stale = {day for day, old in old_files.items() if old and files.exists(self.spark, old)}
+        if emptied := stale | (days and days - self.days()):
             nothing = empty_frame(self.spark, self.schema)
             steps = (partial(write_snapshot, nothing, value=day, **target) for day in emptied)
             run_together(self.spark, *steps)
@@ -209,7 +211,7 @@ class BatchTable:
 
     def log(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, optionally those below ``before``, with their batch number."""
-        numbered = build_schema(*build_schema(**{self.column: INT}), *self.schema)
+        numbered = StructType([StructField(self.column, INT), *self.schema])
         folders = [self._folder(batch) for batch in self._started(before) if self.has(batch)]
         if not folders:
             return empty_frame(self.spark, numbered)

@@ -57,19 +57,24 @@ def alert_on_history(
 ) -> DataStreamWriter:
     """Keep the hits of the three history rules current, across batches and out of time order.
 
-    Each batch scores the days it can affect again, from the ledger. An alert is therefore raised
-    at once instead of after the allowed delay, and withdrawn if a straggler explains it. Keeping
-    the history as streaming state instead would tie the busiest account to a single task.
+    Each batch scores again, from the ledger, the accounts and days that it can affect. An alert is
+    therefore raised at once instead of after the allowed delay, and withdrawn if a straggler
+    explains it. Keeping the history as streaming state would tie the busiest account to one task.
     """
     reach = thresholds.lookback_days
 
     def store(batch: DataFrame, number: int) -> None:
-        _, days = ledger.admit(batch, number)
-        if affected := widened(days, after=reach) & ledger.counted.days():
-            visible = ledger.counted.read(widened(affected, before=reach))
-            flags = dated(history_flags(visible, terminals, thresholds, account_window(visible)))
-            hits = one_row_per_hit(flags, (rule.name for rule in thresholds.rules))
-            alerts.replace(hits.where(F.col("txn_date").isin(sorted(affected))), affected)
+        counted, days = ledger.admit(batch, number)
+        affected = widened(days, after=reach) & ledger.counted.days()
+        if not affected:
+            return
+        recent = ledger.counted.read(widened(affected, before=reach))
+        active = checkpointed(counted.select("account_id").distinct())
+        txns = recent.join(active, "account_id", "left_semi")
+        flags = dated(history_flags(txns, terminals, thresholds, account_window(recent)))
+        hits = one_row_per_hit(flags, (rule.name for rule in thresholds.rules))
+        hits = hits.where(F.col("txn_date").isin(sorted(affected)))
+        alerts.rewrite(affected, lambda old: old.join(active, "account_id", "left_anti").unionByName(hits))
 
     return each_batch(deliveries, store)
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,21 +44,15 @@ class FactTable(DayTable):
         ids = batch.select("txn_id").distinct()
         return days | distinct_days(candidates.join(ids, "txn_id", "left_semi"), self.day)
 
-    def upsert(
-        self, batch: DataFrame, days: Iterable[date] | None = None, keep: Column | None = None
-    ) -> set[date]:
-        """Merge a batch, which may repeat transactions, and return the days it touched.
+    def upsert(self, batch: DataFrame, days: Iterable[date] | None = None) -> set[date]:
+        """Merge a batch, which may repeat transactions or be older, and return the days touched.
 
-        A corrected time moves a row to its new day, and at equal versions the batch wins. A row of
-        the batch that fails ``keep`` removes what it beats without being stored itself. Pass
-        ``days`` if `touched_days` has been called already.
+        A corrected time moves a row to its new day. Pass ``days`` if `touched_days` is known.
         """
-        roles = {"_new": F.lit(True), "_kept": F.lit(True) if keep is None else keep}
-        incoming = dated(batch).withColumns(roles).select(*self.schema.names, *roles)
+        incoming = dated(batch).select(*self.schema.names)
 
         def merged(stored: DataFrame) -> DataFrame:
-            both = stored.withColumns({"_new": F.lit(False), "_kept": F.lit(True)}).union(incoming)
-            return dedup_latest(both, ["txn_id"], [*self.version, "_new"]).where("_kept")
+            return dedup_latest(stored.union(incoming), ["txn_id"], self.version)
 
         self.recover()
         if not self.days():
@@ -69,6 +63,14 @@ class FactTable(DayTable):
             self.rewrite(days, merged)
         return days
 
+    def swap(self, outgoing: DataFrame, incoming: DataFrame, days: Iterable[date]) -> None:
+        """On the given days, remove the transactions named in ``outgoing`` and add ``incoming``.
+
+        Cheaper than `upsert` for a caller who knows that its rows are unique and the newest.
+        """
+        incoming = dated(incoming).select(*self.schema.names)
+        self.rewrite(days, lambda old: old.join(outgoing, "txn_id", "left_anti").unionByName(incoming))
+
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose ``txn_id`` is not stored."""
         if not self.days():

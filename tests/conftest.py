@@ -14,12 +14,13 @@ from tests.support import settings
 def spark(tmp_path_factory):
     overrides = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and a clock change on 2024-03-10. No result may notice.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", overrides, memory="4g")
+    session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
