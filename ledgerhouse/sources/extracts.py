@@ -42,7 +42,9 @@ def read_text_files(spark: SparkSession, paths: str | list[str], encoding: str =
     Large files are read in blocks by many tasks. Each task numbers its own lines, and the sizes of
     the blocks turn those numbers into places in the file.
     """
-    named_date = F.regexp_substr("_metadata.file_name", F.lit(DATE_IN_FILE_NAME)).try_cast(DATE)
+    # Spark reports the name as part of a URI, in which a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    named_date = F.regexp_substr(name, F.lit(DATE_IN_FILE_NAME)).try_cast(DATE)
     written_on = F.col("_metadata.file_modification_time").cast(DATE)
     if encoding.upper() == "UTF-8":
         text = F.make_valid_utf8("value")
@@ -50,7 +52,7 @@ def read_text_files(spark: SparkSession, paths: str | list[str], encoding: str =
         text = F.decode(F.col("value").cast("binary"), encoding)
     lines = checkpointed(
         spark.read.text(paths).select(
-            F.col("_metadata.file_name").alias("file_name"),
+            name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.coalesce(named_date, written_on).alias("file_date"),

@@ -200,9 +200,14 @@ class BatchTable:
         """The rows of one batch."""
         return self.spark.read.schema(self.schema).parquet(self._folder(batch))
 
+    def started(self, before: int | None = None) -> list[int]:
+        """The batches that have a folder, finished or not, optionally those below ``before``."""
+        batches = sorted(map(int, files.partition_values(self.spark, self.path, self.column)))
+        return [batch for batch in batches if before is None or batch < before]
+
     def last_batch(self, before: int | None = None) -> int | None:
         """The highest stored batch number, optionally below ``before``."""
-        return next(filter(self.has, reversed(self._started(before))), None)
+        return next(filter(self.has, reversed(self.started(before))), None)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, optionally the newest below ``before``; no rows if there is none."""
@@ -212,7 +217,7 @@ class BatchTable:
     def log(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, optionally those below ``before``, with their batch number."""
         numbered = StructType([StructField(self.column, INT), *self.schema])
-        folders = [self._folder(batch) for batch in self._started(before) if self.has(batch)]
+        folders = [self._folder(batch) for batch in self.started(before) if self.has(batch)]
         if not folders:
             return empty_frame(self.spark, numbered)
         rows = self.spark.read.load(folders, "parquet", numbered, basePath=self.path)
@@ -220,7 +225,3 @@ class BatchTable:
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{self.column}={batch}"
-
-    def _started(self, before: int | None) -> list[int]:
-        batches = sorted(map(int, files.partition_values(self.spark, self.path, self.column)))
-        return [batch for batch in batches if before is None or batch < before]

@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from ledgerhouse.operators.slicing import MIN_HOT_ROWS_SETTING
@@ -9,6 +10,16 @@ from ledgerhouse.session import build_session
 from tests.awkward import write_awkward_inputs
 from tests.support import settings
 
+# Every example runs Spark jobs, so there are few of them and they are not shrunk.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

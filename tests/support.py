@@ -1,6 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerhouse import schemas
+from ledgerhouse.sources import tables
 
 TABLES = (
     "bank_txns",
@@ -78,8 +79,8 @@ def run_sql(input_dir: str, sql: str, **results: DataFrame) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(df: DataFrame, input_dir: str, sql: str) -> None:
-    """The frame has the statement's columns, types and rows; doubles may differ by rounding."""
+def assert_matches_sql(df: DataFrame, input_dir: str, sql: str) -> int:
+    """Check columns, types and rows, allowing for rounding in doubles; return the row count."""
     actual, expected = df.toArrow(), run_sql(input_dir, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
@@ -90,6 +91,7 @@ def assert_matches_sql(df: DataFrame, input_dir: str, sql: str) -> None:
     for name in doubles:
         wanted = pytest.approx(expected[name].to_pylist(), rel=1e-9, abs=1e-9)
         assert actual[name].to_pylist() == wanted, name
+    return actual.num_rows
 
 
 @contextmanager
@@ -108,6 +110,44 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopped_while_writing(table: str, damage: bool = True) -> Iterator[None]:
+    """Expect the block to die in its first write to a table whose folder has the given name.
+
+    With ``damage`` the write is left as a stop in the middle of Spark's commit would leave it: a
+    batch without its success marker, or one of the days gone.
+    """
+
+    def dying(write: Callable[..., None]) -> Callable[..., None]:
+        def run(rows: DataFrame, path: str, *args: object, **options: object) -> None:
+            before = set(Path(path).glob("*=*/part-*"))
+            write(rows, path, *args, **options)
+            if Path(path).name != table:
+                return
+            if damage:
+                folder = min(set(Path(path).glob("*=*/part-*")) - before).parent
+                for lost in [*folder.glob("_SUCCESS")] or folder.glob("part-*"):
+                    lost.unlink()
+            raise Stopped("Stopped")
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Stopped"):
+        patch.setattr(tables, "write_partitions", dying(tables.write_partitions))
+        patch.setattr(tables, "write_snapshot", dying(tables.write_snapshot))
+        yield
+
+
+def data_files(table: Path) -> dict[str, set[str]]:
+    """The names of a table's data files by partition value."""
+    folders = table.glob("*=*")
+    return {f.name.split("=")[1]: {part.name for part in f.glob("part-*")} for f in folders}
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a frame, and return the physical plan that adaptive execution ended up with."""
     df.collect()
