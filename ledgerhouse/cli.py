@@ -35,7 +35,9 @@ def load(args: Namespace) -> None:
 
 def report(args: Namespace) -> None:
     """Store the fraud report for some days or for all, straight from the inputs."""
-    flags = fraud.fraud_report(build_session(), args.inputs, args.warehouse, _thresholds(args), args.days)
+    flags = fraud.fraud_report(
+        build_session(), args.inputs, args.warehouse, _thresholds(args), args.days
+    )
     flags.groupBy("rule").count().show(truncate=False)
 
 
@@ -82,7 +84,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> Callable[..., object]:
+    def command(
+        run: Callable[[Namespace], None], *parents: ArgumentParser
+    ) -> Callable[..., object]:
         subparser = commands.add_parser(run.__name__, help=run.__doc__, parents=parents)
         subparser.set_defaults(run=run)
         return subparser.add_argument

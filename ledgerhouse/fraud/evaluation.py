@@ -18,7 +18,9 @@ ANY_RULE = "all"
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each reviewed transaction's ``is_fraud``, from its last review that reached a decision."""
     decided = reviews.where(has("is_fraud"))
-    return dedup_latest(decided, ["txn_id"], ["reviewed_at", "review_id"]).select("txn_id", "is_fraud")
+    return dedup_latest(decided, ["txn_id"], ["reviewed_at", "review_id"]).select(
+        "txn_id", "is_fraud"
+    )
 
 
 def fraud_summary(flagged: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -50,7 +52,7 @@ def threshold_sweep(
 
 
 def rule_precision(flagged: DataFrame, judged: DataFrame) -> DataFrame:
-    """Precision and recall of each rule and of all together, against the `verdicts` in ``judged``."""
+    """Precision and recall of each rule and of all together, against the given `verdicts`."""
     is_fraud = F.col("is_fraud")
     names = [*RULE_NAMES, ANY_RULE]
     tallies = [

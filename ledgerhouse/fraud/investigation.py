@@ -74,7 +74,9 @@ def compromised_terminals(
         txns.where(has("account_id"))
         .join(judged.where(is_fraud), "txn_id", "left")
         .where(is_fraud | (is_approved() & has("terminal_id")))
-        .select("account_id", "txn_ts", is_fraud.isNull().alias("is_visit"), "txn_id", "terminal_id")
+        .select(
+            "account_id", "txn_ts", is_fraud.isNull().alias("is_visit"), "txn_id", "terminal_id"
+        )
     )
     # Frauds sort ahead of the visits of their instant, so that they do not count as later.
     window = SlicedWindow.fit(events, ["account_id"], ["txn_ts", "is_visit", "txn_id"])

@@ -18,7 +18,7 @@ def transfers(txns: DataFrame) -> DataFrame:
 
 
 def linked_accounts(accounts: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Group accounts into rings that share document or phone numbers, through chains of any length."""
+    """Group accounts into rings that share documents or phones, through chains of any length."""
     numbers = [F.concat(F.lit(name), identifying_digits(name)) for name in ("document_no", "phone")]
     memberships = accounts.select(
         F.col("account_id").alias("node"), F.explode(F.array(*numbers)).alias("value")
@@ -67,12 +67,16 @@ def risk_propagation(
     mean risk of its senders, weighted by what they sent.
     """
     flows = checkpointed(
-        transfers(txns).groupBy("account_id", "payee_id").agg(F.sum("amount").cast("double").alias("sent"))
+        transfers(txns)
+        .groupBy("account_id", "payee_id")
+        .agg(F.sum("amount").cast("double").alias("sent"))
     )
     ends = flows.select(F.explode(F.array("account_id", "payee_id")).alias("account_id")).distinct()
     members = checkpointed(_mark_listed(ends, blocklist))
     sources = members.where("listed").select("account_id", F.lit(1.0).alias("risk"))
-    to_unlisted = flows.join(sources.select(F.col("account_id").alias("payee_id")), "payee_id", "anti")
+    to_unlisted = flows.join(
+        sources.select(F.col("account_id").alias("payee_id")), "payee_id", "anti"
+    )
 
     risks = sources
     for _ in range(steps):

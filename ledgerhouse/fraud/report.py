@@ -55,7 +55,10 @@ def one_row_per_hit(flagged: DataFrame, rule_names: Iterable[str]) -> DataFrame:
 
 
 def history_flags(
-    txns: DataFrame, terminals: DataFrame, thresholds: Thresholds, window: SlicedWindow | None = None
+    txns: DataFrame,
+    terminals: DataFrame,
+    thresholds: Thresholds,
+    window: SlicedWindow | None = None,
 ) -> DataFrame:
     """Every transaction that has an account, with one boolean per rule that looks at history."""
     located = with_city(txns.select(*TRANSACTION.names), terminals)
@@ -115,7 +118,9 @@ class FraudScreen:
         dated = flagged.withColumn("txn_date", day_of("txn_ts"))
         return one_row_per_hit(dated, RULE_NAMES).select(*REPORT.names)
 
-    def report_from_feed(self, deliveries: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+    def report_from_feed(
+        self, deliveries: DataFrame, days: Iterable[date] | None = None
+    ) -> DataFrame:
         """`report` straight from the raw feed, with its repeated and corrected deliveries."""
         if days is not None:
             days = set(days)
@@ -128,7 +133,9 @@ class FraudScreen:
         reach = self.thresholds.lookback_days
         affected = widened(changed_days, after=reach) & facts.days()
         if affected:
-            mart.replace(self.report(facts.read(widened(affected, before=reach)), affected), affected)
+            mart.replace(
+                self.report(facts.read(widened(affected, before=reach)), affected), affected
+            )
         return affected
 
     def _visible_from(self, days: set[date]) -> Column:
@@ -137,7 +144,7 @@ class FraudScreen:
 
 
 def _falls_on(days: set[date]) -> Column:
-    """Whether ``txn_ts`` is on one of the days. The range is there for the scan to skip files by."""
+    """Whether ``txn_ts`` is on one of the days. The range lets the scan skip files."""
     if not days:
         return F.lit(False)
     first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)

@@ -108,7 +108,7 @@ class SpendSpike(HistoryRule):
 
     def is_hit(self) -> Column:
         count, total = map(F.col, self.history())
-        # Cross-multiplied in types narrow enough that Spark rounds neither product.
+        # Cross-multiplied in types narrow enough to keep both products exact.
         scaled = F.col("amount") * count.cast("decimal(19,0)")
         limit = F.lit(Decimal(self.factor)) * total.cast(MONEY_TOTAL)
         return is_debit() & (count >= self.min_history) & (scaled > limit)
@@ -138,7 +138,9 @@ RULE_NAMES = (INVALID_ACCOUNT, LocationJump.name, AmountProbing.name, SpendSpike
 
 def with_city(txns: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add the ``city`` in which each transaction's terminal stands now, null if unknown."""
-    return txns.join(terminals.select("terminal_id", trimmed("city").alias("city")), "terminal_id", "left")
+    return txns.join(
+        terminals.select("terminal_id", trimmed("city").alias("city")), "terminal_id", "left"
+    )
 
 
 def with_city_as_of(

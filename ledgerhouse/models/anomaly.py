@@ -26,7 +26,9 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     says nothing. ``traits`` is read twice, so it should be stored.
     """
     names = [name for name in TRAITS if name != "txn_type"]
-    values = {name: F.when(F.isnotnull(name), F.xxhash64("txn_type", F.lit(name), name)) for name in names}
+    values = {
+        name: F.when(F.isnotnull(name), F.xxhash64("txn_type", F.lit(name), name)) for name in names
+    }
     hashed = traits.withColumns(values)
 
     count = F.col("count")
@@ -56,7 +58,10 @@ def score_amounts(account: pd.DataFrame) -> pd.DataFrame:
     from_median = centred - np.median(centred)
     spread = centred.std(ddof=1) if centred.any() else np.nan
     robust_spread = np.median(np.abs(from_median)) or np.nan
-    scores = {"z_score": (centred - centred.mean()) / spread, "robust_score": from_median / robust_spread}
+    scores = {
+        "z_score": (centred - centred.mean()) / spread,
+        "robust_score": from_median / robust_spread,
+    }
     return pd.DataFrame({name: account[name].to_numpy() for name in account} | scores)
 
 

@@ -18,7 +18,9 @@ MAX_ITERATIONS = 25
 
 def with_account_traits(traits: DataFrame, accounts: DataFrame) -> DataFrame:
     """Complete `transaction_traits` to the classifier's `FEATURES`."""
-    known = traits.join(accounts.select("account_id", "segment", "expires_at"), "account_id", "left")
+    known = traits.join(
+        accounts.select("account_id", "segment", "expires_at"), "account_id", "left"
+    )
     return known.withColumn("expired", F.col("txn_ts") >= F.col("expires_at")).drop("expires_at")
 
 
@@ -28,7 +30,9 @@ def train_classifier(described: DataFrame, judged: DataFrame, model_dir: str) ->
     A scorecard is a logistic regression with one weight per value of each trait. Values are hashed
     rather than listed, so one that first appears after training just carries no weight.
     """
-    examples = described.join(judged, "txn_id").select(*FEATURES, F.col("is_fraud").cast("int").alias("label"))
+    examples = described.join(judged, "txn_id").select(
+        *FEATURES, F.col("is_fraud").cast("int").alias("label")
+    )
     # Laplace smoothing: one featureless example of each class keeps the fit defined even if the
     # analysts have so far confirmed nothing.
     prior = described.sparkSession.range(2, numPartitions=1).toDF("label")

@@ -46,7 +46,9 @@ def match_clients(accounts: DataFrame) -> DataFrame:
     )
     members = checkpointed(
         holders.join(connected_components(links), "node", "left").select(
-            F.col("node").alias("account_id"), F.coalesce("component", "node").alias("client_id"), "spelling"
+            F.col("node").alias("account_id"),
+            F.coalesce("component", "node").alias("client_id"),
+            "spelling",
         )
     )
     preference = F.when(has("spelling"), F.struct(-F.col("uses"), "first_account"))
@@ -65,7 +67,9 @@ def name_words(name: str) -> Column:
     Whatever follows a semicolon is a clerk's remark and no part of the name.
     """
     lowered = F.lower(F.substring_index(name, ";", 1))
-    plain = F.regexp_replace(F.translate(lowered, "".join(_PLAIN), "".join(_PLAIN.values())), r"\p{M}", "")
+    plain = F.regexp_replace(
+        F.translate(lowered, "".join(_PLAIN), "".join(_PLAIN.values())), r"\p{M}", ""
+    )
     words = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
     return F.when(F.size(words) > 0, words)
 
@@ -79,7 +83,9 @@ def name_variants(words: Column) -> Column:
     def without_a_letter(word: Column, index: Column) -> Column:
         others = F.filter(words, lambda _, other: other != index)
         places = F.sequence(F.lit(1), F.length(word))
-        return F.transform(places, lambda at: F.array_append(others, F.overlay(word, F.lit(""), at, 1)))
+        return F.transform(
+            places, lambda at: F.array_append(others, F.overlay(word, F.lit(""), at, 1))
+        )
 
     variants = F.array_append(F.flatten(F.transform(words, without_a_letter)), words)
     return F.array_distinct(F.transform(variants, lambda v: F.array_join(F.sort_array(v), " ")))
@@ -106,7 +112,10 @@ def _phone_links(holders: DataFrame) -> DataFrame:
     return (
         lookup(keys.where(~has("document")), per_key, "value")
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("other"), F.min("lowest").eqNullSafe(F.max("highest")).alias("is_clear"))
+        .agg(
+            F.min("best")["node"].alias("other"),
+            F.min("lowest").eqNullSafe(F.max("highest")).alias("is_clear"),
+        )
         .where("is_clear")
         .select("node", "other")
     )
@@ -120,7 +129,13 @@ def _nameless_links(holders: DataFrame) -> DataFrame:
     documented = holders.where(has("document"))
     best = F.min(F.struct(F.isnull("words"), "node"))["node"]
     name = F.sort_array("words")
-    by_both = documented.groupBy("document", "phone").agg(F.min(F.when(has("words"), F.col("node"))).alias("sure"))
-    by_document = documented.groupBy("document").agg(F.when(F.min(name).eqNullSafe(F.max(name)), best).alias("likely"))
+    by_both = documented.groupBy("document", "phone").agg(
+        F.min(F.when(has("words"), F.col("node"))).alias("sure")
+    )
+    by_document = documented.groupBy("document").agg(
+        F.when(F.min(name).eqNullSafe(F.max(name)), best).alias("likely")
+    )
     nameless = lookup(documented.where(~has("words")), by_both, ["document", "phone"])
-    return lookup(nameless, by_document, "document").select("node", F.coalesce("sure", "likely").alias("other"))
+    return lookup(nameless, by_document, "document").select(
+        "node", F.coalesce("sure", "likely").alias("other")
+    )

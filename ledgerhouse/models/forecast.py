@@ -18,7 +18,9 @@ OUTLIER_FACTOR = 30
 WEEKDAY_PENALTY, MONTH_DAY_PENALTY, TREND_PENALTY = 0.3, 2.0, 0.5
 
 
-def forecast_withdrawals(withdrawals: DataFrame, first: date, last: date, horizon: int) -> DataFrame:
+def forecast_withdrawals(
+    withdrawals: DataFrame, first: date, last: date, horizon: int
+) -> DataFrame:
     """Forecast the ``horizon`` days after ``last`` from the days ``first`` to ``last``.
 
     Takes ``region``, ``txn_date`` and ``amount``. Returns each region's ``forecast`` beside the
@@ -33,23 +35,34 @@ def forecast_withdrawals(withdrawals: DataFrame, first: date, last: date, horizo
     median = withdrawals.where(day <= last).agg(F.percentile_approx("amount", 0.5)).first()[0] or 0
     tempered = F.least(F.col("amount").cast("double"), F.lit(OUTLIER_FACTOR * float(median)))
     daily = checkpointed(
-        withdrawals.groupBy("region", "txn_date").agg(total().alias("actual"), F.sum(tempered).alias("demand"))
+        withdrawals.groupBy("region", "txn_date").agg(
+            total().alias("actual"), F.sum(tempered).alias("demand")
+        )
     )
 
     training = daily.where(day <= last)
     bank_wide = dict(training.groupBy("txn_date").sum("demand").collect())
-    shares = F.arrays_zip(F.lit(ahead).alias("txn_date"), F.lit(_outlook(bank_wide, past, ahead)).alias("share"))
+    shares = F.arrays_zip(
+        F.lit(ahead).alias("txn_date"), F.lit(_outlook(bank_wide, past, ahead)).alias("share")
+    )
     return (
         training.groupBy("region")
         .agg(F.sum("demand").alias("level"))
         .select("region", "level", F.inline(shares))
         .join(daily, ["region", "txn_date"], "left")
-        .select("region", "txn_date", or_zero("actual").alias("actual"), (F.col("level") * F.col("share")).alias("forecast"))
+        .select(
+            "region",
+            "txn_date",
+            or_zero("actual").alias("actual"),
+            (F.col("level") * F.col("share")).alias("forecast"),
+        )
     )
 
 
-def _outlook(demand: Mapping[date, float], past: Sequence[date], ahead: Sequence[date]) -> list[float]:
-    """Each coming day's demand as a share of all past demand, by weekday, day of month and trend."""
+def _outlook(
+    demand: Mapping[date, float], past: Sequence[date], ahead: Sequence[date]
+) -> list[float]:
+    """Each coming day's share of all past demand, by weekday, day of the month and trend."""
 
     def features(day: date) -> np.ndarray:
         trend = (day - past[0]).days / len(past) - 0.5

@@ -76,9 +76,13 @@ def _between_different_nodes(links: DataFrame) -> DataFrame:
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: whichever of itself and its neighbours has the lowest hash."""
-    drawn = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in links.columns]
+    drawn = [
+        F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in links.columns
+    ]
     return (
-        links.select(F.explode(F.array("node", "other")).alias("node"), F.least(*drawn).alias("best"))
+        links.select(
+            F.explode(F.array("node", "other")).alias("node"), F.least(*drawn).alias("best")
+        )
         .groupBy("node")
         .agg(F.min("best")["id"].alias("leader"))
     )

@@ -67,7 +67,7 @@ def rank_in_groups(
 
 
 def _tile(row_no: Column, size: Column, tiles: int) -> Column:
-    """Which of ``tiles`` runs a row is in, when runs are as equal as possible, longer ones first."""
+    """Which of ``tiles`` nearly equal runs a row is in; the longer runs come first."""
     short, longer_runs = F.floor(size / tiles), size % tiles
     in_longer_run = row_no <= longer_runs * (short + 1)
     place = F.when(in_longer_run, row_no / (short + 1))

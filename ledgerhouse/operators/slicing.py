@@ -91,7 +91,7 @@ def number_slices(
 
 
 def _fits_double(value: int | Decimal | None) -> bool:
-    """Whether no other value of the same type rounds to the same double."""
+    """Whether no other value of the same type becomes the same double."""
     if isinstance(value, Decimal):
         return len(value.as_tuple().digits) <= 15
     return value is None or abs(value) < 2**53

@@ -133,7 +133,9 @@ class SlicedWindow:
             FROM_START: F.row_number().over(in_slice.ordered),
             FROM_END: F.row_number().over(in_slice.backwards),
         }
-        carried = [m.carry(F.col(f"_of_{n}"), slices).alias(f"_to_{n}") for n, m in measures.items()]
+        carried = [
+            m.carry(F.col(f"_of_{n}"), slices).alias(f"_to_{n}") for n, m in measures.items()
+        ]
         carries = (
             summarised.withColumns(helpers)
             .groupBy(*self.keys, _SLICE)
@@ -142,7 +144,9 @@ class SlicedWindow:
         )
         # There is one row per slice, and the number of slices has a fixed bound.
         joined = rows.select("*", slice_id).join(F.broadcast(carries), "_slice_id", "left")
-        return joined.withColumns({n: m.across(in_slice, F.col(f"_to_{n}")) for n, m in measures.items()})
+        return joined.withColumns(
+            {n: m.across(in_slice, F.col(f"_to_{n}")) for n, m in measures.items()}
+        )
 
 
 def account_window(*feeds: DataFrame) -> SlicedWindow:

@@ -89,7 +89,10 @@ def subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         cube.unionByName(nothing, allowMissingColumns=True)
         .groupBy("grain", "region", "txn_type")
-        .agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in ("txns", "accounts")), total("turnover").alias("turnover"))
+        .agg(
+            *(F.zeroifnull(F.sum(c)).alias(c) for c in ("txns", "accounts")),
+            total("turnover").alias("turnover"),
+        )
     )
 
 
@@ -110,7 +113,9 @@ def describe_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     described = lookup_group(moments, exact_quantiles(rows, keys, "amount", QUANTILES), keys)
     quantiles = [F.col(name).cast("double") for name in QUANTILES]
-    return described.select(*keys, "txns", "mean_amount", "stddev_amount", *quantiles, "balance_corr")
+    return described.select(
+        *keys, "txns", "mean_amount", "stddev_amount", *quantiles, "balance_corr"
+    )
 
 
 def pivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -127,7 +132,9 @@ def pivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unpivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's daily credit and debit as two ledger rows."""
-    daily = daily_turnover(_bookings(Inputs(spark, input_dir))).withColumnRenamed("date", "txn_date")
+    daily = daily_turnover(_bookings(Inputs(spark, input_dir))).withColumnRenamed(
+        "date", "txn_date"
+    )
     return daily.unpivot(["account_id", "txn_date"], ["credit", "debit"], "side", "amount")
 
 
@@ -161,7 +168,9 @@ def cohort_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     share = ratio(F.col("active_accounts"), F.col("cohort_size")).alias("active_share")
-    return lookup_group(active, sizes, ["cohort"]).select("cohort", "month", "cohort_size", "active_accounts", share)
+    return lookup_group(active, sizes, ["cohort"]).select(
+        "cohort", "month", "cohort_size", "active_accounts", share
+    )
 
 
 def branch_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -191,4 +200,6 @@ def branch_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _bookings(inputs: Inputs) -> DataFrame:
-    return latest_deliveries(inputs.bank_txns, "account_id", "txn_ts", "txn_type", "status", "amount")
+    return latest_deliveries(
+        inputs.bank_txns, "account_id", "txn_ts", "txn_type", "status", "amount"
+    )

@@ -5,15 +5,16 @@ from ledgerhouse.plans.shared_sql import TXNS
 SETTLED = f"SELECT * FROM ({TXNS}) WHERE status = 'APPROVED' AND amount IS NOT NULL"
 
 GROUP_AGGREGATE = f"""
-SELECT account_id, count(*) AS txns, sum(amount)::DECIMAL(28,2) AS total, avg(amount) AS mean_amount,
-       min(amount) AS min_amount, max(amount) AS max_amount,
+SELECT account_id, count(*) AS txns, sum(amount)::DECIMAL(28,2) AS total,
+       avg(amount) AS mean_amount, min(amount) AS min_amount, max(amount) AS max_amount,
        count(*) FILTER (status = 'DECLINED') AS declined,
        coalesce(sum(amount) FILTER (status = 'APPROVED'), 0)::DECIMAL(28,2) AS approved_total
 FROM ({TXNS}) WHERE account_id IS NOT NULL GROUP BY account_id HAVING txns >= 5
 """
 
 DISTINCT_AGGREGATE = f"""
-SELECT account_id, count(DISTINCT terminal_id) AS terminal_count, count(DISTINCT place) AS city_count,
+SELECT account_id, count(DISTINCT terminal_id) AS terminal_count,
+       count(DISTINCT place) AS city_count,
        coalesce(string_agg(DISTINCT place, ',' ORDER BY place), '') AS cities
 FROM ({TXNS})
 LEFT JOIN (SELECT terminal_id, nullif(trim(city, ' '), '') AS place FROM terminals)

@@ -14,7 +14,11 @@ from ledgerhouse.warehouse.facts import FactTable
 
 
 def daily_balance(
-    spark: SparkSession, input_dir: str, work_dir: str | None = None, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession,
+    input_dir: str,
+    work_dir: str | None = None,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
 ) -> DataFrame:
     """Store turnover and closing balance for every account and day, idle days included."""
     mart = balances.balance_mart(spark, work_dir or scratch_dir(spark))
@@ -23,11 +27,17 @@ def daily_balance(
 
 
 def daily_balance_refresh(
-    spark: SparkSession, input_dir: str, work_dir: str | None = None, cut: datetime = LAST_NIGHT_LOAD
+    spark: SparkSession,
+    input_dir: str,
+    work_dir: str | None = None,
+    cut: datetime = LAST_NIGHT_LOAD,
 ) -> DataFrame:
     """Restate the stored balances after a late batch, and list the rows that changed."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    facts, mart = FactTable(spark, f"{folder}/fact_transaction"), balances.balance_mart(spark, folder)
+    facts, mart = (
+        FactTable(spark, f"{folder}/fact_transaction"),
+        balances.balance_mart(spark, folder),
+    )
     stored, late = batches(cut)
 
     facts.upsert(stored.of(inputs.bank_txns))
@@ -37,16 +47,22 @@ def daily_balance_refresh(
     return balances.restate_balances(mart, facts, inputs.accounts, since, LAST_DAY)
 
 
-def monthly_statement(spark: SparkSession, input_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+def monthly_statement(
+    spark: SparkSession, input_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Per account and month: opening and closing balance, turnover, lowest and mean balance."""
     return balances.monthly_statement(_balances(Inputs(spark, input_dir), first, last))
 
 
-def overdraft_spells(spark: SparkSession, input_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+def overdraft_spells(
+    spark: SparkSession, input_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Each unbroken run of days on which an account closed below zero."""
     return balances.overdraft_spells(_balances(Inputs(spark, input_dir), first, last), last)
 
 
 def _balances(inputs: Inputs, first: date, last: date) -> DataFrame:
-    txns = latest_deliveries(inputs.bank_txns, "account_id", "txn_ts", "txn_type", "status", "amount")
+    txns = latest_deliveries(
+        inputs.bank_txns, "account_id", "txn_ts", "txn_type", "status", "amount"
+    )
     return balances.daily_balance(txns, inputs.accounts, first, last)

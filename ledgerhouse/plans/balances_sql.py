@@ -5,7 +5,8 @@ from ledgerhouse.plans.shared_sql import TXNS, TXNS_LAST_NIGHT
 BALANCES_OF = """
 WITH grid AS (
     SELECT account_id, coalesce(opening_balance, 0) AS opening,
-           unnest(generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY))::DATE AS date
+           unnest(generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY))::DATE
+               AS date
     FROM accounts
 ), booked AS (
     SELECT g.account_id, date, opening,
@@ -25,7 +26,8 @@ DAILY_BALANCE = BALANCES_OF.format(txns=TXNS)
 
 DAILY_BALANCE_REFRESH = f"""
 SELECT b.*, a.closing_balance AS old_balance
-FROM ({DAILY_BALANCE}) b JOIN ({BALANCES_OF.format(txns=TXNS_LAST_NIGHT)}) a USING (account_id, date)
+FROM ({DAILY_BALANCE}) b
+JOIN ({BALANCES_OF.format(txns=TXNS_LAST_NIGHT)}) a USING (account_id, date)
 WHERE a.credit <> b.credit OR a.debit <> b.debit OR a.closing_balance <> b.closing_balance
 """
 

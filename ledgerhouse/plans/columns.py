@@ -58,8 +58,10 @@ def string_functions(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def date_functions(spark: SparkSession, input_dir: str, today: date = date(2024, 4, 1)) -> DataFrame:
-    """Calendar fields, month bounds, review date, age and a label for each account's opening date."""
+def date_functions(
+    spark: SparkSession, input_dir: str, today: date = date(2024, 4, 1)
+) -> DataFrame:
+    """Calendar fields, month bounds, review date, age and a label for each opening date."""
     return Inputs(spark, input_dir).accounts.select(
         "account_id",
         F.year("opened_on").alias("year"),

@@ -16,7 +16,8 @@ FROM accounts
 
 STRING_FUNCTIONS = r"""
 WITH tidy AS (
-    SELECT *, nullif(trim(regexp_replace(client_name, '[ \t\xA0]+', ' ', 'g'), ' '), '') AS clean_name,
+    SELECT *,
+           nullif(trim(regexp_replace(client_name, '[ \t\xA0]+', ' ', 'g'), ' '), '') AS clean_name,
            string_split(clean_name, ' ') AS words,
            nullif(regexp_replace(document_no, '[^0-9]', '', 'g'), '') AS document_digits
     FROM accounts
@@ -41,8 +42,8 @@ FROM accounts
 MATH_FUNCTIONS = f"""
 SELECT txn_id, round(amount::DECIMAL(20,2))::BIGINT AS rounded, floor(amount)::BIGINT AS floored,
        ceil(amount)::BIGINT AS ceiled,
-       round(abs(amount)::DECIMAL(28,2) * 0.015, 2)::DECIMAL(18,2) AS fee, sqrt(abs(amount)) AS root,
-       CASE WHEN amount > 0 THEN log10(amount) END AS magnitude,
+       round(abs(amount)::DECIMAL(28,2) * 0.015, 2)::DECIMAL(18,2) AS fee,
+       sqrt(abs(amount)) AS root, CASE WHEN amount > 0 THEN log10(amount) END AS magnitude,
        amount::DOUBLE / nullif(opening_balance, 0) AS balance_ratio
 FROM ({TXNS}) LEFT JOIN accounts USING (account_id)
 """

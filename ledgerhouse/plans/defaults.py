@@ -1,4 +1,4 @@
-"""The business period and the load times that the ready-made queries assume unless told otherwise."""
+"""The business period and the load times that the ready-made queries assume."""
 
 from datetime import date, datetime
 

@@ -12,12 +12,27 @@ from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.increments import batches
 from ledgerhouse.parallel import run_together
 from ledgerhouse.plans.defaults import LAST_DAY, LAST_NIGHT_LOAD, MARCH_LOAD, MONTH_STARTS
-from ledgerhouse.schemas import ACCOUNT_CHANGES, DATE, INT, LONG, MONEY, TEXT, TIME, TRANSACTION, schema
+from ledgerhouse.schemas import (
+    ACCOUNT_CHANGES,
+    DATE,
+    INT,
+    LONG,
+    MONEY,
+    TEXT,
+    TIME,
+    TRANSACTION,
+    schema,
+)
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.scratch import checkpointed, scratch_dir
 from ledgerhouse.sources.tables import BatchTable, store
 from ledgerhouse.warehouse import dimensions
-from ledgerhouse.warehouse.dimensions import TIER_CHANGES, AccountHistory, version_window, with_version_key
+from ledgerhouse.warehouse.dimensions import (
+    TIER_CHANGES,
+    AccountHistory,
+    version_window,
+    with_version_key,
+)
 from ledgerhouse.warehouse.facts import FactTable, dated
 from ledgerhouse.warehouse.star import KEYED_FACTS
 
@@ -47,7 +62,9 @@ def snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     return snapshots.snapshot_changes(registry, ["terminal_id"], "snapshot_date")
 
 
-def scd2_from_snapshots(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:
+def scd2_from_snapshots(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store each terminal's versions, as far as the registry snapshots show them."""
     registry = Inputs(spark, input_dir).terminal_snapshots
     versions = snapshots.snapshot_versions(registry, ["terminal_id"], "snapshot_date")
@@ -57,7 +74,9 @@ def scd2_from_snapshots(spark: SparkSession, input_dir: str, work_dir: str | Non
 def scd1_merge(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge a month of changes into a snapshot of current tiers, and say what each account did."""
     changes = Inputs(spark, input_dir).account_changes
-    table = BatchTable(spark, f"{work_dir or scratch_dir(spark)}/dim_tier", ACCOUNT_CHANGES, "as_of")
+    table = BatchTable(
+        spark, f"{work_dir or scratch_dir(spark)}/dim_tier", ACCOUNT_CHANGES, "as_of"
+    )
     states = []
     for batch, day in zip(batches(MARCH_LOAD), (MARCH_LOAD, LAST_DAY)):
         as_of = int(f"{day:%Y%m%d}")
@@ -76,7 +95,12 @@ def scd1_merge(spark: SparkSession, input_dir: str, work_dir: str | None = None)
         states[1]
         .join(before, "account_id", "left")
         .where(~deleted | old.isNotNull())
-        .select("account_id", F.when(~deleted, F.col("tier")).alias("tier"), "changed_at", outcome.alias("outcome"))
+        .select(
+            "account_id",
+            F.when(~deleted, F.col("tier")).alias("tier"),
+            "changed_at",
+            outcome.alias("outcome"),
+        )
     )
 
 
@@ -87,7 +111,10 @@ def scd2_build(spark: SparkSession, input_dir: str, work_dir: str | None = None)
 
 
 def scd2_merge(
-    spark: SparkSession, input_dir: str, work_dir: str | None = None, cut: datetime = LAST_NIGHT_LOAD
+    spark: SparkSession,
+    input_dir: str,
+    work_dir: str | None = None,
+    cut: datetime = LAST_NIGHT_LOAD,
 ) -> DataFrame:
     """Apply a late batch to the stored account history, and say what became of each version."""
     changes = Inputs(spark, input_dir).account_changes
@@ -114,7 +141,9 @@ def point_in_time_join(spark: SparkSession, input_dir: str) -> DataFrame:
     versions, window = run_together(
         spark,
         lambda: history.scd2_build(changes, TIER_CHANGES).drop("account_sk", "is_current"),
-        lambda: version_window(inputs.bank_txns, changes.withColumnRenamed("changed_at", "valid_from")),
+        lambda: version_window(
+            inputs.bank_txns, changes.withColumnRenamed("changed_at", "valid_from")
+        ),
     )
     return intervals.point_in_time_join(txns, versions, window)
 
@@ -124,7 +153,9 @@ def load_fact(
 ) -> DataFrame:
     """Append the unseen transactions of two batches to an insert-only table, with version keys."""
     inputs = Inputs(spark, input_dir)
-    facts = FactTable(spark, f"{work_dir or scratch_dir(spark)}/fact_transaction", INSERT_ONLY_FACTS)
+    facts = FactTable(
+        spark, f"{work_dir or scratch_dir(spark)}/fact_transaction", INSERT_ONLY_FACTS
+    )
     versions = checkpointed(history.scd2_build(inputs.account_changes, TIER_CHANGES))
     for batch in batches(cut):
         deliveries = batch.of(inputs.bank_txns)
@@ -135,11 +166,17 @@ def load_fact(
 
 
 def rekey_facts(
-    spark: SparkSession, input_dir: str, work_dir: str | None = None, cut: datetime = LAST_NIGHT_LOAD
+    spark: SparkSession,
+    input_dir: str,
+    work_dir: str | None = None,
+    cut: datetime = LAST_NIGHT_LOAD,
 ) -> DataFrame:
     """Repair stored facts after back-dated changes, and list those whose version differs."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    stored, facts = AccountHistory(spark, folder), FactTable(spark, f"{folder}/fact_transaction", KEYED_FACTS)
+    stored, facts = (
+        AccountHistory(spark, folder),
+        FactTable(spark, f"{folder}/fact_transaction", KEYED_FACTS),
+    )
     known, late = batches(cut)
     late_changes = late.of(inputs.account_changes)
 
@@ -153,7 +190,10 @@ def rekey_facts(
     exposed = checkpointed(dimensions.facts_affected_by(late_changes, facts))
     facts.merge(checkpointed(dimensions.with_renewed_keys(exposed, new)), ["txn_id"])
 
-    window, compared = version_window(exposed, new), exposed.select("txn_id", "account_id", "txn_ts")
+    window, compared = (
+        version_window(exposed, new),
+        exposed.select("txn_id", "account_id", "txn_ts"),
+    )
     for side, versions in (("old", old), ("new", new)):
         periods = versions.select("account_id", "valid_from", "tier", "valid_to")
         joined = intervals.point_in_time_join(compared, periods, window).drop("valid_to")
@@ -171,7 +211,9 @@ def inferred_members(spark: SparkSession, input_dir: str, work_dir: str | None =
 
     def complete(name: str) -> DataFrame:
         used = usage.where(F.col("dimension") == name)
-        members = dimensions.with_inferred_members(masters[name], used.select("member_id").toDF(ids[name]))
+        members = dimensions.with_inferred_members(
+            masters[name], used.select("member_id").toDF(ids[name])
+        )
         placeholders = store(members, f"{folder}/dim_{name}").where("inferred")
         return used.join(placeholders, F.col("member_id") == F.col(ids[name]), "left_semi")
 
@@ -182,7 +224,9 @@ def inferred_members(spark: SparkSession, input_dir: str, work_dir: str | None =
 def merge_block_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's unbroken stretches of blocked time, and how many orders make them up."""
     orders = Inputs(spark, input_dir).blocklist
-    return intervals.merge_periods(orders, "account_id", "blocked_from", "blocked_to", "order_count")
+    return intervals.merge_periods(
+        orders, "account_id", "blocked_from", "blocked_to", "order_count"
+    )
 
 
 def tier_migration(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,12 @@
 """What the queries in `dimensions` return, in DuckDB SQL."""
 
-from ledgerhouse.plans.shared_sql import TXNS, VALID_AT_TXN, VERSION_KEY, VERSIONS, VERSIONS_LAST_NIGHT
+from ledgerhouse.plans.shared_sql import (
+    TXNS,
+    VALID_AT_TXN,
+    VERSION_KEY,
+    VERSIONS,
+    VERSIONS_LAST_NIGHT,
+)
 
 DATE_DIMENSION = """
 SELECT d::DATE AS date, year(d)::INT AS year, quarter(d)::INT AS quarter, month(d)::INT AS month,
@@ -133,8 +139,7 @@ WITH states AS (
         ORDER BY changed_at DESC, seq DESC LIMIT 1
     ), 'absent') AS state
     FROM (
-        SELECT DISTINCT account_id,
-               unnest(generate_series(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 MONTH)) AS month
+        SELECT DISTINCT account_id, DATE '2024-01-01' + to_months(unnest([0, 1, 2, 3])) AS month
         FROM account_changes
     ) a
 )

@@ -13,10 +13,16 @@ from ledgerhouse.sources.tables import store
 from ledgerhouse.warehouse.facts import dated
 
 
-def approx_active_accounts(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_active_accounts(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Daily and 30-day active accounts per region, to within 5%, from stored daily sketches."""
     inputs = Inputs(spark, input_dir)
-    visits = dated(inputs.bank_txns).join(inputs.terminals, "terminal_id").where(has("account_id", "region"))
+    visits = (
+        dated(inputs.bank_txns)
+        .join(inputs.terminals, "terminal_id")
+        .where(has("account_id", "region"))
+    )
     daily = sketches.daily_sketches(visits, ["region"], "txn_date", "account_id")
     stored = store(daily, f"{work_dir or scratch_dir(spark)}/active_account_sketches")
     counts = sketches.trailing_distinct(stored, ["region"], "txn_date", days=30)
@@ -24,10 +30,14 @@ def approx_active_accounts(spark: SparkSession, input_dir: str, work_dir: str |
 
 
 def approx_amount_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of approved amounts per month and type, to 0.1% in rank."""
-    txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, "txn_ts", "txn_type", "status", "amount")
+    """Percentiles 50, 90 and 99 of approved amounts per month and type, to 0.1% in rank."""
+    txns = latest_deliveries(
+        Inputs(spark, input_dir).bank_txns, "txn_ts", "txn_type", "status", "amount"
+    )
     settled = txns.where(is_settled()).withColumn("month", month_of("txn_ts"))
-    percentiles = sketches.approx_percentiles(settled, ["month", "txn_type"], "amount", (50, 90, 99), rank_error=0.001)
+    percentiles = sketches.approx_percentiles(
+        settled, ["month", "txn_type"], "amount", (50, 90, 99), rank_error=0.001
+    )
     return percentiles.withColumnRenamed("count", "txns")
 
 
@@ -37,7 +47,9 @@ def approx_heavy_hitters(spark: SparkSession, input_dir: str, share: float = 0.0
     return sketches.heavy_hitters(Inputs(spark, input_dir).bank_txns, dimensions, share)
 
 
-def audit_sample(spark: SparkSession, input_dir: str, seed: int = 42, one_in: int = 100) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, input_dir: str, seed: int = 42, one_in: int = 100
+) -> DataFrame:
     """A repeatable random sample of transactions for auditors, stratified by month and type."""
     columns = ("txn_ts", "txn_type", "account_id", "amount")
     txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns)

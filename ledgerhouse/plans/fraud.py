@@ -38,7 +38,9 @@ def invalid_account(spark: SparkSession, input_dir: str) -> DataFrame:
     return rules.invalid_account(txns, inputs.accounts, inputs.blocklist)
 
 
-def location_jump(spark: SparkSession, input_dir: str, rule: LocationJump = LocationJump()) -> DataFrame:
+def location_jump(
+    spark: SparkSession, input_dir: str, rule: LocationJump = LocationJump()
+) -> DataFrame:
     """Attempts made in another city within an hour of the account's previous one."""
     inputs = Inputs(spark, input_dir)
     txns = latest_deliveries(inputs.bank_txns, "account_id", "txn_ts", "terminal_id")
@@ -46,7 +48,9 @@ def location_jump(spark: SparkSession, input_dir: str, rule: LocationJump = Loca
     return rules.location_jump(located, rule, account_window(inputs.bank_txns))
 
 
-def location_jump_as_of(spark: SparkSession, input_dir: str, rule: LocationJump = LocationJump()) -> DataFrame:
+def location_jump_as_of(
+    spark: SparkSession, input_dir: str, rule: LocationJump = LocationJump()
+) -> DataFrame:
     """`location_jump` by where each terminal stood at the time, so later moves change nothing."""
     inputs = Inputs(spark, input_dir)
     feed = inputs.bank_txns.where(has("terminal_id"))
@@ -56,11 +60,15 @@ def location_jump_as_of(spark: SparkSession, input_dir: str, rule: LocationJump
         lambda: SlicedWindow.fit(feed, ["terminal_id"], ["txn_ts", "txn_id"]),
     )
     txns = latest_deliveries(inputs.bank_txns, "account_id", "txn_ts", "terminal_id")
-    located = rules.with_city_as_of(txns.where(has("terminal_id")), inputs.terminal_snapshots, by_terminal)
+    located = rules.with_city_as_of(
+        txns.where(has("terminal_id")), inputs.terminal_snapshots, by_terminal
+    )
     return rules.location_jump(located, rule, by_account)
 
 
-def amount_probing(spark: SparkSession, input_dir: str, rule: AmountProbing = AmountProbing()) -> DataFrame:
+def amount_probing(
+    spark: SparkSession, input_dir: str, rule: AmountProbing = AmountProbing()
+) -> DataFrame:
     """Approvals that directly follow two declined attempts, with amounts falling all the way."""
     deliveries = Inputs(spark, input_dir).bank_txns
     txns = latest_deliveries(deliveries, "account_id", "txn_ts", "status", "amount")
@@ -90,7 +98,10 @@ def fraud_report(
 
 
 def fraud_report_refresh(
-    spark: SparkSession, input_dir: str, work_dir: str | None = None, cut: datetime = LAST_NIGHT_LOAD
+    spark: SparkSession,
+    input_dir: str,
+    work_dir: str | None = None,
+    cut: datetime = LAST_NIGHT_LOAD,
 ) -> DataFrame:
     """Update a stored report after a late batch; each flag is added, withdrawn or kept."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
@@ -99,7 +110,9 @@ def fraud_report_refresh(
     stored, late = batches(cut)
 
     def flags(name: str) -> DataFrame:
-        return mart.read().select("txn_id", "rule", F.struct("txn_date", "account_id", "amount").alias(name))
+        return mart.read().select(
+            "txn_id", "rule", F.struct("txn_date", "account_id", "amount").alias(name)
+        )
 
     screen.refresh(mart, facts, facts.upsert(stored.of(inputs.bank_txns)))
     old = checkpointed(flags("old"))
@@ -112,8 +125,10 @@ def fraud_report_refresh(
     )
 
 
-def fraud_report_export(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the report as a CSV folder per day and read it back; an empty day is a row of nulls."""
+def fraud_report_export(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish the report as a CSV folder per day and read it back; an empty day gives nulls."""
     inputs, export = Inputs(spark, input_dir), fraud_export(spark, work_dir or scratch_dir(spark))
     report = FraudScreen.from_inputs(inputs).report_from_feed(inputs.bank_txns)
     export.publish(report, {*days_between(FIRST_DAY, LAST_DAY), *export.days()})
@@ -136,8 +151,12 @@ def extracts_to_fraud_report(
 def fraud_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flags, accounts and amounts by month, segment and rule, with totals over all rules."""
     inputs = Inputs(spark, input_dir)
-    flagged = _flagged(inputs).join(inputs.accounts.select("account_id", "segment"), "account_id", "left")
-    return evaluation.fraud_summary(flagged.withColumn("month", month_of("txn_ts")), ["month", "segment"])
+    flagged = _flagged(inputs).join(
+        inputs.accounts.select("account_id", "segment"), "account_id", "left"
+    )
+    return evaluation.fraud_summary(
+        flagged.withColumn("month", month_of("txn_ts")), ["month", "segment"]
+    )
 
 
 def fraud_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:

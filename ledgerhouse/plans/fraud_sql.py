@@ -43,7 +43,8 @@ DEBITS_WITH_HISTORY = """
 SELECT txn_id, account_id, txn_ts, amount, count(*) OVER w AS history_count,
        (sum(amount) OVER w)::DECIMAL(28,2) AS history_total
 FROM t
-WHERE status = 'APPROVED' AND txn_type <> 'DEPOSIT' AND account_id IS NOT NULL AND amount IS NOT NULL
+WHERE status = 'APPROVED' AND txn_type <> 'DEPOSIT'
+    AND account_id IS NOT NULL AND amount IS NOT NULL
 WINDOW w AS (PARTITION BY account_id ORDER BY txn_ts
              RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
 QUALIFY history_count >= 5
@@ -183,7 +184,8 @@ SELECT txn_id, account_id, count(*) OVER last_hour AS txns_1h, count(*) OVER las
        count(*) FILTER (status = 'DECLINED') OVER last_day AS declines_24h,
        count(DISTINCT terminal_id) OVER last_day AS terminals_24h,
        CASE WHEN terminal_id IS NOT NULL
-            THEN txn_ts = min(txn_ts) OVER (PARTITION BY account_id, terminal_id) END AS new_terminal
+            THEN txn_ts = min(txn_ts) OVER (PARTITION BY account_id, terminal_id)
+       END AS new_terminal
 FROM ({TXNS}) WHERE account_id IS NOT NULL
 WINDOW w AS (PARTITION BY account_id ORDER BY txn_ts),
     last_hour AS (w RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),

@@ -18,7 +18,10 @@ from ledgerhouse.warehouse.facts import dated
 
 
 def fraud_classifier(
-    spark: SparkSession, input_dir: str, work_dir: str | None = None, trained_at: datetime = MARCH_LOAD
+    spark: SparkSession,
+    input_dir: str,
+    work_dir: str | None = None,
+    trained_at: datetime = MARCH_LOAD,
 ) -> DataFrame:
     """Train on what was known before ``trained_at``, store the model, and score what came after."""
     inputs, model_dir = Inputs(spark, input_dir), f"{work_dir or scratch_dir(spark)}/fraud_model"
@@ -33,7 +36,9 @@ def fraud_classifier(
 def anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How unusual each transaction is, judged without any verdicts."""
     inputs = Inputs(spark, input_dir)
-    return anomaly.anomaly_scores(checkpointed(transaction_traits(inputs.bank_txns, inputs.terminals)))
+    return anomaly.anomaly_scores(
+        checkpointed(transaction_traits(inputs.bank_txns, inputs.terminals))
+    )
 
 
 def account_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,7 +53,9 @@ def withdrawal_forecast(
 ) -> DataFrame:
     """Each region's cash withdrawals on the days after ``known_until``, forecast and actual."""
     inputs = Inputs(spark, input_dir)
-    txns = latest_deliveries(inputs.bank_txns, "terminal_id", "txn_ts", "txn_type", "status", "amount")
+    txns = latest_deliveries(
+        inputs.bank_txns, "terminal_id", "txn_ts", "txn_type", "status", "amount"
+    )
     located = dated(txns.where(moves_money("WITHDRAWAL"))).join(inputs.terminals, "terminal_id")
     withdrawals = located.where(has("region")).select("region", "txn_date", "amount")
     return forecast.forecast_withdrawals(withdrawals, FIRST_DAY, known_until, horizon)

@@ -83,7 +83,8 @@ GROUP BY b
 """
 
 WRITE_PARTITIONS = f"""
-SELECT txn_date, count(*) FILTER (NOT merged) AS rows_before, count(*) FILTER (merged) AS rows_after,
+SELECT txn_date, count(*) FILTER (NOT merged) AS rows_before,
+       count(*) FILTER (merged) AS rows_after,
        coalesce(sum(amount) FILTER (merged), 0)::DECIMAL(28,2) AS amount_after,
        bool_or(txn_id IN (SELECT txn_id FROM bank_txns WHERE received_at > '2024-03-31')) AS touched
 FROM (SELECT false AS merged, * FROM ({TXNS_LAST_NIGHT}) UNION ALL SELECT true, * FROM ({TXNS}))
@@ -113,7 +114,8 @@ FROM bank_txns
 READ_DELIMITED = f"""
 WITH lines AS (
     SELECT *, len(string_split(raw_line, ';')) <> 7 AS malformed,
-           CASE WHEN NOT malformed THEN [nullif(x, '') FOR x IN string_split(raw_line, ';')] END AS f
+           CASE WHEN NOT malformed
+                THEN [nullif(x, '') FOR x IN string_split(raw_line, ';')] END AS f
     FROM txn_extracts WHERE raw_line <> {HEADER}
 )
 SELECT file_name, line_no, f[1] AS txn_id, f[2] AS txn_ts, f[3] AS account_id, f[4] AS terminal_id,

@@ -10,7 +10,7 @@ _TRANSFER_COLUMNS = ("account_id", "payee_id", "txn_type", "status", "amount")
 
 
 def linked_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each account's ring of shared document or phone numbers, with its size and blocked members."""
+    """Each account's ring of shared documents or phones, with its size and blocked members."""
     inputs = Inputs(spark, input_dir)
     return network.linked_accounts(inputs.accounts, inputs.blocklist)
 

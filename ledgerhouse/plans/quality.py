@@ -24,13 +24,17 @@ def quality_checks(spark: SparkSession, input_dir: str) -> DataFrame:
         "account_known": quality.known_in(inputs.accounts, "account_id"),
         "terminal_known": quality.known_in(inputs.terminals, "terminal_id"),
     }
-    on_blocks = {"blocks_no_overlap": quality.no_overlap("account_id", "blocked_from", "blocked_to")}
+    on_blocks = {
+        "blocks_no_overlap": quality.no_overlap("account_id", "blocked_from", "blocked_to")
+    }
     return quality.quality_checks(inputs.bank_txns, on_deliveries).unionByName(
         quality.quality_checks(inputs.blocklist, on_blocks)
     )
 
 
-def reconcile(spark: SparkSession, input_dir: str, loaded_until: datetime = LAST_NIGHT_LOAD) -> DataFrame:
+def reconcile(
+    spark: SparkSession, input_dir: str, loaded_until: datetime = LAST_NIGHT_LOAD
+) -> DataFrame:
     """Compare the source, per day and terminal, with what a load up to ``loaded_until`` holds."""
     deliveries = Inputs(spark, input_dir).bank_txns
     source, target = (

@@ -66,7 +66,9 @@ def semi_anti_joins(spark: SparkSession, input_dir: str) -> DataFrame:
     return accounts.join(used, "account_id", "left").fillna({"activity": "unused"})
 
 
-def theta_cross_joins(spark: SparkSession, input_dir: str, band_starts: Sequence[int] = BAND_STARTS) -> DataFrame:
+def theta_cross_joins(
+    spark: SparkSession, input_dir: str, band_starts: Sequence[int] = BAND_STARTS
+) -> DataFrame:
     """Count and sum for every combination of amount band and transaction type, empty ones too.
 
     Each type aggregates all bands at once and then unfolds them, which completes the grid without
@@ -75,8 +77,13 @@ def theta_cross_joins(spark: SparkSession, input_dir: str, band_starts: Sequence
     amount, cells = F.col("amount"), []
     for start, end in pairwise([*band_starts, None]):
         inside = amount >= start if end is None else (amount >= start) & (amount < end)
-        bounds = F.lit(start).cast(MONEY).alias("band_from"), F.lit(end).cast(MONEY).alias("band_to")
-        cells.append(F.struct(*bounds, F.count_if(inside).alias("txns"), total(where=inside).alias("amount")))
+        bounds = (
+            F.lit(start).cast(MONEY).alias("band_from"),
+            F.lit(end).cast(MONEY).alias("band_to"),
+        )
+        cells.append(
+            F.struct(*bounds, F.count_if(inside).alias("txns"), total(where=inside).alias("amount"))
+        )
     return (
         latest_deliveries(Inputs(spark, input_dir).bank_txns, "txn_type", "amount")
         .where(has("txn_type"))
@@ -109,7 +116,9 @@ def subqueries(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def sort_limit(spark: SparkSession, input_dir: str, page: int = 2, page_size: int = 100) -> DataFrame:
+def sort_limit(
+    spark: SparkSession, input_dir: str, page: int = 2, page_size: int = 100
+) -> DataFrame:
     """One page of the list of all transactions from largest to smallest."""
     txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, "txn_ts", "account_id", "amount")
     return ranking.page(txns, [F.desc_nulls_last("amount"), F.asc("txn_id")], page, page_size)
@@ -118,8 +127,12 @@ def sort_limit(spark: SparkSession, input_dir: str, page: int = 2, page_size: in
 def top_k_per_group(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
     """Each account's largest approved debits."""
     columns = ("account_id", "txn_ts", "txn_type", "status", "amount")
-    debits = latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns).where(is_debit() & has("account_id"))
-    largest = ranking.top_k_per_group(debits, ["account_id"], [F.desc("amount"), F.asc("txn_id")], k)
+    debits = latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns).where(
+        is_debit() & has("account_id")
+    )
+    largest = ranking.top_k_per_group(
+        debits, ["account_id"], [F.desc("amount"), F.asc("txn_id")], k
+    )
     return largest.select("account_id", "place", "txn_id", "txn_ts", "amount")
 
 
@@ -129,9 +142,19 @@ def set_operations(spark: SparkSession, input_dir: str) -> DataFrame:
     All six sizes, as sets and as bags, follow from each account's two daily counts.
     """
     txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, "account_id", "txn_ts")
-    daily = txns.where(has("account_id")).groupBy("account_id", day_of("txn_ts").alias("day")).count()
+    daily = (
+        txns.where(has("account_id")).groupBy("account_id", day_of("txn_ts").alias("day")).count()
+    )
     today, yesterday = F.col("today"), F.col("yesterday")
-    roles = F.stack(F.lit(2), "day", "count", F.lit(0).cast("long"), F.date_add("day", 1), F.lit(0).cast("long"), "count")
+    roles = F.stack(
+        F.lit(2),
+        "day",
+        "count",
+        F.lit(0).cast("long"),
+        F.date_add("day", 1),
+        F.lit(0).cast("long"),
+        "count",
+    )
     return (
         daily.select("account_id", roles.alias("txn_date", "today", "yesterday"))
         .groupBy("account_id", "txn_date")

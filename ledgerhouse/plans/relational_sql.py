@@ -60,7 +60,8 @@ SELECT account_id,
        (row_number() OVER (PARTITION BY account_id ORDER BY amount DESC, txn_id))::INT AS place,
        txn_id, txn_ts, amount
 FROM ({TXNS})
-WHERE status = 'APPROVED' AND txn_type <> 'DEPOSIT' AND account_id IS NOT NULL AND amount IS NOT NULL
+WHERE status = 'APPROVED' AND txn_type <> 'DEPOSIT'
+    AND account_id IS NOT NULL AND amount IS NOT NULL
 QUALIFY place <= 3
 """
 

@@ -35,7 +35,9 @@ FROM periods WHERE NOT deleted
 
 VERSIONS = VERSIONS_OF.format(changes="account_changes")
 
-VERSIONS_LAST_NIGHT = VERSIONS_OF.format(changes="account_changes WHERE received_at <= '2024-03-31'")
+VERSIONS_LAST_NIGHT = VERSIONS_OF.format(
+    changes="account_changes WHERE received_at <= '2024-03-31'"
+)
 
 # Joins transactions ``t`` to the versions with the given alias.
 VALID_AT_TXN = """{v}.account_id = t.account_id AND {v}.valid_from <= t.txn_ts
@@ -70,7 +72,8 @@ WITH fields AS (
     FROM parsed
 )
 SELECT file_date, file_name, line_no, ids[1] AS txn_id, ts AS txn_ts, ids[3] AS account_id,
-       ids[4] AS terminal_id, upper(f[5]) AS txn_type, upper(f[6]) AS status, money AS amount, reasons
+       ids[4] AS terminal_id, upper(f[5]) AS txn_type, upper(f[6]) AS status,
+       money AS amount, reasons
 FROM judged WHERE reasons IS NULL
 UNION ALL BY NAME
 SELECT file_date, file_name, line_no, reasons FROM judged WHERE reasons IS NOT NULL

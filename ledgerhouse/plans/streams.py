@@ -23,15 +23,26 @@ from ledgerhouse.warehouse.facts import FactTable
 PARTS = 3
 
 
-def stream_load_fact(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+def stream_load_fact(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """The fact table, with corrections applied and every transaction stored once."""
     folder = work_dir or scratch_dir(spark)
     facts = FactTable(spark, f"{folder}/fact_transaction")
-    _replay(_deliveries(Inputs(spark, input_dir)), folder, parts, lambda rows: loads.load_facts(rows, facts))
-    return facts.read().select("txn_id", "txn_ts", "txn_date", *TRANSACTION.names[2:], "received_at")
-
-
-def stream_account_history(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+    _replay(
+        _deliveries(Inputs(spark, input_dir)),
+        folder,
+        parts,
+        lambda rows: loads.load_facts(rows, facts),
+    )
+    return facts.read().select(
+        "txn_id", "txn_ts", "txn_date", *TRANSACTION.names[2:], "received_at"
+    )
+
+
+def stream_account_history(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """The versioned account dimension, with late changes worked in."""
     folder, changes = work_dir or scratch_dir(spark), Inputs(spark, input_dir).account_changes
     history = AccountHistory(spark, folder)
@@ -39,7 +50,9 @@ def stream_account_history(spark: SparkSession, input_dir: str, work_dir: str |
     return history.versions.latest().drop("account_sk")
 
 
-def stream_invalid_account(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+def stream_invalid_account(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """The alerts raised for attempts on expired or blocked accounts."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
     raised = DayTable(spark, f"{folder}/invalid_attempts", alerts.INVALID_ATTEMPTS)
@@ -51,7 +64,9 @@ def stream_invalid_account(spark: SparkSession, input_dir: str, work_dir: str |
     return raised.read().drop("txn_date")
 
 
-def stream_fraud_alerts(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+def stream_fraud_alerts(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """The hits of the three history rules among the transactions that arrived on time."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
     raised = DayTable(spark, f"{folder}/rule_alerts", alerts.RULE_ALERTS)
@@ -63,19 +78,25 @@ def stream_fraud_alerts(spark: SparkSession, input_dir: str, work_dir: str | Non
     return raised.read().drop("txn_date")
 
 
-def stream_hourly_turnover(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+def stream_hourly_turnover(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """Transactions, declines and turnover per hour and region, from what arrived on time."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
     figures = DayTable(spark, f"{folder}/hourly_turnover", activity.HOURLY)
 
     def job(rows: DataFrame) -> DataStreamWriter:
-        return activity.track_hourly_turnover(rows, inputs.terminals, OnTimeLedger(spark, folder), figures)
+        return activity.track_hourly_turnover(
+            rows, inputs.terminals, OnTimeLedger(spark, folder), figures
+        )
 
     _replay(_deliveries(inputs), folder, parts, job)
     return figures.read().drop("txn_date")
 
 
-def stream_decline_bursts(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+def stream_decline_bursts(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """The sliding ten-minute windows in which an account had three or more declines."""
     folder = work_dir or scratch_dir(spark)
     bursts = DayTable(spark, f"{folder}/decline_bursts", alerts.BURSTS)
@@ -84,7 +105,9 @@ def stream_decline_bursts(spark: SparkSession, input_dir: str, work_dir: str | N
     return bursts.read().drop("txn_date")
 
 
-def stream_account_sessions(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+def stream_account_sessions(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """Each account's sessions, separated by half an hour of quiet, from what arrived on time."""
     folder = work_dir or scratch_dir(spark)
     sessions = DayTable(spark, f"{folder}/sessions", activity.SESSIONS)
@@ -96,7 +119,9 @@ def stream_account_sessions(spark: SparkSession, input_dir: str, work_dir: str |
     return sessions.read().drop("txn_date")
 
 
-def stream_review_join(spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+def stream_review_join(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
+) -> DataFrame:
     """Each fraud verdict with the deliveries of its transaction from the two weeks before."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
     feed = inputs.bank_txns.select("txn_id", "account_id", "amount", "received_at")
@@ -104,7 +129,10 @@ def stream_review_join(spark: SparkSession, input_dir: str, work_dir: str | None
     reviews = Inbox(spark, f"{folder}/review_inbox", inputs.txn_reviews.schema)
     matches = f"{folder}/confirmed_fraud"
     job = alerts.report_confirmed_fraud(deliveries.stream(), reviews.stream(), matches)
-    for _ in zip(deliveries.replay(feed, "received_at", parts), reviews.replay(inputs.txn_reviews, "reviewed_at", parts)):
+    for _ in zip(
+        deliveries.replay(feed, "received_at", parts),
+        reviews.replay(inputs.txn_reviews, "reviewed_at", parts),
+    ):
         drain(job, f"{folder}/checkpoint")
     return spark.read.schema(alerts.CONFIRMED_FRAUD).parquet(matches)
 
@@ -113,7 +141,9 @@ def _deliveries(inputs: Inputs) -> DataFrame:
     return inputs.bank_txns.select(*TRANSACTION.names, "received_at")
 
 
-def _replay(feed: DataFrame, folder: str, parts: int, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def _replay(
+    feed: DataFrame, folder: str, parts: int, job: Callable[[DataFrame], DataStreamWriter]
+) -> None:
     inbox = Inbox(feed.sparkSession, f"{folder}/inbox", feed.schema)
     writer = job(inbox.stream())
     for _ in inbox.replay(feed, "received_at", parts):

@@ -66,7 +66,9 @@ def window_frames(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def apply_per_group(spark: SparkSession, input_dir: str, max_group_rows: int = groups.MAX_GROUP_ROWS) -> DataFrame:
+def apply_per_group(
+    spark: SparkSession, input_dir: str, max_group_rows: int = groups.MAX_GROUP_ROWS
+) -> DataFrame:
     """How far each approved amount lies from its account's mean, and from its median."""
     txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, "account_id", "status", "amount")
     cents = (F.col("amount") * 100).cast("long").alias("cents")

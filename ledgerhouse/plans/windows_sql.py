@@ -39,7 +39,8 @@ WITH centred AS (
            (amount - median(amount::DECIMAL(24,3)) OVER (PARTITION BY account_id))::DOUBLE AS x
     FROM ({SETTLED_ON_ACCOUNTS})
 )
-SELECT txn_id, account_id, amount, (x - avg(x) OVER w) / nullif(stddev_samp(x) OVER w, 0) AS z_score,
+SELECT txn_id, account_id, amount,
+       (x - avg(x) OVER w) / nullif(stddev_samp(x) OVER w, 0) AS z_score,
        x / nullif(median(abs(x)) OVER w, 0) AS robust_score
 FROM centred WINDOW w AS (PARTITION BY account_id)
 """

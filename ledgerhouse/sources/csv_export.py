@@ -14,6 +14,7 @@ DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,7 +29,7 @@ class CsvExport(DayTable):
     write_options = DIALECT
 
     def publish(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Replace the folders of the rows' days and of ``days``; an empty day gets a bare header."""
+        """Replace the folders of the rows' days and of ``days``; an empty day gets a header."""
         self._overwrite(rows, set(days))
 
     def read(self, days: Iterable[date] | None = None, **options: str) -> DataFrame:

@@ -35,7 +35,9 @@ def read_inbox(spark: SparkSession, inbox: str, encoding: str = "UTF-8") -> Data
     return read_text_files(spark, inbox, encoding)
 
 
-def read_text_files(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+def read_text_files(
+    spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8"
+) -> DataFrame:
     """One row per line: ``file_name``, ``line_no``, ``file_date`` and ``raw_line``.
 
     The date is the one in the file's name, or else the day on which the file was last written.
@@ -66,7 +68,9 @@ def read_text_files(spark: SparkSession, paths: str | list[str], encoding: str =
         .select("file_name", "block", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
     numbered = lookup(lines, blocks, ["file_name", "block"])
-    return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(TXN_EXTRACTS.names)
+    return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(
+        TXN_EXTRACTS.names
+    )
 
 
 def is_header(names: Sequence[str] = FIELD_NAMES, separator: str = SEPARATOR) -> Column:
@@ -83,7 +87,9 @@ def read_delimited(
     """
     parts = F.col("_parts")
     well_formed = F.size(parts) == len(names)
-    fields = {name: F.when(well_formed, empty_to_null(F.get(parts, i))) for i, name in enumerate(names)}
+    fields = {
+        name: F.when(well_formed, empty_to_null(F.get(parts, i))) for i, name in enumerate(names)
+    }
     literal_separator = "".join(f"\\{c}" if not c.isalnum() else c for c in separator)
     return (
         lines.where(~is_header(names, separator))

@@ -85,7 +85,9 @@ class DayTable:
         if not stored:
             return empty_frame(self.spark, self.schema)
         folders = [self._folder(day) for day in sorted(stored)]
-        rows = self.spark.read.load(folders, self.format, self.schema, basePath=self.path, **options)
+        rows = self.spark.read.load(
+            folders, self.format, self.schema, basePath=self.path, **options
+        )
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
@@ -137,7 +139,9 @@ class DayTable:
         """
         rows = rows.select(*self.schema.names)
         if days := distinct_days(rows, self.day):
-            self.rewrite(days, lambda old: old.join(rows, list(keys), "left_anti").unionByName(rows))
+            self.rewrite(
+                days, lambda old: old.join(rows, list(keys), "left_anti").unionByName(rows)
+            )
 
     def recover(self) -> None:
         """Finish a `rewrite` that was cut short. Writers call this before reading the table."""

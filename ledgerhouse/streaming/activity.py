@@ -92,6 +92,10 @@ def _merge_sessions(pieces: DataFrame, quiet: timedelta) -> DataFrame:
     return (
         label_runs(pieces, window, "ended_at", quiet)
         .groupBy("account_id", F.col("run_start").alias("started_at"))
-        .agg(F.max("ended_at").alias("ended_at"), F.sum("txns").alias("txns"), total().alias("amount"))
+        .agg(
+            F.max("ended_at").alias("ended_at"),
+            F.sum("txns").alias("txns"),
+            total().alias("amount"),
+        )
         .withColumn("txn_date", day_of("ended_at"))
     )

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhouse.fraud.report import history_flags, one_row_per_hit, widened
 from ledgerhouse.fraud.rules import Thresholds, invalid_account
-from ledgerhouse.functions.times import day_of, from_event_time, interval, interval_text, to_event_time
+from ledgerhouse.functions.times import (
+    day_of,
+    from_event_time,
+    interval,
+    interval_text,
+    to_event_time,
+)
 from ledgerhouse.functions.txns import has, is_declined
 from ledgerhouse.operators.windows import account_window
 from ledgerhouse.schemas import DATE, FLAG, LONG, MONEY, TEXT, TIME, schema
@@ -24,7 +30,9 @@ ATTEMPT = ["txn_id", "account_id", "txn_ts"]
 INVALID_ATTEMPTS = schema(
     txn_id=LONG, account_id=LONG, txn_ts=TIME, expired=FLAG, blocked=FLAG, txn_date=DATE
 )
-RULE_ALERTS = schema(txn_id=LONG, rule=TEXT, account_id=LONG, txn_ts=TIME, amount=MONEY, txn_date=DATE)
+RULE_ALERTS = schema(
+    txn_id=LONG, rule=TEXT, account_id=LONG, txn_ts=TIME, amount=MONEY, txn_date=DATE
+)
 BURSTS = schema(account_id=LONG, window_start=TIME, declines=LONG, txn_date=DATE)
 CONFIRMED_FRAUD = schema(
     review_id=LONG, txn_id=LONG, reviewed_at=TIME, received_at=TIME, account_id=LONG, amount=MONEY
@@ -74,7 +82,9 @@ def alert_on_history(
         flags = dated(history_flags(txns, terminals, thresholds, account_window(recent)))
         hits = one_row_per_hit(flags, (rule.name for rule in thresholds.rules))
         hits = hits.where(F.col("txn_date").isin(sorted(affected)))
-        alerts.rewrite(affected, lambda old: old.join(active, "account_id", "left_anti").unionByName(hits))
+        alerts.rewrite(
+            affected, lambda old: old.join(active, "account_id", "left_anti").unionByName(hits)
+        )
 
     return each_batch(deliveries, store)
 
@@ -101,7 +111,9 @@ def watch_decline_bursts(
         .groupBy("account_id", F.window("at", interval_text(length), interval_text(slide)))
         .agg(F.count("*").alias("declines"))
         .where(F.col("declines") >= min_declines)
-        .select("account_id", from_event_time(F.col("window.start")).alias("window_start"), "declines")
+        .select(
+            "account_id", from_event_time(F.col("window.start")).alias("window_start"), "declines"
+        )
         .withColumn("txn_date", day_of("window_start"))
     )
 

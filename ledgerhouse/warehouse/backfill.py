@@ -42,7 +42,9 @@ class Backfill:
         """The first half of a load: save the batch's effects and merge it."""
         with scratch_scope():
             rows = batch.of(self.deliveries)
-            latest = checkpointed(dedup_latest(rows, ["txn_id"], ["received_at"], rows=F.count("*")))
+            latest = checkpointed(
+                dedup_latest(rows, ["txn_id"], ["received_at"], rows=F.count("*"))
+            )
             days = self.facts.touched_days(latest)
             if not self.effects.has(batch.number):
                 self.effects.write(batch.number, _effects(latest, self.facts.read(days)))
@@ -50,7 +52,9 @@ class Backfill:
 
     def record(self, batch: Batch) -> None:
         """The second half: log the batch as done, with what is now stored."""
-        stored = self.facts.read().agg(F.count("*").alias("stored_rows"), total().alias("stored_amount"))
+        stored = self.facts.read().agg(
+            F.count("*").alias("stored_rows"), total().alias("stored_amount")
+        )
         halves = self.effects.read(batch.number).unionByName(stored, allowMissingColumns=True)
         self.log.write(batch.number, halves.agg(*(F.max(c).alias(c) for c in halves.columns)))
 

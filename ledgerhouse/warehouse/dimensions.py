@@ -7,13 +7,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.keys import surrogate_key
 from ledgerhouse.functions.times import day_of, instant, iso_weekday
 from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.history import ChangeLog, is_delete, scd2_build, scd2_merge
 from ledgerhouse.operators.intervals import point_in_time_join
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.windows import SlicedWindow, account_window
-from ledgerhouse.functions.keys import surrogate_key
 from ledgerhouse.schemas import ACCOUNT_CHANGES, DATE, FLAG, INT, LONG, TEXT, TIME, schema
 from ledgerhouse.sources.tables import BatchTable, DayTable
 
@@ -42,7 +42,9 @@ class AccountHistory:
         if previous is None:
             return self.versions.write(batch, scd2_build(logged, TIER_CHANGES))
         log = self.changes.log(before=batch + 1)
-        return self.versions.write(batch, scd2_merge(self.versions.read(previous), log, logged, TIER_CHANGES))
+        return self.versions.write(
+            batch, scd2_merge(self.versions.read(previous), log, logged, TIER_CHANGES)
+        )
 
 
 def version_window(feed: DataFrame, versions: DataFrame) -> SlicedWindow:
@@ -66,7 +68,9 @@ def facts_affected_by(changes: DataFrame, facts: DayTable) -> DataFrame:
     earliest = changes.agg(F.min(day_of("changed_at"))).first()[0] or date.max
     since = changes.groupBy("account_id").agg(F.min("changed_at").alias("_since"))
     recent = facts.read(day for day in facts.days() if day >= earliest)
-    affected = lookup(recent, since, "account_id", "inner").where(F.col("txn_ts") >= F.col("_since"))
+    affected = lookup(recent, since, "account_id", "inner").where(
+        F.col("txn_ts") >= F.col("_since")
+    )
     return affected.select(*recent.columns)
 
 
@@ -116,8 +120,12 @@ def member_usage(txns: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
 
 def with_inferred_members(master: DataFrame, used_ids: DataFrame) -> DataFrame:
     """A master table plus a bare row, marked ``inferred``, for each distinct id that it lacks."""
-    missing = used_ids.join(master, used_ids.columns, "left_anti").withColumn("inferred", F.lit(True))
-    return master.withColumn("inferred", F.lit(False)).unionByName(missing, allowMissingColumns=True)
+    missing = used_ids.join(master, used_ids.columns, "left_anti").withColumn(
+        "inferred", F.lit(True)
+    )
+    return master.withColumn("inferred", F.lit(False)).unionByName(
+        missing, allowMissingColumns=True
+    )
 
 
 def tier_migration(changes: DataFrame, month_starts: Sequence[date]) -> DataFrame:
@@ -126,7 +134,9 @@ def tier_migration(changes: DataFrame, month_starts: Sequence[date]) -> DataFram
     A state is the tier as text, ``unset`` for a null tier, or ``absent``. One aggregate finds an
     account's state at every month's start, so no history has to be built.
     """
-    state = F.when(is_delete(), "absent").otherwise(F.coalesce(F.col("tier").cast(TEXT), F.lit("unset")))
+    state = F.when(is_delete(), "absent").otherwise(
+        F.coalesce(F.col("tier").cast(TEXT), F.lit("unset"))
+    )
 
     def state_on(day: date) -> Column:
         counts = F.col("changed_at") <= instant(datetime.combine(day, time.min))

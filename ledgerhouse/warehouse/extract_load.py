@@ -57,18 +57,28 @@ class ExtractLoader:
                 return
             good, rejected = split_rejects(cleansed)
             run_together(
-                self.spark, lambda: self._upsert(run, good), lambda: self.quarantine.write(run, rejected)
+                self.spark,
+                lambda: self._upsert(run, good),
+                lambda: self.quarantine.write(run, rejected),
             )
             if then:
                 then(self._changed.of(run))
             rejects = rejected.groupBy(*FILE).agg(F.count("*").alias("rejected"))
-            self.loaded_files.write(run, offered.join(rejects, FILE, "left").fillna({"rejected": 0}))
+            self.loaded_files.write(
+                run, offered.join(rejects, FILE, "left").fillna({"rejected": 0})
+            )
 
     def line_accounts(self) -> DataFrame:
         """Per file, what became of its lines: header, rejected, superseded or loaded."""
         counted = ("line_count", "headers", "rejected")
-        offered = self.loaded_files.log().groupBy("file_name").agg(*(F.sum(c).alias(c) for c in counted))
-        winners = self.facts.read().groupBy("file_name").agg(F.count("*").alias("won"), total().alias("amount"))
+        offered = (
+            self.loaded_files.log().groupBy("file_name").agg(*(F.sum(c).alias(c) for c in counted))
+        )
+        winners = (
+            self.facts.read()
+            .groupBy("file_name")
+            .agg(F.count("*").alias("won"), total().alias("amount"))
+        )
         good = F.col("line_count") - F.col("headers") - F.col("rejected")
         return offered.join(winners, "file_name", "left").select(
             "file_name",

@@ -69,7 +69,9 @@ class FactTable(DayTable):
         Cheaper than `upsert` for a caller who knows that its rows are unique and the newest.
         """
         incoming = dated(incoming).select(*self.schema.names)
-        self.rewrite(days, lambda old: old.join(outgoing, "txn_id", "left_anti").unionByName(incoming))
+        self.rewrite(
+            days, lambda old: old.join(outgoing, "txn_id", "left_anti").unionByName(incoming)
+        )
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose ``txn_id`` is not stored."""

@@ -14,7 +14,9 @@ from tests.support import write_inputs
 
 HOT_ACCOUNT = 1
 ACCOUNTS = range(1, 25)
-TICK, MINUTE, HOUR, DAY = (timedelta(**{unit: 1}) for unit in ("microseconds", "minutes", "hours", "days"))
+TICK, MINUTE, HOUR, DAY = (
+    timedelta(**{unit: 1}) for unit in ("microseconds", "minutes", "hours", "days")
+)
 
 DAYS = [
     datetime(*day)
@@ -35,8 +37,32 @@ DAYS = [
         (2024, 4, 1),
     ]
 ]
-AMOUNTS = ["-7.50", "0", "0.01", "0.50", "5", "5", "5", "9.99", "10", "20", "50", "100", "5000", "10000"]
-TYPES = ["PAYMENT"] * 5 + ["WITHDRAWAL", "TRANSFER", "TRANSFER", "DEPOSIT", "FEE", "payment", "", None]
+AMOUNTS = [
+    "-7.50",
+    "0",
+    "0.01",
+    "0.50",
+    "5",
+    "5",
+    "5",
+    "9.99",
+    "10",
+    "20",
+    "50",
+    "100",
+    "5000",
+    "10000",
+]
+TYPES = ["PAYMENT"] * 5 + [
+    "WITHDRAWAL",
+    "TRANSFER",
+    "TRANSFER",
+    "DEPOSIT",
+    "FEE",
+    "payment",
+    "",
+    None,
+]
 STATUSES = ["APPROVED"] * 6 + ["DECLINED"] * 4 + ["REVERSED", "approved", None]
 CITIES = ["Aster", " Aster ", "aster", "Борск", "Cole, Upper", "\U0001f3e6", "Ａ", " ", "", None]
 REGIONS = ["North", "North ", "Юг", "", None]
@@ -113,7 +139,11 @@ def _deliveries(rng: Random) -> list[dict]:
     rows = {}
     for _ in range(2400):
         txn_id, account_id = rng.randrange(-20, 2600), _account_id(rng)
-        txn_ts = DAYS[8] + 2.5 * HOUR if account_id == HOT_ACCOUNT and rng.random() < 0.2 else _moment(rng)
+        txn_ts = (
+            DAYS[8] + 2.5 * HOUR
+            if account_id == HOT_ACCOUNT and rng.random() < 0.2
+            else _moment(rng)
+        )
         delay = rng.choice([0 * TICK] * 3 + [MINUTE, HOUR, DAY, DAY + TICK, -TICK, 30 * DAY])
         amount = "9999999999999999.99" if rng.random() < 0.002 else rng.choice([*AMOUNTS, None])
         rows[txn_id, txn_ts + delay] = {
@@ -159,7 +189,10 @@ def _extract_lines(rng: Random) -> list[dict]:
         for name, day in files
         for line_no in rng.sample(range(1, 100), 70)
     ]
-    return [*rows, {"file_name": "empty", "line_no": 1, "file_date": date(2024, 1, 1), "raw_line": HEADER}]
+    return [
+        *rows,
+        {"file_name": "empty", "line_no": 1, "file_date": date(2024, 1, 1), "raw_line": HEADER},
+    ]
 
 
 def _account(rng: Random, account_id: int) -> dict:
@@ -172,7 +205,9 @@ def _account(rng: Random, account_id: int) -> dict:
         "client_name": NAMES[account_id % len(NAMES)],
         "segment": rng.choice(["MASS"] * 4 + [" MASS", "", None]),
         "opening_balance": rng.choice([*map(Decimal, [-5, 0, 0, 0, 999, 1000, 10000]), None]),
-        "expires_at": DAYS[3] if account_id == 2 else rng.choice([_moment(rng), datetime.max, None]),
+        "expires_at": DAYS[3]
+        if account_id == 2
+        else rng.choice([_moment(rng), datetime.max, None]),
         "opened_on": rng.choice([date(2021, 1, 3), date(2019, 8, 31), date(2024, 12, 30), None]),
         "branch_id": rng.choice([*range(0, 40, 3), None]),
         "document_no": number(),
@@ -197,7 +232,12 @@ def _changes(rng: Random) -> list[dict]:
 
 def _terminal(rng: Random, terminal_id: int) -> dict:
     place = {"city": rng.choice(CITIES[:4] + CITIES), "region": rng.choice(REGIONS)}
-    return {"terminal_id": terminal_id, **place, "kind": "POS", "category": rng.choice(["cafe", None])}
+    return {
+        "terminal_id": terminal_id,
+        **place,
+        "kind": "POS",
+        "category": rng.choice(["cafe", None]),
+    }
 
 
 def _snapshots(rng: Random) -> list[dict]:

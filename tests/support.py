@@ -89,8 +89,9 @@ def assert_matches_sql(df: DataFrame, input_dir: str, sql: str) -> int:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in doubles:
-        wanted = pytest.approx(expected[name].to_pylist(), rel=1e-9, abs=1e-9)
-        assert actual[name].to_pylist() == wanted, name
+        wanted = pytest.approx(expected[name].drop_null().to_pylist(), rel=1e-9, abs=1e-9)
+        assert actual[name].is_null() == expected[name].is_null(), name
+        assert actual[name].drop_null().to_pylist() == wanted, name
     return actual.num_rows
 
 

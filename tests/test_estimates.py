@@ -37,7 +37,9 @@ def test_active_accounts_are_within_five_percent(spark, input_dir):
 
 
 def test_sketches_stay_small_and_accurate_for_many_members(spark):
-    visits = spark.range(600_000).selectExpr("date_add(DATE '2024-01-01', int(id % 3)) AS day", "id div 2 AS member")
+    visits = spark.range(600_000).selectExpr(
+        "date_add(DATE '2024-01-01', int(id % 3)) AS day", "id div 2 AS member"
+    )
     sketches = daily_sketches(visits, [], "day", "member")
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
     spans = [row[2] for row in rows_of(trailing_distinct(sketches, [], "day", days=2))]
@@ -69,7 +71,9 @@ def test_heavy_hitters_of_the_feed(spark, input_dir):
         GROUP BY dimension, member_id
     ) USING (dimension, member_id)
     """
-    for row in run_sql(input_dir, sql, result=estimates.approx_heavy_hitters(spark, input_dir)).to_pylist():
+    for row in run_sql(
+        input_dir, sql, result=estimates.approx_heavy_hitters(spark, input_dir)
+    ).to_pylist():
         if row["estimate"] is None:
             assert row["share"] < 0.005
         else:
@@ -78,7 +82,9 @@ def test_heavy_hitters_of_the_feed(spark, input_dir):
 
 
 def test_heavy_hitters_among_far_more_values_than_are_tracked(spark):
-    value = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 401 = 1 THEN -2 WHEN id % 3 > 0 THEN id END AS v"
+    value = (
+        "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 401 = 1 THEN -2 WHEN id % 3 > 0 THEN id END AS v"
+    )
     found = heavy_hitters(spark.range(1_000_000).selectExpr(value), {"v": "v"}, share=0.005)
     assert rows_of(found, "member_id", "approx_rows") == [(-1, pytest.approx(5_000, abs=500))]
 

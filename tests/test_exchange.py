@@ -23,7 +23,9 @@ TEXTS = [None, *("".join(text) for n in range(4) for text in product('",\\\r\n\t
 def notes(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     texts = [*TEXTS, "long " * 20_000]
-    return frame(spark, [(n, text, Decimal("-0.01"), moment, MONDAY) for n, text in enumerate(texts)], NOTES)
+    return frame(
+        spark, [(n, text, Decimal("-0.01"), moment, MONDAY) for n, text in enumerate(texts)], NOTES
+    )
 
 
 def test_csv_reads_back_exactly_in_spark_and_elsewhere(spark, notes, tmp_path):
@@ -37,7 +39,9 @@ def test_csv_reads_back_exactly_in_spark_and_elsewhere(spark, notes, tmp_path):
     assert read == {n: note or "" for n, note in rows_of(notes, "id", "note")}
 
 
-def test_an_empty_day_gets_a_header_and_publishing_again_replaces_only_that_day(spark, notes, tmp_path):
+def test_an_empty_day_gets_a_header_and_publishing_again_replaces_only_that_day(
+    spark, notes, tmp_path
+):
     export = CsvExport(spark, str(tmp_path), NOTES)
     export.publish(notes, [MONDAY, TUESDAY])
     before = data_files(tmp_path)
@@ -47,7 +51,9 @@ def test_an_empty_day_gets_a_header_and_publishing_again_replaces_only_that_day(
 
 
 @pytest.mark.parametrize("connections", [1, 3, 8])
-def test_a_database_table_is_replaced_and_read_whole_in_any_number_of_ranges(spark, notes, connections):
+def test_a_database_table_is_replaced_and_read_whole_in_any_number_of_ranges(
+    spark, notes, connections
+):
     database = Database(embedded_database(spark).url, connections=connections)
     rows = notes.union(frame(spark, [(-(2**63),), (2**63 - 1,), (None,)], NOTES))
     write_jdbc(rows, database, "notes", "id BIGINT, amount DECIMAL(18,2)")

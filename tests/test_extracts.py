@@ -12,7 +12,15 @@ from ledgerhouse.sources.extracts import cleanse_lines, read_inbox
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.warehouse.extract_load import ExtractLoader, fraud_export, run_nightly
 from tests.awkward import HEADER
-from tests.support import at, data_files, frame, rows_of, settings, stopped_while_writing, write_inputs
+from tests.support import (
+    at,
+    data_files,
+    frame,
+    rows_of,
+    settings,
+    stopped_while_writing,
+    write_inputs,
+)
 
 
 def test_text_files_read_in_many_blocks_keep_their_line_numbers(spark, tiny_dir, tmp_path):
@@ -23,7 +31,10 @@ def test_text_files_read_in_many_blocks_keep_their_line_numbers(spark, tiny_dir,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = rows_of(read_inbox(spark, str(tmp_path)))
     assert read == [
-        *(("txn 2024-02-10 б+1%.csv", n, date(2024, 2, 10), line) for n, line in enumerate(lines[:50], 1)),
+        *(
+            ("txn 2024-02-10 б+1%.csv", n, date(2024, 2, 10), line)
+            for n, line in enumerate(lines[:50], 1)
+        ),
         *(("txn_2024-02-09_a.csv", n, date(2024, 2, 9), line) for n, line in enumerate(lines, 1)),
     ]
 
@@ -42,14 +53,18 @@ def test_reasons_name_every_faulty_field(spark):
         " ;2024-03-01 10:00:00;1;1;FEE;APPROVED;5.00": (None, None, None, "txn_id,amount"),
         '5;2024-03-01 10:00:00;1;1;"FEE;X";APPROVED;5': (None, None, None, "shape"),
     }
-    lines = frame(spark, [("f", n, None, line) for n, line in enumerate([*cases, HEADER])], TXN_EXTRACTS)
+    lines = frame(
+        spark, [("f", n, None, line) for n, line in enumerate([*cases, HEADER])], TXN_EXTRACTS
+    )
     cleansed = rows_of(cleanse_lines(lines), "line_no", "txn_id", "amount", "txn_type", "reasons")
     assert [row[1:] for row in cleansed] == list(cases.values())
 
 
 def test_the_nightly_job_withdraws_a_moved_flag_even_across_stops(spark, tmp_path):
     block = {"account_id": 1, "blocked_from": at("2024-01-05"), "blocked_to": at("2024-01-06")}
-    screen = FraudScreen.from_inputs(Inputs(spark, write_inputs(tmp_path / "inputs", blocklist=[block])))
+    screen = FraudScreen.from_inputs(
+        Inputs(spark, write_inputs(tmp_path / "inputs", blocklist=[block]))
+    )
     inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
     inbox.mkdir()
     (inbox / "txn_2024-01-06.csv").write_text(f"{HEADER}\n1;2024-01-05 10:00:00;1;;;;5\ncut off")
@@ -57,9 +72,15 @@ def test_the_nightly_job_withdraws_a_moved_flag_even_across_stops(spark, tmp_pat
     export, loader = fraud_export(spark, str(warehouse)), ExtractLoader(spark, str(warehouse))
 
     def night(day):
-        return rows_of(run_nightly(spark, str(inbox), str(warehouse), day, screen), "txn_id", "rule")
+        return rows_of(
+            run_nightly(spark, str(inbox), str(warehouse), day, screen), "txn_id", "rule"
+        )
 
-    assert night(date(2024, 1, 6)) == rows_of(export.read(), "txn_id", "rule") == [(1, "invalid_account")]
+    assert (
+        night(date(2024, 1, 6))
+        == rows_of(export.read(), "txn_id", "rule")
+        == [(1, "invalid_account")]
+    )
     with stopped_while_writing("quarantine"):
         night(date(2024, 2, 21))
     assert night(date(2024, 2, 21)) == rows_of(export.read()) == []
@@ -68,7 +89,9 @@ def test_the_nightly_job_withdraws_a_moved_flag_even_across_stops(spark, tmp_pat
     files = data_files(warehouse / "fact_extract")
     assert night(date(2024, 2, 21)) == []
     assert data_files(warehouse / "fact_extract") == files
-    assert rows_of(loader.quarantine.log(), "line_no", "raw_line", "reasons") == [(3, "cut off", "shape")]
+    assert rows_of(loader.quarantine.log(), "line_no", "raw_line", "reasons") == [
+        (3, "cut off", "shape")
+    ]
     assert rows_of(loader.line_accounts()) == [
         ("txn_2024-01-06.csv", 3, 1, 1, 1, 0, 0),
         ("txn_2024-02-21.csv", 2, 1, 0, 0, 1, 6),

@@ -49,7 +49,9 @@ def write_cases(folder, *later_deliveries):
         folder,
         bank_txns=[*(row for row, _ in CASES), *later_deliveries],
         accounts=[{"account_id": 1, "expires_at": at("2024-03-01 12:00")}],
-        terminals=[{"terminal_id": n, "city": city} for n, city in enumerate(["A", "B", " A", None], 1)],
+        terminals=[
+            {"terminal_id": n, "city": city} for n, city in enumerate(["A", "B", " A", None], 1)
+        ],
         blocklist=[block | {"blocked_to": at(f"2024-03-01 {end}")} for end in ("11:00", "10:30")],
     )
 
@@ -87,7 +89,13 @@ def test_a_rerun_clears_a_day_that_lost_its_flags_and_leaves_the_others(spark, t
     moved_away = delivery(23, "2024-04-20", "40.01", account_id=6)
     inputs = write_cases(tmp_path / "after", moved_away)
     assert fraud.fraud_report(spark, inputs, str(tmp_path), days=[date(2024, 3, 8)]).isEmpty()
-    assert rows_of(fraud_mart(spark, str(tmp_path)).read(), "txn_id") == [(2,), (2,), (3,), (7,), (12,)]
+    assert rows_of(fraud_mart(spark, str(tmp_path)).read(), "txn_id") == [
+        (2,),
+        (2,),
+        (3,),
+        (7,),
+        (12,),
+    ]
     assert data_files(tmp_path / "mart_fraud")["2024-03-01"] == files["2024-03-01"]
 
 
@@ -96,4 +104,6 @@ def test_a_correction_withdraws_a_flag_a_week_later_and_a_repeat_changes_nothing
     inputs = write_cases(tmp_path / "inputs", corrected)
     refreshed = fraud.fraud_report_refresh(spark, inputs, str(tmp_path))
     assert rows_of(refreshed.where("outcome != 'kept'"), "txn_id", "outcome") == [(23, "withdrawn")]
-    assert rows_of(fraud.fraud_report_refresh(spark, inputs, str(tmp_path)), "outcome") == [("kept",)] * 5
+    assert rows_of(
+        fraud.fraud_report_refresh(spark, inputs, str(tmp_path)), "outcome"
+    ) == [("kept",)] * 5

@@ -30,19 +30,32 @@ NOT_ONE_STANDARD_OBJECT = [
 
 
 def test_only_one_standard_json_object_is_valid(spark):
-    documents = frame(spark, [(text, text) for text in NOT_ONE_STANDARD_OBJECT], "text string, props string")
+    documents = frame(
+        spark, [(text, text) for text in NOT_ONE_STANDARD_OBJECT], "text string, props string"
+    )
     assert rows_of(unpack_props(documents).where("is_valid IS NOT false"), "text") == []
 
 
 def test_only_json_integers_of_64_bits_count(spark):
     values = {"3": 3, "-0": 0, str(2**63 - 1): 2**63 - 1}
     values |= dict.fromkeys(["3.0", "1e2", str(2**63), '"3"', "true", "[3]", "null"])
-    documents = frame(spark, [(v, f'\n{{"pin_tries": {v}}}\t') for v in values], "v string, props string")
+    documents = frame(
+        spark, [(v, f'\n{{"pin_tries": {v}}}\t') for v in values], "v string, props string"
+    )
     assert dict(rows_of(unpack_props(documents).where("is_valid"), "v", "pin_tries")) == values
 
 
 def test_different_values_never_share_a_surrogate_key(spark):
-    pairs = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), ("-", None), (None, None), ("1:a", ""), ("", "1:a")]
+    pairs = [
+        ("ab", "c"),
+        ("a", "bc"),
+        ("", None),
+        (None, ""),
+        ("-", None),
+        (None, None),
+        ("1:a", ""),
+        ("", "1:a"),
+    ]
     keys = rows_of(frame(spark, pairs, "a string, b string").select(surrogate_key("a", "b")))
     assert len(set(keys)) == len(pairs)
     assert {len(key) for (key,) in keys} == {64}
@@ -55,14 +68,21 @@ def test_time_arithmetic_is_exact_and_ignores_the_clock_change(spark):
         times.epoch_micros(at), times.from_event_time(times.to_event_time(at)), times.hour_of("at")
     )
     assert rows_of(result) == [
-        ((m - times.EPOCH) // timedelta(microseconds=1), m, m.replace(minute=0, second=0, microsecond=0))
+        (
+            (m - times.EPOCH) // timedelta(microseconds=1),
+            m,
+            m.replace(minute=0, second=0, microsecond=0),
+        )
         for m in moments
     ]
 
 
 def test_numbers_are_reduced_to_ascii_digits(spark):
-    numbers = frame(spark, list(enumerate(["00 12-345", "7", "0-00", "٣", None])), "n int, v string")
-    assert rows_of(numbers.select("n", text.identifying_digits("v"), text.masked("v", width=6))) == [
+    numbers = frame(
+        spark, list(enumerate(["00 12-345", "7", "0-00", "٣", None])), "n int, v string"
+    )
+    reduced = numbers.select("n", text.identifying_digits("v"), text.masked("v", width=6))
+    assert rows_of(reduced) == [
         (0, "0012345", "**2345"),
         (1, "7", "*****7"),
         (2, None, "***000"),

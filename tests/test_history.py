@@ -33,7 +33,10 @@ LATER_VERSIONS = [(march(3), march(4), 2), (march(5), march(6), 2), (march(6), N
 
 def test_versions_of_a_hand_worked_log(spark):
     versions = scd2_build(frame(spark, LOG, ACCOUNT_CHANGES), TIER_CHANGES)
-    assert rows_of(versions, "valid_from", "valid_to", "tier") == [(march(1), march(3), 0), *LATER_VERSIONS]
+    assert rows_of(versions, "valid_from", "valid_to", "tier") == [
+        (march(1), march(3), 0),
+        *LATER_VERSIONS,
+    ]
 
 
 def test_a_late_change_revives_an_idle_update_and_old_keys_survive(spark, tmp_path):
@@ -50,7 +53,13 @@ def test_a_late_change_revives_an_idle_update_and_old_keys_survive(spark, tmp_pa
 def test_merging_in_any_order_equals_one_build(spark, seed):
     rng = Random(seed)
     log = [
-        (rng.randrange(6), march(rng.randint(1, 8)), seq, rng.choice("UUD"), rng.choice([0, 1, None]))
+        (
+            rng.randrange(6),
+            march(rng.randint(1, 8)),
+            seq,
+            rng.choice("UUD"),
+            rng.choice([0, 1, None]),
+        )
         for seq in rng.sample(range(40), 40)
     ]
     history, cut = AccountHistory(spark, scratch_dir(spark)), rng.randrange(41)
@@ -60,7 +69,9 @@ def test_merging_in_any_order_equals_one_build(spark, seed):
 
 
 def test_a_late_update_does_not_undo_a_delete(spark):
-    state = frame(spark, [(1, march(4), 5, "D", None), (2, march(1), 1, "D", None)], ACCOUNT_CHANGES)
+    state = frame(
+        spark, [(1, march(4), 5, "D", None), (2, march(1), 1, "D", None)], ACCOUNT_CHANGES
+    )
     late = frame(spark, [(1, march(3), 9, "U", 1), (2, march(3), 10, "U", 2)], ACCOUNT_CHANGES)
     present = scd1_merge(state, late, TIER_CHANGES).where(~is_delete())
     assert rows_of(present, "account_id", "tier") == [(2, 2)]
@@ -71,7 +82,9 @@ SNAPSHOTS = st.dictionaries(st.integers(0, 8), st.sampled_from(["a", "a ", "", N
 
 @given(old=SNAPSHOTS, new=SNAPSHOTS)
 def test_a_diff_is_minimal_and_rebuilds_the_new_snapshot(spark, old, new):
-    before, after = (frame(spark, list(rows.items()), "id long, city string") for rows in (old, new))
+    before, after = (
+        frame(spark, list(rows.items()), "id long, city string") for rows in (old, new)
+    )
     changes = snapshot_diff(before, after, ["id"])
     assert rows_of(apply_diff(before, changes, ["id"])) == rows_of(after)
     assert rows_of(changes, "id") == sorted({(key,) for key, _ in old.items() ^ new.items()})

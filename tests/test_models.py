@@ -32,15 +32,25 @@ def test_the_classifier_ranks_next_months_fraud_high(spark, small_dir):
     assert area_under_roc(small_dir, learning.fraud_classifier(spark, small_dir)) > 0.87
 
 
-def test_the_classifier_scores_every_new_transaction_and_ignores_later_verdicts(spark, awkward_dir, tmp_path):
+def test_the_classifier_scores_every_new_transaction_and_ignores_later_verdicts(
+    spark, awkward_dir, tmp_path
+):
     def reverse_late(review):
-        return review | {"is_fraud": not review["is_fraud"]} if review["reviewed_at"] >= at("2024-03-01") else review
+        return (
+            review | {"is_fraud": not review["is_fraud"]}
+            if review["reviewed_at"] >= at("2024-03-01")
+            else review
+        )
 
     scores = learning.fraud_classifier(spark, awkward_dir)
     new_txns = f"SELECT txn_id, account_id FROM ({TXNS}) WHERE txn_ts >= '2024-03-01'"
     assert_matches_sql(scores.where("score BETWEEN 0 AND 1").drop("score"), awkward_dir, new_txns)
-    others = learning.fraud_classifier(spark, altered_inputs(awkward_dir, tmp_path, "txn_reviews", reverse_late))
-    assert dict(rows_of(others, "txn_id", "score")) == pytest.approx(dict(rows_of(scores, "txn_id", "score")))
+    others = learning.fraud_classifier(
+        spark, altered_inputs(awkward_dir, tmp_path, "txn_reviews", reverse_late)
+    )
+    assert dict(rows_of(others, "txn_id", "score")) == pytest.approx(
+        dict(rows_of(scores, "txn_id", "score"))
+    )
 
 
 def test_anomaly_scores_find_fraud_without_labels(spark, small_dir):
@@ -49,7 +59,9 @@ def test_anomaly_scores_find_fraud_without_labels(spark, small_dir):
 
 def test_every_transaction_gets_a_finite_anomaly_score(spark, awkward_dir, slicing):
     scored = learning.anomaly_scores(spark, awkward_dir).where("score BETWEEN 0 AND 1000")
-    assert_matches_sql(scored.drop("score"), awkward_dir, f"SELECT txn_id, account_id FROM ({TXNS})")
+    assert_matches_sql(
+        scored.drop("score"), awkward_dir, f"SELECT txn_id, account_id FROM ({TXNS})"
+    )
 
 
 def test_peer_groups_are_tight_and_settled(spark, small_dir):
@@ -71,7 +83,9 @@ def test_peer_group_features(spark, awkward_dir):
     FROM ({TXNS}) WHERE status = 'APPROVED' AND amount > 0 AND account_id IS NOT NULL
     GROUP BY account_id HAVING count(*) >= 10
     """
-    assert_matches_sql(learning.account_clusters(spark, awkward_dir).drop("cluster"), awkward_dir, sql)
+    assert_matches_sql(
+        learning.account_clusters(spark, awkward_dir).drop("cluster"), awkward_dir, sql
+    )
 
 
 def test_the_forecast_clearly_beats_the_mean(spark, medium_dir):
@@ -98,8 +112,12 @@ def test_the_forecast_covers_every_day_and_ignores_later_withdrawals(spark, awkw
         return txn | {"txn_type": "WITHDRAWAL"} if txn["txn_ts"] >= at("2024-03-18") else txn
 
     result = learning.withdrawal_forecast(spark, awkward_dir)
-    assert_matches_sql(result.where("forecast BETWEEN 0 AND 1e6").drop("forecast"), awkward_dir, sql)
-    others = learning.withdrawal_forecast(spark, altered_inputs(awkward_dir, tmp_path, "bank_txns", withdraw_late))
+    assert_matches_sql(
+        result.where("forecast BETWEEN 0 AND 1e6").drop("forecast"), awkward_dir, sql
+    )
+    others = learning.withdrawal_forecast(
+        spark, altered_inputs(awkward_dir, tmp_path, "bank_txns", withdraw_late)
+    )
     assert [row[3] for row in rows_of(others)] == pytest.approx([row[3] for row in rows_of(result)])
 
 
@@ -129,7 +147,9 @@ def test_clients_are_matched_by_name_together_with_a_number(spark):
     columns = "account_id long, client_name string, document_no string, phone string"
     clients = match_clients(frame(spark, accounts, columns))
     assert rows_of(clients, "account_id", "client_id") == [(row[0], row[-1]) for row in accounts]
-    assert rows_of(clients.where("account_id = 3"), "client_name", "accounts") == [("Lémov Ivan Petrovich", 7)]
+    assert rows_of(clients.where("account_id = 3"), "client_name", "accounts") == [
+        ("Lémov Ivan Petrovich", 7)
+    ]
 
 
 def test_matched_clients_never_hold_two_documents_and_exact_twins_are_found(spark, small_dir):

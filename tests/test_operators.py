@@ -31,8 +31,16 @@ LARGE_JOINS = {
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = Random(0).sample(range(1000, 1400), 400)
-    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 499)), (2, 1), (1, 2), (7, 7)]
-    expected = {1: 1, 2: 1, 500: 100} | dict.fromkeys(range(100, 499), 100) | dict.fromkeys(chain, 1000)
+    links = [
+        *zip(chain, chain[1:]),
+        *((500, leaf) for leaf in range(100, 499)),
+        (2, 1),
+        (1, 2),
+        (7, 7),
+    ]
+    expected = (
+        {1: 1, 2: 1, 500: 100} | dict.fromkeys(range(100, 499), 100) | dict.fromkeys(chain, 1000)
+    )
     found = connected_components(frame(spark, links, "node long, other long"))
     assert rows_of(found) == sorted(expected.items())
 
@@ -42,8 +50,12 @@ def test_exact_quantiles_equal_numpy(spark, slicing):
     groups = {None: [rng.randrange(300) for _ in range(1000)], 1: [5], 2: [1, 2]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     fractions = {"lowest": 0, "third": 0.333, "median": 0.5, "highest": 1}
-    for key, *found in exact_quantiles(frame(spark, rows, "key long, v long"), ["key"], "v", fractions).collect():
-        assert list(map(float, found)) == pytest.approx(np.quantile(groups[key], list(fractions.values())))
+    for key, *found in exact_quantiles(
+        frame(spark, rows, "key long, v long"), ["key"], "v", fractions
+    ).collect():
+        assert list(map(float, found)) == pytest.approx(
+            np.quantile(groups[key], list(fractions.values()))
+        )
 
 
 @pytest.mark.parametrize("tiles", [1, 3, 7])
@@ -66,8 +78,14 @@ def test_pages_neither_overlap_nor_skip(spark):
 
 
 def test_resampling_by_month(spark):
-    rows = frame(spark, [(1, datetime(2024, 1, 31), 5), (1, datetime(2024, 4, 1), 7)], "key int, at timestamp_ntz, v int")
-    series = resample(rows, ["key"], "at", "month", flows={"n": F.count("*")}, levels={"v": F.max("v")})
+    rows = frame(
+        spark,
+        [(1, datetime(2024, 1, 31), 5), (1, datetime(2024, 4, 1), 7)],
+        "key int, at timestamp_ntz, v int",
+    )
+    series = resample(
+        rows, ["key"], "at", "month", flows={"n": F.count("*")}, levels={"v": F.max("v")}
+    )
     expected = [(1, 1, 5), (2, 0, 5), (3, 0, 5), (4, 1, 7)]
     assert rows_of(series) == [(1, date(2024, month, 1), n, v) for month, n, v in expected]
 
@@ -91,10 +109,14 @@ def test_large_groups_get_the_same_scores_without_pandas(spark, awkward_dir, sli
 
 
 def test_lookups_let_spark_split_a_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "rand(1) AS v")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 999) AS key", "rand(1) AS v"
+    )
     per_key = spark.range(2_000).groupBy((F.col("id") % 999).alias("key")).count()
     with settings(spark, LARGE_JOINS):
-        assert "skew=true" in final_plan(lookup(rows, per_key, "key").agg(F.max("v"), F.max("count")))
+        assert "skew=true" in final_plan(
+            lookup(rows, per_key, "key").agg(F.max("v"), F.max("count"))
+        )
         regrouped = lookup_group(rows, per_key, ["key"]).groupBy("key").max("v", "count")
         assert "skew=true" in final_plan(regrouped)
 

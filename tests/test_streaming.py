@@ -14,8 +14,18 @@ from ledgerhouse.streaming.inbox import Inbox, drain
 from ledgerhouse.streaming.ledger import OnTimeLedger
 from tests.support import assert_matches_sql, at, delivery, frame, rows_of
 
-IN_ANY_ORDER = ["stream_load_fact", "stream_account_history", "stream_invalid_account", "stream_decline_bursts"]
-IN_ARRIVAL_ORDER = ["stream_fraud_alerts", "stream_hourly_turnover", "stream_account_sessions", "stream_review_join"]
+IN_ANY_ORDER = [
+    "stream_load_fact",
+    "stream_account_history",
+    "stream_invalid_account",
+    "stream_decline_bursts",
+]
+IN_ARRIVAL_ORDER = [
+    "stream_fraud_alerts",
+    "stream_hourly_turnover",
+    "stream_account_sessions",
+    "stream_review_join",
+]
 
 
 def drain_twice(writer, checkpoint_dir):
@@ -54,7 +64,10 @@ def send(inbox, job, *deliveries):
 
 
 def test_a_straggler_joins_two_sessions_across_midnight(spark, inbox, tmp_path):
-    sessions, ledger = DayTable(spark, f"{tmp_path}/sessions", activity.SESSIONS), OnTimeLedger(spark, str(tmp_path))
+    sessions, ledger = (
+        DayTable(spark, f"{tmp_path}/sessions", activity.SESSIONS),
+        OnTimeLedger(spark, str(tmp_path)),
+    )
     job = activity.track_sessions(inbox.stream(), ledger, sessions)
     send(inbox, job, delivery(1, "2024-01-01 23:40"), delivery(2, "2024-01-02 00:40"))
     assert sessions.read().count() == 2
@@ -63,23 +76,35 @@ def test_a_straggler_joins_two_sessions_across_midnight(spark, inbox, tmp_path):
     too_late = delivery(4, "2024-01-02 00:09", received_at="2024-01-03 00:10")
     corrected_weeks_later = delivery(1, "2024-02-01")
     send(inbox, job, straggler, too_late, corrected_weeks_later)
-    assert rows_of(sessions.read(), "started_at", "txns", "amount") == [(at("2024-01-01 23:40"), 3, 30)]
+    assert rows_of(sessions.read(), "started_at", "txns", "amount") == [
+        (at("2024-01-01 23:40"), 3, 30)
+    ]
     assert rows_of(ledger.set_aside.log(), "txn_id") == [(4,)]
 
 
 def test_an_alert_is_raised_at_once_and_moves_when_a_straggler_arrives(spark, inbox, tmp_path):
     raised = DayTable(spark, f"{tmp_path}/alerts", alerts.RULE_ALERTS)
     terminals = frame(spark, [(1, "A"), (2, "B")], TERMINALS)
-    job = alerts.alert_on_history(inbox.stream(), terminals, OnTimeLedger(spark, str(tmp_path)), raised)
+    job = alerts.alert_on_history(
+        inbox.stream(), terminals, OnTimeLedger(spark, str(tmp_path)), raised
+    )
     bystander = [delivery(n, "2024-01-02", account_id=9, terminal_id=n - 7) for n in (8, 9)]
-    send(inbox, job, delivery(1, "2024-01-01 23:30"), delivery(2, "2024-01-02 00:10", terminal_id=2), *bystander)
+    send(
+        inbox,
+        job,
+        delivery(1, "2024-01-01 23:30"),
+        delivery(2, "2024-01-02 00:10", terminal_id=2),
+        *bystander,
+    )
     assert rows_of(raised.read(), "txn_id") == [(2,), (9,)]
     send(inbox, job, delivery(3, "2024-01-01 23:50", terminal_id=2, received_at="2024-01-02 09:00"))
     assert rows_of(raised.read(), "txn_id") == [(3,), (9,)]
 
 
 @pytest.mark.parametrize(("forget_after", "windows"), [(None, 2), (timedelta(days=1), 0)])
-def test_a_very_late_decline_counts_unless_state_is_bounded(spark, inbox, tmp_path, forget_after, windows):
+def test_a_very_late_decline_counts_unless_state_is_bounded(
+    spark, inbox, tmp_path, forget_after, windows
+):
     bursts = DayTable(spark, f"{tmp_path}/bursts", alerts.BURSTS)
     job = alerts.watch_decline_bursts(inbox.stream(), bursts, forget_after=forget_after)
     early = [delivery(n, "2024-01-01", status="DECLINED") for n in range(3)]
@@ -90,7 +115,13 @@ def test_a_very_late_decline_counts_unless_state_is_bounded(spark, inbox, tmp_pa
 
 def test_the_review_join_forgets_deliveries_that_no_verdict_can_match(spark, inbox, tmp_path):
     reviews = Inbox(spark, f"{tmp_path}/reviews", TXN_REVIEWS)
-    inbox.deliver(frame(spark, [*(delivery(n, "2024-01-01") for n in range(50)), delivery(50, "2024-03-01")], BANK_TXNS))
+    inbox.deliver(
+        frame(
+            spark,
+            [*(delivery(n, "2024-01-01") for n in range(50)), delivery(50, "2024-03-01")],
+            BANK_TXNS,
+        )
+    )
     reviews.deliver(frame(spark, [(1, 50, at("2024-03-02"), True)], TXN_REVIEWS))
     job = alerts.report_confirmed_fraud(inbox.stream(), reviews.stream(), f"{tmp_path}/matches")
     query = job.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")

@@ -36,7 +36,9 @@ def test_replace_clears_a_day_without_rows_and_leaves_other_files_alone(spark, c
 
 
 def test_any_parquet_reader_can_open_a_rewritten_table(spark, counters):
-    counters.merge(frame(spark, [(MONDAY, "b", 2), (TUESDAY, "a", 5)], COUNTERS), ["txn_date", "name"])
+    counters.merge(
+        frame(spark, [(MONDAY, "b", 2), (TUESDAY, "a", 5)], COUNTERS), ["txn_date", "name"]
+    )
     stored = rows_of(spark.read.parquet(counters.path), *COUNTERS.names)
     assert stored == [(MONDAY, "a", 1), (MONDAY, "b", 2), (TUESDAY, "a", 5), (WEDNESDAY, "a", 1)]
     assert not list(Path(counters.path).glob("_staged/*"))
@@ -58,7 +60,11 @@ def test_an_unfinished_batch_is_invisible(spark, tmp_path):
         table.write(10, frame(spark, [(MONDAY, "a", 2)], COUNTERS))
     assert rows_of(table.log(), "batch", "n") == [(9, 1)]
     table.write(10, frame(spark, [], COUNTERS))
-    assert (table.last_batch(), table.latest().count(), table.latest(before=10).count()) == (10, 0, 1)
+    assert (table.last_batch(), table.latest().count(), table.latest(before=10).count()) == (
+        10,
+        0,
+        1,
+    )
 
 
 def test_a_correction_moves_a_fact_and_an_older_delivery_does_not(spark, tmp_path):

@@ -31,9 +31,21 @@ SELECT txn_id, account_sk FROM ({TXNS}) t LEFT JOIN ({VERSIONS}) v ON {VALID_AT_
 
 
 def contents(warehouse):
-    by_day = [warehouse.facts, warehouse.rejected, warehouse.mart_daily_balance, warehouse.mart_fraud]
-    snapshots = [warehouse.dim_account, warehouse.dim_terminal, warehouse.dim_date, warehouse.blocklist]
-    tables = [t.read() for t in by_day] + [t.latest() for t in (*snapshots, warehouse.history.versions)]
+    by_day = [
+        warehouse.facts,
+        warehouse.rejected,
+        warehouse.mart_daily_balance,
+        warehouse.mart_fraud,
+    ]
+    snapshots = [
+        warehouse.dim_account,
+        warehouse.dim_terminal,
+        warehouse.dim_date,
+        warehouse.blocklist,
+    ]
+    tables = [t.read() for t in by_day] + [
+        t.latest() for t in (*snapshots, warehouse.history.versions)
+    ]
     return [rows_of(table) for table in tables]
 
 
@@ -60,7 +72,9 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
-def test_a_build_replaces_an_earlier_one_and_its_tables_match_their_definitions(spark, inputs, tiny_dir, warehouse):
+def test_a_build_replaces_an_earlier_one_and_its_tables_match_their_definitions(
+    spark, inputs, tiny_dir, warehouse
+):
     for source in (Inputs(spark, tiny_dir), inputs):
         build_warehouse(source, warehouse, date(2024, 1, 1), date(2024, 3, 31))
     flags = f"WITH t AS (FROM ({TXNS}) WHERE amount IS NOT NULL) {REPORT_ROWS}"
@@ -74,8 +88,14 @@ def test_a_build_replaces_an_earlier_one_and_its_tables_match_their_definitions(
 def test_batches_equal_a_full_build_and_repeats_change_nothing(inputs, warehouse, full_build):
     sources = Sources.from_inputs(inputs)
     wrong_opening = sources.accounts.withColumn("opening_balance", -F.col("opening_balance"))
-    retired = sources.terminals.union(sources.terminals.withColumn("terminal_id", F.col("terminal_id") + 100))
-    first = load(replace(sources, accounts=wrong_opening.where("account_id != 90"), terminals=retired), warehouse, EARLY)
+    retired = sources.terminals.union(
+        sources.terminals.withColumn("terminal_id", F.col("terminal_id") + 100)
+    )
+    first = load(
+        replace(sources, accounts=wrong_opening.where("account_id != 90"), terminals=retired),
+        warehouse,
+        EARLY,
+    )
     second = load(sources, warehouse, LATE)
     assert contents(warehouse) == full_build
 
@@ -89,7 +109,13 @@ def test_batches_equal_a_full_build_and_repeats_change_nothing(inputs, warehouse
 def test_a_batch_that_is_stopped_again_and_again_still_ends_right(inputs, warehouse, full_build):
     sources = Sources.from_inputs(inputs)
     load(sources, warehouse, EARLY)
-    for table in ("dim_account", "dim_account_hist", "fact_transaction", "rejected", "mart_daily_balance"):
+    for table in (
+        "dim_account",
+        "dim_account_hist",
+        "fact_transaction",
+        "rejected",
+        "mart_daily_balance",
+    ):
         with stopped_while_writing(table):
             load(sources, warehouse, LATE)
     load(sources, warehouse, LATE)
@@ -114,13 +140,18 @@ def test_broken_keys_stop_the_load_before_anything_is_written(inputs, warehouse,
     )
     with pytest.raises(QualityError) as raised:
         run_etl(broken, warehouse, Batch(1))
-    assert all(name in str(raised.value) for name in ("id_unique", "deliveries_consistent", "changes_complete"))
+    assert all(
+        name in str(raised.value)
+        for name in ("id_unique", "deliveries_consistent", "changes_complete")
+    )
     assert not list(tmp_path.iterdir())
 
 
 def test_a_load_that_loses_rows_is_not_logged_as_done(inputs, warehouse, monkeypatch):
     swap = FactTable.swap
-    monkeypatch.setattr(FactTable, "swap", lambda table, old, new, days: swap(table, old, new.limit(5), days))
+    monkeypatch.setattr(
+        FactTable, "swap", lambda table, old, new, days: swap(table, old, new.limit(5), days)
+    )
     with pytest.raises(QualityError, match="does not match its source"):
         run_etl(Sources.from_inputs(inputs), warehouse, Batch(1))
     assert load_log(warehouse).last_batch() is None
@@ -152,9 +183,13 @@ def test_the_high_water_mark_moves_only_after_its_extract(spark, inputs, tmp_pat
 
 def test_loading_insert_only_facts_again_adds_nothing(spark, awkward_dir, tmp_path):
     dimensions.load_fact(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(dimensions.load_fact(spark, awkward_dir, str(tmp_path)), awkward_dir, LOAD_FACT)
+    assert_matches_sql(
+        dimensions.load_fact(spark, awkward_dir, str(tmp_path)), awkward_dir, LOAD_FACT
+    )
 
 
 def test_rekeying_leaves_every_stored_fact_with_its_final_key(spark, awkward_dir, warehouse):
     dimensions.rekey_facts(spark, awkward_dir, warehouse.folder)
-    assert_matches_sql(warehouse.facts.read().select("txn_id", "account_sk"), awkward_dir, VERSION_KEYS)
+    assert_matches_sql(
+        warehouse.facts.read().select("txn_id", "account_sk"), awkward_dir, VERSION_KEYS
+    )

@@ -72,14 +72,17 @@ def test_measures_equal_brute_force_for_any_cuts(spark, share_of_rows_cut_at, se
     rows = [
         (
             rng.choice([None, 1, 1, 1, 2, 10 + row_id // 2]),
-            datetime(2024, 3, 10) + timedelta(hours=rng.randrange(12), microseconds=rng.randrange(2)),
+            datetime(2024, 3, 10)
+            + timedelta(hours=rng.randrange(12), microseconds=rng.randrange(2)),
             row_id,
             rng.choice([None, None, -5, 0, 1, 7, 100]),
         )
         for row_id in rng.sample(range(-60, 60), 120)
     ]
     chosen = frame(spark, rng.sample(rows, int(share_of_rows_cut_at * len(rows))), COLUMNS)
-    result = cut_at(chosen, ["key"], ["at", "id"]).apply(frame(spark, rows, COLUMNS), **all_measures())
+    result = cut_at(chosen, ["key"], ["at", "id"]).apply(
+        frame(spark, rows, COLUMNS), **all_measures()
+    )
     assert rows_of(result, "id", *all_measures()) == sorted(brute_force(rows))
 
 
@@ -91,7 +94,9 @@ def test_order_values_that_share_a_double_stay_in_order(spark):
 
 
 @pytest.mark.parametrize(
-    "seconds", ["id * 10", "0", "if(id < 100, id * 100000, id % 60)"], ids=["even", "instant", "burst"]
+    "seconds",
+    ["id * 10", "0", "if(id < 100, id * 100000, id % 60)"],
+    ids=["even", "instant", "burst"],
 )
 def test_no_task_gets_the_whole_hot_key(spark, slicing, seconds):
     rows = spark.range(60_000).selectExpr(
