@@ -9,9 +9,9 @@ from ledgerhouse.fraud.rules import RULE_NAMES
 from ledgerhouse.functions.money import ratio, total
 from ledgerhouse.functions.times import interval, micros, micros_between
 from ledgerhouse.functions.txns import has, is_approved, moves_money
-from ledgerhouse.operators.intervals import label_runs
+from ledgerhouse.operators.intervals import merge_runs
 from ledgerhouse.operators.measures import Lag, Lead, NextSeen
-from ledgerhouse.operators.windows import SlicedWindow, account_window
+from ledgerhouse.operators.windows import SlicedWindow
 from ledgerhouse.sources.scratch import checkpointed
 
 # Two payments that agree in these columns may be the same charge.
@@ -20,20 +20,30 @@ CHARGE = ("account_id", "terminal_id", "amount")
 
 def fraud_cases(flagged: DataFrame, quiet: timedelta = timedelta(hours=24)) -> DataFrame:
     """Bundle an account's flagged transactions; a gap of more than ``quiet`` opens a new case."""
-    rules_hit = [F.when(F.bool_or(name), name) for name in sorted(RULE_NAMES)]
-    opening = F.when(F.col("txn_ts") == F.col("run_start"), F.col("txn_id"))
-    return (
-        label_runs(flagged, account_window(flagged), "txn_ts", quiet)
-        .groupBy("account_id", "run_start")
-        .agg(
-            F.min(opening).alias("first_txn_id"),
-            F.min("txn_ts").alias("opened_at"),
-            F.max("txn_ts").alias("last_at"),
-            F.count("*").alias("txns"),
-            total().alias("amount"),
-            F.concat_ws(",", *rules_hit).alias("rules"),
-        )
-        .drop("run_start")
+    flags = flagged.withColumns(
+        {
+            "first": F.struct("txn_ts", "txn_id"),
+            "opened_at": F.col("txn_ts"),
+            "last_at": F.col("txn_ts"),
+            "txns": F.lit(1),
+        }
+    )
+    totals = {
+        "first": F.min,
+        "txns": F.sum,
+        "amount": total,
+        **dict.fromkeys(RULE_NAMES, F.bool_or),
+    }
+    return merge_runs(flags, "account_id", "opened_at", "last_at", quiet, totals).select(
+        "account_id",
+        F.col("first.txn_id").alias("first_txn_id"),
+        "opened_at",
+        "last_at",
+        "txns",
+        "amount",
+        F.concat_ws(
+            ",", *(F.when(F.col(name), name) for name in sorted(RULE_NAMES))
+        ).alias("rules"),
     )
 
 

@@ -1,21 +1,26 @@
 """Scores for unusual transactions that need no labels."""
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.money import ratio
+from ledgerhouse.functions.txns import has
 from ledgerhouse.models.traits import TRAITS
 from ledgerhouse.operators.joins import lookup
+from ledgerhouse.operators.ranking import top_k_per_group
 from ledgerhouse.operators.statistics import exact_quantiles
 from ledgerhouse.sources.scratch import checkpointed
 
 AMOUNT_SCORES = "txn_id long, account_id long, cents long, z_score double, robust_score double"
 
-# Values held by a smaller share of all transactions are not told apart. This bounds the table of
-# rarities, which is broadcast, at 100,000 rows per trait.
-RAREST_SHARE = 1e-5
+# The histogram of a trait has at most this many bars, over all types. Rarer values share the top
+# score, which keeps the model small however dirty the data.
+MAX_BARS = 256
 
 
 def anomaly_scores(traits: DataFrame) -> DataFrame:
@@ -26,28 +31,27 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     says nothing. ``traits`` is read twice, so it should be stored.
     """
     names = [name for name in TRAITS if name != "txn_type"]
-    values = {
-        name: F.when(F.isnotnull(name), F.xxhash64("txn_type", F.lit(name), name)) for name in names
-    }
-    hashed = traits.withColumns(values)
-
-    count = F.col("count")
-    commonest = F.max(count).over(Window.partitionBy("trait", "txn_type"))
-    rarities = checkpointed(
-        hashed.unpivot("txn_type", names, "trait", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("trait", "txn_type", "value")
+    bars = traits.withColumns({n: F.when(has(n), F.xxhash64("txn_type", n)) for n in names})
+    counts = (
+        bars.unpivot("txn_type", names, "trait", "bar")
+        .where(has("bar"))
+        .groupBy("trait", "txn_type", "bar")
         .count()
-        .where(count >= RAREST_SHARE * traits.count())
-        .select("value", F.log(commonest / count).alias("rarity"))
     )
+    tallest = top_k_per_group(counts, ["trait"], [F.desc("count"), F.asc("bar")], MAX_BARS)
+    commonest = F.max("count").over(Window.partitionBy("trait", "txn_type"))
+    model = tallest.select(
+        "trait", "bar", F.log(commonest / F.col("count")).alias("rarity")
+    ).collect()
+    top_score = max((row.rarity for row in model), default=0.0)
+
+    def rarity(trait: str) -> Column:
+        rows = sorted((row for row in model if row.trait == trait), key=lambda row: row.rarity)
+        known = F.create_map(*(F.lit(part) for row in rows for part in (row.bar, row.rarity)))
+        found = F.try_element_at(known.cast("map<long, double>"), trait)
+        return F.when(has(trait), F.coalesce(found, F.lit(top_score))).otherwise(0.0)
 
-    scored = hashed.withColumn("score", F.lit(0.0))
-    for name in names:
-        rarity = F.coalesce("rarity", F.when(F.isnotnull(name), -np.log(RAREST_SHARE)), F.lit(0.0))
-        scored = scored.join(F.broadcast(rarities.withColumnRenamed("value", name)), name, "left")
-        scored = scored.withColumn("score", F.col("score") + rarity).drop("rarity")
-    return scored.select("txn_id", "account_id", "score")
+    return bars.select("txn_id", "account_id", reduce(add, map(rarity, names)).alias("score"))
 
 
 def score_amounts(account: pd.DataFrame) -> pd.DataFrame:

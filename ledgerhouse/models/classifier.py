@@ -1,5 +1,7 @@
 """A fraud score learned from the analysts' verdicts."""
 
+from uuid import uuid4
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -24,8 +26,8 @@ def with_account_traits(traits: DataFrame, accounts: DataFrame) -> DataFrame:
     return known.withColumn("expired", F.col("txn_ts") >= F.col("expires_at")).drop("expires_at")
 
 
-def train_classifier(described: DataFrame, judged: DataFrame, model_dir: str) -> None:
-    """Fit a scorecard to the transactions that have a verdict, and store it.
+def train_classifier(described: DataFrame, judged: DataFrame, models_dir: str) -> str:
+    """Fit a scorecard to the transactions that have a verdict, and return where it is stored.
 
     A scorecard is a logistic regression with one weight per value of each trait. Values are hashed
     rather than listed, so one that first appears after training just carries no weight.
@@ -41,7 +43,9 @@ def train_classifier(described: DataFrame, judged: DataFrame, model_dir: str) ->
     )
     regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
     training = checkpointed(examples.unionByName(prior, allowMissingColumns=True))
-    Pipeline(stages=[hasher, regression]).fit(training).write().overwrite().save(model_dir)
+    model_dir = f"{models_dir}/scorecard-{uuid4().hex}"
+    Pipeline(stages=[hasher, regression]).fit(training).save(model_dir)
+    return model_dir
 
 
 def classify(described: DataFrame, model_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ A join on the key with a range condition compares each of a key's rows with each
 These operators put rows and periods on one timeline and read it once, through a `SlicedWindow`.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -49,20 +50,39 @@ def mark_covered(
     return found.select(*rows.columns, F.coalesce(covered, F.lit(False)).alias(flag))
 
 
-def label_runs(
-    df: DataFrame, window: SlicedWindow, end: str, gap: timedelta = timedelta(0)
+def merge_runs(
+    periods: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    gap: timedelta,
+    totals: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
-    """Add ``run_start``, the start of the unbroken run of periods that each row belongs to.
+    """Merge a key's periods into runs; a period joins one if it starts at most ``gap`` after it.
 
-    A row is the period from the window's first order column to ``end``, which may be that same
-    column, or null for ever. It continues a run if it starts at most ``gap`` after the run's
-    latest end. The window's order must tell all rows of a key apart.
+    A null end is open. ``totals`` maps further columns to aggregates, such as `F.sum`, that can be
+    applied to their own results.
+
+    Periods that start within one ``gap``-long step of the clock always share a run, so they are
+    merged by a plain aggregate first. With a gap of a minute or more, the clock then bounds a
+    key's rows, and no key needs slicing.
     """
-    start = F.col(window.order[0])
-    reached = window.apply(df, _reach=RunningMax(end_micros(F.col(end)), include_current=False))
-    continues = epoch_micros(start) <= F.col("_reach") + micros(gap)
-    opening = F.when(continues, None).otherwise(start)
-    return window.apply(reached, run_start=LastSeen(opening)).drop("_reach")
+    merged = [
+        F.min(start).alias(start),
+        latest_end(end).alias(end),
+        *(aggregate(name).alias(name) for name, aggregate in totals.items()),
+    ]
+    begins, step = epoch_micros(F.col(start)), micros(gap) + 1
+    pieces = periods.groupBy(key, (begins - F.pmod(begins, step)).alias("_step")).agg(*merged)
+    if gap >= timedelta(minutes=1):
+        window = SlicedWindow((key,), (start,))
+    else:
+        window = SlicedWindow.fit(periods, [key], [start])
+
+    reached = window.apply(pieces, _reach=RunningMax(end_micros(F.col(end)), include_current=False))
+    opening = F.when(begins <= F.col("_reach") + micros(gap), None).otherwise(F.col(start))
+    labelled = window.apply(reached, _run=LastSeen(opening))
+    return labelled.groupBy(key, "_run").agg(*merged).drop("_run")
 
 
 def latest_end(end: str) -> Column:
@@ -72,17 +92,8 @@ def latest_end(end: str) -> Column:
 
 def merge_periods(periods: DataFrame, key: str, start: str, end: str, count_as: str) -> DataFrame:
     """Merge periods that overlap, nest or touch; empty and reversed ones are left out."""
-    window = SlicedWindow.fit(periods, [key], [start])
-    by_start = (
-        periods.where(is_real_period(start, end))
-        .groupBy(key, start)
-        .agg(latest_end(end).alias(end), F.count("*").alias(count_as))
-    )
-    return (
-        label_runs(by_start, window, end)
-        .groupBy(key, F.col("run_start").alias(start))
-        .agg(latest_end(end).alias(end), F.sum(count_as).alias(count_as))
-    )
+    counted = periods.where(is_real_period(start, end)).withColumn(count_as, F.lit(1))
+    return merge_runs(counted, key, start, end, timedelta(0), {count_as: F.sum})
 
 
 def is_real_period(start: str, end: str) -> Column:

@@ -1,6 +1,6 @@
 """Dimensions and their history, and tying facts to the right version."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions import keys
 from ledgerhouse.operators import history, intervals, snapshots
 from ledgerhouse.operators.dedup import latest_deliveries
-from ledgerhouse.operators.increments import batches
+from ledgerhouse.operators.increments import Batch, batches
 from ledgerhouse.parallel import run_together
 from ledgerhouse.plans.defaults import LAST_DAY, LAST_NIGHT_LOAD, MARCH_LOAD, MONTH_STARTS
 from ledgerhouse.schemas import (
@@ -73,18 +73,17 @@ def scd2_from_snapshots(
 
 def scd1_merge(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge a month of changes into a snapshot of current tiers, and say what each account did."""
-    changes = Inputs(spark, input_dir).account_changes
-    table = BatchTable(
-        spark, f"{work_dir or scratch_dir(spark)}/dim_tier", ACCOUNT_CHANGES, "as_of"
-    )
-    states = []
-    for batch, day in zip(batches(MARCH_LOAD), (MARCH_LOAD, LAST_DAY)):
+    changes, folder = Inputs(spark, input_dir).account_changes, work_dir or scratch_dir(spark)
+    table = BatchTable(spark, f"{folder}/dim_tier", ACCOUNT_CHANGES, "as_of")
+
+    def merge(batch: Batch, day: date) -> DataFrame:
         as_of = int(f"{day:%Y%m%d}")
         merged = history.scd1_merge(table.latest(before=as_of), batch.of(changes), TIER_CHANGES)
-        states.append(table.write(as_of, merged))
+        return table.write(as_of, merged)
 
+    earlier, later = map(merge, batches(MARCH_LOAD), (MARCH_LOAD, LAST_DAY))
     old, deleted = F.col("old"), history.is_delete()
-    before = states[0].where(~deleted).select("account_id", F.struct("tier").alias("old"))
+    before = earlier.where(~deleted).select("account_id", F.struct("tier").alias("old"))
     outcome = (
         F.when(deleted, "deleted")
         .when(old.isNull(), "inserted")
@@ -92,8 +91,7 @@ def scd1_merge(spark: SparkSession, input_dir: str, work_dir: str | None = None)
         .otherwise("updated")
     )
     return (
-        states[1]
-        .join(before, "account_id", "left")
+        later.join(before, "account_id", "left")
         .where(~deleted | old.isNotNull())
         .select(
             "account_id",
@@ -138,13 +136,8 @@ def point_in_time_join(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     changes = inputs.account_changes
     txns = latest_deliveries(inputs.bank_txns, "account_id", "txn_ts")
-    versions, window = run_together(
-        spark,
-        lambda: history.scd2_build(changes, TIER_CHANGES).drop("account_sk", "is_current"),
-        lambda: version_window(
-            inputs.bank_txns, changes.withColumnRenamed("changed_at", "valid_from")
-        ),
-    )
+    versions = history.scd2_build(changes, TIER_CHANGES).drop("account_sk", "is_current")
+    window = version_window(inputs.bank_txns, changes.withColumnRenamed("changed_at", "valid_from"))
     return intervals.point_in_time_join(txns, versions, window)
 
 
@@ -152,14 +145,13 @@ def load_fact(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, cut: datetime = MARCH_LOAD
 ) -> DataFrame:
     """Append the unseen transactions of two batches to an insert-only table, with version keys."""
-    inputs = Inputs(spark, input_dir)
-    facts = FactTable(
-        spark, f"{work_dir or scratch_dir(spark)}/fact_transaction", INSERT_ONLY_FACTS
-    )
+    inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
+    facts = FactTable(spark, f"{folder}/fact_transaction", INSERT_ONLY_FACTS)
     versions = checkpointed(history.scd2_build(inputs.account_changes, TIER_CHANGES))
     for batch in batches(cut):
         deliveries = batch.of(inputs.bank_txns)
-        unseen = facts.unseen(latest_deliveries(deliveries, *TRANSACTION.names))
+        latest = latest_deliveries(deliveries, *TRANSACTION.names)
+        unseen = latest.join(facts.ids_near(deliveries), "txn_id", "left_anti")
         keyed = with_version_key(unseen, versions, version_window(deliveries, versions))
         facts.append(dated(keyed).withColumn("batch", F.lit(batch.number)))
     return facts.read()
@@ -173,10 +165,8 @@ def rekey_facts(
 ) -> DataFrame:
     """Repair stored facts after back-dated changes, and list those whose version differs."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    stored, facts = (
-        AccountHistory(spark, folder),
-        FactTable(spark, f"{folder}/fact_transaction", KEYED_FACTS),
-    )
+    stored = AccountHistory(spark, folder)
+    facts = FactTable(spark, f"{folder}/fact_transaction", KEYED_FACTS)
     known, late = batches(cut)
     late_changes = late.of(inputs.account_changes)
 
@@ -187,18 +177,18 @@ def rekey_facts(
         lambda: stored.apply(late.number, late_changes),
         lambda: facts.replace(with_version_key(txns, old, version_window(inputs.bank_txns, old))),
     )
-    exposed = checkpointed(dimensions.facts_affected_by(late_changes, facts))
-    facts.merge(checkpointed(dimensions.with_renewed_keys(exposed, new)), ["txn_id"])
+    concerned = checkpointed(dimensions.rekeyed(facts, late_changes, new))
+    facts.merge(concerned.where(dimensions.key_changed()), ["txn_id"])
 
-    window, compared = (
-        version_window(exposed, new),
-        exposed.select("txn_id", "account_id", "txn_ts"),
+    version = ("account_sk", "valid_from", "tier")
+    was = old.select(*version).toDF("old_sk", "old_from", "old_tier")
+    now = new.select(*version).toDF("account_sk", "new_from", "new_tier")
+    return (
+        concerned.join(was, "old_sk", "left")
+        .join(now, "account_sk", "left")
+        .where("NOT (old_from <=> new_from AND old_tier <=> new_tier)")
+        .select("txn_id", "account_id", "txn_ts", "old_from", "old_tier", "new_from", "new_tier")
     )
-    for side, versions in (("old", old), ("new", new)):
-        periods = versions.select("account_id", "valid_from", "tier", "valid_to")
-        joined = intervals.point_in_time_join(compared, periods, window).drop("valid_to")
-        compared = joined.withColumnsRenamed({"valid_from": f"{side}_from", "tier": f"{side}_tier"})
-    return compared.where("NOT (old_from <=> new_from AND old_tier <=> new_tier)")
 
 
 def inferred_members(spark: SparkSession, input_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -143,7 +143,7 @@ def extracts_to_fraud_report(
 ) -> DataFrame:
     """Run the nightly job on the extracts from before ``today``, then on all; return its report."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    inbox, screen = inputs.path("txn_extracts"), FraudScreen.from_inputs(inputs)
+    inbox, screen = inputs.extract_inbox(), FraudScreen.from_inputs(inputs)
     run_nightly(spark, inbox, folder, today - timedelta(days=1), screen)
     return run_nightly(spark, inbox, folder, date.max, screen)
 
@@ -176,7 +176,7 @@ def fraud_rule_precision(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fraud_cases(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's flags, bundled into cases that a day without any separates."""
-    return investigation.fraud_cases(checkpointed(_flagged(Inputs(spark, input_dir))))
+    return investigation.fraud_cases(_flagged(Inputs(spark, input_dir)))
 
 
 def compromised_terminals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ def fraud_classifier(
     trained_at: datetime = MARCH_LOAD,
 ) -> DataFrame:
     """Train on what was known before ``trained_at``, store the model, and score what came after."""
-    inputs, model_dir = Inputs(spark, input_dir), f"{work_dir or scratch_dir(spark)}/fraud_model"
+    inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
     traits = transaction_traits(inputs.bank_txns, inputs.terminals)
     described = checkpointed(classifier.with_account_traits(traits, inputs.accounts))
     is_past = F.col("txn_ts") < instant(trained_at)
     judged = verdicts(inputs.txn_reviews.where(F.col("reviewed_at") < instant(trained_at)))
-    classifier.train_classifier(described.where(is_past), judged, model_dir)
+    model_dir = classifier.train_classifier(described.where(is_past), judged, f"{folder}/models")
     return classifier.classify(described.where(~is_past), model_dir)
 
 

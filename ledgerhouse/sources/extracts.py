@@ -1,17 +1,14 @@
-"""The daily text files of the older card system: semicolon-separated, with nothing quoted."""
+"""The format of the older card system's daily files: semicolon-separated, with nothing quoted."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.parsing import parse_amount, parse_code, parse_id, parse_time
 from ledgerhouse.functions.text import empty_to_null
 from ledgerhouse.operators.cleanse import Field, cleanse
-from ledgerhouse.operators.joins import lookup
-from ledgerhouse.schemas import DATE, TXN_EXTRACTS
-from ledgerhouse.sources.inputs import read_table
-from ledgerhouse.sources.scratch import checkpointed
 
 # The layout of a line, in order.
 FIELDS = (
@@ -25,52 +22,6 @@ FIELDS = (
 )
 FIELD_NAMES = tuple(field.name for field in FIELDS)
 SEPARATOR = ";"
-DATE_IN_FILE_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
-
-def read_inbox(spark: SparkSession, inbox: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines in a folder of text files, or in a ``.parquet`` archive of such lines."""
-    if inbox.rstrip("/").endswith(".parquet"):
-        return read_table(spark, inbox, TXN_EXTRACTS)
-    return read_text_files(spark, inbox, encoding)
-
-
-def read_text_files(
-    spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8"
-) -> DataFrame:
-    """One row per line: ``file_name``, ``line_no``, ``file_date`` and ``raw_line``.
-
-    The date is the one in the file's name, or else the day on which the file was last written.
-    Large files are read in blocks by many tasks. Each task numbers its own lines, and the sizes of
-    the blocks turn those numbers into places in the file.
-    """
-    # Spark reports the name as part of a URI, in which a plus sign is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    named_date = F.regexp_substr(name, F.lit(DATE_IN_FILE_NAME)).try_cast(DATE)
-    written_on = F.col("_metadata.file_modification_time").cast(DATE)
-    if encoding.upper() == "UTF-8":
-        text = F.make_valid_utf8("value")
-    else:
-        text = F.decode(F.col("value").cast("binary"), encoding)
-    lines = checkpointed(
-        spark.read.text(paths).select(
-            name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.coalesce(named_date, written_on).alias("file_date"),
-            text.alias("raw_line"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("file_name", "block", (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    numbered = lookup(lines, blocks, ["file_name", "block"])
-    return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(
-        TXN_EXTRACTS.names
-    )
 
 
 def is_header(names: Sequence[str] = FIELD_NAMES, separator: str = SEPARATOR) -> Column:
@@ -84,16 +35,16 @@ def read_delimited(
     """Drop headers and split the other lines into the named text fields, empty ones as null.
 
     A line with any other number of fields stays, with ``malformed`` true and all fields null.
+    Spark's CSV reader would skip empty lines and cannot tell a line's place in its file.
     """
-    parts = F.col("_parts")
-    well_formed = F.size(parts) == len(names)
+    well_formed = F.size("_parts") == len(names)
     fields = {
-        name: F.when(well_formed, empty_to_null(F.get(parts, i))) for i, name in enumerate(names)
+        name: F.when(well_formed, empty_to_null(F.get("_parts", index)))
+        for index, name in enumerate(names)
     }
-    literal_separator = "".join(f"\\{c}" if not c.isalnum() else c for c in separator)
     return (
         lines.where(~is_header(names, separator))
-        .withColumn("_parts", F.split("raw_line", literal_separator))
+        .withColumn("_parts", F.split("raw_line", re.escape(separator)))
         .withColumns({**fields, "malformed": ~well_formed})
         .drop("_parts")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerhouse import schemas
+from ledgerhouse.sources import files
 
 
 class SchemaMismatch(ValueError):
@@ -40,7 +41,6 @@ class Inputs:
     """A folder of ``<table>.parquet`` files or directories. Each is opened on first use."""
 
     bank_txns = _table("bank_txns", schemas.BANK_TXNS)
-    txn_extracts = _table("txn_extracts", schemas.TXN_EXTRACTS)
     accounts = _table("accounts", schemas.ACCOUNTS)
     account_changes = _table("account_changes", schemas.ACCOUNT_CHANGES)
     terminals = _table("terminals", schemas.TERMINALS)
@@ -56,3 +56,8 @@ class Inputs:
     def path(self, name: str) -> str:
         """Where the named table lies."""
         return f"{self.folder}/{name}.parquet"
+
+    def extract_inbox(self) -> str:
+        """The ``txn_extracts`` folder of text files if there is one, else the table of lines."""
+        text_files = f"{self.folder}/txn_extracts"
+        return text_files if files.exists(self.spark, text_files) else self.path("txn_extracts")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerhouse.functions.money import or_zero, total
+from ledgerhouse.functions.money import total
 from ledgerhouse.functions.times import day_of, hour_of
 from ledgerhouse.functions.txns import has, is_approved, is_declined
-from ledgerhouse.operators.intervals import label_runs
-from ledgerhouse.operators.windows import SlicedWindow
+from ledgerhouse.operators.intervals import merge_runs
 from ledgerhouse.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, schema
 from ledgerhouse.sources.tables import DayTable
 from ledgerhouse.streaming.inbox import each_batch
@@ -74,28 +73,16 @@ def track_sessions(
             F.col("txn_ts").alias("started_at"),
             F.col("txn_ts").alias("ended_at"),
             F.lit(1).alias("txns"),
-            or_zero("amount").alias("amount"),
-            "txn_id",
-        )
-        in_reach = [day for day in sessions.days() if (min(days) - day).days <= quiet.days + 1]
-        sessions.rewrite(
-            in_reach,
-            lambda stored: _merge_sessions(stored.unionByName(moments, True), quiet),
-            once_as=f"batch-{number}",
+            "amount",
         )
 
-    return each_batch(deliveries, store)
+        def merged_into(stored: DataFrame) -> DataFrame:
+            pieces = stored.drop("txn_date").unionByName(moments)
+            totals = {"txns": F.sum, "amount": total}
+            merged = merge_runs(pieces, "account_id", "started_at", "ended_at", quiet, totals)
+            return merged.withColumn("txn_date", day_of("ended_at"))
 
+        in_reach = [day for day in sessions.days() if (min(days) - day).days <= quiet.days + 1]
+        sessions.rewrite(in_reach, merged_into, once_as=f"batch-{number}")
 
-def _merge_sessions(pieces: DataFrame, quiet: timedelta) -> DataFrame:
-    window = SlicedWindow.fit(pieces, ["account_id"], ["started_at", "txn_id"])
-    return (
-        label_runs(pieces, window, "ended_at", quiet)
-        .groupBy("account_id", F.col("run_start").alias("started_at"))
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("txns").alias("txns"),
-            total().alias("amount"),
-        )
-        .withColumn("txn_date", day_of("ended_at"))
-    )
+    return each_batch(deliveries, store)

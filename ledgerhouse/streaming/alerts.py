@@ -26,6 +26,7 @@ from ledgerhouse.warehouse.facts import dated
 
 # A delivery that agrees with another in these columns is the same attempt.
 ATTEMPT = ["txn_id", "account_id", "txn_ts"]
+JOIN_SALTS = 16
 
 INVALID_ATTEMPTS = schema(
     txn_id=LONG, account_id=LONG, txn_ts=TIME, expired=FLAG, blocked=FLAG, txn_date=DATE
@@ -129,20 +130,25 @@ def report_confirmed_fraud(
     path: str,
     within: timedelta = timedelta(days=14),
     disorder: timedelta = timedelta(hours=1),
+    spread: int = JOIN_SALTS,
 ) -> DataStreamWriter:
     """Append each fraud verdict with the deliveries of its transaction from the days before.
 
     Each stream must be in order of arrival up to ``disorder``; either may run ahead of the other.
     Watermarks then let Spark forget a delivery once no verdict can match it.
+
+    A streaming join cannot split a hot key by itself. The deliveries of a transaction are therefore
+    dealt over ``spread`` salts, and the far rarer fraud verdicts are copied to all of them.
     """
     delivered = (
         deliveries.select("txn_id", "received_at", "account_id", "amount")
+        .withColumn("salt", F.pmod(F.hash("received_at", F.spark_partition_id()), spread))
         .withColumn("received", to_event_time(F.col("received_at")))
         .withWatermark("received", interval_text(disorder))
-        .dropDuplicates(["txn_id", "received"])
     )
     confirmed = (
         reviews.where("is_fraud")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
         .withColumn("reviewed", to_event_time(F.col("reviewed_at")))
         .withWatermark("reviewed", interval_text(disorder))
     )
@@ -150,10 +156,12 @@ def report_confirmed_fraud(
     # day to spare. The wall-clock times decide what matches.
     horizon = F.col("received") + interval(within + timedelta(days=1))
     return (
-        confirmed.join(delivered, "txn_id")
+        confirmed.join(delivered, ["txn_id", "salt"])
         .where((F.col("reviewed") >= F.col("received")) & (F.col("reviewed") <= horizon))
         .where(F.col("reviewed_at") - F.col("received_at") <= interval(within))
-        .select(*CONFIRMED_FRAUD.names)
+        .select(*CONFIRMED_FRAUD.names, "reviewed")
+        .dropDuplicates(["review_id", "reviewed", "received_at"])
+        .drop("reviewed")
         .writeStream.format("parquet")
         .option("path", path)
     )

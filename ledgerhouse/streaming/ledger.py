@@ -39,8 +39,9 @@ class OnTimeLedger:
         on_time = rows.where(is_on_time)
 
         def count_new() -> None:
-            first = dedup_earliest(self.counted.unseen(on_time), ["txn_id"], ["received_at"])
-            self.counted.append(first.withColumn("batch", F.lit(batch).cast(LONG)))
+            first = dedup_earliest(on_time, ["txn_id"], ["received_at"])
+            unseen = first.join(self.counted.ids_near(on_time), "txn_id", "left_anti")
+            self.counted.append(unseen.withColumn("batch", F.lit(batch).cast(LONG)))
 
         days, *_ = run_together(
             self.spark,

@@ -39,7 +39,9 @@ class Backfill:
         return self.log.log()
 
     def write_facts(self, batch: Batch) -> None:
-        """The first half of a load: save the batch's effects and merge it."""
+        """The first half of a load: save the batch's effects and merge it, unless it is done."""
+        if self.log.has(batch.number):
+            return
         with scratch_scope():
             rows = batch.of(self.deliveries)
             latest = checkpointed(
@@ -48,7 +50,7 @@ class Backfill:
             days = self.facts.touched_days(latest)
             if not self.effects.has(batch.number):
                 self.effects.write(batch.number, _effects(latest, self.facts.read(days)))
-            self.facts.upsert(latest, days)
+            self.facts.swap(latest, latest, days)
 
     def record(self, batch: Batch) -> None:
         """The second half: log the batch as done, with what is now stored."""

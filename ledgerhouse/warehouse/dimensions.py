@@ -63,21 +63,26 @@ def with_version_key(
     return joined.withColumn("account_sk", key).drop("valid_from", "valid_to")
 
 
-def facts_affected_by(changes: DataFrame, facts: DayTable) -> DataFrame:
-    """The stored facts at or after the earliest of the given changes to their account."""
+def rekeyed(facts: DayTable, changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """The stored facts that some changes can concern, with ``old_sk`` and a fresh ``account_sk``.
+
+    Those are the facts at or after their account's earliest change; earlier days are not read.
+    """
     earliest = changes.agg(F.min(day_of("changed_at"))).first()[0] or date.max
     since = changes.groupBy("account_id").agg(F.min("changed_at").alias("_since"))
     recent = facts.read(day for day in facts.days() if day >= earliest)
-    affected = lookup(recent, since, "account_id", "inner").where(
-        F.col("txn_ts") >= F.col("_since")
+    concerned = (
+        lookup(recent, since, "account_id", "inner")
+        .where(F.col("txn_ts") >= F.col("_since"))
+        .withColumnRenamed("account_sk", "old_sk")
+        .drop("_since")
     )
-    return affected.select(*recent.columns)
+    return with_version_key(concerned, versions, version_window(recent, versions))
 
 
-def with_renewed_keys(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Those of the facts whose ``account_sk`` is out of date, with the right one."""
-    rekeyed = with_version_key(facts.withColumnRenamed("account_sk", "_old_key"), versions)
-    return rekeyed.where(~F.col("account_sk").eqNullSafe(F.col("_old_key"))).select(*facts.columns)
+def key_changed() -> Column:
+    """Whether a row from `rekeyed` has to be rewritten."""
+    return ~F.col("account_sk").eqNullSafe(F.col("old_sk"))
 
 
 def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:

@@ -12,13 +12,13 @@ from ledgerhouse.operators.cleanse import split_rejects
 from ledgerhouse.parallel import run_together
 from ledgerhouse.schemas import DATE, LONG, TEXT, TRANSACTION, TXN_EXTRACTS, schema
 from ledgerhouse.sources.csv_export import CsvExport
-from ledgerhouse.sources.extracts import cleanse_lines, is_header, read_inbox
+from ledgerhouse.sources.extract_files import FILE, ExtractFiles, open_inbox
+from ledgerhouse.sources.extracts import cleanse_lines, is_header
 from ledgerhouse.sources.scratch import checkpointed, scratch_scope
 from ledgerhouse.sources.tables import BatchTable
 from ledgerhouse.warehouse.facts import FactTable
 from ledgerhouse.warehouse.progress import ChangedDays
 
-FILE = ["file_name", "file_date"]
 # Of two lines with one transaction, the later by these columns wins.
 LINE_ORDER = ("file_date", "file_name", "line_no")
 
@@ -38,24 +38,25 @@ class ExtractLoader:
         self.loaded_files = BatchTable(spark, f"{warehouse_dir}/loaded_files", LOADED_FILES)
         self._changed = ChangedDays(spark, self.loaded_files.path)
 
-    def load(self, lines: DataFrame, then: Callable[[set[date]], None] | None = None) -> None:
-        """Load the lines of files that are not registered yet.
+    def load(
+        self,
+        inbox: ExtractFiles,
+        until: date = date.max,
+        then: Callable[[set[date]], None] | None = None,
+    ) -> None:
+        """Load the files delivered up to a day that are not registered yet; others are not read.
 
         ``then`` is given the days whose facts changed. Files are registered last of all, so after
-        a stop they are offered again, and every earlier step is safe to repeat.
+        a stop they are taken again, and every earlier step is safe to repeat.
         """
         run = (self.loaded_files.last_batch() or 0) + 1
-        fresh = lines.join(self.loaded_files.log(), FILE, "left_anti")
+        due = inbox.files().where(F.col("file_date") <= until)
         with scratch_scope():
-            sizes = F.count("*").alias("line_count"), F.count_if(is_header()).alias("headers")
-            cleansed, offered = run_together(
-                self.spark,
-                lambda: checkpointed(cleanse_lines(fresh)),
-                lambda: checkpointed(fresh.groupBy(*FILE).agg(*sizes)),
-            )
-            if offered.isEmpty():
+            new_files = checkpointed(due.join(self.loaded_files.log(), FILE, "left_anti"))
+            if new_files.isEmpty():
                 return
-            good, rejected = split_rejects(cleansed)
+            lines = inbox.lines(new_files)
+            good, rejected = split_rejects(checkpointed(cleanse_lines(lines)))
             run_together(
                 self.spark,
                 lambda: self._upsert(run, good),
@@ -63,17 +64,13 @@ class ExtractLoader:
             )
             if then:
                 then(self._changed.of(run))
-            rejects = rejected.groupBy(*FILE).agg(F.count("*").alias("rejected"))
-            self.loaded_files.write(
-                run, offered.join(rejects, FILE, "left").fillna({"rejected": 0})
-            )
+            self.loaded_files.write(run, _tally(lines, rejected))
 
     def line_accounts(self) -> DataFrame:
         """Per file, what became of its lines: header, rejected, superseded or loaded."""
         counted = ("line_count", "headers", "rejected")
-        offered = (
-            self.loaded_files.log().groupBy("file_name").agg(*(F.sum(c).alias(c) for c in counted))
-        )
+        sums = [F.sum(name).alias(name) for name in counted]
+        offered = self.loaded_files.log().groupBy("file_name").agg(*sums)
         winners = (
             self.facts.read()
             .groupBy("file_name")
@@ -112,5 +109,14 @@ def run_nightly(
         days = screen.refresh(mart, loader.facts, changed_days)
         fraud_export(spark, warehouse_dir).publish(mart.read(days), days)
 
-    loader.load(read_inbox(spark, inbox).where(F.col("file_date") <= batch_date), then=publish)
+    loader.load(open_inbox(spark, inbox), batch_date, then=publish)
     return mart.read()
+
+
+def _tally(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """How many lines, headers and rejected lines each file has."""
+    sizes = lines.groupBy(*FILE).agg(
+        F.count("*").alias("line_count"), F.count_if(is_header()).alias("headers")
+    )
+    rejects = rejected.groupBy(*FILE).agg(F.count("*").alias("rejected"))
+    return sizes.join(rejects, FILE, "left").fillna({"rejected": 0})

@@ -73,11 +73,10 @@ class FactTable(DayTable):
             days, lambda old: old.join(outgoing, "txn_id", "left_anti").unionByName(incoming)
         )
 
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch whose ``txn_id`` is not stored."""
-        if not self.days():
-            return batch
-        return batch.join(self._near(batch)[0], "txn_id", "left_anti")
+    def ids_near(self, batch: DataFrame) -> DataFrame:
+        """Stored ``txn_id``s, including all that occur in the batch; anti-join to find new ones."""
+        stored = self._near(batch)[0] if self.days() else self.read()
+        return stored.select("txn_id")
 
     def _near(self, batch: DataFrame) -> tuple[DataFrame, set[date]]:
         """The stored rows within the batch's range of ids, and the batch's own days."""

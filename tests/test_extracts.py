@@ -6,13 +6,19 @@ The lines, corrupted ones included, are made up for the tests.
 from datetime import date
 from decimal import Decimal
 
+import pandas as pd
+import pytest
+
 from ledgerhouse.fraud.report import FraudScreen
+from ledgerhouse.plans import fraud, fraud_sql, loading, loading_sql
 from ledgerhouse.schemas import TXN_EXTRACTS
-from ledgerhouse.sources.extracts import cleanse_lines, read_inbox
+from ledgerhouse.sources.extract_files import TextFolder, open_inbox
+from ledgerhouse.sources.extracts import cleanse_lines
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.warehouse.extract_load import ExtractLoader, fraud_export, run_nightly
 from tests.awkward import HEADER
 from tests.support import (
+    assert_matches_sql,
     at,
     data_files,
     frame,
@@ -24,25 +30,45 @@ from tests.support import (
 
 
 def test_text_files_read_in_many_blocks_keep_their_line_numbers(spark, tiny_dir, tmp_path):
-    archived = rows_of(Inputs(spark, tiny_dir).txn_extracts)
+    archived = rows_of(open_inbox(spark, Inputs(spark, tiny_dir).extract_inbox()).lines())
     lines = [line for *_, line in archived]
     (tmp_path / "txn_2024-02-09_a.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
-    (tmp_path / "txn 2024-02-10 б+1%.csv").write_bytes("\r\n".join(lines[:50]).encode())
+    (tmp_path / "txn 2024-02-10 [б+1%].csv").write_bytes("\r\n".join(lines[:50]).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = rows_of(read_inbox(spark, str(tmp_path)))
+        read = rows_of(TextFolder(spark, str(tmp_path)).lines())
     assert read == [
         *(
-            ("txn 2024-02-10 б+1%.csv", n, date(2024, 2, 10), line)
+            ("txn 2024-02-10 [б+1%].csv", n, date(2024, 2, 10), line)
             for n, line in enumerate(lines[:50], 1)
         ),
         *(("txn_2024-02-09_a.csv", n, date(2024, 2, 9), line) for n, line in enumerate(lines, 1)),
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (loading.read_delimited, loading_sql.READ_DELIMITED),
+        (loading.load_extract_files, loading_sql.LOAD_EXTRACT_FILES),
+        (fraud.extracts_to_fraud_report, fraud_sql.EXTRACTS_TO_FRAUD_REPORT),
+    ],
+    ids=["read", "load", "nightly"],
+)
+def test_text_files_give_the_same_results_as_their_archive(spark, tiny_dir, tmp_path, query, sql):
+    for table in ("accounts", "terminals", "blocklist"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{tiny_dir}/{table}.parquet")
+    (tmp_path / "txn_extracts").mkdir()
+    archive = pd.read_parquet(f"{tiny_dir}/txn_extracts.parquet").sort_values("line_no")
+    for name, lines in archive.groupby("file_name").raw_line:
+        (tmp_path / "txn_extracts" / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    assert_matches_sql(query(spark, str(tmp_path)), tiny_dir, sql)
+
+
 def test_other_encodings_and_broken_bytes_do_not_stop_the_reader(spark, tmp_path):
     (tmp_path / "2024-01-01.txt").write_bytes("café\n".encode("latin-1"))
-    assert rows_of(read_inbox(spark, str(tmp_path), "ISO-8859-1"), "raw_line") == [("café",)]
-    assert rows_of(read_inbox(spark, str(tmp_path)), "raw_line") == [("caf�",)]
+    latin = TextFolder(spark, str(tmp_path), "ISO-8859-1")
+    assert rows_of(latin.lines(), "raw_line") == [("café",)]
+    assert rows_of(TextFolder(spark, str(tmp_path)).lines(), "raw_line") == [("caf�",)]
 
 
 def test_reasons_name_every_faulty_field(spark):

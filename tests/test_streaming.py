@@ -126,5 +126,7 @@ def test_the_review_join_forgets_deliveries_that_no_verdict_can_match(spark, inb
     job = alerts.report_confirmed_fraud(inbox.stream(), reviews.stream(), f"{tmp_path}/matches")
     query = job.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
     query.awaitTermination()
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 3
+    # Left are the one match, and in the join the recent delivery and the verdict's salted copies.
+    state_rows = sorted(state.numRowsTotal for state in query.lastProgress.stateOperators)
+    assert state_rows == [1, 1 + alerts.JOIN_SALTS]
     assert rows_of(spark.read.parquet(f"{tmp_path}/matches"), "txn_id") == [(50,)]
