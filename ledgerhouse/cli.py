@@ -7,12 +7,11 @@ from decimal import Decimal
 
 from ledgerhouse.fraud.report import FraudScreen
 from ledgerhouse.fraud.rules import AmountProbing, LocationJump, SpendSpike, Thresholds
-from ledgerhouse.operators.increments import Batch
 from ledgerhouse.plans import fraud
 from ledgerhouse.plans.catalog import QUERIES, stores_tables
 from ledgerhouse.session import build_session
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.warehouse import etl, star
+from ledgerhouse.warehouse import etl, marts, star
 from ledgerhouse.warehouse.extract_load import run_nightly
 
 
@@ -24,12 +23,12 @@ def build(args: Namespace) -> None:
 
 
 def load(args: Namespace) -> None:
-    """Load one batch into the warehouse and refresh its marts."""
+    """Load what has arrived since the last build or load, and refresh the marts."""
     inputs = _inputs(args)
     warehouse = star.Warehouse(inputs.spark, args.warehouse)
-    batch = Batch(args.batch, args.after, args.until)
+    batch = warehouse.next_batch(args.until)
     counts = etl.run_etl(etl.Sources.from_inputs(inputs), warehouse, batch)
-    etl.refresh_marts(warehouse, batch.number, args.first_day, _thresholds(args))
+    marts.refresh_marts(warehouse, args.first_day, _thresholds(args))
     counts.show(truncate=False)
 
 
@@ -96,8 +95,6 @@ def _parser() -> ArgumentParser:
     option("--first-day", type=day, required=True, help="the day of the opening balances")
     option("--last-day", type=day, required=True, help="the last day that gets balances")
     option = command(load, job)
-    option("--batch", type=int, required=True, help="the batch's number, counted from 1")
-    option("--after", type=moment, help="the previous batch's --until")
     option("--until", type=moment, required=True, help="take what was received up to this time")
     option("--first-day", type=day, required=True, help="the day of the opening balances")
     option = command(report, job)

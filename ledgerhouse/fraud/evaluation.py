@@ -18,9 +18,8 @@ ANY_RULE = "all"
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each reviewed transaction's ``is_fraud``, from its last review that reached a decision."""
     decided = reviews.where(has("is_fraud"))
-    return dedup_latest(decided, ["txn_id"], ["reviewed_at", "review_id"]).select(
-        "txn_id", "is_fraud"
-    )
+    last = dedup_latest(decided, ["txn_id"], ["reviewed_at", "review_id"])
+    return last.select("txn_id", "is_fraud")
 
 
 def fraud_summary(flagged: DataFrame, by: Sequence[str]) -> DataFrame:

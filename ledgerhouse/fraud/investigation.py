@@ -34,6 +34,7 @@ def fraud_cases(flagged: DataFrame, quiet: timedelta = timedelta(hours=24)) -> D
         "amount": total,
         **dict.fromkeys(RULE_NAMES, F.bool_or),
     }
+    rules_hit = [F.when(F.col(name), name) for name in sorted(RULE_NAMES)]
     return merge_runs(flags, "account_id", "opened_at", "last_at", quiet, totals).select(
         "account_id",
         F.col("first.txn_id").alias("first_txn_id"),
@@ -41,9 +42,7 @@ def fraud_cases(flagged: DataFrame, quiet: timedelta = timedelta(hours=24)) -> D
         "last_at",
         "txns",
         "amount",
-        F.concat_ws(
-            ",", *(F.when(F.col(name), name) for name in sorted(RULE_NAMES))
-        ).alias("rules"),
+        F.concat_ws(",", *rules_hit).alias("rules"),
     )
 
 

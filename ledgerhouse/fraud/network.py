@@ -11,6 +11,9 @@ from ledgerhouse.operators.graph import connected_components, link_by_shared_val
 from ledgerhouse.operators.joins import lookup, named_in, not_named_in
 from ledgerhouse.sources.scratch import checkpointed
 
+# Steps between two checkpoints form one query, and so share one shuffle of the flows.
+STEPS_PER_CHECKPOINT = 5
+
 
 def transfers(txns: DataFrame) -> DataFrame:
     """The approved transfers of a positive amount from one account to another."""
@@ -20,9 +23,8 @@ def transfers(txns: DataFrame) -> DataFrame:
 def linked_accounts(accounts: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Group accounts into rings that share documents or phones, through chains of any length."""
     numbers = [F.concat(F.lit(name), identifying_digits(name)) for name in ("document_no", "phone")]
-    memberships = accounts.select(
-        F.col("account_id").alias("node"), F.explode(F.array(*numbers)).alias("value")
-    ).where(has("value"))
+    number = F.explode(F.array_compact(F.array(*numbers)))
+    memberships = accounts.select(F.col("account_id").alias("node"), number.alias("value"))
     components = connected_components(link_by_shared_value(memberships))
     members = (
         _mark_listed(accounts.select("account_id"), blocklist)
@@ -74,13 +76,11 @@ def risk_propagation(
     ends = flows.select(F.explode(F.array("account_id", "payee_id")).alias("account_id")).distinct()
     members = checkpointed(_mark_listed(ends, blocklist))
     sources = members.where("listed").select("account_id", F.lit(1.0).alias("risk"))
-    to_unlisted = flows.join(
-        sources.select(F.col("account_id").alias("payee_id")), "payee_id", "anti"
-    )
+    listed_payees = sources.select(F.col("account_id").alias("payee_id"))
+    to_unlisted = flows.join(listed_payees, "payee_id", "left_anti")
 
     risks = sources
-    for _ in range(steps):
-        # The flows enter every step through the same shuffle, which Spark therefore runs once.
+    for step in range(1, steps + 1):
         risks = (
             to_unlisted.join(risks, "account_id", "left")
             .groupBy(F.col("payee_id").alias("account_id"))
@@ -88,6 +88,8 @@ def risk_propagation(
             .where(has("risk"))
             .unionByName(sources)
         )
+        if step % STEPS_PER_CHECKPOINT == 0:
+            risks = checkpointed(risks)
     return members.join(risks, "account_id", "left").fillna({"risk": 0.0})
 
 

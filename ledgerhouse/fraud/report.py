@@ -133,9 +133,8 @@ class FraudScreen:
         reach = self.thresholds.lookback_days
         affected = widened(changed_days, after=reach) & facts.days()
         if affected:
-            mart.replace(
-                self.report(facts.read(widened(affected, before=reach)), affected), affected
-            )
+            visible = facts.read(widened(affected, before=reach))
+            mart.replace(self.report(visible, affected), affected)
         return affected
 
     def _visible_from(self, days: set[date]) -> Column:

@@ -40,9 +40,7 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
     )
     tallest = top_k_per_group(counts, ["trait"], [F.desc("count"), F.asc("bar")], MAX_BARS)
     commonest = F.max("count").over(Window.partitionBy("trait", "txn_type"))
-    model = tallest.select(
-        "trait", "bar", F.log(commonest / F.col("count")).alias("rarity")
-    ).collect()
+    model = tallest.withColumn("rarity", F.log(commonest / F.col("count"))).collect()
     top_score = max((row.rarity for row in model), default=0.0)
 
     def rarity(trait: str) -> Column:

@@ -67,9 +67,8 @@ def name_words(name: str) -> Column:
     Whatever follows a semicolon is a clerk's remark and no part of the name.
     """
     lowered = F.lower(F.substring_index(name, ";", 1))
-    plain = F.regexp_replace(
-        F.translate(lowered, "".join(_PLAIN), "".join(_PLAIN.values())), r"\p{M}", ""
-    )
+    unmarked = F.regexp_replace(lowered, r"\p{M}", "")
+    plain = F.translate(unmarked, "".join(_PLAIN), "".join(_PLAIN.values()))
     words = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
     return F.when(F.size(words) > 0, words)
 
@@ -83,9 +82,8 @@ def name_variants(words: Column) -> Column:
     def without_a_letter(word: Column, index: Column) -> Column:
         others = F.filter(words, lambda _, other: other != index)
         places = F.sequence(F.lit(1), F.length(word))
-        return F.transform(
-            places, lambda at: F.array_append(others, F.overlay(word, F.lit(""), at, 1))
-        )
+        shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
+        return F.transform(shortened, lambda short: F.array_append(others, short))
 
     variants = F.array_append(F.flatten(F.transform(words, without_a_letter)), words)
     return F.array_distinct(F.transform(variants, lambda v: F.array_join(F.sort_array(v), " ")))
@@ -107,8 +105,11 @@ def _phone_links(holders: DataFrame) -> DataFrame:
     keys = checkpointed(_match_keys(holders, "phone"))
     # Documented accounts are preferred, so that an undocumented one never bridges two people.
     candidate = F.struct(F.isnull("document").alias("undocumented"), "node")
-    choices = {"best": F.min(candidate), "lowest": F.min("document"), "highest": F.max("document")}
-    per_key = keys.groupBy("value").agg(*(choice.alias(name) for name, choice in choices.items()))
+    per_key = keys.groupBy("value").agg(
+        F.min(candidate).alias("best"),
+        F.min("document").alias("lowest"),
+        F.max("document").alias("highest"),
+    )
     return (
         lookup(keys.where(~has("document")), per_key, "value")
         .groupBy("node")
@@ -136,6 +137,5 @@ def _nameless_links(holders: DataFrame) -> DataFrame:
         F.when(F.min(name).eqNullSafe(F.max(name)), best).alias("likely")
     )
     nameless = lookup(documented.where(~has("words")), by_both, ["document", "phone"])
-    return lookup(nameless, by_document, "document").select(
-        "node", F.coalesce("sure", "likely").alias("other")
-    )
+    choice = F.coalesce("sure", "likely").alias("other")
+    return lookup(nameless, by_document, "document").select("node", choice)

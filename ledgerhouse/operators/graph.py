@@ -25,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = _rename(links, end, merged)
         links = checkpointed(_between_different_nodes(links))
 
+    # Follow the merges back from the last pass, starting from no links at all.
     roots = links.toDF("node", "leader")
     for merged in reversed(merges):
         roots = _rename(merged, "leader", roots)
@@ -50,9 +51,12 @@ def ancestors(tree: DataFrame) -> DataFrame:
     """
     nodes = tree.select("node", F.col("node").alias("ancestor"))
     jumps = tree.join(nodes.select(F.col("node").alias("parent")), "parent", "left_semi")
-    pairs, known = nodes, 0
-    while not jumps.isEmpty() and known < (known := pairs.count()):
+    pairs = nodes
+    while not jumps.isEmpty():
+        known = pairs.count()
         pairs, jumps = _double_reach(pairs, jumps)
+        if pairs.count() == known:
+            break
     return pairs
 
 
@@ -76,13 +80,10 @@ def _between_different_nodes(links: DataFrame) -> DataFrame:
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: whichever of itself and its neighbours has the lowest hash."""
-    drawn = [
-        F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in links.columns
-    ]
+    ends = ("node", "other")
+    drawn = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ends]
     return (
-        links.select(
-            F.explode(F.array("node", "other")).alias("node"), F.least(*drawn).alias("best")
-        )
+        links.select(F.explode(F.array(*ends)).alias("node"), F.least(*drawn).alias("best"))
         .groupBy("node")
         .agg(F.min("best")["id"].alias("leader"))
     )

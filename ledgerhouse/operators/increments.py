@@ -37,6 +37,12 @@ class Batch:
         """The rows of a feed that were received in this batch."""
         return incremental_extract(feed, "received_at", self.after, self.until)
 
+    def follows(self, other: "Batch") -> bool:
+        """Whether this batch moves on from the end of another, with no gap and no overlap."""
+        if self.number <= other.number or other.until is None or self.after != other.until:
+            return False
+        return self.until is None or self.until > other.until
+
 
 def batches(*ends: datetime) -> list[Batch]:
     """Batches 1, 2, ... that end at the given times, and a last one for everything later."""

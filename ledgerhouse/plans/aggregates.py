@@ -132,9 +132,8 @@ def pivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unpivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's daily credit and debit as two ledger rows."""
-    daily = daily_turnover(_bookings(Inputs(spark, input_dir))).withColumnRenamed(
-        "date", "txn_date"
-    )
+    bookings = _bookings(Inputs(spark, input_dir))
+    daily = daily_turnover(bookings).withColumnRenamed("date", "txn_date")
     return daily.unpivot(["account_id", "txn_date"], ["credit", "debit"], "side", "amount")
 
 

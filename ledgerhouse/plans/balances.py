@@ -34,10 +34,8 @@ def daily_balance_refresh(
 ) -> DataFrame:
     """Restate the stored balances after a late batch, and list the rows that changed."""
     inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    facts, mart = (
-        FactTable(spark, f"{folder}/fact_transaction"),
-        balances.balance_mart(spark, folder),
-    )
+    facts = FactTable(spark, f"{folder}/fact_transaction")
+    mart = balances.balance_mart(spark, folder)
     stored, late = batches(cut)
 
     facts.upsert(stored.of(inputs.bank_txns))

@@ -127,9 +127,8 @@ def sort_limit(
 def top_k_per_group(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
     """Each account's largest approved debits."""
     columns = ("account_id", "txn_ts", "txn_type", "status", "amount")
-    debits = latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns).where(
-        is_debit() & has("account_id")
-    )
+    txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns)
+    debits = txns.where(is_debit() & has("account_id"))
     largest = ranking.top_k_per_group(
         debits, ["account_id"], [F.desc("amount"), F.asc("txn_id")], k
     )

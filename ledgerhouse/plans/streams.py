@@ -5,48 +5,39 @@ from its checkpoint, catches up and stops, as it would under a scheduler. Each q
 table that its job maintains.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhouse.schemas import TRANSACTION
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.scratch import scratch_dir
 from ledgerhouse.sources.tables import DayTable
 from ledgerhouse.streaming import activity, alerts, loads
-from ledgerhouse.streaming.inbox import Inbox, drain
 from ledgerhouse.streaming.ledger import OnTimeLedger
+from ledgerhouse.streaming.replay import Replay
 from ledgerhouse.warehouse.dimensions import AccountHistory
 from ledgerhouse.warehouse.facts import FactTable
 
 PARTS = 3
+DELIVERY = [*TRANSACTION.names, "received_at"]
 
 
 def stream_load_fact(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """The fact table, with corrections applied and every transaction stored once."""
-    folder = work_dir or scratch_dir(spark)
-    facts = FactTable(spark, f"{folder}/fact_transaction")
-    _replay(
-        _deliveries(Inputs(spark, input_dir)),
-        folder,
-        parts,
-        lambda rows: loads.load_facts(rows, facts),
-    )
-    return facts.read().select(
-        "txn_id", "txn_ts", "txn_date", *TRANSACTION.names[2:], "received_at"
-    )
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    facts = FactTable(spark, f"{replay.folder}/fact_transaction")
+    replay.run(loads.load_facts(replay.stream(inputs.bank_txns.select(*DELIVERY)), facts))
+    return facts.read()
 
 
 def stream_account_history(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """The versioned account dimension, with late changes worked in."""
-    folder, changes = work_dir or scratch_dir(spark), Inputs(spark, input_dir).account_changes
-    history = AccountHistory(spark, folder)
-    _replay(changes, folder, parts, lambda rows: loads.load_account_history(rows, history))
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    history = AccountHistory(spark, replay.folder)
+    replay.run(loads.load_account_history(replay.stream(inputs.account_changes), history))
     return history.versions.latest().drop("account_sk")
 
 
@@ -54,13 +45,10 @@ def stream_invalid_account(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """The alerts raised for attempts on expired or blocked accounts."""
-    inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    raised = DayTable(spark, f"{folder}/invalid_attempts", alerts.INVALID_ATTEMPTS)
-
-    def job(rows: DataFrame) -> DataStreamWriter:
-        return alerts.alert_invalid_accounts(rows, inputs.accounts, inputs.blocklist, raised)
-
-    _replay(inputs.bank_txns.select(*alerts.ATTEMPT, "received_at"), folder, parts, job)
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    raised = DayTable(spark, f"{replay.folder}/invalid_attempts", alerts.INVALID_ATTEMPTS)
+    deliveries = replay.stream(inputs.bank_txns.select(*alerts.ATTEMPT, "received_at"))
+    replay.run(alerts.alert_invalid_accounts(deliveries, inputs.accounts, inputs.blocklist, raised))
     return raised.read().drop("txn_date")
 
 
@@ -68,13 +56,11 @@ def stream_fraud_alerts(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """The hits of the three history rules among the transactions that arrived on time."""
-    inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    raised = DayTable(spark, f"{folder}/rule_alerts", alerts.RULE_ALERTS)
-
-    def job(rows: DataFrame) -> DataStreamWriter:
-        return alerts.alert_on_history(rows, inputs.terminals, OnTimeLedger(spark, folder), raised)
-
-    _replay(_deliveries(inputs), folder, parts, job)
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    ledger = OnTimeLedger(spark, replay.folder)
+    raised = DayTable(spark, f"{replay.folder}/rule_alerts", alerts.RULE_ALERTS)
+    deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
+    replay.run(alerts.alert_on_history(deliveries, inputs.terminals, ledger, raised))
     return raised.read().drop("txn_date")
 
 
@@ -82,15 +68,11 @@ def stream_hourly_turnover(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """Transactions, declines and turnover per hour and region, from what arrived on time."""
-    inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    figures = DayTable(spark, f"{folder}/hourly_turnover", activity.HOURLY)
-
-    def job(rows: DataFrame) -> DataStreamWriter:
-        return activity.track_hourly_turnover(
-            rows, inputs.terminals, OnTimeLedger(spark, folder), figures
-        )
-
-    _replay(_deliveries(inputs), folder, parts, job)
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    ledger = OnTimeLedger(spark, replay.folder)
+    figures = DayTable(spark, f"{replay.folder}/hourly_turnover", activity.HOURLY)
+    deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
+    replay.run(activity.track_hourly_turnover(deliveries, inputs.terminals, ledger, figures))
     return figures.read().drop("txn_date")
 
 
@@ -98,10 +80,10 @@ def stream_decline_bursts(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """The sliding ten-minute windows in which an account had three or more declines."""
-    folder = work_dir or scratch_dir(spark)
-    bursts = DayTable(spark, f"{folder}/decline_bursts", alerts.BURSTS)
-    feed = Inputs(spark, input_dir).bank_txns.select(*alerts.ATTEMPT, "status", "received_at")
-    _replay(feed, folder, parts, lambda rows: alerts.watch_decline_bursts(rows, bursts))
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    bursts = DayTable(spark, f"{replay.folder}/decline_bursts", alerts.BURSTS)
+    deliveries = replay.stream(inputs.bank_txns.select(*alerts.ATTEMPT, "status", "received_at"))
+    replay.run(alerts.watch_decline_bursts(deliveries, bursts))
     return bursts.read().drop("txn_date")
 
 
@@ -109,13 +91,11 @@ def stream_account_sessions(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """Each account's sessions, separated by half an hour of quiet, from what arrived on time."""
-    folder = work_dir or scratch_dir(spark)
-    sessions = DayTable(spark, f"{folder}/sessions", activity.SESSIONS)
-
-    def job(rows: DataFrame) -> DataStreamWriter:
-        return activity.track_sessions(rows, OnTimeLedger(spark, folder), sessions)
-
-    _replay(_deliveries(Inputs(spark, input_dir)), folder, parts, job)
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    ledger = OnTimeLedger(spark, replay.folder)
+    sessions = DayTable(spark, f"{replay.folder}/sessions", activity.SESSIONS)
+    deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
+    replay.run(activity.track_sessions(deliveries, ledger, sessions))
     return sessions.read().drop("txn_date")
 
 
@@ -123,28 +103,9 @@ def stream_review_join(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """Each fraud verdict with the deliveries of its transaction from the two weeks before."""
-    inputs, folder = Inputs(spark, input_dir), work_dir or scratch_dir(spark)
-    feed = inputs.bank_txns.select("txn_id", "account_id", "amount", "received_at")
-    deliveries = Inbox(spark, f"{folder}/inbox", feed.schema)
-    reviews = Inbox(spark, f"{folder}/review_inbox", inputs.txn_reviews.schema)
-    matches = f"{folder}/confirmed_fraud"
-    job = alerts.report_confirmed_fraud(deliveries.stream(), reviews.stream(), matches)
-    for _ in zip(
-        deliveries.replay(feed, "received_at", parts),
-        reviews.replay(inputs.txn_reviews, "reviewed_at", parts),
-    ):
-        drain(job, f"{folder}/checkpoint")
+    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    matches = f"{replay.folder}/confirmed_fraud"
+    deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
+    reviews = replay.stream(inputs.txn_reviews, arrival="reviewed_at")
+    replay.run(alerts.report_confirmed_fraud(deliveries, reviews, matches))
     return spark.read.schema(alerts.CONFIRMED_FRAUD).parquet(matches)
-
-
-def _deliveries(inputs: Inputs) -> DataFrame:
-    return inputs.bank_txns.select(*TRANSACTION.names, "received_at")
-
-
-def _replay(
-    feed: DataFrame, folder: str, parts: int, job: Callable[[DataFrame], DataStreamWriter]
-) -> None:
-    inbox = Inbox(feed.sparkSession, f"{folder}/inbox", feed.schema)
-    writer = job(inbox.stream())
-    for _ in inbox.replay(feed, "received_at", parts):
-        drain(writer, f"{folder}/checkpoint")

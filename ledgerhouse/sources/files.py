@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+from contextlib import closing
 from functools import lru_cache
 from typing import Any
 from uuid import uuid4
@@ -58,28 +59,37 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
-def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that appears either whole or not at all."""
-    folder, name = path.rsplit("/", 1)
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
-
-
-def read_note(spark: SparkSession, path: str) -> Any:
-    """Read a file made by `write_note`."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+class Notes:
+    """A folder of small JSON files, each of which appears whole or not at all and never changes."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def __contains__(self, name: str) -> bool:
+        return exists(self.spark, f"{self.folder}/{name}.json")
+
+    def names(self) -> list[str]:
+        """The names of all notes."""
+        children = child_names(self.spark, self.folder)
+        return [name.removesuffix(".json") for name in children if name.endswith(".json")]
+
+    def add(self, name: str, content: Any = None) -> None:
+        """Write a note, unless there is one of that name."""
+        if name in self:
+            return
+        file_system, location = _locate(self.spark, f"{self.folder}/{name}.json")
+        _, draft = _locate(self.spark, f"{self.folder}/.{name}.{uuid4().hex}")
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(json.dumps(content).encode())
+        if not file_system.rename(draft, location):
+            raise OSError(f"could not write the note {name} in {self.folder}")
+
+    def read(self, name: str) -> Any:
+        """The content of a note."""
+        file_system, location = _locate(self.spark, f"{self.folder}/{name}.json")
+        with closing(file_system.open(location)) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
 
 
 class OwnFolder:

@@ -74,6 +74,7 @@ class DayTable:
         self.schema = schema
         self.day = day
         self.sort_by = sort_by
+        self._receipts = files.Notes(spark, f"{path}/_applied")
 
     def days(self) -> set[date]:
         """The days that have a folder, whether or not it holds rows."""
@@ -92,6 +93,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days as new files."""
+        self.recover()
         arranged = rows.select(*self.schema.names).hint("rebalance", self.day)
         writer = arranged.sortWithinPartitions(self.day, *self.sort_by).write
         writer.save(self.path, self.format, "append", self.day, **self.write_options)
@@ -101,6 +103,7 @@ class DayTable:
 
         For rows that can be computed again; use `rewrite` if they come from this table.
         """
+        self.recover()
         self._overwrite(rows, self.days() if days is None else self.days() & set(days))
 
     def rewrite(
@@ -116,7 +119,7 @@ class DayTable:
         as adding to a counter, needs a name in ``once_as``; it is skipped if made before.
         """
         self.recover()
-        if once_as and files.exists(self.spark, self._receipt(once_as)):
+        if once_as and once_as in self._receipts:
             return
         replaced = self.days() & set(days)
         rows = change(self.read(replaced)).select(*self.schema.names)
@@ -127,7 +130,7 @@ class DayTable:
         rows.write.mode("append").parquet(stage.path)
         order = files.OwnFolder(self.spark, f"{self.path}/_orders", "rewrite")
         plan = {"rows": stage.name, "days": sorted(map(str, replaced)), "once_as": once_as}
-        files.write_note(self.spark, f"{order.path}/plan.json", plan)
+        files.Notes(self.spark, order.path).add("plan", plan)
         self._publish(plan)
         order.remove()
         stage.remove()
@@ -146,23 +149,19 @@ class DayTable:
     def recover(self) -> None:
         """Finish a `rewrite` that was cut short. Writers call this before reading the table."""
         for name in files.child_names(self.spark, f"{self.path}/_orders"):
-            order = f"{self.path}/_orders/{name}"
-            notes = files.child_names(self.spark, order)
-            if "plan.json" in notes and "recovered.json" not in notes:
-                self._publish(files.read_note(self.spark, f"{order}/plan.json"))
-                files.write_note(self.spark, f"{order}/recovered.json", True)
+            order = files.Notes(self.spark, f"{self.path}/_orders/{name}")
+            if "plan" in order and "recovered" not in order:
+                self._publish(order.read("plan"))
+                order.add("recovered")
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day}={day}"
 
-    def _receipt(self, change_name: str) -> str:
-        return f"{self.path}/_applied/{change_name}.json"
-
     def _publish(self, plan: dict) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{plan['rows']}")
         self._overwrite(staged, set(map(date.fromisoformat, plan["days"])))
-        if plan["once_as"] and not files.exists(self.spark, self._receipt(plan["once_as"])):
-            files.write_note(self.spark, self._receipt(plan["once_as"]), plan["days"])
+        if plan["once_as"]:
+            self._receipts.add(plan["once_as"])
 
     def _overwrite(self, rows: DataFrame, days: set[date]) -> None:
         """Write ``rows`` over their days, and leave those of ``days`` that got none empty."""

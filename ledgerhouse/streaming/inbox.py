@@ -1,15 +1,12 @@
-"""Streams that read a folder of Parquet files, and replays of archived tables through them."""
+"""Streams that read a folder of Parquet files, and running jobs on them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ledgerhouse.operators.increments import incremental_extract
 from ledgerhouse.sources import files
 from ledgerhouse.sources.scratch import scratch_scope
 
@@ -31,14 +28,6 @@ class Inbox:
         """Drop rows into the folder."""
         rows.select(*self.schema.names).write.mode("append").parquet(self.path)
 
-    def replay(self, archive: DataFrame, arrival: str, parts: int) -> Iterator[None]:
-        """Deliver an archive in equal stretches of its ``arrival`` time, pausing after each."""
-        first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
-        cuts = [first and first + (last - first) * part / parts for part in range(1, parts)]
-        for after, until in pairwise([None, *cuts, None]):
-            self.deliver(incremental_extract(archive, arrival, after, until))
-            yield
-
 
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to ``store``.

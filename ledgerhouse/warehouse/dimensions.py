@@ -125,11 +125,9 @@ def member_usage(txns: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
 
 def with_inferred_members(master: DataFrame, used_ids: DataFrame) -> DataFrame:
     """A master table plus a bare row, marked ``inferred``, for each distinct id that it lacks."""
-    missing = used_ids.join(master, used_ids.columns, "left_anti").withColumn(
-        "inferred", F.lit(True)
-    )
+    missing = used_ids.join(master, used_ids.columns, "left_anti")
     return master.withColumn("inferred", F.lit(False)).unionByName(
-        missing, allowMissingColumns=True
+        missing.withColumn("inferred", F.lit(True)), allowMissingColumns=True
     )
 
 

@@ -36,7 +36,6 @@ class ExtractLoader:
         self.facts = FactTable(spark, f"{warehouse_dir}/fact_extract", columns, LINE_ORDER)
         self.quarantine = BatchTable(spark, f"{warehouse_dir}/quarantine", QUARANTINED)
         self.loaded_files = BatchTable(spark, f"{warehouse_dir}/loaded_files", LOADED_FILES)
-        self._changed = ChangedDays(spark, self.loaded_files.path)
 
     def load(
         self,
@@ -50,6 +49,7 @@ class ExtractLoader:
         a stop they are taken again, and every earlier step is safe to repeat.
         """
         run = (self.loaded_files.last_batch() or 0) + 1
+        changed = ChangedDays(self.spark, self.loaded_files.path, run)
         due = inbox.files().where(F.col("file_date") <= until)
         with scratch_scope():
             new_files = checkpointed(due.join(self.loaded_files.log(), FILE, "left_anti"))
@@ -59,11 +59,11 @@ class ExtractLoader:
             good, rejected = split_rejects(checkpointed(cleanse_lines(lines)))
             run_together(
                 self.spark,
-                lambda: self._upsert(run, good),
+                lambda: self._upsert(good, changed),
                 lambda: self.quarantine.write(run, rejected),
             )
             if then:
-                then(self._changed.of(run))
+                then(changed.read())
             self.loaded_files.write(run, _tally(lines, rejected))
 
     def line_accounts(self) -> DataFrame:
@@ -85,9 +85,9 @@ class ExtractLoader:
             or_zero("amount").alias("amount"),
         )
 
-    def _upsert(self, run: int, good: DataFrame) -> None:
+    def _upsert(self, good: DataFrame, changed: ChangedDays) -> None:
         days = self.facts.touched_days(good)
-        self._changed.add(run, days)
+        changed.add(days)
         self.facts.upsert(good, days)
 
 

@@ -9,10 +9,20 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.functions.times import day_of
 from ledgerhouse.operators.dedup import dedup_latest
-from ledgerhouse.schemas import DATE, TIME, TRANSACTION, schema
+from ledgerhouse.schemas import DATE, LONG, MONEY, TEXT, TIME, schema
 from ledgerhouse.sources.tables import DayTable, distinct_days
 
-FACTS = schema(*TRANSACTION, received_at=TIME, txn_date=DATE)
+FACTS = schema(
+    txn_id=LONG,
+    txn_ts=TIME,
+    txn_date=DATE,
+    account_id=LONG,
+    terminal_id=LONG,
+    txn_type=TEXT,
+    status=TEXT,
+    amount=MONEY,
+    received_at=TIME,
+)
 
 
 def dated(txns: DataFrame) -> DataFrame:

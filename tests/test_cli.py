@@ -35,17 +35,6 @@ def test_a_load_continues_a_build_with_the_given_thresholds(spark, tmp_path):
     common = ["--warehouse", str(tmp_path), "--first-day", "2024-01-01", "--jump-minutes", "90"]
 
     cli.main(["build", "--inputs", monday, "--last-day", "2024-01-01", *common])
-    cli.main(
-        [
-            "load",
-            "--inputs",
-            tuesday,
-            "--batch=1",
-            "--after=2024-01-02",
-            "--until=2024-01-03",
-            *common,
-        ]
-    )
-    assert rows_of(spark.read.parquet(f"{tmp_path}/mart_fraud"), "txn_id", "rule") == [
-        (2, "location_jump")
-    ]
+    cli.main(["load", "--inputs", tuesday, "--until", "2024-01-03", *common])
+    flags = spark.read.parquet(f"{tmp_path}/mart_fraud")
+    assert rows_of(flags, "txn_id", "rule") == [(2, "location_jump")]

@@ -71,9 +71,8 @@ def test_heavy_hitters_of_the_feed(spark, input_dir):
         GROUP BY dimension, member_id
     ) USING (dimension, member_id)
     """
-    for row in run_sql(
-        input_dir, sql, result=estimates.approx_heavy_hitters(spark, input_dir)
-    ).to_pylist():
+    result = estimates.approx_heavy_hitters(spark, input_dir)
+    for row in run_sql(input_dir, sql, result=result).to_pylist():
         if row["estimate"] is None:
             assert row["share"] < 0.005
         else:

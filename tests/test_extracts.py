@@ -115,9 +115,8 @@ def test_the_nightly_job_withdraws_a_moved_flag_even_across_stops(spark, tmp_pat
     files = data_files(warehouse / "fact_extract")
     assert night(date(2024, 2, 21)) == []
     assert data_files(warehouse / "fact_extract") == files
-    assert rows_of(loader.quarantine.log(), "line_no", "raw_line", "reasons") == [
-        (3, "cut off", "shape")
-    ]
+    quarantined = rows_of(loader.quarantine.log(), "line_no", "raw_line", "reasons")
+    assert quarantined == [(3, "cut off", "shape")]
     assert rows_of(loader.line_accounts()) == [
         ("txn_2024-01-06.csv", 3, 1, 1, 1, 0, 0),
         ("txn_2024-02-21.csv", 2, 1, 0, 0, 1, 6),

@@ -104,6 +104,5 @@ def test_a_correction_withdraws_a_flag_a_week_later_and_a_repeat_changes_nothing
     inputs = write_cases(tmp_path / "inputs", corrected)
     refreshed = fraud.fraud_report_refresh(spark, inputs, str(tmp_path))
     assert rows_of(refreshed.where("outcome != 'kept'"), "txn_id", "outcome") == [(23, "withdrawn")]
-    assert rows_of(
-        fraud.fraud_report_refresh(spark, inputs, str(tmp_path)), "outcome"
-    ) == [("kept",)] * 5
+    repeated = fraud.fraud_report_refresh(spark, inputs, str(tmp_path))
+    assert rows_of(repeated, "outcome") == [("kept",)] * 5

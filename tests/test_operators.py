@@ -50,9 +50,8 @@ def test_exact_quantiles_equal_numpy(spark, slicing):
     groups = {None: [rng.randrange(300) for _ in range(1000)], 1: [5], 2: [1, 2]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     fractions = {"lowest": 0, "third": 0.333, "median": 0.5, "highest": 1}
-    for key, *found in exact_quantiles(
-        frame(spark, rows, "key long, v long"), ["key"], "v", fractions
-    ).collect():
+    df = frame(spark, rows, "key long, v long")
+    for key, *found in exact_quantiles(df, ["key"], "v", fractions).collect():
         assert list(map(float, found)) == pytest.approx(
             np.quantile(groups[key], list(fractions.values()))
         )

@@ -4,12 +4,11 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerhouse.plans import streams, streams_sql
 from ledgerhouse.schemas import BANK_TXNS, TERMINALS, TXN_REVIEWS
 from ledgerhouse.sources.tables import DayTable
-from ledgerhouse.streaming import activity, alerts
+from ledgerhouse.streaming import activity, alerts, replay
 from ledgerhouse.streaming.inbox import Inbox, drain
 from ledgerhouse.streaming.ledger import OnTimeLedger
 from tests.support import assert_matches_sql, at, delivery, frame, rows_of
@@ -38,17 +37,15 @@ def drain_twice(writer, checkpoint_dir):
     drain(writer, checkpoint_dir)
 
 
-def replay_shuffled(inbox, archive, _, parts):
-    for part in range(parts):
-        inbox.deliver(archive.where(F.floor(F.rand(1) * parts) == part))
-        yield
+def split_at_random(self, archive, _):
+    return archive.randomSplit([1.0] * self.parts, seed=1)
 
 
 @pytest.mark.parametrize("name", [*IN_ANY_ORDER, *IN_ARRIVAL_ORDER])
 def test_other_cuts_and_repeated_batches_change_nothing(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(streams, "drain", drain_twice)
+    monkeypatch.setattr(replay, "drain", drain_twice)
     if name in IN_ANY_ORDER:
-        monkeypatch.setattr(Inbox, "replay", replay_shuffled)
+        monkeypatch.setattr(replay.Replay, "split", split_at_random)
     result = getattr(streams, name)(spark, awkward_dir, parts=2)
     assert_matches_sql(result, awkward_dir, getattr(streams_sql, name.upper()))
 
@@ -64,10 +61,8 @@ def send(inbox, job, *deliveries):
 
 
 def test_a_straggler_joins_two_sessions_across_midnight(spark, inbox, tmp_path):
-    sessions, ledger = (
-        DayTable(spark, f"{tmp_path}/sessions", activity.SESSIONS),
-        OnTimeLedger(spark, str(tmp_path)),
-    )
+    sessions = DayTable(spark, f"{tmp_path}/sessions", activity.SESSIONS)
+    ledger = OnTimeLedger(spark, str(tmp_path))
     job = activity.track_sessions(inbox.stream(), ledger, sessions)
     send(inbox, job, delivery(1, "2024-01-01 23:40"), delivery(2, "2024-01-02 00:40"))
     assert sessions.read().count() == 2

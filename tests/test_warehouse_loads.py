@@ -16,8 +16,9 @@ from ledgerhouse.plans.loading_sql import ETL_BACKFILL_RESTART
 from ledgerhouse.plans.shared_sql import TXNS, VALID_AT_TXN, VERSIONS
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.warehouse.backfill import Backfill
-from ledgerhouse.warehouse.etl import Sources, load_log, refresh_marts, run_etl
+from ledgerhouse.warehouse.etl import Sources, run_etl
 from ledgerhouse.warehouse.facts import FactTable
+from ledgerhouse.warehouse.marts import refresh_marts
 from ledgerhouse.warehouse.progress import Extractor
 from ledgerhouse.warehouse.star import Warehouse, build_warehouse
 from tests.support import assert_matches_sql, rows_of, stopped_while_writing
@@ -51,7 +52,7 @@ def contents(warehouse):
 
 def load(sources, warehouse, batch):
     counts = rows_of(run_etl(sources, warehouse, batch))
-    refresh_marts(warehouse, batch.number, FIRST_DAY)
+    refresh_marts(warehouse, FIRST_DAY)
     return counts
 
 
@@ -130,6 +131,24 @@ def test_a_batch_waits_for_an_unfinished_earlier_one(inputs, warehouse):
         run_etl(sources, warehouse, LATE)
 
 
+@pytest.mark.parametrize(
+    "batch",
+    [
+        Batch(2, datetime(2024, 3, 29)),
+        Batch(2, datetime(2024, 3, 31)),
+        Batch(2, EARLY.until, datetime(2024, 3, 1)),
+        Batch(1, None, datetime(2024, 3, 1)),
+    ],
+    ids=["overlap", "gap", "backwards", "other bounds"],
+)
+def test_a_batch_must_take_over_where_the_last_one_ended(spark, inputs, warehouse, batch):
+    warehouse.batches.add(EARLY)
+    warehouse.load_log.write(EARLY.number, warehouse.row_counts())
+    with pytest.raises(ValueError, match="does not take over"):
+        run_etl(Sources.from_inputs(inputs), warehouse, batch)
+    assert (warehouse.next_batch(EARLY.until), warehouse.next_batch(None)) == (EARLY, LATE)
+
+
 def test_broken_keys_stop_the_load_before_anything_is_written(inputs, warehouse, tmp_path):
     sources = Sources.from_inputs(inputs)
     broken = replace(
@@ -154,7 +173,7 @@ def test_a_load_that_loses_rows_is_not_logged_as_done(inputs, warehouse, monkeyp
     )
     with pytest.raises(QualityError, match="does not match its source"):
         run_etl(Sources.from_inputs(inputs), warehouse, Batch(1))
-    assert load_log(warehouse).last_batch() is None
+    assert warehouse.load_log.last_batch() is None
 
 
 def test_a_backfill_stopped_in_the_middle_of_a_write_keeps_its_log_right(spark, inputs, tmp_path):
@@ -175,7 +194,7 @@ def test_the_high_water_mark_moves_only_after_its_extract(spark, inputs, tmp_pat
     extractor.run(feed, cut)
     with stopped_while_writing("extracts", damage=False):
         extractor.run(feed)
-    assert extractor.mark() == (1, cut)
+    assert extractor.runs.newest() == Batch(1, None, cut)
     extractor.run(feed)
     assert extractor.run(feed).isEmpty()
     assert rows_of(extractor.extracts.log(), *feed.columns) == rows_of(feed)
