@@ -1,7 +1,8 @@
 """One row per key from feeds that repeat and correct themselves."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,21 @@ def deliveries_around(deliveries: DataFrame, wanted: Column) -> DataFrame:
     return deliveries.where(F.col("txn_id").between(lowest, highest))
 
 
+def thin_copies(df: DataFrame) -> DataFrame:
+    """Remove exact copies that lie close together, without a shuffle or any state.
+
+    On a stream `dropDuplicates` does not pre-aggregate, so every copy of a row would travel to the
+    same task. This lets through at most one per Arrow batch.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct_rows, df.schema.toNullable())
+
+
 def _keep_one(
     df: DataFrame,
     keys: Sequence[str],

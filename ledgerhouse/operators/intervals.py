@@ -45,7 +45,8 @@ def mark_covered(
 
     Periods may overlap, be empty or be reversed; a null end is open.
     """
-    found = _look_back(rows, periods, window, start, end_micros(F.col(end)), RunningMax(_EVENT))
+    longest = periods.groupBy(*window.keys, start).agg(latest_end(end).alias(end))
+    found = _look_back(rows, longest, window, start, end_micros(F.col(end)), RunningMax(_EVENT))
     covered = F.col(_FOUND) > epoch_micros(F.col(window.order[0]))
     return found.select(*rows.columns, F.coalesce(covered, F.lit(False)).alias(flag))
 

@@ -37,7 +37,8 @@ _SLICE = "_slice"
 class SlicedWindow:
     """A window partitioned by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    Results are the same for any ``cuts``; only the balance between tasks depends on them.
+    Results are the same for any ``cuts``; only the balance between tasks depends on them. No cut
+    can fall between rows that agree in all of ``order``, so aggregate such rows first.
     """
 
     keys: tuple[str, ...]

@@ -16,6 +16,7 @@ from ledgerhouse.functions.times import (
     to_event_time,
 )
 from ledgerhouse.functions.txns import has, is_declined
+from ledgerhouse.operators.dedup import thin_copies
 from ledgerhouse.operators.windows import account_window
 from ledgerhouse.schemas import DATE, FLAG, LONG, MONEY, TEXT, TIME, schema
 from ledgerhouse.sources.scratch import checkpointed
@@ -103,7 +104,7 @@ def watch_decline_bursts(
     By default no decline is too late to count, so the state grows with the declines. With
     ``forget_after`` it is bounded, and declines that far behind the newest are ignored.
     """
-    declines = deliveries.where(is_declined() & has("account_id"))
+    declines = thin_copies(deliveries.where(is_declined() & has("account_id")).select(*ATTEMPT))
     declines = declines.select("txn_id", "account_id", to_event_time(F.col("txn_ts")).alias("at"))
     if forget_after is not None:
         declines = declines.withWatermark("at", interval_text(forget_after))
@@ -141,8 +142,8 @@ def report_confirmed_fraud(
     dealt over ``spread`` salts, and the far rarer fraud verdicts are copied to all of them.
     """
     delivered = (
-        deliveries.select("txn_id", "received_at", "account_id", "amount")
-        .withColumn("salt", F.pmod(F.hash("received_at", F.spark_partition_id()), spread))
+        thin_copies(deliveries.select("txn_id", "received_at", "account_id", "amount"))
+        .withColumn("salt", F.pmod(F.hash("received_at"), spread))
         .withColumn("received", to_event_time(F.col("received_at")))
         .withWatermark("received", interval_text(disorder))
     )

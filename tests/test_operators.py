@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.dedup import thin_copies
 from ledgerhouse.operators.graph import connected_components
 from ledgerhouse.operators.groups import GroupTooLarge, apply_per_group
 from ledgerhouse.operators.increments import Batch
@@ -45,6 +46,18 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
+def test_thinning_keeps_every_distinct_row_and_few_of_its_copies(spark):
+    columns = (
+        "nullif(id % 3, 0) AS n",
+        "CAST(1.5 AS decimal(18,2)) AS amount",
+        "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS at",
+    )
+    rows = spark.range(30_000, numPartitions=2).selectExpr(*columns)
+    thinned = rows_of(thin_copies(rows))
+    assert set(thinned) == set(rows_of(rows.distinct()))
+    assert len(thinned) <= 12
+
+
 def test_exact_quantiles_equal_numpy(spark, slicing):
     rng = Random(0)
     groups = {None: [rng.randrange(300) for _ in range(1000)], 1: [5], 2: [1, 2]}
