@@ -32,17 +32,19 @@ def train_classifier(described: DataFrame, judged: DataFrame, models_dir: str) -
     A scorecard is a logistic regression with one weight per value of each trait. Values are hashed
     rather than listed, so one that first appears after training just carries no weight.
     """
-    examples = described.join(judged, "txn_id").select(
-        *FEATURES, F.col("is_fraud").cast("int").alias("label")
-    )
+    examples = described.join(judged, "txn_id").withColumn("label", F.col("is_fraud").cast("long"))
     # Laplace smoothing: one featureless example of each class keeps the fit defined even if the
     # analysts have so far confirmed nothing.
     prior = described.sparkSession.range(2, numPartitions=1).toDF("label")
     hasher = FeatureHasher(
         numFeatures=HASH_SLOTS, inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features"
     )
-    regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
-    training = checkpointed(examples.unionByName(prior, allowMissingColumns=True))
+    regression = LogisticRegression(
+        regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4, weightCol="count"
+    )
+    # Equal examples become one weighted row, so the iterations do not grow with the reviews.
+    smoothed = examples.unionByName(prior, allowMissingColumns=True)
+    training = checkpointed(smoothed.groupBy(*FEATURES, "label").count())
     model_dir = f"{models_dir}/scorecard-{uuid4().hex}"
     Pipeline(stages=[hasher, regression]).fit(training).save(model_dir)
     return model_dir

@@ -16,6 +16,8 @@ from ledgerhouse.sources.scratch import checkpointed
 OUTLIER_FACTOR = 30
 # Ridge penalties, in days of evidence. A day of the month has been seen only two or three times.
 WEEKDAY_PENALTY, MONTH_DAY_PENALTY, TREND_PENALTY = 0.3, 2.0, 0.5
+# The noisier the history, the stronger the penalties that predict it best, down to a flat mean.
+PENALTY_STRENGTHS = (0.3, 1, 3, 10, 30, 100, 1000)
 
 
 def forecast_withdrawals(
@@ -72,5 +74,13 @@ def _outlook(
     above_mean = seen / (seen.mean() or 1.0) - 1
     design = np.array([features(day) for day in past])
     penalties = np.diag([WEEKDAY_PENALTY] * 7 + [MONTH_DAY_PENALTY] * 31 + [TREND_PENALTY])
-    weights = np.linalg.solve(design.T @ design + penalties, design.T @ above_mean)
+
+    def fit(strength: float) -> tuple[float, np.ndarray]:
+        """The leave-one-out error and the weights at one strength of the penalties."""
+        solver = np.linalg.solve(design.T @ design + strength * penalties, design.T)
+        weights = solver @ above_mean
+        misses = (above_mean - design @ weights) / (1 - np.diag(design @ solver))
+        return np.square(misses).mean(), weights
+
+    _, weights = min(map(fit, PENALTY_STRENGTHS), key=lambda fitted: fitted[0])
     return [max(0.0, float(1 + features(day) @ weights)) / len(past) for day in ahead]

@@ -5,6 +5,7 @@ so gaps of exactly an hour, a day or a week are common. One account holds a thir
 many of those share a single instant.
 """
 
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -120,6 +121,53 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
     )
 
 
+def write_sparse_inputs(folder: Path, seed: int = 0) -> str:
+    """Write tables with few rows per day, whose late corrections move between days and accounts.
+
+    Here an incremental job that touches one day too few, or too many, gives a wrong result.
+    """
+    rng = Random(seed)
+    deliveries = [row for txn_id in range(260) for row in _wandering_deliveries(rng, txn_id)]
+    lines = [
+        {
+            "file_name": f"office_{rng.randrange(3)}.csv",
+            "line_no": line_no,
+            "file_date": row["received_at"].date(),
+            "raw_line": ";".join(str(row[name] or "") for name in HEADER.split(";")),
+        }
+        for line_no, row in enumerate(deliveries)
+    ]
+    return write_inputs(
+        folder,
+        bank_txns=_with_copies(rng, deliveries),
+        txn_extracts=lines,
+        accounts=[_account(rng, account_id) for account_id in (1, 3, 4)],
+        account_changes=[change for change in _changes(rng) if change["seq"] < 60],
+        terminals=[_terminal(rng, terminal_id) for terminal_id in range(12)],
+        terminal_snapshots=_snapshots(rng),
+        blocklist=_blocks(rng),
+    )
+
+
+def _wandering_deliveries(rng: Random, txn_id: int) -> Iterator[dict]:
+    day = rng.choice([rng.randrange(105), rng.randrange(40, 49), rng.randrange(70, 73)])
+    txn_ts = datetime(2023, 12, 25) + day * DAY + rng.choice([0, 20, 1420, 1439]) * MINUTE
+    received_at = txn_ts + rng.choice([0, 1, 23, 24, 30]) * HOUR
+    for _ in range(rng.choice([1] * 25 + [2, 3, 4])):
+        yield {
+            "txn_id": txn_id,
+            "txn_ts": txn_ts,
+            "account_id": rng.choice([1, 1, 1, 2, 3]),
+            "terminal_id": rng.randrange(12),
+            "txn_type": rng.choice(["PAYMENT"] * 5 + ["DEPOSIT"]),
+            "status": rng.choice(["APPROVED"] * 4 + ["DECLINED"]),
+            "amount": rng.choice([*map(Decimal, [1, 1, 2, 2, 3, 12, 30]), None]),
+            "received_at": received_at,
+        }
+        txn_ts += rng.randrange(-20, 20) * DAY
+        received_at = max(received_at, rng.choice([datetime(2024, 3, 31), txn_ts])) + HOUR
+
+
 def _moment(rng: Random) -> datetime:
     time_of_day = rng.choice([0, 0, 1, 2, 2.5, 6, 23, 23.5]) * HOUR
     return rng.choice(DAYS) + time_of_day + rng.choice([0 * TICK] * 4 + [TICK, MINUTE, 5 * MINUTE])

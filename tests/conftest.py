@@ -7,7 +7,7 @@ import pytest
 
 from ledgerhouse.operators.slicing import MIN_HOT_ROWS_SETTING
 from ledgerhouse.session import build_session
-from tests.awkward import write_awkward_inputs
+from tests.awkward import write_awkward_inputs, write_sparse_inputs
 from tests.support import settings
 
 # Every example runs Spark jobs, so there are few of them and they are not shrunk.
@@ -57,6 +57,11 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory):
+    return write_sparse_inputs(tmp_path_factory.mktemp("sparse"))
+
+
 @pytest.fixture
 def slicing(spark):
     """Treat a key as hot as soon as it outweighs an average task, however small the table."""
