@@ -17,7 +17,7 @@ from ledgerhouse.fraud.rules import (
     with_city,
     with_history,
 )
-from ledgerhouse.functions.times import day_of, instant
+from ledgerhouse.functions.times import day_of, instant, is_among
 from ledgerhouse.operators.dedup import deliveries_around, latest_deliveries
 from ledgerhouse.operators.windows import SlicedWindow, account_window
 from ledgerhouse.schemas import DATE, LONG, MONEY, TEXT, TIME, TRANSACTION, schema
@@ -149,4 +149,4 @@ def _falls_on(days: set[date]) -> Column:
     first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
     in_range = F.col("txn_ts").between(instant(first), instant(last))
     unbroken = max(days) - min(days) == timedelta(days=len(days) - 1)
-    return in_range if unbroken else in_range & day_of("txn_ts").isin(sorted(days))
+    return in_range if unbroken else in_range & is_among(day_of("txn_ts"), days)

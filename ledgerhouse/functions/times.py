@@ -1,5 +1,6 @@
 """Arithmetic on the bank's wall-clock times (``timestamp_ntz``)."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -25,6 +26,16 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast(TIME)
 
 
+def day_literal(day: date | None) -> Column:
+    """A date literal. `F.lit` fails on years before 1000, which a mistyped time can have."""
+    return F.lit(day and day.isoformat()).cast(DATE)
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of the given days."""
+    return day.isin([day_literal(candidate) for candidate in sorted(days)])
+
+
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
     return span // timedelta(microseconds=1)

@@ -74,19 +74,22 @@ def name_words(name: str) -> Column:
 
 
 def name_variants(words: Column) -> Column:
-    """The sorted words of a name, whole and with each one letter left out.
+    """Hashes of a name, whole and with each one letter left out, that ignore its word order.
 
-    Two names share a variant if one letter is wrong, missing, added or swapped with its neighbour.
+    Two names share a hash if one letter is wrong, missing, added or swapped with its neighbour.
     """
+    whole = F.aggregate(
+        words, F.lit(0).cast("long"), lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word))
+    )
 
-    def without_a_letter(word: Column, index: Column) -> Column:
-        others = F.filter(words, lambda _, other: other != index)
-        places = F.sequence(F.lit(1), F.length(word))
-        shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
-        return F.transform(shortened, lambda short: F.array_append(others, short))
+    def without_a_letter(word: Column) -> Column:
+        others = whole.bitwiseXOR(F.xxhash64(word))
+        return F.transform(
+            F.sequence(F.lit(1), F.length(word)),
+            lambda place: others.bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), place, 1))),
+        )
 
-    variants = F.array_append(F.flatten(F.transform(words, without_a_letter)), words)
-    return F.array_distinct(F.transform(variants, lambda v: F.array_join(F.sort_array(v), " ")))
+    return F.array_distinct(F.array_append(F.flatten(F.transform(words, without_a_letter)), whole))
 
 
 def _match_keys(holders: DataFrame, number: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Graph algorithms whose number of passes grows with the logarithm of the longest chain."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.joins import lookup
-from ledgerhouse.parallel import run_together
 from ledgerhouse.sources.scratch import checkpointed
 
 
@@ -43,33 +45,37 @@ def link_by_shared_value(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, shared.where("n > 1"), "value", "inner").select("node", "other")
 
 
-def ancestors(tree: DataFrame) -> DataFrame:
-    """For rows ``(node, parent)``: every ``node`` with itself and each ``ancestor``, once.
+def subtree_totals(tree: DataFrame, values: Sequence[str]) -> DataFrame:
+    """For rows ``(node, parent, *values)``: each node's sums over itself and all nodes below it.
 
-    An unknown parent ends the climb, and loops are harmless. Each pass doubles the distance
-    covered, by adding what is known about the ancestor that lies exactly that far up.
+    Pointer doubling: each node hands what it has gathered to its ``parent``, which then becomes
+    the parent's parent. So there is one row per node at all times, and never a list of all
+    ancestors. An unknown parent ends the climb. Every node on a loop gets the sums of everything
+    that leads into that loop, each node counted once.
     """
-    nodes = tree.select("node", F.col("node").alias("ancestor"))
-    jumps = tree.join(nodes.select(F.col("node").alias("parent")), "parent", "left_semi")
-    pairs = nodes
-    while not jumps.isEmpty():
-        known = pairs.count()
-        pairs, jumps = _double_reach(pairs, jumps)
-        if pairs.count() == known:
-            break
-    return pairs
-
-
-def _double_reach(pairs: DataFrame, jumps: DataFrame) -> list[DataFrame]:
-    starts = jumps.select(F.col("node").alias("start"), F.col("parent").alias("node"))
-
-    def from_start(onward: DataFrame) -> DataFrame:
-        return starts.join(onward, "node").drop("node").withColumnRenamed("start", "node")
-
-    return run_together(
-        pairs.sparkSession,
-        lambda: checkpointed(pairs.unionByName(from_start(pairs)).distinct()),
-        lambda: checkpointed(from_start(jumps)),
+    sums = [F.sum(name).alias(name) for name in values]
+    own = state = checkpointed(tree.withColumn("lowest", F.col("node")))
+    for _ in range(own.count().bit_length()):
+        handed_up = state.select(F.col("parent").alias("node"), *values)
+        gathered = state.select("node", *values).union(handed_up).groupBy("node").agg(*sums)
+        state = checkpointed(_double_pointers(state).join(gathered, "node"))
+        if state.where(has("parent")).isEmpty():
+            return state.select("node", *values)
+
+    # Pointers that outlast the longest possible climb end on a loop, named by its lowest node.
+    ends = state.select("node", F.col("parent").alias("end"))
+    loops = state.select(F.col("node").alias("end"), F.col("lowest").alias("loop"))
+    members = checkpointed(own.join(ends, "node").join(loops, "end"))
+    on_loop = members.select(F.col("end").alias("node"), "loop").distinct()
+    looped = lookup(on_loop, members.groupBy("loop").agg(*sums), "loop").select("node", *values)
+    return state.join(on_loop, "node", "left_anti").select("node", *values).union(looped)
+
+
+def _double_pointers(state: DataFrame) -> DataFrame:
+    """Point each node at its parent's parent, and keep the ``lowest`` node passed on the way."""
+    above = state.select("node", "parent", "lowest").toDF("parent", "further", "lowest_above")
+    return state.join(above, "parent", "left").select(
+        "node", F.col("further").alias("parent"), F.least("lowest", "lowest_above").alias("lowest")
     )
 
 

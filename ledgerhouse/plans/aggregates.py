@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.money import ratio, total
+from ledgerhouse.functions.money import or_zero, ratio, total
 from ledgerhouse.functions.text import trimmed
 from ledgerhouse.functions.times import month_of
 from ledgerhouse.functions.txns import has, is_approved, is_declined, is_settled, is_type
 from ledgerhouse.operators import resample as series
 from ledgerhouse.operators.dedup import latest_deliveries
-from ledgerhouse.operators.graph import ancestors
+from ledgerhouse.operators.graph import subtree_totals
 from ledgerhouse.operators.joins import lookup_group
 from ledgerhouse.operators.statistics import correlation, exact_quantiles
 from ledgerhouse.sources.inputs import Inputs
@@ -183,18 +183,21 @@ def branch_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     per_branch = (
         inputs.accounts.join(per_account, "account_id", "left")
-        .groupBy(F.col("branch_id").alias("node"))
+        .groupBy("branch_id")
         .agg(F.count("*").alias("accounts"), total("turnover").alias("turnover"))
     )
-    return (
-        ancestors(inputs.branches.select("branch_id", "parent_id").toDF("node", "parent"))
-        .join(per_branch, "node", "left")
-        .groupBy(F.col("ancestor").alias("branch_id"))
-        .agg(
-            F.count("*").alias("branch_count"),
-            F.zeroifnull(F.sum("accounts")).alias("account_count"),
-            total("turnover").alias("turnover"),
-        )
+    tree = inputs.branches.join(per_branch, "branch_id", "left").select(
+        F.col("branch_id").alias("node"),
+        F.col("parent_id").alias("parent"),
+        F.lit(1).alias("branches"),
+        "accounts",
+        "turnover",
+    )
+    return subtree_totals(tree, ["branches", "accounts", "turnover"]).select(
+        F.col("node").alias("branch_id"),
+        F.col("branches").alias("branch_count"),
+        F.zeroifnull("accounts").alias("account_count"),
+        or_zero("turnover").alias("turnover"),
     )
 
 

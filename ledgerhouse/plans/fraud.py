@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.fraud import evaluation, investigation, rules, velocity
 from ledgerhouse.fraud.report import FraudScreen, fraud_mart
 from ledgerhouse.fraud.rules import AmountProbing, LocationJump, SpendSpike, Thresholds
-from ledgerhouse.functions.times import days_between, month_of
+from ledgerhouse.functions.times import day_literal, days_between, month_of
 from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.increments import batches
@@ -132,7 +132,8 @@ def fraud_report_export(
     inputs, export = Inputs(spark, input_dir), fraud_export(spark, work_dir or scratch_dir(spark))
     report = FraudScreen.from_inputs(inputs).report_from_feed(inputs.bank_txns)
     export.publish(report, {*days_between(FIRST_DAY, LAST_DAY), *export.days()})
-    folders = spark.range(1).select(F.explode(F.lit(sorted(export.days()))).alias("txn_date"))
+    published = F.array(*map(day_literal, export.days()))
+    folders = spark.range(1).select(F.explode(published).alias("txn_date"))
     flags = export.read()
     rows = not_named_in(folders, flags, "txn_date").unionByName(flags, allowMissingColumns=True)
     return rows.withColumnRenamed("txn_date", "report_date")

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.times import day_literal
 from ledgerhouse.operators.joins import lookup, lookup_group
 from ledgerhouse.schemas import DATE, TXN_EXTRACTS
 from ledgerhouse.sources.inputs import read_table
@@ -90,7 +91,7 @@ class LineArchive(ExtractFiles):
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         if files is None:
             return self.table
-        first, last = files.agg(F.min("file_date"), F.max("file_date")).first()
+        first, last = map(day_literal, files.agg(F.min("file_date"), F.max("file_date")).first())
         in_range = self.table.where(F.col("file_date").between(first, last))
         return lookup_group(in_range, files, FILE, "left_semi")
 

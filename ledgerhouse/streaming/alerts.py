@@ -1,6 +1,6 @@
 """Fraud alerts on live deliveries."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerhouse.fraud.report import history_flags, one_row_per_hit, widened
 from ledgerhouse.fraud.rules import Thresholds, invalid_account
 from ledgerhouse.functions.times import (
+    day_literal,
     day_of,
     from_event_time,
     interval,
     interval_text,
+    is_among,
     to_event_time,
 )
 from ledgerhouse.functions.txns import has, is_declined
@@ -83,7 +85,7 @@ def alert_on_history(
         txns = recent.join(active, "account_id", "left_semi")
         flags = dated(history_flags(txns, terminals, thresholds, account_window(recent)))
         hits = one_row_per_hit(flags, (rule.name for rule in thresholds.rules))
-        hits = hits.where(F.col("txn_date").isin(sorted(affected)))
+        hits = hits.where(is_among(F.col("txn_date"), affected))
         alerts.rewrite(
             affected, lambda old: old.join(active, "account_id", "left_anti").unionByName(hits)
         )
@@ -116,7 +118,7 @@ def watch_decline_bursts(
         .select(
             "account_id", from_event_time(F.col("window.start")).alias("window_start"), "declines"
         )
-        .withColumn("txn_date", day_of("window_start"))
+        .withColumn("txn_date", F.greatest(day_of("window_start"), day_literal(date.min)))
     )
 
     def store(changed: DataFrame, _: int) -> None:
@@ -136,7 +138,8 @@ def report_confirmed_fraud(
     """Append each fraud verdict with the deliveries of its transaction from the days before.
 
     Each stream must be in order of arrival up to ``disorder``; either may run ahead of the other.
-    Watermarks then let Spark forget a delivery once no verdict can match it.
+    Watermarks then let Spark forget a delivery once no verdict can match it. They start at
+    1970, so anything dated earlier counts as late.
 
     A streaming join cannot split a hot key by itself. The deliveries of a transaction are therefore
     dealt over ``spread`` salts, and the far rarer fraud verdicts are copied to all of them.

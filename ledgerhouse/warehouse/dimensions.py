@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import surrogate_key
-from ledgerhouse.functions.times import day_of, instant, iso_weekday
+from ledgerhouse.functions.times import day_literal, day_of, instant, iso_weekday
 from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.history import ChangeLog, is_delete, scd2_build, scd2_merge
 from ledgerhouse.operators.intervals import point_in_time_join
@@ -87,7 +87,8 @@ def key_changed() -> Column:
 
 def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
     """The calendar from one day to another, both included."""
-    return _calendar(spark.range(1).select(F.lit(first).alias("first"), F.lit(last).alias("last")))
+    span = spark.range(1).select(day_literal(first).alias("first"), day_literal(last).alias("last"))
+    return _calendar(span)
 
 
 def covering_calendar(txns: DataFrame) -> DataFrame:

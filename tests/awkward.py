@@ -100,6 +100,8 @@ HEADER = "txn_id;txn_ts;account_id;terminal_id;txn_type;status;amount"
 BAD_FIELDS = [
     *("", " ", "\t1", "+1", "1e3", "١", "1" * 19, "1,234", "1.5", "-", '"7"', "7\n"),
     *("2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024-3-1 10:00:00"),
+    # Valid, but a slip of the finger that puts the transaction in the third century.
+    *["0224-03-01 10:00:00"] * 4,
 ]
 
 

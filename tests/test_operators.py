@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.dedup import thin_copies
-from ledgerhouse.operators.graph import connected_components
+from ledgerhouse.operators.graph import connected_components, subtree_totals
 from ledgerhouse.operators.groups import GroupTooLarge, apply_per_group
 from ledgerhouse.operators.increments import Batch
 from ledgerhouse.operators.joins import lookup, lookup_group
@@ -46,6 +46,28 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
+@pytest.mark.parametrize(
+    "parents",
+    [
+        [None, *range(63)],
+        [*range(1, 64), 0],
+        [Random(node).choice([*range(64), None, 99]) for node in range(64)],
+    ],
+    ids=["chain", "loop", "tangle"],
+)
+def test_subtree_totals_equal_climbing_from_every_node(spark, parents):
+    expected = dict.fromkeys(range(len(parents)), 0)
+    for start in expected:
+        node, seen = start, set()
+        while node in expected and node not in seen:
+            seen.add(node)
+            expected[node] += start + 1
+            node = parents[node]
+    rows = [(node, parent, node + 1) for node, parent in enumerate(parents)]
+    totals = subtree_totals(frame(spark, rows, "node long, parent long, v long"), ["v"])
+    assert rows_of(totals) == list(expected.items())
+
+
 def test_thinning_keeps_every_distinct_row_and_few_of_its_copies(spark):
     columns = (
         "nullif(id % 3, 0) AS n",
