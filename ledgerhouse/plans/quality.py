@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.operators import quality
 from ledgerhouse.operators.dedup import latest_deliveries
-from ledgerhouse.operators.increments import Batch
+from ledgerhouse.operators.increments import batches
 from ledgerhouse.plans.defaults import LAST_NIGHT_LOAD
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.warehouse.facts import dated
@@ -37,11 +37,10 @@ def reconcile(
 ) -> DataFrame:
     """Compare the source, per day and terminal, with what a load up to ``loaded_until`` holds."""
     deliveries = Inputs(spark, input_dir).bank_txns
-    source, target = (
-        dated(latest_deliveries(feed, "txn_ts", "terminal_id", "amount"))
-        for feed in (deliveries, Batch(1, until=loaded_until).of(deliveries))
-    )
-    return quality.reconcile(source, target, ["txn_date", "terminal_id"])
+    columns = ("txn_ts", "terminal_id", "amount", "received_at")
+    target, later = (latest_deliveries(b.of(deliveries), *columns) for b in batches(loaded_until))
+    source = latest_deliveries(target.union(later))
+    return quality.reconcile(dated(source), dated(target), ["txn_date", "terminal_id"])
 
 
 def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
