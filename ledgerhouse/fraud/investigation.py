@@ -12,7 +12,7 @@ from ledgerhouse.functions.txns import has, is_approved, moves_money
 from ledgerhouse.operators.intervals import merge_runs
 from ledgerhouse.operators.measures import Lag, Lead, NextSeen
 from ledgerhouse.operators.windows import SlicedWindow
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 # Two payments that agree in these columns may be the same charge.
 CHARGE = ("account_id", "terminal_id", "amount")

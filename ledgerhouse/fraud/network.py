@@ -9,7 +9,7 @@ from ledgerhouse.functions.text import identifying_digits
 from ledgerhouse.functions.txns import has, moves_money
 from ledgerhouse.operators.graph import connected_components, link_by_shared_value
 from ledgerhouse.operators.joins import lookup, named_in, not_named_in
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 # Steps between two checkpoints form one query, and so share one shuffle of the flows.
 STEPS_PER_CHECKPOINT = 5

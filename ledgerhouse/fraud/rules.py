@@ -26,7 +26,7 @@ from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.measures import Lag, LastSeen, Measure, TrailingSum
 from ledgerhouse.operators.windows import SlicedWindow, account_window
 from ledgerhouse.schemas import MONEY_TOTAL
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 INVALID_ACCOUNT = "invalid_account"
 

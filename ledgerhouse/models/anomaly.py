@@ -14,7 +14,7 @@ from ledgerhouse.models.traits import TRAITS
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.ranking import top_k_per_group
 from ledgerhouse.operators.statistics import exact_quantiles
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 AMOUNT_SCORES = "txn_id long, account_id long, cents long, z_score double, robust_score double"
 

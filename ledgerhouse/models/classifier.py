@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.models.traits import TRAITS
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 FEATURES = [*TRAITS, "segment", "expired"]
 HASH_SLOTS = 2**13

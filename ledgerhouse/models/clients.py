@@ -15,7 +15,7 @@ from ledgerhouse.functions.text import identifying_digits, single_spaced
 from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.graph import connected_components, link_by_shared_value
 from ledgerhouse.operators.joins import lookup
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 # The Latin and Cyrillic letters that carry an accent, each with its plain letter.
 _PLAIN = {

@@ -11,7 +11,7 @@ from ledgerhouse.functions.money import ratio
 from ledgerhouse.functions.times import is_night
 from ledgerhouse.functions.txns import has, is_approved, is_type
 from ledgerhouse.parallel import run_together
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 FEATURES = ["log_txns", "log_mean", "cash_share", "transfer_share", "night_share"]
 

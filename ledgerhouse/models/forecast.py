@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.money import or_zero, total
 from ledgerhouse.functions.times import days_between
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 # In training no withdrawal counts for more than this many times the median one, so that a single
 # mistyped amount cannot set a region's level.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.joins import lookup
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:

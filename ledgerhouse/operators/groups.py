@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 import ledgerhouse
 from ledgerhouse.operators.joins import lookup_group
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 MAX_GROUP_ROWS = 50_000
 

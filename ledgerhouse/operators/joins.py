@@ -33,6 +33,13 @@ def lookup_group(
     return lookup(rows.withColumn("_group", group), keyed, "_group", how).drop("_group")
 
 
+def exchange_rows(
+    rows: DataFrame, outgoing: DataFrame, incoming: DataFrame, *keys: str
+) -> DataFrame:
+    """The rows whose key is not in ``outgoing``, together with ``incoming``."""
+    return rows.join(outgoing, list(keys), "left_anti").select(*rows.columns).unionByName(incoming)
+
+
 def named_in(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)

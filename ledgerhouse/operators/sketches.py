@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.joins import lookup_group
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 # 2**14 registers: a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.history import is_delete
+from ledgerhouse.operators.joins import exchange_rows
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,8 +28,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
 
 def apply_diff(old: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The snapshot that results from applying a `snapshot_diff`."""
-    untouched = old.join(changes, list(keys), "left_anti").select(*old.columns)
-    return untouched.unionByName(changes.where(~is_delete()).drop("op"))
+    return exchange_rows(old, changes, changes.where(~is_delete()).drop("op"), *keys)
 
 
 def snapshot_changes(snapshots: DataFrame, keys: Sequence[str], taken_on: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.measures import RunningSum, Total
 from ledgerhouse.operators.windows import SlicedWindow
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 _FRACTION = "decimal(7,6)"
 

@@ -26,7 +26,7 @@ from ledgerhouse.operators.measures import (
     TrailingSum,
 )
 from ledgerhouse.operators.slicing import Cut, as_number, find_cuts, key_hash, number_slices
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 
 _CLOCK = "_clock"
 _REAL = "_real"

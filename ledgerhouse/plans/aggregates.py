@@ -12,8 +12,8 @@ from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.graph import subtree_totals
 from ledgerhouse.operators.joins import lookup_group
 from ledgerhouse.operators.statistics import correlation, exact_quantiles
+from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.scratch import checkpointed
 from ledgerhouse.warehouse.balances import daily_turnover
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.increments import batches
 from ledgerhouse.plans.defaults import FIRST_DAY, LAST_DAY, LAST_NIGHT_LOAD
+from ledgerhouse.scratch import scratch_dir
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.scratch import scratch_dir
 from ledgerhouse.warehouse import balances
 from ledgerhouse.warehouse.facts import FactTable
 

@@ -23,8 +23,8 @@ from ledgerhouse.schemas import (
     TRANSACTION,
     schema,
 )
+from ledgerhouse.scratch import checkpointed, scratch_dir
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.scratch import checkpointed, scratch_dir
 from ledgerhouse.sources.tables import BatchTable, store
 from ledgerhouse.warehouse import dimensions
 from ledgerhouse.warehouse.dimensions import (

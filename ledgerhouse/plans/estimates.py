@@ -7,8 +7,8 @@ from ledgerhouse.functions.txns import has, is_settled
 from ledgerhouse.operators import sketches
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.sampling import stratified_sample
+from ledgerhouse.scratch import scratch_dir
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.scratch import scratch_dir
 from ledgerhouse.sources.tables import store
 from ledgerhouse.warehouse.facts import dated
 

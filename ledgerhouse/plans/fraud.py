@@ -18,8 +18,8 @@ from ledgerhouse.operators.windows import SlicedWindow, account_window
 from ledgerhouse.parallel import run_together
 from ledgerhouse.plans.defaults import FIRST_DAY, LAST_DAY, LAST_NIGHT_LOAD
 from ledgerhouse.schemas import TRANSACTION
+from ledgerhouse.scratch import checkpointed, scratch_dir
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.scratch import checkpointed, scratch_dir
 from ledgerhouse.warehouse.extract_load import fraud_export, run_nightly
 from ledgerhouse.warehouse.facts import FactTable
 
@@ -152,12 +152,10 @@ def extracts_to_fraud_report(
 def fraud_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flags, accounts and amounts by month, segment and rule, with totals over all rules."""
     inputs = Inputs(spark, input_dir)
-    flagged = _flagged(inputs).join(
-        inputs.accounts.select("account_id", "segment"), "account_id", "left"
-    )
-    return evaluation.fraud_summary(
-        flagged.withColumn("month", month_of("txn_ts")), ["month", "segment"]
-    )
+    segments = inputs.accounts.select("account_id", "segment")
+    flagged = _flagged(inputs).join(segments, "account_id", "left")
+    monthly = flagged.withColumn("month", month_of("txn_ts"))
+    return evaluation.fraud_summary(monthly, ["month", "segment"])
 
 
 def fraud_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -176,7 +174,7 @@ def fraud_rule_precision(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def fraud_cases(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each account's flags, bundled into cases that a day without any separates."""
+    """Each account's flags, bundled into cases; a quiet day ends a case."""
     return investigation.fraud_cases(_flagged(Inputs(spark, input_dir)))
 
 

@@ -12,8 +12,8 @@ from ledgerhouse.models import anomaly, classifier, clients, clusters, forecast
 from ledgerhouse.models.traits import transaction_traits
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.plans.defaults import FIRST_DAY, MARCH_LOAD
+from ledgerhouse.scratch import checkpointed, scratch_dir
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.scratch import checkpointed, scratch_dir
 from ledgerhouse.warehouse.facts import dated
 
 

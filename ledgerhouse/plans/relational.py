@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.money import ratio, total
@@ -74,16 +74,18 @@ def theta_cross_joins(
     Each type aggregates all bands at once and then unfolds them, which completes the grid without
     a range join or a cross join.
     """
-    amount, cells = F.col("amount"), []
-    for start, end in pairwise([*band_starts, None]):
+
+    def cell(start: int, end: int | None) -> Column:
+        amount = F.col("amount")
         inside = amount >= start if end is None else (amount >= start) & (amount < end)
-        bounds = (
+        return F.struct(
             F.lit(start).cast(MONEY).alias("band_from"),
             F.lit(end).cast(MONEY).alias("band_to"),
+            F.count_if(inside).alias("txns"),
+            total(where=inside).alias("amount"),
         )
-        cells.append(
-            F.struct(*bounds, F.count_if(inside).alias("txns"), total(where=inside).alias("amount"))
-        )
+
+    cells = [cell(start, end) for start, end in pairwise([*band_starts, None])]
     return (
         latest_deliveries(Inputs(spark, input_dir).bank_txns, "txn_type", "amount")
         .where(has("txn_type"))
@@ -141,23 +143,15 @@ def set_operations(spark: SparkSession, input_dir: str) -> DataFrame:
     All six sizes, as sets and as bags, follow from each account's two daily counts.
     """
     txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, "account_id", "txn_ts")
-    daily = (
-        txns.where(has("account_id")).groupBy("account_id", day_of("txn_ts").alias("day")).count()
-    )
     today, yesterday = F.col("today"), F.col("yesterday")
-    roles = F.stack(
-        F.lit(2),
-        "day",
-        "count",
-        F.lit(0).cast("long"),
-        F.date_add("day", 1),
-        F.lit(0).cast("long"),
-        "count",
-    )
     return (
-        daily.select("account_id", roles.alias("txn_date", "today", "yesterday"))
-        .groupBy("account_id", "txn_date")
-        .agg(F.sum(today).alias("today"), F.sum(yesterday).alias("yesterday"))
+        txns.where(has("account_id"))
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy("account_id", F.date_add(day_of("txn_ts"), "age").alias("txn_date"))
+        .agg(
+            F.count_if(F.col("age") == 0).alias("today"),
+            F.count_if(F.col("age") == 1).alias("yesterday"),
+        )
         .groupBy("txn_date")
         .agg(
             F.count("*").alias("union_set"),

@@ -8,8 +8,8 @@ table that its job maintains.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.schemas import TRANSACTION
+from ledgerhouse.scratch import scratch_dir
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.scratch import scratch_dir
 from ledgerhouse.sources.tables import DayTable
 from ledgerhouse.streaming import activity, alerts, loads
 from ledgerhouse.streaming.ledger import OnTimeLedger

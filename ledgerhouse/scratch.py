@@ -7,8 +7,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.files import OwnFolder
 from ledgerhouse.session import runs_locally
-from ledgerhouse.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -25,7 +25,7 @@ DIALECT = {
 class CsvExport(DayTable):
     """A table published for people and other systems, as one folder of CSV files per day."""
 
-    format = "csv"
+    file_format = "csv"
     write_options = DIALECT
 
     def publish(self, rows: DataFrame, days: Iterable[date]) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.times import day_literal
 from ledgerhouse.operators.joins import lookup, lookup_group
 from ledgerhouse.schemas import DATE, TXN_EXTRACTS
+from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.inputs import read_table
-from ledgerhouse.sources.scratch import checkpointed
 from ledgerhouse.sources.tables import empty_frame
 
 # The columns that identify a delivered file.

@@ -5,8 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerhouse import schemas
-from ledgerhouse.sources import files
+from ledgerhouse import files, schemas
 
 
 class SchemaMismatch(ValueError):

@@ -3,17 +3,19 @@
 Every write can be repeated after a stop. Each table expects one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ledgerhouse import files
+from ledgerhouse.operators.joins import exchange_rows
 from ledgerhouse.parallel import run_together
 from ledgerhouse.schemas import INT
-from ledgerhouse.sources import files
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,7 +34,7 @@ def write_partitions(
     path: str,
     by: str,
     sort_by: Sequence[str] = (),
-    format: str = "parquet",
+    file_format: str = "parquet",
     **options: str,
 ) -> None:
     """Replace the partitions that occur in ``rows`` and keep the rest.
@@ -40,14 +42,19 @@ def write_partitions(
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     writer = rows.hint("rebalance", by).sortWithinPartitions(by, *sort_by).write
-    writer.save(path, format, "overwrite", by, partitionOverwriteMode="dynamic", **options)
+    writer.save(path, file_format, "overwrite", by, partitionOverwriteMode="dynamic", **options)
 
 
 def write_snapshot(
-    rows: DataFrame, path: str, by: str, value: date | int, format: str = "parquet", **options: str
+    rows: DataFrame,
+    path: str,
+    by: str,
+    value: date | int,
+    file_format: str = "parquet",
+    **options: str,
 ) -> None:
     """Replace the one partition ``by=value``, even with no rows, leaving the others readable."""
-    rows.drop(by).write.save(f"{path}/{by}={value}", format, "overwrite", **options)
+    rows.drop(by).write.save(f"{path}/{by}={value}", file_format, "overwrite", **options)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -56,10 +63,14 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 class DayTable:
-    """A table with one folder per day, where a change rewrites only the days it touches."""
+    """A table with one folder per day, where a change rewrites only the days it touches.
 
-    format = "parquet"
-    write_options: dict[str, str] = {}
+    Parquet readers ignore its three housekeeping folders: ``_staged`` holds rows on their way in,
+    ``_orders`` says which days they replace, and ``_applied`` names the changes made only once.
+    """
+
+    file_format: ClassVar[str] = "parquet"
+    write_options: ClassVar[Mapping[str, str]] = {}
 
     def __init__(
         self,
@@ -86,17 +97,15 @@ class DayTable:
         if not stored:
             return empty_frame(self.spark, self.schema)
         folders = [self._folder(day) for day in sorted(stored)]
-        rows = self.spark.read.load(
-            folders, self.format, self.schema, basePath=self.path, **options
-        )
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **options)
+        return reader.load(folders, self.file_format).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days as new files."""
         self.recover()
         arranged = rows.select(*self.schema.names).hint("rebalance", self.day)
         writer = arranged.sortWithinPartitions(self.day, *self.sort_by).write
-        writer.save(self.path, self.format, "append", self.day, **self.write_options)
+        writer.save(self.path, self.file_format, "append", self.day, **self.write_options)
 
     def replace(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Make ``rows`` the content of the given days, or of the whole table.
@@ -142,9 +151,7 @@ class DayTable:
         """
         rows = rows.select(*self.schema.names)
         if days := distinct_days(rows, self.day):
-            self.rewrite(
-                days, lambda old: old.join(rows, list(keys), "left_anti").unionByName(rows)
-            )
+            self.rewrite(days, lambda stored: exchange_rows(stored, rows, rows, *keys))
 
     def recover(self) -> None:
         """Finish a `rewrite` that was cut short. Writers call this before reading the table."""
@@ -165,15 +172,18 @@ class DayTable:
 
     def _overwrite(self, rows: DataFrame, days: set[date]) -> None:
         """Write ``rows`` over their days, and leave those of ``days`` that got none empty."""
-        target = {"path": self.path, "by": self.day, "format": self.format, **self.write_options}
+        options = {"file_format": self.file_format, **self.write_options}
         old_files = {day: files.any_part(self.spark, self._folder(day)) for day in days}
-        write_partitions(rows.select(*self.schema.names), sort_by=self.sort_by, **target)
+        rows = rows.select(*self.schema.names)
+        write_partitions(rows, self.path, self.day, self.sort_by, **options)
+        if not days:
+            return
+
         # Spark names files afresh in every write, so a day whose old file remains got no rows.
         stale = {day for day, old in old_files.items() if old and files.exists(self.spark, old)}
-        if emptied := stale | (days and days - self.days()):
-            nothing = empty_frame(self.spark, self.schema)
-            steps = (partial(write_snapshot, nothing, value=day, **target) for day in emptied)
-            run_together(self.spark, *steps)
+        nothing = empty_frame(self.spark, self.schema)
+        clear = partial(write_snapshot, nothing, self.path, self.day, **options)
+        run_together(self.spark, *(partial(clear, day) for day in stale | (days - self.days())))
 
 
 class BatchTable:
@@ -192,7 +202,8 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch, and return it as stored."""
-        write_snapshot(rows.select(*self.schema.names), self.path, self.column, batch)
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        write_snapshot(rows.select(*self.schema.names), self.path, self.column, batch, **marked)
         return self.read(batch)
 
     def has(self, batch: int) -> bool:
@@ -203,14 +214,9 @@ class BatchTable:
         """The rows of one batch."""
         return self.spark.read.schema(self.schema).parquet(self._folder(batch))
 
-    def started(self, before: int | None = None) -> list[int]:
-        """The batches that have a folder, finished or not, optionally those below ``before``."""
-        batches = sorted(map(int, files.partition_values(self.spark, self.path, self.column)))
-        return [batch for batch in batches if before is None or batch < before]
-
     def last_batch(self, before: int | None = None) -> int | None:
         """The highest stored batch number, optionally below ``before``."""
-        return next(filter(self.has, reversed(self.started(before))), None)
+        return next(filter(self.has, reversed(self._started(before))), None)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, optionally the newest below ``before``; no rows if there is none."""
@@ -220,7 +226,7 @@ class BatchTable:
     def log(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, optionally those below ``before``, with their batch number."""
         numbered = StructType([StructField(self.column, INT), *self.schema])
-        folders = [self._folder(batch) for batch in self.started(before) if self.has(batch)]
+        folders = [self._folder(batch) for batch in self._started(before) if self.has(batch)]
         if not folders:
             return empty_frame(self.spark, numbered)
         rows = self.spark.read.load(folders, "parquet", numbered, basePath=self.path)
@@ -228,3 +234,7 @@ class BatchTable:
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{self.column}={batch}"
+
+    def _started(self, before: int | None) -> list[int]:
+        batches = sorted(map(int, files.partition_values(self.spark, self.path, self.column)))
+        return [batch for batch in batches if before is None or batch < before]

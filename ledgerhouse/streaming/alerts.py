@@ -19,9 +19,10 @@ from ledgerhouse.functions.times import (
 )
 from ledgerhouse.functions.txns import has, is_declined
 from ledgerhouse.operators.dedup import thin_copies
+from ledgerhouse.operators.joins import exchange_rows
 from ledgerhouse.operators.windows import account_window
 from ledgerhouse.schemas import DATE, FLAG, LONG, MONEY, TEXT, TIME, schema
-from ledgerhouse.sources.scratch import checkpointed
+from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.tables import DayTable, distinct_days
 from ledgerhouse.streaming.inbox import each_batch
 from ledgerhouse.streaming.ledger import OnTimeLedger
@@ -86,9 +87,7 @@ def alert_on_history(
         flags = dated(history_flags(txns, terminals, thresholds, account_window(recent)))
         hits = one_row_per_hit(flags, (rule.name for rule in thresholds.rules))
         hits = hits.where(is_among(F.col("txn_date"), affected))
-        alerts.rewrite(
-            affected, lambda old: old.join(active, "account_id", "left_anti").unionByName(hits)
-        )
+        alerts.rewrite(affected, lambda stored: exchange_rows(stored, active, hits, "account_id"))
 
     return each_batch(deliveries, store)
 

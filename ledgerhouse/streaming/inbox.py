@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ledgerhouse.sources import files
-from ledgerhouse.sources.scratch import scratch_scope
+from ledgerhouse import files
+from ledgerhouse.scratch import scratch_scope
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from ledgerhouse.functions.money import total
 from ledgerhouse.operators.dedup import dedup_latest
 from ledgerhouse.operators.increments import Batch
 from ledgerhouse.schemas import LONG, MONEY_TOTAL, TRANSACTION, schema
-from ledgerhouse.sources.scratch import checkpointed, scratch_scope
+from ledgerhouse.scratch import checkpointed, scratch_scope
 from ledgerhouse.sources.tables import BatchTable
 from ledgerhouse.warehouse.facts import FactTable
 

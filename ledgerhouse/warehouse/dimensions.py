@@ -42,9 +42,8 @@ class AccountHistory:
         if previous is None:
             return self.versions.write(batch, scd2_build(logged, TIER_CHANGES))
         log = self.changes.log(before=batch + 1)
-        return self.versions.write(
-            batch, scd2_merge(self.versions.read(previous), log, logged, TIER_CHANGES)
-        )
+        merged = scd2_merge(self.versions.read(previous), log, logged, TIER_CHANGES)
+        return self.versions.write(batch, merged)
 
 
 def version_window(feed: DataFrame, versions: DataFrame) -> SlicedWindow:
@@ -138,9 +137,8 @@ def tier_migration(changes: DataFrame, month_starts: Sequence[date]) -> DataFram
     A state is the tier as text, ``unset`` for a null tier, or ``absent``. One aggregate finds an
     account's state at every month's start, so no history has to be built.
     """
-    state = F.when(is_delete(), "absent").otherwise(
-        F.coalesce(F.col("tier").cast(TEXT), F.lit("unset"))
-    )
+    tier = F.coalesce(F.col("tier").cast(TEXT), F.lit("unset"))
+    state = F.when(is_delete(), "absent").otherwise(tier)
 
     def state_on(day: date) -> Column:
         counts = F.col("changed_at") <= instant(datetime.combine(day, time.min))

@@ -11,10 +11,10 @@ from ledgerhouse.functions.money import or_zero, total
 from ledgerhouse.operators.cleanse import split_rejects
 from ledgerhouse.parallel import run_together
 from ledgerhouse.schemas import DATE, LONG, TEXT, TRANSACTION, TXN_EXTRACTS, schema
+from ledgerhouse.scratch import checkpointed, scratch_scope
 from ledgerhouse.sources.csv_export import CsvExport
 from ledgerhouse.sources.extract_files import FILE, ExtractFiles, open_inbox
 from ledgerhouse.sources.extracts import cleanse_lines, is_header
-from ledgerhouse.sources.scratch import checkpointed, scratch_scope
 from ledgerhouse.sources.tables import BatchTable
 from ledgerhouse.warehouse.facts import FactTable
 from ledgerhouse.warehouse.progress import ChangedDays

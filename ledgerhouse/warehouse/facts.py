@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.functions.times import day_of
 from ledgerhouse.operators.dedup import dedup_latest
+from ledgerhouse.operators.joins import exchange_rows
 from ledgerhouse.schemas import DATE, LONG, MONEY, TEXT, TIME, schema
 from ledgerhouse.sources.tables import DayTable, distinct_days
 
@@ -79,9 +80,7 @@ class FactTable(DayTable):
         Cheaper than `upsert` for a caller who knows that its rows are unique and the newest.
         """
         incoming = dated(incoming).select(*self.schema.names)
-        self.rewrite(
-            days, lambda old: old.join(outgoing, "txn_id", "left_anti").unionByName(incoming)
-        )
+        self.rewrite(days, lambda stored: exchange_rows(stored, outgoing, incoming, "txn_id"))
 
     def ids_near(self, batch: DataFrame) -> DataFrame:
         """Stored ``txn_id``s, including all that occur in the batch; anti-join to find new ones."""

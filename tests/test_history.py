@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from ledgerhouse.operators.history import is_delete, scd1_merge, scd2_build
 from ledgerhouse.operators.snapshots import apply_diff, snapshot_diff
 from ledgerhouse.schemas import ACCOUNT_CHANGES
-from ledgerhouse.sources.scratch import scratch_dir
+from ledgerhouse.scratch import scratch_dir
 from ledgerhouse.warehouse.dimensions import TIER_CHANGES, AccountHistory
 from tests.support import frame, rows_of
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhouse import scratch
 from ledgerhouse.schemas import BANK_TXNS, DATE, LONG, TEXT, schema
-from ledgerhouse.sources import scratch
 from ledgerhouse.sources.inputs import SchemaMismatch, read_table
 from ledgerhouse.sources.tables import BatchTable, DayTable
 from ledgerhouse.warehouse.facts import FactTable
