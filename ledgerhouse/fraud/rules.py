@@ -226,15 +226,16 @@ def invalid_account(
     limits = expiries.join(bounds, "account_id", "full")
 
     at = F.col("txn_ts")
-    expired = F.coalesce(at >= F.col("expires_at"), F.lit(False))
+    expired = at >= F.col("expires_at")
     maybe_blocked = (at >= F.col("_first")) & (F.col("_last").isNull() | (at < F.col("_last")))
     wanted = F.col("expired") if also_keep is None else F.col("expired") | also_keep
     suspects = checkpointed(
         lookup(txns, limits, "account_id")
-        .withColumn("expired", expired)
-        .where(wanted | maybe_blocked)
-        .select(*txns.columns, "expired")
+        .select(*txns.columns, expired.alias("expired"), maybe_blocked.alias("blocked"))
+        .fillna(False, ["expired", "blocked"])
+        .where(wanted | F.col("blocked"))
     )
-    window = account_window(suspects, blocks.withColumnRenamed("blocked_from", "txn_ts"))
-    judged = mark_covered(suspects, blocks, window, "blocked_from", "blocked_to", "blocked")
-    return judged.where(wanted | F.col("blocked"))
+    in_doubt = suspects.where("blocked").drop("blocked")
+    window = account_window(in_doubt, blocks.withColumnRenamed("blocked_from", "txn_ts"))
+    judged = mark_covered(in_doubt, blocks, window, "blocked_from", "blocked_to", "blocked")
+    return suspects.where(~F.col("blocked")).union(judged.where(wanted | F.col("blocked")))

@@ -1,8 +1,9 @@
 """Finding the keys that are too large for one task, and cutting their rows into even slices."""
 
 from bisect import bisect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import pairwise
 from math import inf, nextafter
 
 from pyspark.ml.feature import Bucketizer
@@ -20,7 +21,8 @@ SLICES_PER_TASK = 64
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 10
 
-_NULL_RANK = -1e300
+# Sorts ahead of every real value, as null does.
+_NULL = -1e300
 
 # The hash of a hot key, then the order values at which one of its slices starts.
 Cut = tuple[int | Decimal | None, ...]
@@ -69,25 +71,35 @@ def number_slices(
 ) -> DataFrame:
     """Add a column that counts the cuts at or before each row's ``position``.
 
-    `Bucketizer` is Spark's only binary search, and it takes a single double. So each part of the
-    position is replaced by its rank among the cuts' values, and the ranks are the digits of one
-    number. Parts that are not needed to tell the cuts apart are skipped.
+    `Bucketizer` is Spark's only binary search, and it takes a single double. Usually the first part
+    of the position tells all cuts apart. If not, the number so far and the next part are replaced
+    by their ranks among the cuts, and those become the two digits of a new number.
     """
-    numbered, numbers, capacity = rows.withColumn(name, F.lit(0.0)), [0] * len(cuts), 1
-    for part, values in zip(position, zip(*cuts)):
-        doubles = [_NULL_RANK if value is None else float(value) for value in values]
-        edges = sorted({edge for value in doubles for edge in (value, nextafter(value, inf))})
-        base = len(edges) + 1
-        if not _fits_double(capacity := capacity * base):
-            break
-        numbered = _ranked(numbered, F.coalesce(part.cast("double"), F.lit(_NULL_RANK)), edges)
-        numbered = numbered.withColumn(name, F.col(name) * base + F.col("_rank"))
-        numbers = [n * base + bisect(edges, value) for n, value in zip(numbers, doubles)]
+    parts = [F.coalesce(part.cast("double"), F.lit(_NULL)) for part in position]
+    cut_parts = list(zip(*cuts))
+    numbered, numbers = rows.withColumn(name, parts[0]), _doubles(cut_parts[0])
+    for part, (previous, values) in zip(parts[1:], pairwise(cut_parts)):
         # A later part may only break ties that are real, and not an effect of rounding.
-        if len(set(numbers)) == len(cuts) or not all(map(_fits_double, values)):
+        if len(set(numbers)) == len(cuts) or not all(map(_fits_double, previous)):
             break
-    numbered = _ranked(numbered, F.col(name), sorted(set(map(float, numbers))))
-    return numbered.select(*rows.columns, F.col("_rank").cast("int").alias(name))
+        high, low = _around(numbers), _around(_doubles(values))
+        base = len(low) + 1
+        numbered = _ranked(numbered.withColumn("_part", part), {name: high, "_part": low})
+        numbered = numbered.withColumn(name, F.col(name) * base + F.col("_part"))
+        numbers = [
+            bisect(high, n) * base + bisect(low, v) for n, v in zip(numbers, _doubles(values))
+        ]
+    numbered = _ranked(numbered, {name: sorted(set(numbers))})
+    return numbered.select(*rows.columns, F.col(name).cast("int"))
+
+
+def _doubles(values: Sequence[int | Decimal | None]) -> list[float]:
+    return [_NULL if value is None else float(value) for value in values]
+
+
+def _around(values: Sequence[float]) -> list[float]:
+    """Edges that give each value, and each gap between two, a rank of its own."""
+    return sorted({edge for value in values for edge in (value, nextafter(value, inf))})
 
 
 def _fits_double(value: int | Decimal | None) -> bool:
@@ -97,7 +109,12 @@ def _fits_double(value: int | Decimal | None) -> bool:
     return value is None or abs(value) < 2**53
 
 
-def _ranked(rows: DataFrame, value: Column, edges: list[float]) -> DataFrame:
-    """Set ``_rank`` to the number of edges that are at most ``value``."""
-    search = Bucketizer(splits=[-inf, *edges, inf], inputCol="_value", outputCol="_rank")
-    return search.transform(rows.drop("_rank").withColumn("_value", value))
+def _ranked(rows: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
+    """Replace each named column by the number of its edges that are at most its value."""
+    ranks = {f"_rank{name}": name for name in edges}
+    search = Bucketizer(
+        splitsArray=[[-inf, *inner, inf] for inner in edges.values()],
+        inputCols=list(edges),
+        outputCols=list(ranks),
+    )
+    return search.transform(rows).drop(*edges).withColumnsRenamed(ranks)

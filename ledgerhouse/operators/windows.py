@@ -66,7 +66,7 @@ class SlicedWindow:
             return self._on_whole_keys(df, timed, by_row).select(*columns)
 
         df = checkpointed(df)
-        is_hot = key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        is_hot = key_hash(self.keys).isin(self._hot_keys)
         ordinary = self._on_whole_keys(df.where(~is_hot), timed, by_row)
         hot = self._on_slices(df.where(is_hot), timed, by_row)
         return ordinary.select(*columns).union(hot.select(*columns))
@@ -91,15 +91,21 @@ class SlicedWindow:
         cuts = [(key, at, True, *rest) for key, at, *rest in self.cuts]
         cuts += [(key, at + d, False, *rest) for key, at, *rest in self.cuts for d in delays]
         position = [key_hash(self.keys), *map(F.col, self._slice_order)]
+        if len(self._hot_keys) == 1:
+            position, cuts = position[1:], [cut[1:] for cut in cuts]
 
         rows = df.withColumns({_CLOCK: as_number(df, self.order[0]), _REAL: F.lit(True)})
-        result = real = number_slices(rows, position, cuts, _SLICE)
         if timed:
-            echoes = number_slices(self._echoes(rows, timed, delays), position, cuts, _SLICE)
+            rows = rows.unionByName(self._echoes(rows, timed, delays), allowMissingColumns=True)
+        result = rows = number_slices(rows, position, cuts, _SLICE)
+        if timed:
             sums = {name: RunningSum(f"_echo_{name}") for name in timed}
-            together = real.unionByName(echoes, allowMissingColumns=True)
-            result = self._finish(together, together, sums).where(_REAL)
-        return self._finish(result, real, by_row) if by_row else result
+            result = self._finish(rows, rows, sums).where(_REAL)
+        return self._finish(result, rows.where(_REAL), by_row) if by_row else result
+
+    @property
+    def _hot_keys(self) -> list[int]:
+        return sorted({cut[0] for cut in self.cuts})
 
     @property
     def _slice_order(self) -> tuple[str, ...]:

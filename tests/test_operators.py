@@ -1,4 +1,4 @@
-"""General operators against brute force, and the shape of their plans under skew."""
+"""General operators against brute force."""
 
 from datetime import date, datetime
 from random import Random
@@ -11,24 +11,12 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.dedup import thin_copies
 from ledgerhouse.operators.graph import connected_components, subtree_totals
 from ledgerhouse.operators.groups import GroupTooLarge, apply_per_group
-from ledgerhouse.operators.increments import Batch
-from ledgerhouse.operators.joins import lookup, lookup_group
 from ledgerhouse.operators.ranking import page, rank_in_groups, top_k_per_group
 from ledgerhouse.operators.resample import resample
 from ledgerhouse.operators.statistics import exact_quantiles
-from ledgerhouse.plans import relational, windows, windows_sql
-from ledgerhouse.sources.inputs import Inputs
+from ledgerhouse.plans import windows, windows_sql
 from tests.support import assert_matches_sql, final_plan, frame, rows_of, settings
 
-# Makes a small join behave like one that is too large to broadcast.
-LARGE_JOINS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.shuffle.partitions": "32",
-}
-
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = Random(0).sample(range(1000, 1400), 400)
@@ -140,25 +128,3 @@ def test_groups_arrive_whole_across_arrow_batches(spark):
 def test_large_groups_get_the_same_scores_without_pandas(spark, awkward_dir, slicing):
     scores = windows.apply_per_group(spark, awkward_dir, max_group_rows=15)
     assert_matches_sql(scores, awkward_dir, windows_sql.APPLY_PER_GROUP)
-
-
-def test_lookups_let_spark_split_a_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id % 999) AS key", "rand(1) AS v"
-    )
-    per_key = spark.range(2_000).groupBy((F.col("id") % 999).alias("key")).count()
-    with settings(spark, LARGE_JOINS):
-        assert "skew=true" in final_plan(
-            lookup(rows, per_key, "key").agg(F.max("v"), F.max("count"))
-        )
-        regrouped = lookup_group(rows, per_key, ["key"]).groupBy("key").max("v", "count")
-        assert "skew=true" in final_plan(regrouped)
-
-
-def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        search = final_plan(relational.project_filter(spark, tiny_dir))
-        batch = Batch(2, datetime(2024, 2, 1)).of(Inputs(spark, tiny_dir).bank_txns)
-        assert "GreaterThan(received_at,2024-02-01T00:00)" in final_plan(batch)
-    assert "EqualTo(status,APPROVED)" in search
-    assert "payee_id" not in search

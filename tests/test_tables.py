@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,12 @@ def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
         read_table(spark, f"{tmp_path}/table", COUNTERS)
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     root = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
     kept = scratch.checkpointed(spark.range(3))
