@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import surrogate_key
+from ledgerhouse.functions.times import instant
 from ledgerhouse.operators.dedup import dedup_latest
 from ledgerhouse.operators.joins import lookup_group, not_named_in
 from ledgerhouse.operators.measures import Lag, Lead
@@ -70,11 +71,29 @@ def scd2_build(changes: DataFrame, log: ChangeLog, window: SlicedWindow | None =
 def scd2_merge(
     history: DataFrame, all_changes: DataFrame, batch: DataFrame, log: ChangeLog
 ) -> DataFrame:
-    """Apply a batch, back-dated changes included, rebuilding only the keys that it names.
+    """Apply a batch, back-dated changes included, with the same result as a full rebuild.
+
+    Only the keys that the batch names are rebuilt, and only from its earliest change on; whatever
+    ended or was logged before that time may be left out of the inputs.
 
     ``all_changes`` is the retained log with the batch in it. The versions alone would not do: they
     have lost the updates that changed nothing, and a late change can give those an effect.
     """
-    affected = lookup_group(all_changes, batch.select(*log.keys).distinct(), log.keys, "left_semi")
-    rebuilt = scd2_build(affected, log, log.window(all_changes))
-    return not_named_in(history, batch, *log.keys).unionByName(rebuilt)
+    if (earliest := batch.agg(F.min(log.time)).first()[0]) is None:
+        return history
+    since = instant(earliest)
+    in_reach = F.col("valid_to").isNull() | (F.col("valid_to") >= since)
+
+    # The version in force just before that time stands in for all earlier changes.
+    in_force = history.where(in_reach & (F.col("valid_from") < since)).withColumns(
+        {log.time: F.col("valid_from"), log.sequence: F.lit(0), "op": F.lit("U")}
+    )
+    columns = [*log.keys, *log.tracked, log.time, log.sequence, "op"]
+    recent = all_changes.where(F.col(log.time) >= since).select(*columns)
+    named = batch.select(*log.keys).distinct()
+    replayed = lookup_group(recent.union(in_force.select(*columns)), named, log.keys, "left_semi")
+    return (
+        history.where(~in_reach)
+        .unionByName(not_named_in(history.where(in_reach), batch, *log.keys))
+        .unionByName(scd2_build(replayed, log, log.window(recent)))
+    )

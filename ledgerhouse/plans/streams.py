@@ -7,14 +7,13 @@ table that its job maintains.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.schemas import TRANSACTION
+from ledgerhouse.schemas import ACCOUNT_CHANGES, TRANSACTION
 from ledgerhouse.scratch import scratch_dir
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.sources.tables import DayTable
+from ledgerhouse.sources.tables import BatchTable, DayTable
 from ledgerhouse.streaming import activity, alerts, loads
 from ledgerhouse.streaming.ledger import OnTimeLedger
 from ledgerhouse.streaming.replay import Replay
-from ledgerhouse.warehouse.dimensions import AccountHistory
 from ledgerhouse.warehouse.facts import FactTable
 
 PARTS = 3
@@ -36,9 +35,12 @@ def stream_account_history(
 ) -> DataFrame:
     """The versioned account dimension, with late changes worked in."""
     inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
-    history = AccountHistory(spark, replay.folder)
-    replay.run(loads.load_account_history(replay.stream(inputs.account_changes), history))
-    return history.versions.latest().drop("account_sk")
+    log = BatchTable(spark, f"{replay.folder}/account_changes", ACCOUNT_CHANGES)
+    versions = DayTable(
+        spark, f"{replay.folder}/dim_account_hist", loads.LIVE_VERSIONS, "end_month"
+    )
+    replay.run(loads.load_account_history(replay.stream(inputs.account_changes), log, versions))
+    return versions.read().drop("account_sk", "end_month")
 
 
 def stream_invalid_account(

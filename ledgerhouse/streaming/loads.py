@@ -1,18 +1,46 @@
 """Streams that keep warehouse tables current. They take rows in any order, however late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerhouse.functions.times import month_of
+from ledgerhouse.operators.history import scd2_merge
+from ledgerhouse.schemas import DATE, schema
+from ledgerhouse.sources.tables import BatchTable, DayTable
 from ledgerhouse.streaming.inbox import each_batch
-from ledgerhouse.warehouse.dimensions import AccountHistory
+from ledgerhouse.warehouse.dimensions import TIER_CHANGES, VERSIONS
 from ledgerhouse.warehouse.facts import FactTable
 
+# A version is stored under the month in which it ended; open ones under the last possible date.
+LIVE_VERSIONS = schema(*VERSIONS, end_month=DATE)
+
 
 def load_facts(deliveries: DataFrame, facts: FactTable) -> DataStreamWriter:
     """Keep the latest delivery of every transaction in a fact table."""
     return each_batch(deliveries, lambda batch, _: facts.upsert(batch))
 
 
-def load_account_history(changes: DataFrame, history: AccountHistory) -> DataStreamWriter:
-    """Keep the versioned account dimension equal to that of all changes so far."""
-    return each_batch(changes, lambda batch, number: history.apply(number, batch))
+def load_account_history(
+    changes: DataFrame, log: BatchTable, versions: DayTable
+) -> DataStreamWriter:
+    """Keep the versioned account dimension equal to that of all changes so far.
+
+    A change can only concern versions that are open or ended after it, so a batch rewrites just
+    the last few ``end_month``s and never the long tail of history.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        logged = log.write(number, batch.distinct())
+        first_month = logged.agg(F.min(month_of("changed_at"))).first()[0]
+
+        def merged(stored: DataFrame) -> DataFrame:
+            rows = scd2_merge(stored.drop("end_month"), log.log(), logged, TIER_CHANGES)
+            return rows.withColumn("end_month", F.coalesce(month_of("valid_to"), F.lit(date.max)))
+
+        if first_month:
+            versions.rewrite([month for month in versions.days() if month >= first_month], merged)
+
+    return each_batch(changes, store)

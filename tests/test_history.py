@@ -3,6 +3,7 @@
 from datetime import datetime
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -49,8 +50,9 @@ def test_a_late_change_revives_an_idle_update_and_old_keys_survive(spark, tmp_pa
     assert set(rows_of(before, "account_sk")) < set(rows_of(after, "account_sk"))
 
 
+@pytest.mark.parametrize("max_days_late", [2, 100])
 @given(seed=st.integers(0, 10**6))
-def test_merging_in_any_order_equals_one_build(spark, seed):
+def test_merging_in_any_order_equals_one_build(spark, max_days_late, seed):
     rng = Random(seed)
     log = [
         (
@@ -62,6 +64,7 @@ def test_merging_in_any_order_equals_one_build(spark, seed):
         )
         for seq in rng.sample(range(40), 40)
     ]
+    log.sort(key=lambda change: change[1].day + rng.uniform(0, max_days_late))
     history, cut = AccountHistory(spark, scratch_dir(spark)), rng.randrange(41)
     for number, batch in enumerate([log[:cut], log[cut:]]):
         merged = history.apply(number, frame(spark, batch, ACCOUNT_CHANGES))
