@@ -28,10 +28,11 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
 
     This is the histogram-based outlier score of Goldstein and Dengel (2012): the sum, over traits,
     of the logarithm of how much rarer the value is than the most common one. A trait that is null
-    says nothing. ``traits`` is read twice, so it should be stored.
+    says nothing.
     """
     names = [name for name in TRAITS if name != "txn_type"]
-    bars = traits.withColumns({n: F.when(has(n), F.xxhash64("txn_type", n)) for n in names})
+    hashed = {name: F.when(has(name), F.xxhash64("txn_type", name)) for name in names}
+    bars = checkpointed(traits.withColumns(hashed))
     counts = (
         bars.unpivot("txn_type", names, "trait", "bar")
         .where(has("bar"))

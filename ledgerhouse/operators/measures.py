@@ -269,7 +269,8 @@ class TrailingSum(Measure):
 
     Spark adds up a sliding frame afresh for every row, which is quadratic for a busy key. This
     takes everything that has entered the span minus everything that has left it, in linear time.
-    A row takes away what it brought, unless ``leaving`` says otherwise.
+    A row takes away what it brought, unless ``leaving`` says otherwise. Values should be integers
+    or decimals, for which the subtraction is exact.
     """
 
     def __init__(

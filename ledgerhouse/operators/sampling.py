@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.joins import lookup_group
+from ledgerhouse.operators.measures import RunningSum
+from ledgerhouse.operators.windows import SlicedWindow
+from ledgerhouse.scratch import checkpointed
 
-# Each stratum is dealt into 2**16 lots, so even a trillion rows leave a lot small enough to sort.
-LOT_BITS = 16
+DRAW_BITS = 52
+# Only the largest strata are thinned before sorting, because every task gets their list.
+MAX_THINNED_STRATA = 256
 
 
 def stratified_sample(
@@ -16,27 +20,24 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ``ceil(n / one_in)`` rows from each stratum of n rows, with ``stratum_size``.
 
-    The rows with the lowest seeded hash of their unique ``key`` win, so the sample does not depend
-    on the order or layout of the input. The hash's leading bits deal the rows into lots. Counting
-    the lots shows which of them the quota reaches, and only their rows are ever sorted.
+    The rows with the lowest seeded hash of their unique integer ``key`` win, so the sample does
+    not depend on the order or layout of the input. Where a count shows that the lowest hashes
+    already fill a stratum's quota, the rest of its rows are dropped before anything is sorted.
     """
-    draw = F.xxhash64(F.lit(seed).cast("long"), key)
-    lot = [*strata, "_lot"]
-    dealt = df.withColumn("_lot", F.shiftright(draw, 64 - LOT_BITS))
-
-    in_order = Window.partitionBy(*strata).orderBy("_lot")
-    stratum_size = F.sum("count").over(Window.partitionBy(*strata))
-    ahead = F.sum("count").over(in_order) - F.col("count")
-    open_lots = (
-        dealt.groupBy(*lot)
-        .count()
-        .select(*lot, ahead.alias("_ahead"), stratum_size.alias("stratum_size"))
-        .withColumn("_places", F.ceil(F.col("stratum_size") / one_in) - F.col("_ahead"))
-        .where(F.col("_places") > 0)
+    drawn = df.withColumn(
+        "_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - DRAW_BITS)
     )
-    return (
-        lookup_group(dealt, open_lots, lot, "inner")
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*lot).orderBy(draw, key)))
-        .where(F.col("_place") <= F.col("_places"))
-        .select(*df.columns, "stratum_size")
+    is_low, stratum = F.col("_draw") < 2 * 2**DRAW_BITS // one_in, F.struct(*strata)
+    quota = F.ceil(F.col("stratum_size") / one_in)
+
+    sizes = drawn.groupBy(*strata).agg(
+        F.count("*").alias("stratum_size"), F.count_if(is_low).alias("_low")
     )
+    largest = sizes.where(F.col("_low") >= quota).orderBy(F.desc("stratum_size"))
+    thinned = largest.limit(MAX_THINNED_STRATA).agg(F.collect_list(stratum)).scalar()
+    can_win = drawn.where(is_low | ~F.array_contains(thinned, stratum))
+
+    candidates = checkpointed(lookup_group(can_win, sizes, strata))
+    window = SlicedWindow.fit(candidates, strata, ["_draw", key])
+    placed = window.apply(candidates, _place=RunningSum(F.lit(1)))
+    return placed.where(F.col("_place") <= quota).select(*df.columns, "stratum_size")

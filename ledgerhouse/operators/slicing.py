@@ -9,6 +9,7 @@ from math import inf, nextafter
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DecimalType, IntegralType
 
 from ledgerhouse.functions.times import epoch_micros
 from ledgerhouse.schemas import DATE, TIME
@@ -36,13 +37,18 @@ def key_hash(keys: Sequence[str]) -> Column:
 def as_number(df: DataFrame, name: str) -> Column:
     """An order column as a number: times in microseconds, dates in days."""
     kind = df.schema[name].dataType
-    if kind.typeName() in ("string", "binary", "float", "double"):
-        raise TypeError(f"cannot slice by {name}: it is not a time, flag or exact number")
-    return {TIME: epoch_micros, DATE: F.unix_date}.get(kind, lambda column: column)(F.col(name))
+    if kind == TIME:
+        return epoch_micros(F.col(name))
+    if kind == DATE:
+        return F.unix_date(name)
+    if isinstance(kind, BooleanType | IntegralType | DecimalType):
+        return F.col(name)
+    raise TypeError(f"cannot slice by {name}: it is not a time, date, flag or exact number")
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Cut, ...]:
     """Cuts for every key that alone outweighs an average task, from a count and a sample."""
+    place = F.struct(*(as_number(rows, name).alias(name) for name in order))
     settings = rows.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     smallest = int(settings.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
@@ -54,7 +60,6 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tup
     step = int(min(SAMPLES_PER_SLICE, slice_rows))
     fraction = step / slice_rows
 
-    place = F.struct(*(as_number(rows, name).alias(name) for name in order))
     cuts = (
         rows.select(*keys, *order)
         .sample(fraction, seed=0)

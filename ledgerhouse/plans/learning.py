@@ -36,9 +36,7 @@ def fraud_classifier(
 def anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How unusual each transaction is, judged without any verdicts."""
     inputs = Inputs(spark, input_dir)
-    return anomaly.anomaly_scores(
-        checkpointed(transaction_traits(inputs.bank_txns, inputs.terminals))
-    )
+    return anomaly.anomaly_scores(transaction_traits(inputs.bank_txns, inputs.terminals))
 
 
 def account_clusters(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -106,6 +106,13 @@ def test_the_audit_sample_has_exact_sizes_and_no_lean(spark, input_dir):
     assert (sum(strata["early"]), sum(strata["small"])) == (half, half)
 
 
+def test_every_stratum_gets_its_quota_however_many_there_are(spark, slicing):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 700) AS stratum")
+    drawn = stratified_sample(rows, ["stratum"], "id", 10, seed=0).groupBy("stratum").count()
+    sizes = rows_of(rows.groupBy("stratum").count())
+    assert rows_of(drawn) == [(stratum, ceil(size / 10)) for stratum, size in sizes]
+
+
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = spark.range(5_000).selectExpr("id", "nullif(id % 3, 0) AS stratum")
 
