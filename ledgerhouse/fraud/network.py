@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.text import identifying_digits
-from ledgerhouse.functions.txns import has, moves_money
+from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.graph import connected_components, link_by_shared_value
 from ledgerhouse.operators.joins import lookup, named_in, not_named_in
 from ledgerhouse.scratch import checkpointed
@@ -15,11 +15,6 @@ from ledgerhouse.scratch import checkpointed
 STEPS_PER_CHECKPOINT = 5
 
 
-def transfers(txns: DataFrame) -> DataFrame:
-    """The approved transfers of a positive amount from one account to another."""
-    return txns.where(moves_money("TRANSFER") & (F.col("account_id") != F.col("payee_id")))
-
-
 def linked_accounts(accounts: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Group accounts into rings that share documents or phones, through chains of any length."""
     numbers = [F.concat(F.lit(name), identifying_digits(name)) for name in ("document_no", "phone")]
@@ -38,13 +33,13 @@ def linked_accounts(accounts: DataFrame, blocklist: DataFrame) -> DataFrame:
     return lookup(members, rings, "ring_id").select("account_id", *rings.columns)
 
 
-def trace_funds(txns: DataFrame, blocklist: DataFrame, max_hops: int = 5) -> DataFrame:
+def trace_funds(transfers: DataFrame, blocklist: DataFrame, max_hops: int = 5) -> DataFrame:
     """The accounts that money from blocked ones can reach by transfers in strict time order.
 
     Trails are never listed. Whatever a later arrival at an account can lead to, the earliest one
     can too, so each hop needs only one time per account.
     """
-    moves = checkpointed(transfers(txns).select("account_id", "payee_id", "txn_ts"))
+    moves = checkpointed(transfers.select("account_id", "payee_id", "txn_ts"))
     onward = named_in(moves, blocklist, "account_id")
     reached = []
     for hops in range(1, max_hops + 1):
@@ -61,18 +56,15 @@ def trace_funds(txns: DataFrame, blocklist: DataFrame, max_hops: int = 5) -> Dat
 
 
 def risk_propagation(
-    txns: DataFrame, blocklist: DataFrame, steps: int = 10, damping: float = 0.85
+    transfers: DataFrame, blocklist: DataFrame, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Score each account by how much of its incoming money stems from blocked accounts.
 
     Blocked accounts have ``risk`` 1. At every step each other account takes ``damping`` times the
     mean risk of its senders, weighted by what they sent.
     """
-    flows = checkpointed(
-        transfers(txns)
-        .groupBy("account_id", "payee_id")
-        .agg(F.sum("amount").cast("double").alias("sent"))
-    )
+    sent = F.sum("amount").cast("double").alias("sent")
+    flows = checkpointed(transfers.groupBy("account_id", "payee_id").agg(sent))
     ends = flows.select(F.explode(F.array("account_id", "payee_id")).alias("account_id")).distinct()
     members = checkpointed(_mark_listed(ends, blocklist))
     sources = members.where("listed").select("account_id", F.lit(1.0).alias("risk"))

@@ -34,6 +34,11 @@ def moves_money(txn_type: str) -> Column:
     return is_approved() & is_type(txn_type) & (F.col("amount") > 0)
 
 
+def is_transfer() -> Column:
+    """Money went from one account to another."""
+    return moves_money("TRANSFER") & (F.col("account_id") != F.col("payee_id"))
+
+
 def has(first: str, *others: str) -> Column:
     """None of the named columns is null."""
     present = F.col(first).isNotNull()

@@ -23,15 +23,21 @@ def dedup_earliest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _keep_one(df, keys, order, F.min_by, {})
 
 
-def latest_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
+def latest_deliveries(
+    deliveries: DataFrame, *columns: str, where: Column | None = None
+) -> DataFrame:
     """The current truth about each transaction: ``txn_id`` and the named columns, or all.
 
     The columns cross the shuffle as one value, so every use of the result within a query shares
     that shuffle; the price is that Spark cannot prune them afterwards. Name only what is needed.
+
+    ``where`` keeps the transactions whose last delivery meets it. Other deliveries still have to
+    cross the shuffle, since they may supersede one that does, but they travel without values.
     """
-    values = [name for name in columns or deliveries.columns if name != "txn_id"]
-    latest = F.max_by(F.struct(*values), "received_at").alias("row")
-    return deliveries.groupBy("txn_id").agg(latest).select("txn_id", "row.*")
+    row = F.struct(*(name for name in columns or deliveries.columns if name != "txn_id"))
+    latest = F.max_by(row if where is None else F.when(where, row), "received_at").alias("row")
+    txns = deliveries.groupBy("txn_id").agg(latest)
+    return txns.where(F.col("row").isNotNull()).select("txn_id", "row.*")
 
 
 def deliveries_around(deliveries: DataFrame, wanted: Column) -> DataFrame:

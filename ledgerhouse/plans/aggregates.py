@@ -14,7 +14,7 @@ from ledgerhouse.operators.joins import lookup_group
 from ledgerhouse.operators.statistics import correlation, exact_quantiles
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.inputs import Inputs
-from ledgerhouse.warehouse.balances import daily_turnover
+from ledgerhouse.warehouse.balances import BOOKING_COLUMNS, daily_turnover
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 TYPE_COLUMNS = {
@@ -67,11 +67,10 @@ def distinct_aggregate(spark: SparkSession, input_dir: str) -> DataFrame:
 def subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approved turnover by region and type, with every subtotal; ``grain`` says which a row is."""
     inputs = Inputs(spark, input_dir)
-    columns = ("account_id", "terminal_id", "txn_type", "status", "amount")
+    columns = ("account_id", "terminal_id", "txn_type", "amount")
     grain = F.lit(["region_type", "region", "type", "total"])[F.grouping_id().cast("int")]
     cube = (
-        latest_deliveries(inputs.bank_txns, *columns)
-        .where(is_approved())
+        latest_deliveries(inputs.bank_txns, *columns, where=is_approved())
         .join(inputs.terminals, "terminal_id", "left")
         # The cube copies its input four times, so that input is reduced first.
         .groupBy("region", "txn_type", "account_id")
@@ -100,8 +99,7 @@ def describe_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact quantiles, spread and correlation of approved amounts per segment and type."""
     inputs, keys = Inputs(spark, input_dir), ["segment", "txn_type"]
     rows = checkpointed(
-        latest_deliveries(inputs.bank_txns, "account_id", "txn_type", "status", "amount")
-        .where(is_settled())
+        latest_deliveries(inputs.bank_txns, "account_id", "txn_type", "amount", where=is_settled())
         .join(inputs.accounts, "account_id", "left")
         .select(*keys, "amount", "opening_balance")
     )
@@ -122,9 +120,10 @@ def pivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly approved turnover per account, with one column per transaction type."""
     cells = [total(where=is_type(code)).alias(name) for code, name in TYPE_COLUMNS.items()]
     is_other = ~has("txn_type") | ~is_type(*TYPE_COLUMNS)
+    columns = ("account_id", "txn_ts", "txn_type", "amount")
     return (
-        _bookings(Inputs(spark, input_dir))
-        .where(is_settled() & has("account_id"))
+        latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns, where=is_settled())
+        .where(has("account_id"))
         .groupBy("account_id", month_of("txn_ts").alias("month"))
         .agg(*cells, total(where=is_other).alias("other_types"))
     )
@@ -132,17 +131,17 @@ def pivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unpivot_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's daily credit and debit as two ledger rows."""
-    bookings = _bookings(Inputs(spark, input_dir))
-    daily = daily_turnover(bookings).withColumnRenamed("date", "txn_date")
+    txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, *BOOKING_COLUMNS)
+    daily = daily_turnover(txns).withColumnRenamed("date", "txn_date")
     return daily.unpivot(["account_id", "txn_date"], ["credit", "debit"], "side", "amount")
 
 
 def resample(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each terminal's approved transactions as a daily series, carrying the last amount forward."""
-    columns = ("terminal_id", "txn_ts", "status", "amount")
-    txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns)
+    deliveries = Inputs(spark, input_dir).bank_txns
+    txns = latest_deliveries(deliveries, "terminal_id", "txn_ts", "amount", where=is_settled())
     daily = series.resample(
-        txns.where(is_settled() & has("terminal_id")),
+        txns.where(has("terminal_id")),
         ["terminal_id"],
         "txn_ts",
         every="day",
@@ -157,8 +156,7 @@ def cohort_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     cohorts = inputs.accounts.select("account_id", month_of("opened_on").alias("cohort"))
     active = (
-        latest_deliveries(inputs.bank_txns, "account_id", "txn_ts", "status")
-        .where(is_approved())
+        latest_deliveries(inputs.bank_txns, "account_id", "txn_ts", where=is_approved())
         .select("account_id", month_of("txn_ts").alias("month"))
         .distinct()
         .join(cohorts, "account_id")
@@ -167,17 +165,15 @@ def cohort_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     share = ratio(F.col("active_accounts"), F.col("cohort_size")).alias("active_share")
-    return lookup_group(active, sizes, ["cohort"]).select(
-        "cohort", "month", "cohort_size", "active_accounts", share
-    )
+    sized = lookup_group(active, sizes, ["cohort"])
+    return sized.select("cohort", "month", "cohort_size", "active_accounts", share)
 
 
 def branch_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Branches, accounts and approved turnover in each branch's whole subtree."""
     inputs = Inputs(spark, input_dir)
     per_account = (
-        latest_deliveries(inputs.bank_txns, "account_id", "status", "amount")
-        .where(is_approved())
+        latest_deliveries(inputs.bank_txns, "account_id", "amount", where=is_approved())
         .groupBy("account_id")
         .agg(total().alias("turnover"))
     )
@@ -199,9 +195,3 @@ def branch_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
         F.zeroifnull("accounts").alias("account_count"),
         or_zero("turnover").alias("turnover"),
     )
-
-
-def _bookings(inputs: Inputs) -> DataFrame:
-    return latest_deliveries(
-        inputs.bank_txns, "account_id", "txn_ts", "txn_type", "status", "amount"
-    )

@@ -60,7 +60,5 @@ def overdraft_spells(
 
 
 def _balances(inputs: Inputs, first: date, last: date) -> DataFrame:
-    txns = latest_deliveries(
-        inputs.bank_txns, "account_id", "txn_ts", "txn_type", "status", "amount"
-    )
+    txns = latest_deliveries(inputs.bank_txns, *balances.BOOKING_COLUMNS)
     return balances.daily_balance(txns, inputs.accounts, first, last)

@@ -31,10 +31,9 @@ def approx_active_accounts(
 
 def approx_amount_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Percentiles 50, 90 and 99 of approved amounts per month and type, to 0.1% in rank."""
-    txns = latest_deliveries(
-        Inputs(spark, input_dir).bank_txns, "txn_ts", "txn_type", "status", "amount"
-    )
-    settled = txns.where(is_settled()).withColumn("month", month_of("txn_ts"))
+    deliveries = Inputs(spark, input_dir).bank_txns
+    txns = latest_deliveries(deliveries, "txn_ts", "txn_type", "amount", where=is_settled())
+    settled = txns.withColumn("month", month_of("txn_ts"))
     percentiles = sketches.approx_percentiles(
         settled, ["month", "txn_type"], "amount", (50, 90, 99), rank_error=0.001
     )

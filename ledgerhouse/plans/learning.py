@@ -51,10 +51,9 @@ def withdrawal_forecast(
 ) -> DataFrame:
     """Each region's cash withdrawals on the days after ``known_until``, forecast and actual."""
     inputs = Inputs(spark, input_dir)
-    txns = latest_deliveries(
-        inputs.bank_txns, "terminal_id", "txn_ts", "txn_type", "status", "amount"
-    )
-    located = dated(txns.where(moves_money("WITHDRAWAL"))).join(inputs.terminals, "terminal_id")
+    columns = ("terminal_id", "txn_ts", "amount")
+    txns = latest_deliveries(inputs.bank_txns, *columns, where=moves_money("WITHDRAWAL"))
+    located = dated(txns).join(inputs.terminals, "terminal_id")
     withdrawals = located.where(has("region")).select("region", "txn_date", "amount")
     return forecast.forecast_withdrawals(withdrawals, FIRST_DAY, known_until, horizon)
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.fraud import network
+from ledgerhouse.functions.txns import is_transfer
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.sources.inputs import Inputs
 
-_TRANSFER_COLUMNS = ("account_id", "payee_id", "txn_type", "status", "amount")
-
 
 def linked_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account's ring of shared documents or phones, with its size and blocked members."""
@@ -18,12 +17,16 @@ def linked_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
 def trace_funds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where money from blocked accounts can have gone in up to five transfers, and how soon."""
     inputs = Inputs(spark, input_dir)
-    txns = latest_deliveries(inputs.bank_txns, "txn_ts", *_TRANSFER_COLUMNS)
-    return network.trace_funds(txns, inputs.blocklist)
+    return network.trace_funds(_transfers(inputs, "txn_ts"), inputs.blocklist)
 
 
 def risk_propagation(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each account's incoming money stems, directly or not, from blocked accounts."""
     inputs = Inputs(spark, input_dir)
-    txns = latest_deliveries(inputs.bank_txns, *_TRANSFER_COLUMNS)
-    return network.risk_propagation(txns, inputs.blocklist)
+    return network.risk_propagation(_transfers(inputs, "amount"), inputs.blocklist)
+
+
+def _transfers(inputs: Inputs, detail: str) -> DataFrame:
+    return latest_deliveries(
+        inputs.bank_txns, "account_id", "payee_id", detail, where=is_transfer()
+    )

@@ -99,8 +99,8 @@ def theta_cross_joins(
 def subqueries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Payments above their account's mean and the bank's, on known accounts never blocked."""
     inputs = Inputs(spark, input_dir)
-    txns = latest_deliveries(inputs.bank_txns, "account_id", "txn_type", "status", "amount")
-    payments = txns.where(is_settled() & is_type("PAYMENT"))
+    is_payment = is_settled() & is_type("PAYMENT")
+    payments = latest_deliveries(inputs.bank_txns, "account_id", "amount", where=is_payment)
     # Amounts are whole cents, so exceeding a mean is the same as exceeding it rounded down.
     cents, count = F.sum("amount") * 100, F.count("*")
     mean_cents = F.try_divide(cents - F.pmod(cents, F.nullifzero(count)), count).cast("long")
@@ -110,10 +110,10 @@ def subqueries(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     known = means.join(inputs.accounts, "account_id", "left_semi")
     eligible = not_named_in(known, inputs.blocklist, "account_id")
-    bar = F.greatest("mean_cents", payments.agg(mean_cents).scalar())
+    large = payments.where(F.col("amount") * 100 > payments.agg(mean_cents).scalar())
     return (
-        lookup(payments, eligible, "account_id", "inner")
-        .where(F.col("amount") * 100 > bar)
+        lookup(large, eligible, "account_id", "inner")
+        .where(F.col("amount") * 100 > F.col("mean_cents"))
         .select("txn_id", "account_id", "amount", "account_mean")
     )
 
@@ -128,12 +128,10 @@ def sort_limit(
 
 def top_k_per_group(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
     """Each account's largest approved debits."""
-    columns = ("account_id", "txn_ts", "txn_type", "status", "amount")
-    txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, *columns)
-    debits = txns.where(is_debit() & has("account_id"))
-    largest = ranking.top_k_per_group(
-        debits, ["account_id"], [F.desc("amount"), F.asc("txn_id")], k
-    )
+    deliveries = Inputs(spark, input_dir).bank_txns
+    debits = latest_deliveries(deliveries, "account_id", "txn_ts", "amount", where=is_debit())
+    order = [F.desc("amount"), F.asc("txn_id")]
+    largest = ranking.top_k_per_group(debits.where(has("account_id")), ["account_id"], order, k)
     return largest.select("account_id", "place", "txn_id", "txn_ts", "amount")
 
 

@@ -45,10 +45,10 @@ def window_offsets(spark: SparkSession, input_dir: str) -> DataFrame:
 def window_frames(spark: SparkSession, input_dir: str) -> DataFrame:
     """Running total, mean of the last five, 24-hour sum and share of the account's total."""
     deliveries = Inputs(spark, input_dir).bank_txns
-    txns = latest_deliveries(deliveries, "account_id", "txn_ts", "status", "amount")
+    txns = latest_deliveries(deliveries, "account_id", "txn_ts", "amount", where=is_settled())
     earlier = {f"amount_{back}_back": Lag("amount", back) for back in range(1, 5)}
     measured = account_window(deliveries).apply(
-        txns.where(is_settled() & has("account_id")),
+        txns.where(has("account_id")),
         running=RunningSum("amount"),
         recent=TrailingSum("amount", timedelta(hours=24), include_now=True),
         whole=Total("amount"),
@@ -70,9 +70,10 @@ def apply_per_group(
     spark: SparkSession, input_dir: str, max_group_rows: int = groups.MAX_GROUP_ROWS
 ) -> DataFrame:
     """How far each approved amount lies from its account's mean, and from its median."""
-    txns = latest_deliveries(Inputs(spark, input_dir).bank_txns, "account_id", "status", "amount")
+    deliveries = Inputs(spark, input_dir).bank_txns
+    txns = latest_deliveries(deliveries, "account_id", "amount", where=is_settled())
     cents = (F.col("amount") * 100).cast("long").alias("cents")
-    rows = txns.where(is_settled() & has("account_id")).select("txn_id", "account_id", cents)
+    rows = txns.where(has("account_id")).select("txn_id", "account_id", cents)
     scored = groups.apply_per_group(
         rows, ["account_id"], score_amounts, AMOUNT_SCORES, score_amounts_at_scale, max_group_rows
     )
