@@ -12,6 +12,7 @@ from datetime import timedelta
 from decimal import Decimal
 from functools import reduce
 from itertools import pairwise
+from math import ceil
 from operator import and_
 from typing import ClassVar
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.text import trimmed
-from ledgerhouse.functions.times import interval, micros_between
+from ledgerhouse.functions.times import interval, micros, micros_between
 from ledgerhouse.functions.txns import has, is_approved, is_debit, is_declined
 from ledgerhouse.operators.intervals import as_of_join, is_real_period, latest_end, mark_covered
 from ledgerhouse.operators.joins import lookup
@@ -96,7 +97,7 @@ class SpendSpike(HistoryRule):
 
     def history(self) -> tuple[str, str]:
         """The columns that hold the number and the sum of the recent debits."""
-        span = self.within // timedelta(microseconds=1)
+        span = micros(self.within)
         return f"debits_in_{span}", f"debited_in_{span}"
 
     def measures(self) -> dict[str, Measure]:
@@ -130,7 +131,7 @@ class Thresholds:
     @property
     def lookback_days(self) -> int:
         """How many days before its own can matter to a transaction."""
-        return -(-max(rule.within for rule in self.rules) // timedelta(days=1))
+        return ceil(max(rule.within for rule in self.rules) / timedelta(days=1))
 
 
 RULE_NAMES = (INVALID_ACCOUNT, LocationJump.name, AmountProbing.name, SpendSpike.name)
@@ -138,9 +139,8 @@ RULE_NAMES = (INVALID_ACCOUNT, LocationJump.name, AmountProbing.name, SpendSpike
 
 def with_city(txns: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add the ``city`` in which each transaction's terminal stands now, null if unknown."""
-    return txns.join(
-        terminals.select("terminal_id", trimmed("city").alias("city")), "terminal_id", "left"
-    )
+    cities = terminals.select("terminal_id", trimmed("city").alias("city"))
+    return txns.join(cities, "terminal_id", "left")
 
 
 def with_city_as_of(

@@ -41,7 +41,8 @@ def peer_groups(profiles: DataFrame, groups: int = 5, restarts: int = 4) -> Data
     K-means can settle in a poor optimum, so the best of several seeded starts is kept.
     """
     profiles = checkpointed(profiles)
-    if profiles.isEmpty():
+    groups = min(groups, profiles.select(*FEATURES).distinct().count())
+    if groups < 2:
         return profiles.withColumn("cluster", F.lit(0))
     raw = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(raw).transform(raw)

@@ -44,9 +44,8 @@ class Backfill:
             return
         with scratch_scope():
             rows = batch.of(self.deliveries)
-            latest = checkpointed(
-                dedup_latest(rows, ["txn_id"], ["received_at"], rows=F.count("*"))
-            )
+            latest = dedup_latest(rows, ["txn_id"], ["received_at"], deliveries=F.count("*"))
+            latest = checkpointed(latest)
             days = self.facts.touched_days(latest)
             if not self.effects.has(batch.number):
                 self.effects.write(batch.number, _effects(latest, self.facts.read(days)))
@@ -64,7 +63,7 @@ class Backfill:
 def _effects(latest: DataFrame, stored: DataFrame) -> DataFrame:
     values, old = F.struct(*TRANSACTION.names), F.col("old")
     return latest.join(stored.select("txn_id", values.alias("old")), "txn_id", "left").agg(
-        F.zeroifnull(F.sum("rows")).alias("extracted"),
+        F.zeroifnull(F.sum("deliveries")).alias("extracted"),
         F.count_if(old.isNull()).alias("inserted"),
         F.count_if(old != values).alias("updated"),
         F.count_if(old == values).alias("unchanged"),

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerhouse.models.clients import match_clients
-from ledgerhouse.models.clusters import FEATURES
+from ledgerhouse.models.clusters import FEATURES, peer_groups
 from ledgerhouse.plans import learning
 from ledgerhouse.plans.shared_sql import TXNS, VERDICTS
 from tests.support import TABLES, assert_matches_sql, at, frame, rows_of, run_sql, write_inputs
@@ -74,6 +74,16 @@ def test_peer_groups_are_tight_and_settled(spark, small_dir):
     assert distances.min(axis=1).sum() < 0.45 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("kinds", [0, 1, 3])
+def test_fewer_kinds_of_account_than_groups(spark, kinds):
+    profiles = spark.range(4 * kinds).selectExpr(
+        "id", *(f"double(id div 4) AS {name}" for name in FEATURES)
+    )
+    assert rows_of(peer_groups(profiles).groupBy("cluster").count()) == [
+        (n, 4) for n in range(kinds)
+    ]
+
+
 def test_peer_group_features(spark, awkward_dir):
     sql = f"""
     SELECT account_id, ln(count(*)) AS log_txns, ln(avg(amount)) AS log_mean,
