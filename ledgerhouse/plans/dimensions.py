@@ -26,7 +26,7 @@ from ledgerhouse.schemas import (
 from ledgerhouse.scratch import checkpointed, scratch_dir
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import BatchTable, store
-from ledgerhouse.warehouse import dimensions
+from ledgerhouse.warehouse import dimensions, etl
 from ledgerhouse.warehouse.dimensions import (
     TIER_CHANGES,
     AccountHistory,
@@ -149,11 +149,7 @@ def load_fact(
     facts = FactTable(spark, f"{folder}/fact_transaction", INSERT_ONLY_FACTS)
     versions = checkpointed(history.scd2_build(inputs.account_changes, TIER_CHANGES))
     for batch in batches(cut):
-        deliveries = batch.of(inputs.bank_txns)
-        latest = latest_deliveries(deliveries, *TRANSACTION.names)
-        unseen = latest.join(facts.ids_near(deliveries), "txn_id", "left_anti")
-        keyed = with_version_key(unseen, versions, version_window(deliveries, versions))
-        facts.append(dated(keyed).withColumn("batch", F.lit(batch.number)))
+        etl.load_fact(facts, inputs.bank_txns, batch, versions)
     return facts.read()
 
 

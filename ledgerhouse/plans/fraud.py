@@ -18,7 +18,7 @@ from ledgerhouse.operators.windows import SlicedWindow, account_window
 from ledgerhouse.parallel import run_together
 from ledgerhouse.plans.defaults import FIRST_DAY, LAST_DAY, LAST_NIGHT_LOAD
 from ledgerhouse.schemas import TRANSACTION
-from ledgerhouse.scratch import checkpointed, scratch_dir
+from ledgerhouse.scratch import checkpointed, scratch_dir, scratch_scope
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.warehouse.extract_load import fraud_export, run_nightly
 from ledgerhouse.warehouse.facts import FactTable
@@ -93,7 +93,8 @@ def fraud_report(
     days = None if days is None else set(days)
     inputs, mart = Inputs(spark, input_dir), fraud_mart(spark, work_dir or scratch_dir(spark))
     screen = FraudScreen.from_inputs(inputs, thresholds)
-    mart.replace(screen.report_from_feed(inputs.bank_txns, days), days)
+    with scratch_scope():
+        mart.replace(screen.report_from_feed(inputs.bank_txns, days), days)
     return mart.read(days)
 
 
@@ -130,8 +131,9 @@ def fraud_report_export(
 ) -> DataFrame:
     """Publish the report as a CSV folder per day and read it back; an empty day gives nulls."""
     inputs, export = Inputs(spark, input_dir), fraud_export(spark, work_dir or scratch_dir(spark))
-    report = FraudScreen.from_inputs(inputs).report_from_feed(inputs.bank_txns)
-    export.publish(report, {*days_between(FIRST_DAY, LAST_DAY), *export.days()})
+    with scratch_scope():
+        report = FraudScreen.from_inputs(inputs).report_from_feed(inputs.bank_txns)
+        export.publish(report, {*days_between(FIRST_DAY, LAST_DAY), *export.days()})
     published = F.array(*map(day_literal, export.days()))
     folders = spark.range(1).select(F.explode(published).alias("txn_date"))
     flags = export.read()

@@ -21,7 +21,7 @@ from ledgerhouse.warehouse.facts import FactTable
 from ledgerhouse.warehouse.marts import refresh_marts
 from ledgerhouse.warehouse.progress import Extractor
 from ledgerhouse.warehouse.star import Warehouse, build_warehouse
-from tests.support import assert_matches_sql, rows_of, stopped_while_writing
+from tests.support import assert_matches_sql, delivery, rows_of, stopped_while_writing, write_inputs
 
 FIRST_DAY, LAST_DAY = date(2024, 3, 20), date(2024, 4, 1)
 EARLY, LATE = batches(datetime(2024, 3, 30))
@@ -123,6 +123,16 @@ def test_a_batch_that_is_stopped_again_and_again_still_ends_right(inputs, wareho
     assert contents(warehouse) == full_build
 
 
+def test_a_time_mistyped_far_ahead_opens_no_future_balances(spark, tmp_path, warehouse):
+    feed = [delivery(1, "2024-03-21"), delivery(2, "2204-03-21", received_at="2024-03-21")]
+    folder = write_inputs(tmp_path / "inputs", bank_txns=feed, accounts=[{"account_id": 1}])
+    load(
+        Sources.from_inputs(Inputs(spark, folder)), warehouse, Batch(1, until=datetime(2024, 3, 22))
+    )
+    balances = rows_of(warehouse.mart_daily_balance.read(), "date", "closing_balance")
+    assert [(day.day, balance) for day, balance in balances] == [(20, 0), (21, -10), (22, -10)]
+
+
 def test_a_batch_waits_for_an_unfinished_earlier_one(inputs, warehouse):
     sources = Sources.from_inputs(inputs)
     with stopped_while_writing("dim_account_hist"):
