@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small results cost per file and per group rather than per byte, so spread them over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a year of day folders is quicker than launching a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Loads and streams run the same few hundred generated classes over and over.
