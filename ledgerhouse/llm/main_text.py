@@ -12,7 +12,7 @@ runs, all parts count the host's nominees, and the sums decide. The three passes
 
 from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -118,6 +118,7 @@ def _to_each_part(rows: DataFrame, value: Column, part_count: Column) -> Grouped
 
 class _Block(NamedTuple):
     text: str
+    style: int
     container: int
     zone: int
     words: int
@@ -200,7 +201,7 @@ class _Part:
         trimmed = texts.copy()
         for i in np.flatnonzero(template_words >= self.rules.cut_words):
             trimmed[i] = _cut(texts[i], in_template[firsts[i] : ends[i]], self.rules.cut_words)
-        marks = (np.array(self.blocks.field(name)) for name in ("container", "zone"))
+        marks = (np.array(self.blocks.field(name)) for name in ("style", "container", "zone"))
         columns = texts, *marks, words, own_words, over_words(reach > 0), template_words, trimmed
         return list(map(_Block, *(column.tolist() for column in columns)))
 
@@ -235,26 +236,31 @@ def _cut(text: str, covered: np.ndarray, min_words: int) -> str:
 
 def _article(blocks: list[_Block]) -> str:
     """The unique text of a page that its markup does not place outside the article."""
-    blocks = _in_best_zone(blocks)
-    weights: Counter[int] = Counter()
+    zone = _article_zone(blocks)
+    weights: Counter[tuple[int, int]] = Counter()
     for block in blocks:
-        weights[block.container] += block.own_words
-    body = max(weights, key=weights.get, default=None)
+        if block.zone >= zone:
+            weights[block.container, block.style] += block.own_words
+    body, body_style = max(weights, key=weights.get, default=(None, None))
 
-    def is_unique(block: _Block) -> bool:
+    def is_kept(block: _Block) -> bool:
         covered = block.template_words if block.container == body else block.repeated_words
-        return 2 * covered <= block.words
+        return block.zone >= zone and 2 * covered <= block.words
 
-    lines = [block.trimmed for block in blocks if is_unique(block)]
-    return "\n".join(lines or (block.text for block in blocks if block.container == body))
+    if zone < ARTICLE:
+        # An unmarked article ends at the next boilerplate; unique text beyond it is comments.
+        ends = [n for n, block in enumerate(blocks) if block.style == body_style and is_kept(block)]
+        if ends:
+            blocks = [*blocks[: ends[-1]], *takewhile(is_kept, blocks[ends[-1] :])]
+    if lines := [block.trimmed for block in blocks if is_kept(block)]:
+        return "\n".join(lines)
+    return "\n".join(b.text for b in blocks if b.container == body and b.zone >= zone)
 
 
-def _in_best_zone(blocks: list[_Block]) -> list[_Block]:
-    """The blocks marked as the article, unless these are mere teasers beside far more text."""
-    content = [block for block in blocks if block.zone >= UNMARKED]
-    total = sum(block.own_words for block in content)
-    for zone in (ARTICLE, MAIN):
-        marked = [block for block in content if block.zone >= zone]
-        if 4 * sum(block.own_words for block in marked) >= total:
-            return marked
-    return content
+def _article_zone(blocks: list[_Block]) -> int:
+    """The best zone that the markup offers, unless it holds mere teasers beside far more text."""
+
+    def own_words(zone: int) -> float:
+        return sum(block.own_words for block in blocks if block.zone >= zone)
+
+    return next(z for z in (ARTICLE, MAIN, UNMARKED) if 4 * own_words(z) >= own_words(UNMARKED))
