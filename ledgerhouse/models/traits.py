@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.text import trimmed
 from ledgerhouse.functions.txns import has, is_declined, is_type
 from ledgerhouse.operators.dedup import latest_deliveries
+from ledgerhouse.operators.joins import join_optional
 from ledgerhouse.operators.measures import Lag, LastSeen, Nth, RunningSum
 from ledgerhouse.operators.windows import account_window
 from ledgerhouse.schemas import TRANSACTION
@@ -33,7 +34,7 @@ def transaction_traits(deliveries: DataFrame, terminals: DataFrame) -> DataFrame
     size = F.log1p(F.abs("amount"))
     paid = F.when(is_type("PAYMENT"), size)
     history = account_window(deliveries).apply(
-        txns.join(places, "terminal_id", "left"),
+        join_optional(txns, places, "terminal_id"),
         earlier=RunningSum(F.lit(1), include_current=False),
         payments=RunningSum(paid.isNotNull().cast("int"), include_current=False),
         paid=RunningSum(paid, include_current=False),

@@ -33,6 +33,19 @@ def lookup_group(
     return lookup(rows.withColumn("_group", group), keyed, "_group", how).drop("_group")
 
 
+def join_optional(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str = "txn_id"
+) -> DataFrame:
+    """A left join on an integer key that is often null, such as a transaction's terminal.
+
+    Null keys match nothing, yet a shuffle would send them all to one task. Here they travel under
+    a hash of ``spread_by`` instead.
+    """
+    route = F.coalesce(key, F.xxhash64(spread_by))
+    matches = (route == F.col("_key")) & F.col(key).isNotNull()
+    return rows.join(table.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+
+
 def exchange_rows(
     rows: DataFrame, outgoing: DataFrame, incoming: DataFrame, *keys: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerhouse.functions.txns import has, is_approved, is_declined, is_settled
 from ledgerhouse.operators import resample as series
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.graph import subtree_totals
-from ledgerhouse.operators.joins import lookup_group
+from ledgerhouse.operators.joins import join_optional, lookup_group
 from ledgerhouse.operators.statistics import correlation, exact_quantiles
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.inputs import Inputs
@@ -50,11 +50,9 @@ def distinct_aggregate(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     txns = latest_deliveries(inputs.bank_txns, "account_id", "terminal_id")
     cities = F.sort_array(F.collect_set(trimmed("city")))
+    visits = txns.where(has("account_id")).select("account_id", "terminal_id").distinct()
     return (
-        txns.where(has("account_id"))
-        .select("account_id", "terminal_id")
-        .distinct()
-        .join(inputs.terminals, "terminal_id", "left")
+        join_optional(visits, inputs.terminals, "terminal_id", spread_by="account_id")
         .groupBy("account_id")
         .agg(
             F.count("terminal_id").alias("terminal_count"),
@@ -69,9 +67,9 @@ def subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     columns = ("account_id", "terminal_id", "txn_type", "amount")
     grain = F.lit(["region_type", "region", "type", "total"])[F.grouping_id().cast("int")]
+    txns = latest_deliveries(inputs.bank_txns, *columns, where=is_approved())
     cube = (
-        latest_deliveries(inputs.bank_txns, *columns, where=is_approved())
-        .join(inputs.terminals, "terminal_id", "left")
+        join_optional(txns, inputs.terminals, "terminal_id")
         # The cube copies its input four times, so that input is reduced first.
         .groupBy("region", "txn_type", "account_id")
         .agg(F.count("*").alias("txns"), total().alias("turnover"))
@@ -98,11 +96,10 @@ def subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
 def describe_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Exact quantiles, spread and correlation of approved amounts per segment and type."""
     inputs, keys = Inputs(spark, input_dir), ["segment", "txn_type"]
-    rows = checkpointed(
-        latest_deliveries(inputs.bank_txns, "account_id", "txn_type", "amount", where=is_settled())
-        .join(inputs.accounts, "account_id", "left")
-        .select(*keys, "amount", "opening_balance")
-    )
+    columns = ("account_id", "txn_type", "amount")
+    txns = latest_deliveries(inputs.bank_txns, *columns, where=is_settled())
+    rows = join_optional(txns, inputs.accounts, "account_id")
+    rows = checkpointed(rows.select(*keys, "amount", "opening_balance"))
     moments = rows.groupBy(*keys).agg(
         F.count("*").alias("txns"),
         ratio(F.sum("amount"), F.count("*")).alias("mean_amount"),
