@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.keys import surrogate_key
-from ledgerhouse.functions.times import instant
 from ledgerhouse.operators.dedup import dedup_latest
 from ledgerhouse.operators.joins import lookup_group, not_named_in
 from ledgerhouse.operators.measures import Lag, Lead
@@ -79,9 +78,10 @@ def scd2_merge(
     ``all_changes`` is the retained log with the batch in it. The versions alone would not do: they
     have lost the updates that changed nothing, and a late change can give those an effect.
     """
-    if (earliest := batch.agg(F.min(log.time)).first()[0]) is None:
+    # As text, the time does not pass through this machine's zone.
+    if (earliest := batch.agg(F.min(log.time).cast("string")).first()[0]) is None:
         return history
-    since = instant(earliest)
+    since = F.lit(earliest).cast(batch.schema[log.time].dataType)
     in_reach = F.col("valid_to").isNull() | (F.col("valid_to") >= since)
 
     # The version in force just before that time stands in for all earlier changes.

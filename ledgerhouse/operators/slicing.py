@@ -9,7 +9,7 @@ from math import inf, nextafter
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, IntegralType
+from pyspark.sql.types import BooleanType, DecimalType, IntegralType, TimestampType
 
 from ledgerhouse.functions.times import epoch_micros
 from ledgerhouse.schemas import DATE, TIME
@@ -39,6 +39,8 @@ def as_number(df: DataFrame, name: str) -> Column:
     kind = df.schema[name].dataType
     if kind == TIME:
         return epoch_micros(F.col(name))
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(name)
     if kind == DATE:
         return F.unix_date(name)
     if isinstance(kind, BooleanType | IntegralType | DecimalType):

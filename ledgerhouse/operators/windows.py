@@ -57,7 +57,8 @@ class SlicedWindow:
     def apply(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, all in one shuffle.
 
-        A `TrailingSum` needs a time as the first order column.
+        A `TrailingSum` needs a time as the first order column. Slices take several passes, so the
+        rows of hot keys, and only those, are stored first; ``df`` must give the same rows twice.
         """
         timed = {name: m for name, m in measures.items() if isinstance(m, TrailingSum)}
         by_row = {name: m for name, m in measures.items() if isinstance(m, RowMeasure)}
@@ -65,10 +66,9 @@ class SlicedWindow:
         if not self.cuts:
             return self._on_whole_keys(df, timed, by_row).select(*columns)
 
-        df = checkpointed(df)
         is_hot = key_hash(self.keys).isin(self._hot_keys)
         ordinary = self._on_whole_keys(df.where(~is_hot), timed, by_row)
-        hot = self._on_slices(df.where(is_hot), timed, by_row)
+        hot = self._on_slices(checkpointed(df.where(is_hot)), timed, by_row)
         return ordinary.select(*columns).union(hot.select(*columns))
 
     def _on_whole_keys(

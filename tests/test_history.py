@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerhouse.operators.history import is_delete, scd1_merge, scd2_build
+from ledgerhouse.operators.history import is_delete, scd1_merge, scd2_build, scd2_merge
 from ledgerhouse.operators.snapshots import apply_diff, snapshot_diff
 from ledgerhouse.schemas import ACCOUNT_CHANGES
 from ledgerhouse.scratch import scratch_dir
@@ -91,3 +91,14 @@ def test_a_diff_is_minimal_and_rebuilds_the_new_snapshot(spark, old, new):
     changes = snapshot_diff(before, after, ["id"])
     assert rows_of(apply_diff(before, changes, ["id"])) == rows_of(after)
     assert rows_of(changes, "id") == sorted({(key,) for key, _ in old.items() ^ new.items()})
+
+
+def test_a_log_may_hold_zoned_timestamps(spark, slicing):
+    # Every ten minutes through the night on which the session's clocks are put back.
+    at = "timestamp_seconds(1730602800 + 600 * id) AS changed_at"
+    log = spark.range(24).selectExpr("1L account_id", at, "id seq", "'U' op", "id div 2 tier")
+    built = scd2_build(log, TIER_CHANGES)
+    earlier = scd2_build(log.where("seq < 11"), TIER_CHANGES)
+    for versions in (built, scd2_merge(earlier, log, log.where("seq >= 11"), TIER_CHANGES)):
+        starts = versions.selectExpr("tier", "unix_seconds(valid_from) - 1730602800")
+        assert rows_of(starts) == [(tier, 1200 * tier) for tier in range(12)]

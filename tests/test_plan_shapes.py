@@ -8,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.increments import Batch
-from ledgerhouse.operators.joins import lookup, lookup_group
+from ledgerhouse.operators.joins import join_optional, lookup, lookup_group
+from ledgerhouse.operators.measures import Lag
+from ledgerhouse.operators.windows import SlicedWindow
 from ledgerhouse.plans import relational
 from ledgerhouse.plans.catalog import QUERIES
 from ledgerhouse.sources.inputs import Inputs
@@ -63,6 +65,24 @@ def test_lookups_let_spark_split_a_hot_key(spark):
         assert "skew=true" in final_plan(regrouped)
 
 
+def test_null_keys_are_spread_over_the_tasks_and_match_nothing(spark):
+    rows = spark.range(4000).selectExpr("id AS txn_id", "if(id < 1000, id, NULL) AS key")
+    routes = rows.select(F.coalesce("key", F.xxhash64("txn_id")).alias("key"), F.lit(1).alias("v"))
+    with settings(spark, LARGE_JOINS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_optional(rows, routes, "key").withColumn("task", F.spark_partition_id())
+        per_task = joined.groupBy("task").agg(F.count("*").alias("n"), F.count("v").alias("found"))
+        largest, found = per_task.agg(F.max("n"), F.sum("found")).first()
+    assert largest < 200
+    assert found == 1000
+
+
+def test_a_sliced_window_stores_only_the_rows_of_hot_keys(spark, slicing):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    result = SlicedWindow.fit(rows, ["key"], ["id"]).apply(rows, previous=Lag("id"))
+    assert spark.read.parquet(*result.inputFiles()).count() == 1000
+    assert result.agg(F.count("*"), F.count("previous")).first() == (3000, 999)
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         search = final_plan(relational.project_filter(spark, tiny_dir))
