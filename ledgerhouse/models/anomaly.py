@@ -1,26 +1,18 @@
 """Scores for unusual transactions that need no labels."""
 
-from functools import reduce
-from operator import add
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.money import ratio
 from ledgerhouse.functions.txns import has
 from ledgerhouse.models.traits import TRAITS
-from ledgerhouse.operators.joins import lookup
-from ledgerhouse.operators.ranking import top_k_per_group
-from ledgerhouse.operators.statistics import exact_quantiles
+from ledgerhouse.operators.groups import Group
+from ledgerhouse.operators.joins import join_optional, lookup_group
 from ledgerhouse.scratch import checkpointed
 
-AMOUNT_SCORES = "txn_id long, account_id long, cents long, z_score double, robust_score double"
-
-# The histogram of a trait has at most this many bars, over all types. Rarer values share the top
-# score, which keeps the model small however dirty the data.
-MAX_BARS = 256
+AMOUNT_SCORES = (
+    "txn_id long, account_id long, amount decimal(18,2), z_score double, robust_score double"
+)
 
 
 def anomaly_scores(traits: DataFrame) -> DataFrame:
@@ -28,61 +20,32 @@ def anomaly_scores(traits: DataFrame) -> DataFrame:
 
     This is the histogram-based outlier score of Goldstein and Dengel (2012): the sum, over traits,
     of the logarithm of how much rarer the value is than the most common one. A trait that is null
-    says nothing.
+    says nothing. The histograms have a bar for every value. They are stored and joined, so Spark
+    broadcasts them only while it measures them to be small.
     """
     names = [name for name in TRAITS if name != "txn_type"]
-    hashed = {name: F.when(has(name), F.xxhash64("txn_type", name)) for name in names}
-    bars = checkpointed(traits.withColumns(hashed))
-    counts = (
-        bars.unpivot("txn_type", names, "trait", "bar")
-        .where(has("bar"))
-        .groupBy("trait", "txn_type", "bar")
-        .count()
+    hashed = {name: F.when(has(name), F.xxhash64(F.lit(name), "txn_type", name)) for name in names}
+    bars = checkpointed(traits.withColumns(hashed)).unpivot(
+        ["txn_id", "account_id", "txn_type"], names, "trait", "bar"
+    )
+    histogram = ["trait", "txn_type"]
+    counts = checkpointed(bars.where(has("bar")).groupBy(*histogram, "bar").count())
+    peaks = counts.groupBy(*histogram).agg(F.max("count").alias("peak"))
+    rarity = F.log(F.col("peak") / F.col("count")).alias("rarity")
+    rarities = checkpointed(lookup_group(counts, peaks, histogram).select("bar", rarity))
+    return (
+        join_optional(bars, rarities, "bar")
+        .groupBy("txn_id", "account_id")
+        .agg(F.zeroifnull(F.sum("rarity")).alias("score"))
     )
-    tallest = top_k_per_group(counts, ["trait"], [F.desc("count"), F.asc("bar")], MAX_BARS)
-    commonest = F.max("count").over(Window.partitionBy("trait", "txn_type"))
-    model = tallest.withColumn("rarity", F.log(commonest / F.col("count"))).collect()
-    top_score = max((row.rarity for row in model), default=0.0)
-
-    def rarity(trait: str) -> Column:
-        rows = sorted((row for row in model if row.trait == trait), key=lambda row: row.rarity)
-        known = F.create_map(*(F.lit(part) for row in rows for part in (row.bar, row.rarity)))
-        found = F.try_element_at(known.cast("map<long, double>"), trait)
-        return F.when(has(trait), F.coalesce(found, F.lit(top_score))).otherwise(0.0)
-
-    return bars.select("txn_id", "account_id", reduce(add, map(rarity, names)).alias("score"))
 
 
-def score_amounts(account: pd.DataFrame) -> pd.DataFrame:
-    """Add the standard and the robust score of each of one account's amounts in ``cents``."""
-    cents = account["cents"].to_numpy()
-    # Centring on a middle value while still in integers keeps huge amounts exact.
-    centred = (cents - np.sort(cents)[len(cents) // 2]).astype(float)
-    from_median = centred - np.median(centred)
-    spread = centred.std(ddof=1) if centred.any() else np.nan
-    robust_spread = np.median(np.abs(from_median)) or np.nan
-    scores = {
-        "z_score": (centred - centred.mean()) / spread,
-        "robust_score": from_median / robust_spread,
+def score_amounts(account: Group) -> dict[str, Column]:
+    """The standard and the robust score of each ``amount`` within its account."""
+    # Centring on the median while still in decimals keeps huge amounts exact.
+    offset = F.col("amount") - account.quantile(F.col("amount"), 0.5)
+    mean, spread = account.aggregate(F.avg(offset.cast("double")), F.stddev_samp(offset))
+    return {
+        "z_score": ratio(offset - mean, spread),
+        "robust_score": ratio(offset, account.quantile(F.abs(offset), 0.5)),
     }
-    return pd.DataFrame({name: account[name].to_numpy() for name in account} | scores)
-
-
-def score_amounts_at_scale(rows: DataFrame) -> DataFrame:
-    """`score_amounts` for any number of accounts of any size."""
-
-    def with_median(df: DataFrame, value: str, name: str) -> DataFrame:
-        medians = exact_quantiles(df, ["account_id"], value, {name: 0.5})
-        return checkpointed(lookup(df, medians, "account_id"))
-
-    offset = F.col("cents") - F.col("median")
-    centred = with_median(rows, "cents", "median").withColumn("distance", F.abs(offset))
-    centred = with_median(centred, "distance", "robust_spread")
-    moments = centred.groupBy("account_id").agg(
-        F.avg(offset.cast("double")).alias("mean"), F.stddev_samp(offset).alias("spread")
-    )
-    return lookup(centred, moments, "account_id").select(
-        *rows.columns,
-        ratio(offset - F.col("mean"), F.col("spread")).alias("z_score"),
-        ratio(offset, F.col("robust_spread")).alias("robust_score"),
-    )

@@ -1,77 +1,69 @@
-"""Running a caller's own calculation on each group."""
+"""Running a caller's own calculation on each group, however large the group is."""
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import ledgerhouse
 from ledgerhouse.operators.joins import lookup_group
+from ledgerhouse.operators.statistics import exact_quantiles
 from ledgerhouse.scratch import checkpointed
 
-MAX_GROUP_ROWS = 50_000
 
-Calculation = Callable[[pd.DataFrame], pd.DataFrame]
-
-# Functions defined in this package travel with the job, so workers need not have it installed.
-cloudpickle.register_pickle_by_value(ledgerhouse)
+class Group:
+    """What a calculation may ask about the group of a row.
 
+    Each answer is a column, which may be used in further questions. It is found for all groups at
+    once, by partial aggregates or in slices, and joined back, so no task holds a whole group.
+    """
 
-class GroupTooLarge(ValueError):
-    """A group would not fit in one worker, and the caller gave no other way to handle it."""
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows = checkpointed(rows)
+        self._keys = list(keys)
+        self._figures: DataFrame | None = None
+
+    def aggregate(self, *aggregates: Column) -> list[Column]:
+        """The values of Spark aggregates over the group."""
+        known = self._known()
+        named = {f"_figure_{n}": value for n, value in enumerate(aggregates, len(known))}
+        per_group = self.rows().groupBy(*known).agg(*(v.alias(name) for name, v in named.items()))
+        self._figures = checkpointed(per_group)
+        return [F.col(name) for name in named]
+
+    def quantile(self, value: Column, fraction: float) -> Column:
+        """The exact, interpolated quantile of the group's non-null values."""
+        known = self._known()
+        name = f"_figure_{len(known)}"
+        rows = self.rows().withColumn("_value", value)
+        found = exact_quantiles(rows, self._keys, "_value", {name: fraction})
+        if self._figures is not None:
+            found = lookup_group(self._figures, found, self._keys)
+        self._figures = checkpointed(found)
+        return F.col(name)
+
+    def rows(self) -> DataFrame:
+        """All rows, with the columns that the answers so far refer to."""
+        if self._figures is None:
+            return self._rows
+        return lookup_group(self._rows, self._figures, self._keys)
+
+    def _known(self) -> list[str]:
+        return self._keys if self._figures is None else self._figures.columns
 
 
 def apply_per_group(
     df: DataFrame,
     keys: Sequence[str],
-    calculation: Calculation,
+    calculation: Callable[[Group], Mapping[str, Column]],
     schema: StructType | str,
-    for_large_groups: Callable[[DataFrame], DataFrame] | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Run a pandas function on each group and return its rows with the given schema.
+    """Run a calculation that is written for one group on every group; null is a key like any.
 
-    No group of more than ``max_group_rows`` is ever handed to one worker. The rows of all such
-    groups go to ``for_large_groups``, the same calculation written with DataFrame operations.
+    ``calculation`` returns new columns by name. The result has one row per input row, with the new
+    and old columns that ``schema`` names, in its types.
     """
-    rows = checkpointed(df)
-    large = checkpointed(rows.groupBy(*keys).count().where(F.col("count") > max_group_rows))
-    if large.isEmpty():
-        return _in_pandas(rows, keys, calculation, schema)
-    if for_large_groups is None:
-        raise GroupTooLarge(f"{large.first()} has more than {max_group_rows} rows")
-
-    results = _in_pandas(lookup_group(rows, large, keys, "left_anti"), keys, calculation, schema)
-    others = for_large_groups(checkpointed(lookup_group(rows, large, keys, "left_semi")))
-    return results.union(others.select(*(F.col(f.name).cast(f.dataType) for f in results.schema)))
-
-
-def _in_pandas(
-    rows: DataFrame, keys: Sequence[str], calculation: Calculation, schema: StructType | str
-) -> DataFrame:
-    """Like `applyInPandas`, but many groups share each Arrow transfer, which suits small ones."""
-    opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) == 1
-    marked = rows.withColumn("_opens_group", opens_group)
-    return marked.mapInPandas(partial(_group_by_group, calculation), schema)
-
-
-def _group_by_group(
-    calculation: Calculation, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    """Cut sorted batches into groups. A batch's last group may go on in the next one."""
-    unfinished = None
-    for batch in batches:
-        rows = pd.concat([unfinished, batch], ignore_index=True)
-        starts = np.flatnonzero(rows["_opens_group"])
-        unfinished, values = rows.iloc[starts[-1] :], rows.drop(columns="_opens_group")
-        groups = (values.iloc[start:end].reset_index(drop=True) for start, end in pairwise(starts))
-        if len(starts) > 1:
-            yield pd.concat(map(calculation, groups))
-    if unfinished is not None:
-        yield calculation(unfinished.drop(columns="_opens_group").reset_index(drop=True))
+    group = Group(df, keys)
+    added = dict(calculation(group))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return group.rows().withColumns(added).select(*(F.col(f.name).cast(f.dataType) for f in fields))

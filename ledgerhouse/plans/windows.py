@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions.money import or_zero, ratio
 from ledgerhouse.functions.txns import has, is_settled
-from ledgerhouse.models.anomaly import AMOUNT_SCORES, score_amounts, score_amounts_at_scale
+from ledgerhouse.models.anomaly import AMOUNT_SCORES, score_amounts
 from ledgerhouse.operators import groups
 from ledgerhouse.operators.dedup import latest_deliveries
 from ledgerhouse.operators.measures import Final, Lag, Lead, Nth, RunningSum, Total, TrailingSum
 from ledgerhouse.operators.ranking import rank_in_groups
 from ledgerhouse.operators.windows import account_window
-from ledgerhouse.schemas import MONEY
 from ledgerhouse.sources.inputs import Inputs
 
 
@@ -66,16 +65,9 @@ def window_frames(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def apply_per_group(
-    spark: SparkSession, input_dir: str, max_group_rows: int = groups.MAX_GROUP_ROWS
-) -> DataFrame:
+def apply_per_group(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far each approved amount lies from its account's mean, and from its median."""
     deliveries = Inputs(spark, input_dir).bank_txns
     txns = latest_deliveries(deliveries, "account_id", "amount", where=is_settled())
-    cents = (F.col("amount") * 100).cast("long").alias("cents")
-    rows = txns.where(has("account_id")).select("txn_id", "account_id", cents)
-    scored = groups.apply_per_group(
-        rows, ["account_id"], score_amounts, AMOUNT_SCORES, score_amounts_at_scale, max_group_rows
-    )
-    amount = (F.col("cents").cast("decimal(18,0)") / 100).cast(MONEY).alias("amount")
-    return scored.select("txn_id", "account_id", amount, "z_score", "robust_score")
+    owned = txns.where(has("account_id"))
+    return groups.apply_per_group(owned, ["account_id"], score_amounts, AMOUNT_SCORES)

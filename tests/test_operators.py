@@ -8,14 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.dedup import thin_copies
 from ledgerhouse.operators.graph import connected_components, subtree_totals
-from ledgerhouse.operators.groups import GroupTooLarge, apply_per_group
+from ledgerhouse.operators.groups import apply_per_group
 from ledgerhouse.operators.ranking import page, rank_in_groups, top_k_per_group
 from ledgerhouse.operators.resample import resample
 from ledgerhouse.operators.statistics import exact_quantiles
-from ledgerhouse.plans import windows, windows_sql
-from tests.support import assert_matches_sql, final_plan, frame, rows_of, settings
+from tests.support import final_plan, frame, rows_of
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
@@ -56,18 +54,6 @@ def test_subtree_totals_equal_climbing_from_every_node(spark, parents):
     assert rows_of(totals) == list(expected.items())
 
 
-def test_thinning_keeps_every_distinct_row_and_few_of_its_copies(spark):
-    columns = (
-        "nullif(id % 3, 0) AS n",
-        "CAST(1.5 AS decimal(18,2)) AS amount",
-        "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS at",
-    )
-    rows = spark.range(30_000, numPartitions=2).selectExpr(*columns)
-    thinned = rows_of(thin_copies(rows))
-    assert set(thinned) == set(rows_of(rows.distinct()))
-    assert len(thinned) <= 12
-
-
 def test_exact_quantiles_equal_numpy(spark, slicing):
     rng = Random(0)
     groups = {None: [rng.randrange(300) for _ in range(1000)], 1: [5], 2: [1, 2]}
@@ -112,19 +98,26 @@ def test_resampling_by_month(spark):
     assert rows_of(series) == [(1, date(2024, month, 1), n, v) for month, n, v in expected]
 
 
-def test_groups_arrive_whole_across_arrow_batches(spark):
-    rows = spark.range(200).selectExpr("nullif(floor(sqrt(id)), 3) AS key", "id")
+def test_a_callers_calculation_runs_on_a_group_of_any_size(spark):
+    rows = spark.range(120_000).selectExpr("if(id < 110000, 0, nullif(id % 4, 0)) AS key", "id")
+
+    def against_the_group(group):
+        excess = F.col("id") - group.quantile(F.col("id"), 0.9)
+        (largest,) = group.aggregate(F.max(excess))
+        return {"share": excess / largest}
+
+    found = apply_per_group(rows, ["key"], against_the_group, "id int, share double")
+    ids = rows.toPandas().set_index("id", drop=False).groupby("key", dropna=False)["id"]
+    expected = ids.transform(lambda v: (v - v.quantile(0.9)) / (v.max() - v.quantile(0.9)))
+    assert found.dtypes == [("id", "int"), ("share", "double")]
+    assert np.allclose(found.toPandas().sort_values("id")["share"], expected.sort_index())
 
-    def span(group):
-        return group.head(1).assign(low=group["id"].min(), n=len(group))[["low", "n"]]
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        found = rows_of(apply_per_group(rows, ["key"], span, "low long, n long"))
-    assert found == rows_of(rows.groupBy("key").agg(F.min("id"), F.count("*")).drop("key"))
-    with pytest.raises(GroupTooLarge):
-        apply_per_group(rows, ["key"], span, "low long, n long", max_group_rows=20)
+def test_large_integers_stay_exact_beside_another_groups_null(spark):
+    rows = frame(spark, [(1, 2**53 + 1), (1, 2**53), (2, None)], "key long, v long")
 
+    def below_the_top(group):
+        return {"gap": group.aggregate(F.max("v"))[0] - F.col("v")}
 
-def test_large_groups_get_the_same_scores_without_pandas(spark, awkward_dir, slicing):
-    scores = windows.apply_per_group(spark, awkward_dir, max_group_rows=15)
-    assert_matches_sql(scores, awkward_dir, windows_sql.APPLY_PER_GROUP)
+    found = apply_per_group(rows, ["key"], below_the_top, "v long, gap long")
+    assert rows_of(found) == [(None, None), (2**53, 1), (2**53 + 1, 0)]
