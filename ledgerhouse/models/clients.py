@@ -1,9 +1,11 @@
 """Resolving accounts to the people who hold them.
 
-Neither a name nor a number is enough alone: names repeat, and households share phones. Two accounts
-belong together if their names agree, up to word order, case, accents and one slip of the pen, and
-they share a document or, where documents do not contradict it, a phone. Accounts are never compared
-in pairs. Each emits match keys, and accounts with a key in common are linked.
+Neither a name nor a number is enough alone: names repeat, and households share phones. Names are
+read whole, up to word order, case, accents and punctuation. Accounts with one document belong
+together if their names differ by at most a slip of the pen, or if one only adds words to the other.
+A phone says less, since relatives' names may differ in one letter: there the names must have the
+very same letters, and documents must not contradict it. Accounts are never compared in all pairs.
+Each emits match keys, and accounts with a key in common are linked.
 """
 
 import unicodedata
@@ -23,6 +25,8 @@ _PLAIN = {
     for letter in map(chr, [*range(0xC0, 0x250), *range(0x400, 0x500)])
     if letter.islower() and not unicodedata.is_normalized("NFD", letter)
 }
+# In a shorter word, moving a letter too often gives another name, as with Amy and May.
+MIN_SHUFFLED_LETTERS = 5
 
 
 def match_clients(accounts: DataFrame) -> DataFrame:
@@ -39,8 +43,11 @@ def match_clients(accounts: DataFrame) -> DataFrame:
             identifying_digits("phone").alias("phone"),
         )
     )
+    documented = checkpointed(_sharing(holders, "document"))
+    document_keys = _match_keys(documented, F.col("document"), name_variants(F.col("words")))
     links = (
-        link_by_shared_value(_match_keys(holders, "document"))
+        link_by_shared_value(document_keys)
+        .union(_longer_name_links(documented))
         .union(_phone_links(holders))
         .union(_nameless_links(holders))
     )
@@ -62,21 +69,18 @@ def match_clients(accounts: DataFrame) -> DataFrame:
 
 
 def name_words(name: str) -> Column:
-    """A name's distinct words in lower case, without accents or punctuation; null if it has none.
-
-    Whatever follows a semicolon is a clerk's remark and no part of the name.
-    """
-    lowered = F.lower(F.substring_index(name, ";", 1))
-    unmarked = F.regexp_replace(lowered, r"\p{M}", "")
+    """A name's distinct words in lower case, without accents or punctuation; null if none."""
+    unmarked = F.regexp_replace(F.lower(name), r"\p{M}", "")
     plain = F.translate(unmarked, "".join(_PLAIN), "".join(_PLAIN.values()))
     words = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
     return F.when(F.size(words) > 0, words)
 
 
-def name_variants(words: Column) -> Column:
+def name_variants(words: Column, min_letters: int = 1) -> Column:
     """Hashes of a name, whole and with each one letter left out, that ignore its word order.
 
-    Two names share a hash if one letter is wrong, missing, added or swapped with its neighbour.
+    Two names share a hash if one letter is wrong, missing, added or swapped with its neighbour, in
+    a word of at least ``min_letters``.
     """
     whole = F.aggregate(
         words, F.lit(0).cast("long"), lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word))
@@ -89,23 +93,50 @@ def name_variants(words: Column) -> Column:
             lambda place: others.bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), place, 1))),
         )
 
-    return F.array_distinct(F.array_append(F.flatten(F.transform(words, without_a_letter)), whole))
+    slips = F.transform(F.filter(words, lambda w: F.length(w) >= min_letters), without_a_letter)
+    return F.array_distinct(F.array_append(F.flatten(slips), whole))
 
 
-def _match_keys(holders: DataFrame, number: str) -> DataFrame:
-    """A ``value`` per name variant, for those named accounts whose number occurs more than once."""
+def _sharing(holders: DataFrame, number: str) -> DataFrame:
+    """The named accounts whose number occurs more than once."""
     named = holders.where(has(number, "words"))
     repeated = named.groupBy(number).count().where(F.col("count") > 1)
-    return (
-        lookup(named, repeated, number, "left_semi")
-        .withColumn("variant", F.explode(name_variants(F.col("words"))))
-        .select("node", "document", F.concat_ws(" ", number, "variant").alias("value"))
+    return lookup(named, repeated, number, "left_semi")
+
+
+def _match_keys(holders: DataFrame, shared: Column, variants: Column) -> DataFrame:
+    """A ``value`` per account and name variant, equal only where ``shared`` is equal too."""
+    varied = holders.withColumn("shared", shared).withColumn("variant", F.explode(variants))
+    return varied.select("node", "document", F.concat_ws(" ", "shared", "variant").alias("value"))
+
+
+def _longer_name_links(documented: DataFrame) -> DataFrame:
+    """Link each name of two or more words to those on its document that hold all its words.
+
+    A name is compared only with those that have its rarest word, so a document that very many
+    people share gives no flood of pairs.
+    """
+    place = ["document", "word"]
+    names = documented.groupBy("document", F.sort_array("words").alias("words"))
+    postings = checkpointed(
+        names.agg(F.min("node").alias("node")).withColumn("word", F.explode("words"))
+    )
+    probes = (
+        lookup(postings.where(F.size("words") > 1), postings.groupBy(*place).count(), place)
+        .groupBy("node", "document", "words")
+        .agg(F.min(F.struct("count", "word"))["word"].alias("word"))
     )
+    longer = postings.withColumnsRenamed({"node": "other", "words": "more_words"})
+    holds_all = F.size(F.array_except("words", "more_words")) == 0
+    return probes.join(longer, place).where(holds_all).select("node", "other")
 
 
 def _phone_links(holders: DataFrame) -> DataFrame:
     """Attach each account without a document to a namesake on its phone, if only one fits."""
-    keys = checkpointed(_match_keys(holders, "phone"))
+    letters = F.xxhash64(F.sort_array(F.split(F.array_join("words", ""), "")))
+    variants = name_variants(F.col("words"), MIN_SHUFFLED_LETTERS)
+    shared = F.concat_ws(" ", "phone", letters)
+    keys = checkpointed(_match_keys(_sharing(holders, "phone"), shared, variants))
     # Documented accounts are preferred, so that an undocumented one never bridges two people.
     candidate = F.struct(F.isnull("document").alias("undocumented"), "node")
     per_key = keys.groupBy("value").agg(
