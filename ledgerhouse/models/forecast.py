@@ -11,9 +11,6 @@ from ledgerhouse.functions.money import or_zero, total
 from ledgerhouse.functions.times import days_between
 from ledgerhouse.scratch import checkpointed
 
-# In training no withdrawal counts for more than this many times the median one, so that a single
-# mistyped amount cannot set a region's level.
-OUTLIER_FACTOR = 30
 # Ridge penalties, in days of evidence. A day of the month has been seen only two or three times.
 WEEKDAY_PENALTY, MONTH_DAY_PENALTY, TREND_PENALTY = 0.3, 2.0, 0.5
 # The noisier the history, the stronger the penalties that predict it best, down to a flat mean.
@@ -21,21 +18,22 @@ PENALTY_STRENGTHS = (0.3, 1, 3, 10, 30, 100, 1000)
 
 
 def forecast_withdrawals(
-    withdrawals: DataFrame, first: date, last: date, horizon: int
+    withdrawals: DataFrame, first: date, last: date, horizon: int, outlier_factor: float = 30
 ) -> DataFrame:
     """Forecast the ``horizon`` days after ``last`` from the days ``first`` to ``last``.
 
     Takes ``region``, ``txn_date`` and ``amount``. Returns each region's ``forecast`` beside the
     ``actual`` total, which is 0 until withdrawals arrive. One region's days are too noisy to show
     weekly and payday patterns, so those are fitted to the whole bank, and each region gets its
-    share of the result.
+    share of the result. In training no withdrawal counts for more than ``outlier_factor`` times the
+    median one, so that a single mistyped amount cannot set a region's level.
     """
     day = F.col("txn_date")
     past = days_between(first, last)
     ahead = [last + timedelta(days=n + 1) for n in range(horizon)]
     withdrawals = checkpointed(withdrawals.where(day.between(first, ahead[-1])))
     median = withdrawals.where(day <= last).agg(F.percentile_approx("amount", 0.5)).first()[0] or 0
-    tempered = F.least(F.col("amount").cast("double"), F.lit(OUTLIER_FACTOR * float(median)))
+    tempered = F.least(F.col("amount").cast("double"), F.lit(outlier_factor * float(median)))
     daily = checkpointed(
         withdrawals.groupBy("region", "txn_date").agg(
             total().alias("actual"), F.sum(tempered).alias("demand")
