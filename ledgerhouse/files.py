@@ -3,6 +3,7 @@
 import json
 from contextlib import closing
 from functools import lru_cache
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +17,13 @@ def _hadoop(context: SparkContext) -> tuple[Any, Any]:
     return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
+@lru_cache(maxsize=1)
+def _array_helpers(context: SparkContext) -> tuple[Any, Any]:
+    """The Java functions that turn a listing into paths, and an array into text."""
+    apache = context._jvm.org.apache
+    return apache.hadoop.fs.FileUtil.stat2Paths, apache.commons.lang3.ArrayUtils.toString
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as a Hadoop object."""
     path_class, configuration = _hadoop(spark.sparkContext)
@@ -52,6 +60,23 @@ def any_part(spark: SparkSession, folder: str) -> str | None:
     return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
 
 
+def part_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each data file that Spark wrote into a folder."""
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location)
+    return [child.getLen() for child in children if child.getPath().getName().startswith("part-")]
+
+
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the paths in a folder, in a few calls however many there are.
+
+    Spark names files afresh in every write, so it changes whenever the folder's rows do.
+    """
+    file_system, location = _locate(spark, folder)
+    to_paths, to_text = _array_helpers(spark.sparkContext)
+    return sha256(to_text(to_paths(file_system.listStatus(location))).encode()).hexdigest()[:24]
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of a table's ``column=value`` subfolders."""
     prefix = f"{column}="

@@ -3,9 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerhouse import files, schemas
+from ledgerhouse.functions.times import day_literal
 
 
 class SchemaMismatch(ValueError):
@@ -41,10 +43,12 @@ class Inputs:
 
     bank_txns = _table("bank_txns", schemas.BANK_TXNS)
     accounts = _table("accounts", schemas.ACCOUNTS)
+    accounts_previous = _table("accounts_previous", schemas.ACCOUNTS)
     account_changes = _table("account_changes", schemas.ACCOUNT_CHANGES)
     terminals = _table("terminals", schemas.TERMINALS)
     terminal_snapshots = _table("terminal_snapshots", schemas.TERMINAL_SNAPSHOTS)
     blocklist = _table("blocklist", schemas.BLOCKLIST)
+    blocklist_previous = _table("blocklist_previous", schemas.BLOCKLIST)
     txn_reviews = _table("txn_reviews", schemas.TXN_REVIEWS)
     branches = _table("branches", schemas.BRANCHES)
 
@@ -56,6 +60,12 @@ class Inputs:
         """Where the named table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def terminals_previous(self) -> DataFrame:
+        """The terminals as of the newest snapshot of the registry."""
+        newest = self.terminal_snapshots.agg(F.max("snapshot_date")).first()[0]
+        snapshot = self.terminal_snapshots.where(F.col("snapshot_date") == day_literal(newest))
+        return snapshot.drop("snapshot_date").distinct()
+
     def extract_inbox(self) -> str:
         """The ``txn_extracts`` folder of text files if there is one, else the table of lines."""
         text_files = f"{self.folder}/txn_extracts"

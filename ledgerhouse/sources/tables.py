@@ -3,19 +3,25 @@
 Every write can be repeated after a stop. Each table expects one writer at a time.
 """
 
+import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ledgerhouse import files
 from ledgerhouse.operators.joins import exchange_rows
+from ledgerhouse.operators.snapshots import apply_diff
 from ledgerhouse.parallel import run_together
 from ledgerhouse.schemas import INT
+from ledgerhouse.scratch import checkpointed
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -24,6 +30,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """A few figures from the driver as a frame, without starting Python on any executor."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def distinct_days(rows: DataFrame, column: str) -> set[date]:
     """The days that occur in a date column; the calendar bounds their number."""
     return set(rows.agg(F.collect_set(column)).first()[0])
@@ -35,13 +48,21 @@ def write_partitions(
     by: str,
     sort_by: Sequence[str] = (),
     file_format: str = "parquet",
+    max_files: Mapping[str, int] | None = None,
     **options: str,
 ) -> None:
     """Replace the partitions that occur in ``rows`` and keep the rest.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. Rows that
+    come straight from Parquet can instead be dealt evenly into ``max_files`` per partition value.
     """
-    writer = rows.hint("rebalance", by).sortWithinPartitions(by, *sort_by).write
+    if max_files:
+        allowed = F.create_map(*(F.lit(part) for entry in max_files.items() for part in entry))
+        draw = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        arranged = rows.repartition(F.col(by), F.pmod(draw, allowed[F.col(by).cast("string")]))
+    else:
+        arranged = rows.hint("rebalance", by)
+    writer = arranged.sortWithinPartitions(by, *sort_by).write
     writer.save(path, file_format, "overwrite", by, partitionOverwriteMode="dynamic", **options)
 
 
@@ -49,7 +70,7 @@ def write_snapshot(
     rows: DataFrame,
     path: str,
     by: str,
-    value: date | int,
+    value: date | int | str,
     file_format: str = "parquet",
     **options: str,
 ) -> None:
@@ -62,13 +83,65 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return BatchTable(rows.sparkSession, path, rows.schema).write(0, rows)
 
 
-class DayTable:
-    """A table with one folder per day, where a change rewrites only the days it touches.
+class _StagedTable(ABC):
+    """A table whose folders can be replaced by rows made from them, losing nothing if stopped.
 
-    Parquet readers ignore its three housekeeping folders: ``_staged`` holds rows on their way in,
-    ``_orders`` says which days they replace, and ``_applied`` names the changes made only once.
+    Parquet readers ignore its housekeeping folders: ``_staged`` holds rows on their way in, and
+    ``_orders`` says what they replace.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def exists(self) -> bool:
+        """Whether anything was ever written, even in part."""
+        return files.exists(self.spark, self.path)
+
+    def recover(self) -> None:
+        """Finish a rewrite that was cut short. Writers call this before reading the table."""
+        for name in files.child_names(self.spark, f"{self.path}/_orders"):
+            order = files.Notes(self.spark, f"{self.path}/_orders/{name}")
+            if "plan" in order and "recovered" not in order:
+                plan = order.read("plan")
+                self._publish(self._staged(plan["rows"]), plan)
+                order.add("recovered")
+
+    def scrub_leftovers(self, change: Change) -> None:
+        """Make a change also to the copies of rows that stopped runs have left in ``_staged``."""
+        self.recover()
+        for name in files.child_names(self.spark, f"{self.path}/_staged"):
+            rows = checkpointed(change(self._staged(name)).select(*self.schema.names))
+            rows.write.parquet(f"{self.path}/_staged/{name}", mode="overwrite")
+
+    @abstractmethod
+    def _publish(self, staged: DataFrame, plan: Mapping[str, Any]) -> None:
+        """Put staged rows in their place. It must be safe to repeat."""
+
+    def _stage_and_publish(
+        self,
+        rows: DataFrame,
+        plan: Mapping[str, Any],
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        stage = files.OwnFolder(self.spark, f"{self.path}/_staged", "rows")
+        rows.select(*self.schema.names).write.mode("append").parquet(stage.path)
+        if check:
+            check(self._staged(stage.name))
+        order = files.OwnFolder(self.spark, f"{self.path}/_orders", "rewrite")
+        files.Notes(self.spark, order.path).add("plan", {"rows": stage.name, **plan})
+        self._publish(self._staged(stage.name), plan)
+        order.remove()
+        stage.remove()
+
+    def _staged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{name}")
+
+
+class DayTable(_StagedTable):
+    """A table with one folder per day, where a change rewrites only the days it touches."""
+
     file_format: ClassVar[str] = "parquet"
     write_options: ClassVar[Mapping[str, str]] = {}
 
@@ -80,9 +153,7 @@ class DayTable:
         day: str = "txn_date",
         sort_by: Sequence[str] = (),
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+        super().__init__(spark, path, schema)
         self.day = day
         self.sort_by = sort_by
         self._receipts = files.Notes(spark, f"{path}/_applied")
@@ -91,12 +162,16 @@ class DayTable:
         """The days that have a folder, whether or not it holds rows."""
         return set(map(date.fromisoformat, files.partition_values(self.spark, self.path, self.day)))
 
+    def folder(self, day: date) -> str:
+        """Where a day's files lie."""
+        return f"{self.path}/{self.day}={day}"
+
     def read(self, days: Iterable[date] | None = None, **options: str) -> DataFrame:
         """The rows of the given days, or of all. Other days' folders are not even listed."""
         stored = self.days() if days is None else self.days() & set(days)
         if not stored:
             return empty_frame(self.spark, self.schema)
-        folders = [self._folder(day) for day in sorted(stored)]
+        folders = [self.folder(day) for day in sorted(stored)]
         reader = self.spark.read.schema(self.schema).options(basePath=self.path, **options)
         return reader.load(folders, self.file_format).select(*self.schema.names)
 
@@ -118,14 +193,17 @@ class DayTable:
     def rewrite(
         self,
         days: Iterable[date],
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         once_as: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        max_files: Mapping[date, int] | None = None,
     ) -> None:
         """Replace some days with ``change`` of their stored rows, losing nothing if stopped.
 
         The new rows must not fall on any other stored day. They are first saved beside the table,
         and from then on `recover` can finish the job. A change that is not safe to repeat, such
         as adding to a counter, needs a name in ``once_as``; it is skipped if made before.
+        ``check`` sees the saved rows while the old ones are still there, and may raise.
         """
         self.recover()
         if once_as and once_as in self._receipts:
@@ -135,14 +213,9 @@ class DayTable:
         if not replaced and not once_as:
             self._overwrite(rows, replaced)
             return
-        stage = files.OwnFolder(self.spark, f"{self.path}/_staged", "rows")
-        rows.write.mode("append").parquet(stage.path)
-        order = files.OwnFolder(self.spark, f"{self.path}/_orders", "rewrite")
-        plan = {"rows": stage.name, "days": sorted(map(str, replaced)), "once_as": once_as}
-        files.Notes(self.spark, order.path).add("plan", plan)
-        self._publish(plan)
-        order.remove()
-        stage.remove()
+        limits = {str(day): count for day, count in (max_files or {}).items()}
+        plan = {"days": sorted(map(str, replaced)), "once_as": once_as, "max_files": limits}
+        self._stage_and_publish(rows, plan, check)
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, overwriting stored ones with the same non-null keys on the same day.
@@ -153,29 +226,24 @@ class DayTable:
         if days := distinct_days(rows, self.day):
             self.rewrite(days, lambda stored: exchange_rows(stored, rows, rows, *keys))
 
-    def recover(self) -> None:
-        """Finish a `rewrite` that was cut short. Writers call this before reading the table."""
-        for name in files.child_names(self.spark, f"{self.path}/_orders"):
-            order = files.Notes(self.spark, f"{self.path}/_orders/{name}")
-            if "plan" in order and "recovered" not in order:
-                self._publish(order.read("plan"))
-                order.add("recovered")
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.day}={day}"
+    def apply(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Apply a stored `snapshot_diff` whose keys include the day; other days are not touched."""
+        if days := distinct_days(changes, self.day):
+            self.rewrite(days, lambda stored: apply_diff(stored, changes, keys))
 
-    def _publish(self, plan: dict) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staged/{plan['rows']}")
-        self._overwrite(staged, set(map(date.fromisoformat, plan["days"])))
+    def _publish(self, staged: DataFrame, plan: Mapping[str, Any]) -> None:
+        self._overwrite(staged, set(map(date.fromisoformat, plan["days"])), plan.get("max_files"))
         if plan["once_as"]:
             self._receipts.add(plan["once_as"])
 
-    def _overwrite(self, rows: DataFrame, days: set[date]) -> None:
+    def _overwrite(
+        self, rows: DataFrame, days: set[date], max_files: Mapping[str, int] | None = None
+    ) -> None:
         """Write ``rows`` over their days, and leave those of ``days`` that got none empty."""
         options = {"file_format": self.file_format, **self.write_options}
-        old_files = {day: files.any_part(self.spark, self._folder(day)) for day in days}
+        old_files = {day: files.any_part(self.spark, self.folder(day)) for day in days}
         rows = rows.select(*self.schema.names)
-        write_partitions(rows, self.path, self.day, self.sort_by, **options)
+        write_partitions(rows, self.path, self.day, self.sort_by, max_files=max_files, **options)
         if not days:
             return
 
@@ -186,7 +254,7 @@ class DayTable:
         run_together(self.spark, *(partial(clear, day) for day in stale | (days - self.days())))
 
 
-class BatchTable:
+class BatchTable(_StagedTable):
     """A table with one folder per numbered batch: either a log, or a series of full snapshots.
 
     A batch counts only once Spark has finished its folder, and writing it again replaces it.
@@ -195,9 +263,7 @@ class BatchTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, column: str = "batch"
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+        super().__init__(spark, path, schema)
         self.column = column
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
@@ -206,6 +272,11 @@ class BatchTable:
         write_snapshot(rows.select(*self.schema.names), self.path, self.column, batch, **marked)
         return self.read(batch)
 
+    def rewrite(self, batch: int, change: Change) -> None:
+        """Replace a batch with ``change`` of its rows. If stopped, `recover` finishes the job."""
+        self.recover()
+        self._stage_and_publish(change(self.read(batch)), {"batch": batch})
+
     def has(self, batch: int) -> bool:
         """Whether the batch is completely stored."""
         return files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
@@ -223,15 +294,27 @@ class BatchTable:
         batch = self.last_batch(before)
         return empty_frame(self.spark, self.schema) if batch is None else self.read(batch)
 
+    def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The numbers of the stored batches in order, optionally strictly between two."""
+        started = (batch for batch in self._started(before) if after is None or batch > after)
+        return list(filter(self.has, started))
+
     def log(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, optionally those below ``before``, with their batch number."""
+        return self.read_batches(self.batches(before=before))
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, with their batch number."""
         numbered = StructType([StructField(self.column, INT), *self.schema])
-        folders = [self._folder(batch) for batch in self._started(before) if self.has(batch)]
-        if not folders:
+        if not batches:
             return empty_frame(self.spark, numbered)
+        folders = [self._folder(batch) for batch in batches]
         rows = self.spark.read.load(folders, "parquet", numbered, basePath=self.path)
         return rows.select(*numbered.names)
 
+    def _publish(self, staged: DataFrame, plan: Mapping[str, Any]) -> None:
+        self.write(plan["batch"], staged)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{self.column}={batch}"
 
