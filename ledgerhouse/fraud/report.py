@@ -35,6 +35,8 @@ REPORT = schema(
     segment=TEXT,
     amount=MONEY,
 )
+REPORT_KEY = ("txn_date", "txn_id", "rule")
+CLIENT_DETAILS = ("client_name", "segment")
 
 
 def fraud_mart(spark: SparkSession, warehouse_dir: str) -> DayTable:
@@ -114,7 +116,7 @@ class FraudScreen:
         window: SlicedWindow | None = None,
     ) -> DataFrame:
         """The rows of the report, for the given days or for all."""
-        clients = self.accounts.select("account_id", "client_name", "segment")
+        clients = self.accounts.select("account_id", *CLIENT_DETAILS)
         flagged = self.flagged(txns, days, window).join(clients, "account_id", "left")
         dated = flagged.withColumn("txn_date", day_of("txn_ts"))
         return one_row_per_hit(dated, RULE_NAMES).select(*REPORT.names)

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.money import total
 from ledgerhouse.operators.dedup import dedup_latest
 from ledgerhouse.operators.increments import Batch
 from ledgerhouse.schemas import LONG, MONEY_TOTAL, TRANSACTION, schema
@@ -53,11 +52,12 @@ class Backfill:
 
     def record(self, batch: Batch) -> None:
         """The second half: log the batch as done, with what is now stored."""
-        stored = self.facts.read().agg(
-            F.count("*").alias("stored_rows"), total().alias("stored_amount")
-        )
-        halves = self.effects.read(batch.number).unionByName(stored, allowMissingColumns=True)
-        self.log.write(batch.number, halves.agg(*(F.max(c).alias(c) for c in halves.columns)))
+        stored = self.facts.totals()
+        totals = {
+            "stored_rows": F.lit(stored.rows).cast(LONG),
+            "stored_amount": F.lit(stored.amount).cast(MONEY_TOTAL),
+        }
+        self.log.write(batch.number, self.effects.read(batch.number).withColumns(totals))
 
 
 def _effects(latest: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerhouse.operators.intervals import point_in_time_join
 from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.windows import SlicedWindow, account_window
 from ledgerhouse.schemas import ACCOUNT_CHANGES, DATE, FLAG, INT, LONG, TEXT, TIME, schema
+from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.tables import BatchTable, DayTable
 
 TIER_CHANGES = ChangeLog(keys=("account_id",), tracked=("tier",), version_key="account_sk")
@@ -70,13 +71,13 @@ def rekeyed(facts: DayTable, changes: DataFrame, versions: DataFrame) -> DataFra
     earliest = changes.agg(F.min(day_of("changed_at"))).first()[0] or date.max
     since = changes.groupBy("account_id").agg(F.min("changed_at").alias("_since"))
     recent = facts.read(day for day in facts.days() if day >= earliest)
-    concerned = (
+    concerned = checkpointed(
         lookup(recent, since, "account_id", "inner")
         .where(F.col("txn_ts") >= F.col("_since"))
         .withColumnRenamed("account_sk", "old_sk")
         .drop("_since")
     )
-    return with_version_key(concerned, versions, version_window(recent, versions))
+    return with_version_key(concerned, versions)
 
 
 def key_changed() -> Column:

@@ -1,15 +1,22 @@
 """Fact tables that hold each transaction once, under the day on which it happened."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import date
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerhouse import files
+from ledgerhouse.functions.money import total
 from ledgerhouse.functions.times import day_of
+from ledgerhouse.functions.txns import has
 from ledgerhouse.operators.dedup import dedup_latest
 from ledgerhouse.operators.joins import exchange_rows
+from ledgerhouse.operators.slicing import number_slices
 from ledgerhouse.schemas import DATE, LONG, MONEY, TEXT, TIME, schema
 from ledgerhouse.sources.tables import DayTable, distinct_days
 
@@ -31,11 +38,30 @@ def dated(txns: DataFrame) -> DataFrame:
     return txns.withColumn("txn_date", day_of("txn_ts"))
 
 
+class DaySummary(NamedTuple):
+    """What a day of facts holds, for as long as its files have the digest ``listing``."""
+
+    listing: str
+    rows: int = 0
+    cents: int = 0
+    unversioned: int = 0
+    lowest_id: int = 0
+    highest_id: int = 0
+
+
+class Totals(NamedTuple):
+    """A fact table's rows, the sum of their amounts, and how many lack an account version."""
+
+    rows: int
+    amount: Decimal
+    unversioned: int
+
+
 class FactTable(DayTable):
     """Transactions by ``txn_date``. Of two rows with one ``txn_id``, the higher ``version`` wins.
 
-    Files are sorted by ``txn_id``. Ids roughly follow time, so the search for a batch's earlier
-    rows skips most of a long history by Parquet statistics alone.
+    A summary per day is kept in ``_summaries``. It gives the table's totals, and the days on which
+    a batch's earlier rows can lie, so a load reads only those and not the whole history.
     """
 
     def __init__(
@@ -47,33 +73,59 @@ class FactTable(DayTable):
     ) -> None:
         super().__init__(spark, path, schema, sort_by=["txn_id"])
         self.version = version
+        self._summaries = files.Notes(spark, f"{path}/_summaries")
+
+    def summaries(self) -> dict[date, DaySummary]:
+        """The summary of every day that has rows.
+
+        Only days whose files have changed since the last call are read. A summary therefore cannot
+        go stale, whoever wrote the day and wherever a job was stopped.
+        """
+        newest = max(map(int, self._summaries.names()), default=0)
+        noted = self._summaries.read(str(newest)) if newest else {}
+        known = {date.fromisoformat(day): DaySummary(*values) for day, values in noted.items()}
+        listings = {day: files.listing_digest(self.spark, self.folder(day)) for day in self.days()}
+        if stale := [d for d in listings if d not in known or known[d].listing != listings[d]]:
+            figures = self._summarise(stale)
+            known |= {day: DaySummary(listings[day], *figures.get(day, ())) for day in stale}
+            self._summaries.add(str(newest + 1), {str(day): known[day] for day in listings})
+        return {day: known[day] for day in listings if known[day].rows}
+
+    def totals(self) -> Totals:
+        """The sums of all `summaries`."""
+        days = self.summaries().values()
+        amount = Decimal(sum(day.cents for day in days)).scaleb(-2)
+        return Totals(sum(day.rows for day in days), amount, sum(day.unversioned for day in days))
 
     def touched_days(self, batch: DataFrame) -> set[date]:
         """The days of a batch's rows, and those on which its transactions are stored so far."""
         self.recover()
         candidates, days = self._near(batch)
+        if candidates <= days:
+            return days
         ids = batch.select("txn_id").distinct()
-        return days | distinct_days(candidates.join(ids, "txn_id", "left_semi"), self.day)
+        elsewhere = self.read(candidates - days).join(ids, "txn_id", "left_semi")
+        return days | distinct_days(elsewhere, self.day)
 
     def upsert(self, batch: DataFrame, days: Iterable[date] | None = None) -> set[date]:
         """Merge a batch, which may repeat transactions or be older, and return the days touched.
 
         A corrected time moves a row to its new day. Pass ``days`` if `touched_days` is known.
         """
-        incoming = dated(batch).select(*self.schema.names)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return dedup_latest(stored.union(incoming), ["txn_id"], self.version)
-
         self.recover()
         if not self.days():
-            self.rewrite((), merged)
+            self.rewrite((), lambda stored: self.merged(stored, batch))
             return self.days()
         days = self.touched_days(batch) if days is None else set(days)
         if days:
-            self.rewrite(days, merged)
+            self.rewrite(days, lambda stored: self.merged(stored, batch))
         return days
 
+    def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The winning row of each transaction among stored rows and a batch."""
+        incoming = dated(batch).select(*self.schema.names)
+        return dedup_latest(stored.union(incoming), ["txn_id"], self.version)
+
     def swap(self, outgoing: DataFrame, incoming: DataFrame, days: Iterable[date]) -> None:
         """On the given days, remove the transactions named in ``outgoing`` and add ``incoming``.
 
@@ -84,11 +136,33 @@ class FactTable(DayTable):
 
     def ids_near(self, batch: DataFrame) -> DataFrame:
         """Stored ``txn_id``s, including all that occur in the batch; anti-join to find new ones."""
-        stored = self._near(batch)[0] if self.days() else self.read()
-        return stored.select("txn_id")
-
-    def _near(self, batch: DataFrame) -> tuple[DataFrame, set[date]]:
-        """The stored rows within the batch's range of ids, and the batch's own days."""
-        extent = F.min("txn_id"), F.max("txn_id"), F.collect_set(day_of("txn_ts"))
-        lowest, highest, days = batch.agg(*extent).first()
-        return self.read().where(F.col("txn_id").between(lowest, highest)), set(days)
+        return self.read(self._near(batch)[0] if self.days() else ()).select("txn_id")
+
+    def _near(self, batch: DataFrame) -> tuple[set[date], set[date]]:
+        """The stored days whose range of ids holds one of the batch's, and the batch's own days.
+
+        The ranges' ends cut the batch's ids into stretches, at most two per stored day.
+        """
+        stored = self.summaries()
+        cuts = {(end,) for day in stored.values() for end in (day.lowest_id, day.highest_id + 1)}
+        ids = batch.select("txn_id", day_of("txn_ts").alias(self.day))
+        stretches = sorted(
+            number_slices(ids, [F.col("txn_id")], sorted(cuts) or [(0,)], "stretch")
+            .groupBy("stretch")
+            .agg(F.min("txn_id"), F.max("txn_id"), F.collect_set(self.day))
+            .drop("stretch")
+            .collect()
+        )
+
+        def holds_any(day: DaySummary) -> bool:
+            first = bisect_left(stretches, day.lowest_id, key=lambda stretch: stretch[1])
+            return first < len(stretches) and stretches[first][0] <= day.highest_id
+
+        own_days = {day for _, _, days in stretches for day in days}
+        return {day for day in stored if holds_any(stored[day])}, own_days
+
+    def _summarise(self, days: Iterable[date]) -> dict[date, list[int]]:
+        unversioned = ~has("account_sk") if "account_sk" in self.schema.names else F.lit(False)
+        sums = F.count("*"), total() * 100, F.count_if(unversioned)
+        per_day = self.read(days).groupBy(self.day).agg(*sums, F.min("txn_id"), F.max("txn_id"))
+        return {day: list(map(int, figures)) for day, *figures in per_day.collect()}

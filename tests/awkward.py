@@ -109,7 +109,7 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
     """Write all input tables to a folder, and return it."""
     rng = Random(seed)
     deliveries = _deliveries(rng)
-    return write_inputs(
+    return _write_with_previous(
         folder,
         bank_txns=deliveries,
         txn_extracts=_extract_lines(rng),
@@ -139,7 +139,7 @@ def write_sparse_inputs(folder: Path, seed: int = 0) -> str:
         }
         for line_no, row in enumerate(deliveries)
     ]
-    return write_inputs(
+    return _write_with_previous(
         folder,
         bank_txns=_with_copies(rng, deliveries),
         txn_extracts=lines,
@@ -151,6 +151,17 @@ def write_sparse_inputs(folder: Path, seed: int = 0) -> str:
     )
 
 
+def _write_with_previous(folder: Path, **tables: list[dict]) -> str:
+    """Write the tables, and an earlier delivery of accounts and blocklist that differs in part."""
+    rng = Random(1)
+    accounts = [_account(rng, 23)]
+    for account in tables["accounts"][:-1]:
+        column = rng.choice(["client_name", "segment", "opening_balance", "expires_at", "phone"])
+        accounts.append(account | {column: _account(rng, rng.choice(ACCOUNTS))[column]})
+    blocks = [order for order in tables["blocklist"] if order["account_id"] != 4] + _blocks(rng)[:3]
+    return write_inputs(folder, accounts_previous=accounts, blocklist_previous=blocks, **tables)
+
+
 def _wandering_deliveries(rng: Random, txn_id: int) -> Iterator[dict]:
     day = rng.choice([rng.randrange(105), rng.randrange(40, 49), rng.randrange(70, 73)])
     txn_ts = datetime(2023, 12, 25) + day * DAY + rng.choice([0, 20, 1420, 1439]) * MINUTE

@@ -38,18 +38,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_dir():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(samples_dir):
+    return f"{samples_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples_dir):
+    return f"{samples_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

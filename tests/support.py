@@ -1,6 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -21,10 +21,12 @@ TABLES = (
     "bank_txns",
     "txn_extracts",
     "accounts",
+    "accounts_previous",
     "account_changes",
     "terminals",
     "terminal_snapshots",
     "blocklist",
+    "blocklist_previous",
     "txn_reviews",
     "branches",
 )
@@ -36,7 +38,7 @@ def write_inputs(folder: Path, **rows: list[dict]) -> str:
     """Write every input table to a folder. Missing tables are empty, and missing values null."""
     folder.mkdir(exist_ok=True)
     for name in TABLES:
-        schema = to_arrow_schema(getattr(schemas, name.upper()))
+        schema = to_arrow_schema(getattr(schemas, name.removesuffix("_previous").upper()))
         table = pa.Table.from_pylist(rows.get(name, []), schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -64,6 +66,11 @@ def delivery(txn_id: int, txn_ts: str, amount: str | None = "10", **values: obje
     }
 
 
+def block(account_id: int, start: str = "2024-01-01", end: str | None = None) -> dict:
+    """An order to block an account."""
+    return {"account_id": account_id, "blocked_from": at(start), "blocked_to": end and at(end)}
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a frame, or of some of its columns, sorted with nulls first."""
     return _sorted(map(tuple, (df.select(*columns) if columns else df).collect()))
@@ -79,9 +86,9 @@ def run_sql(input_dir: str, sql: str, **results: DataFrame) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(df: DataFrame, input_dir: str, sql: str) -> int:
+def assert_matches_sql(df: DataFrame, input_dir: str, sql: str, **results: DataFrame) -> int:
     """Check columns, types and rows, allowing for rounding in doubles; return the row count."""
-    actual, expected = df.toArrow(), run_sql(input_dir, sql)
+    actual, expected = df.toArrow(), run_sql(input_dir, sql, **results)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
@@ -149,6 +156,13 @@ def data_files(table: Path) -> dict[str, set[str]]:
     return {f.name.split("=")[1]: {part.name for part in f.glob("part-*")} for f in folders}
 
 
+def spoil_days(table: Path, keep: Container[str]) -> None:
+    """Make the data files of all but some days unreadable, so that reading any of them fails."""
+    for part in table.glob("*=*/part-*"):
+        if part.parent.name.split("=")[1] not in keep:
+            part.write_bytes(b"spoiled for the test")
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a frame, and return the physical plan that adaptive execution ended up with."""
     df.collect()

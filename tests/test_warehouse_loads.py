@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,10 +19,20 @@ from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.warehouse.backfill import Backfill
 from ledgerhouse.warehouse.etl import Sources, run_etl
 from ledgerhouse.warehouse.facts import FactTable
-from ledgerhouse.warehouse.marts import refresh_marts
+from ledgerhouse.warehouse.marts import load_and_refresh
 from ledgerhouse.warehouse.progress import Extractor
 from ledgerhouse.warehouse.star import Warehouse, build_warehouse
-from tests.support import assert_matches_sql, delivery, rows_of, stopped_while_writing, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    at,
+    block,
+    data_files,
+    delivery,
+    rows_of,
+    spoil_days,
+    stopped_while_writing,
+    write_inputs,
+)
 
 FIRST_DAY, LAST_DAY = date(2024, 3, 20), date(2024, 4, 1)
 EARLY, LATE = batches(datetime(2024, 3, 30))
@@ -51,9 +62,7 @@ def contents(warehouse):
 
 
 def load(sources, warehouse, batch):
-    counts = rows_of(run_etl(sources, warehouse, batch))
-    refresh_marts(warehouse, FIRST_DAY)
-    return counts
+    return rows_of(load_and_refresh(sources, warehouse, batch, FIRST_DAY))
 
 
 @pytest.fixture(scope="module")
@@ -159,20 +168,89 @@ def test_a_batch_must_take_over_where_the_last_one_ended(spark, inputs, warehous
     assert (warehouse.next_batch(EARLY.until), warehouse.next_batch(None)) == (EARLY, LATE)
 
 
+def test_a_batch_must_take_over_where_the_build_ended(spark, tmp_path, warehouse):
+    feed = [delivery(1, "2024-03-21"), delivery(1, "2024-03-21", "99", received_at="2024-03-25")]
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", bank_txns=feed))
+    sources = Sources.from_inputs(inputs)
+    with stopped_while_writing("fact_transaction"):
+        build_warehouse(inputs, warehouse, FIRST_DAY, LAST_DAY)
+    with pytest.raises(ValueError, match="build .* is unfinished"):
+        run_etl(sources, warehouse, Batch(1))
+
+    build_warehouse(inputs, warehouse, FIRST_DAY, LAST_DAY)
+    overlap, gap = Batch(1, None, at("2024-03-22")), Batch(1, at("2024-03-26"))
+    for batch in (overlap, gap, warehouse.next_batch(at("2024-03-22"))):
+        with pytest.raises(ValueError, match="does not take over"):
+            run_etl(sources, warehouse, batch)
+    assert warehouse.next_batch(None) == Batch(1, at("2024-03-25"))
+    assert rows_of(warehouse.facts.read(), "amount") == [(99,)]
+
+
+def test_changed_master_data_reaches_days_on_which_no_fact_changed(spark, tmp_path, warehouse):
+    # Account n is active on March n only, in two cities if its second terminal stands elsewhere.
+    feed = [
+        delivery(10 * n + visit, f"2024-03-0{n}", account_id=n, terminal_id=visit * (1 + (n == 5)))
+        for n in range(1, 8)
+        for visit in (0, 1)
+    ]
+
+    def master_data(name, expiries, blocks, city, seventh):
+        accounts = [
+            {"account_id": n, "expires_at": at("2024-02-01") if n in expiries else None}
+            for n in range(1, 7)
+        ]
+        terminals = [{"terminal_id": n, "city": city if n == 2 else "A"} for n in range(3)]
+        tables = {"accounts": accounts + seventh, "blocklist": blocks, "terminals": terminals}
+        return Inputs(spark, write_inputs(tmp_path / name, bank_txns=feed, **tables))
+
+    always = [block(6), block(7)]
+    seventh = {"account_id": 7, "client_name": "Gone", "opening_balance": Decimal(5)}
+    before = master_data("before", {4}, [block(2), *always], "A", [seventh])
+    after = master_data("after", {3}, [block(1), block(2, end="2024-02-01"), *always], "B", [])
+    load(Sources.from_inputs(before), warehouse, EARLY)
+    stored = data_files(tmp_path / "mart_fraud")
+    with stopped_while_writing("mart_fraud"):
+        load(Sources.from_inputs(after), warehouse, LATE)
+    load(Sources.from_inputs(after), warehouse, LATE)
+
+    flagged = warehouse.mart_fraud.read().select("account_id", "client_name").distinct()
+    assert rows_of(flagged) == [(n, None) for n in (1, 3, 5, 6, 7)]
+    assert data_files(tmp_path / "mart_fraud")["2024-03-06"] == stored["2024-03-06"]
+    rebuilt = Warehouse(spark, f"{tmp_path}/rebuilt")
+    build_warehouse(after, rebuilt, FIRST_DAY, FIRST_DAY)
+    assert contents(warehouse) == contents(rebuilt)
+
+
+def test_a_small_batch_with_one_old_correction_reads_no_other_day(spark, tmp_path, warehouse):
+    history = [delivery(10 * d + n, f"2024-01-{d:02}") for d in range(1, 31) for n in range(3)]
+    moved = delivery(21, "2024-01-09", "99", received_at="2024-03-31")
+    feed = [*history, moved, delivery(900, "2024-03-31")]
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", bank_txns=feed))
+    backfill = Backfill(spark, inputs.bank_txns, f"{tmp_path}/backfill")
+    run_etl(Sources.from_inputs(inputs), warehouse, EARLY)
+    backfill.run([EARLY])
+    for folder in (tmp_path, tmp_path / "backfill"):
+        spoil_days(folder / "fact_transaction", keep={"2024-01-02", "2024-01-09"})
+
+    counts = run_etl(Sources.from_inputs(inputs), warehouse, LATE)
+    assert ("fact_transaction", 91, 999, 91) in rows_of(counts)
+    assert rows_of(backfill.run([EARLY, LATE]))[-1] == (2, 2, 1, 1, 0, 91, 999)
+
+
 def test_broken_keys_stop_the_load_before_anything_is_written(inputs, warehouse, tmp_path):
     sources = Sources.from_inputs(inputs)
+    timeless = sources.deliveries.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    conflicting = sources.deliveries.withColumn("status", F.lit("X"))
     broken = replace(
         sources,
         accounts=sources.accounts.union(sources.accounts),
-        deliveries=sources.deliveries.union(sources.deliveries.withColumn("status", F.lit("X"))),
+        deliveries=sources.deliveries.union(conflicting).union(timeless),
         account_changes=sources.account_changes.withColumn("op", F.lit(None).cast("string")),
     )
     with pytest.raises(QualityError) as raised:
         run_etl(broken, warehouse, Batch(1))
-    assert all(
-        name in str(raised.value)
-        for name in ("id_unique", "deliveries_consistent", "changes_complete")
-    )
+    expected = ("id_unique", "deliveries_consistent", "deliveries_complete", "changes_complete")
+    assert all(name in str(raised.value) for name in expected)
     assert not list(tmp_path.iterdir())
 
 
