@@ -12,7 +12,6 @@ from datetime import timedelta
 from decimal import Decimal
 from functools import reduce
 from itertools import pairwise
-from math import ceil
 from operator import and_
 from typing import ClassVar
 
@@ -20,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.text import trimmed
-from ledgerhouse.functions.times import interval, micros, micros_between
+from ledgerhouse.functions.times import interval, micros, micros_between, whole_days
 from ledgerhouse.functions.txns import has, is_approved, is_debit, is_declined
 from ledgerhouse.operators.intervals import as_of_join, is_real_period, latest_end, mark_covered
-from ledgerhouse.operators.joins import lookup
+from ledgerhouse.operators.joins import join_optional, lookup
 from ledgerhouse.operators.measures import Lag, LastSeen, Measure, TrailingSum
 from ledgerhouse.operators.windows import SlicedWindow, account_window
 from ledgerhouse.schemas import MONEY_TOTAL
@@ -131,7 +130,7 @@ class Thresholds:
     @property
     def lookback_days(self) -> int:
         """How many days before its own can matter to a transaction."""
-        return ceil(max(rule.within for rule in self.rules) / timedelta(days=1))
+        return whole_days(max(rule.within for rule in self.rules))
 
 
 RULE_NAMES = (INVALID_ACCOUNT, LocationJump.name, AmountProbing.name, SpendSpike.name)
@@ -140,7 +139,7 @@ RULE_NAMES = (INVALID_ACCOUNT, LocationJump.name, AmountProbing.name, SpendSpike
 def with_city(txns: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add the ``city`` in which each transaction's terminal stands now, null if unknown."""
     cities = terminals.select("terminal_id", trimmed("city").alias("city"))
-    return txns.join(cities, "terminal_id", "left")
+    return join_optional(txns, cities, "terminal_id")
 
 
 def with_city_as_of(

@@ -41,8 +41,13 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def whole_days(span: timedelta) -> int:
+    """Across how many midnights a span can reach."""
+    return -(-span // timedelta(days=1))
+
+
 def interval_text(span: timedelta) -> str:
-    """A span as streaming windows and watermarks expect it."""
+    """A span as time windows expect it."""
     return f"{micros(span)} microseconds"
 
 
@@ -66,16 +71,6 @@ def end_micros(end: Column) -> Column:
     return F.coalesce(epoch_micros(end), F.lit(NEVER))
 
 
-def to_event_time(time: Column) -> Column:
-    """A wall-clock time read as UTC, because watermarks accept only zoned timestamps."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def from_event_time(time: Column) -> Column:
-    """The inverse of `to_event_time`."""
-    return instant(EPOCH) + interval(timedelta(microseconds=1)) * F.unix_micros(time)
-
-
 def hour_of(time: str) -> Column:
     """The start of the clock hour of a time column."""
     return day_of(time).cast(TIME) + interval(timedelta(hours=1)) * F.hour(time)

@@ -2,7 +2,7 @@
 
 A replay delivers a table in order of arrival, a part at a time. After each part the job is started
 from its checkpoint, catches up and stops, as it would under a scheduler. Each query returns the
-table that its job maintains.
+table that its job maintains, with any journal folded in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import BatchTable, DayTable
 from ledgerhouse.streaming import activity, alerts, loads
 from ledgerhouse.streaming.ledger import OnTimeLedger
+from ledgerhouse.streaming.live import LiveFacts, LiveTable
 from ledgerhouse.streaming.replay import Replay
 from ledgerhouse.warehouse.facts import FactTable
 
@@ -25,8 +26,9 @@ def stream_load_fact(
 ) -> DataFrame:
     """The fact table, with corrections applied and every transaction stored once."""
     inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
-    facts = FactTable(spark, f"{replay.folder}/fact_transaction")
+    facts = LiveFacts(FactTable(spark, f"{replay.folder}/fact_transaction"))
     replay.run(loads.load_facts(replay.stream(inputs.bank_txns.select(*DELIVERY)), facts))
+    facts.fold()
     return facts.read()
 
 
@@ -36,10 +38,10 @@ def stream_account_history(
     """The versioned account dimension, with late changes worked in."""
     inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
     log = BatchTable(spark, f"{replay.folder}/account_changes", ACCOUNT_CHANGES)
-    versions = DayTable(
-        spark, f"{replay.folder}/dim_account_hist", loads.LIVE_VERSIONS, "end_month"
-    )
+    stored = DayTable(spark, f"{replay.folder}/dim_account_hist", loads.LIVE_VERSIONS, "end_month")
+    versions = LiveTable(stored, loads.VERSION_KEY)
     replay.run(loads.load_account_history(replay.stream(inputs.account_changes), log, versions))
+    versions.fold()
     return versions.read().drop("account_sk", "end_month")
 
 
@@ -58,11 +60,14 @@ def stream_fraud_alerts(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """The hits of the three history rules among the transactions that arrived on time."""
-    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    inputs = Inputs(spark, input_dir)
+    replay = Replay(work_dir or scratch_dir(spark), parts, in_order=True)
     ledger = OnTimeLedger(spark, replay.folder)
-    raised = DayTable(spark, f"{replay.folder}/rule_alerts", alerts.RULE_ALERTS)
+    stored = DayTable(spark, f"{replay.folder}/rule_alerts", alerts.RULE_ALERTS)
+    raised = LiveTable(stored, alerts.ALERT_KEY)
     deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
     replay.run(alerts.alert_on_history(deliveries, inputs.terminals, ledger, raised))
+    raised.fold()
     return raised.read().drop("txn_date")
 
 
@@ -70,7 +75,8 @@ def stream_hourly_turnover(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """Transactions, declines and turnover per hour and region, from what arrived on time."""
-    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    inputs = Inputs(spark, input_dir)
+    replay = Replay(work_dir or scratch_dir(spark), parts, in_order=True)
     ledger = OnTimeLedger(spark, replay.folder)
     figures = DayTable(spark, f"{replay.folder}/hourly_turnover", activity.HOURLY)
     deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
@@ -83,9 +89,10 @@ def stream_decline_bursts(
 ) -> DataFrame:
     """The sliding ten-minute windows in which an account had three or more declines."""
     inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    declines = DayTable(spark, f"{replay.folder}/declines", alerts.DECLINES, sort_by=["account_id"])
     bursts = DayTable(spark, f"{replay.folder}/decline_bursts", alerts.BURSTS)
     deliveries = replay.stream(inputs.bank_txns.select(*alerts.ATTEMPT, "status", "received_at"))
-    replay.run(alerts.watch_decline_bursts(deliveries, bursts))
+    replay.run(alerts.watch_decline_bursts(deliveries, declines, bursts))
     return bursts.read().drop("txn_date")
 
 
@@ -93,11 +100,14 @@ def stream_account_sessions(
     spark: SparkSession, input_dir: str, work_dir: str | None = None, parts: int = PARTS
 ) -> DataFrame:
     """Each account's sessions, separated by half an hour of quiet, from what arrived on time."""
-    inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
+    inputs = Inputs(spark, input_dir)
+    replay = Replay(work_dir or scratch_dir(spark), parts, in_order=True)
     ledger = OnTimeLedger(spark, replay.folder)
-    sessions = DayTable(spark, f"{replay.folder}/sessions", activity.SESSIONS)
+    stored = DayTable(spark, f"{replay.folder}/sessions", activity.SESSIONS)
+    sessions = LiveTable(stored, activity.SESSION_KEY)
     deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
     replay.run(activity.track_sessions(deliveries, ledger, sessions))
+    sessions.fold()
     return sessions.read().drop("txn_date")
 
 
@@ -106,8 +116,8 @@ def stream_review_join(
 ) -> DataFrame:
     """Each fraud verdict with the deliveries of its transaction from the two weeks before."""
     inputs, replay = Inputs(spark, input_dir), Replay(work_dir or scratch_dir(spark), parts)
-    matches = f"{replay.folder}/confirmed_fraud"
+    tables = alerts.ReviewTables(spark, replay.folder)
     deliveries = replay.stream(inputs.bank_txns.select(*DELIVERY))
     reviews = replay.stream(inputs.txn_reviews, arrival="reviewed_at")
-    replay.run(alerts.report_confirmed_fraud(deliveries, reviews, matches))
-    return spark.read.schema(alerts.CONFIRMED_FRAUD).parquet(matches)
+    replay.run(alerts.report_confirmed_fraud(deliveries, reviews, tables))
+    return tables.matches.read().drop("day")

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerhouse.fraud.report import widened
 from ledgerhouse.functions.money import total
 from ledgerhouse.functions.times import day_of, hour_of
 from ledgerhouse.functions.txns import has, is_approved, is_declined
 from ledgerhouse.operators.intervals import merge_runs
+from ledgerhouse.operators.joins import join_optional
 from ledgerhouse.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, schema
 from ledgerhouse.sources.tables import DayTable
 from ledgerhouse.streaming.inbox import each_batch
 from ledgerhouse.streaming.ledger import OnTimeLedger
+from ledgerhouse.streaming.live import LiveTable
 
 HOURLY = schema(
     hour_start=TIME, region=TEXT, txns=LONG, declined=LONG, turnover=MONEY_TOTAL, txn_date=DATE
@@ -22,6 +25,7 @@ HOURLY = schema(
 SESSIONS = schema(
     account_id=LONG, started_at=TIME, ended_at=TIME, txns=LONG, amount=MONEY_TOTAL, txn_date=DATE
 )
+SESSION_KEY = ("account_id", "started_at")
 
 
 def track_hourly_turnover(
@@ -32,7 +36,7 @@ def track_hourly_turnover(
 
     def store(batch: DataFrame, number: int) -> None:
         counted, days = ledger.admit(batch, number)
-        additions = counted.join(terminals, "terminal_id", "left").select(
+        additions = join_optional(counted, terminals, "terminal_id").select(
             "txn_date",
             hour_of("txn_ts").alias("hour_start"),
             "region",
@@ -55,13 +59,14 @@ def track_hourly_turnover(
 def track_sessions(
     deliveries: DataFrame,
     ledger: OnTimeLedger,
-    sessions: DayTable,
+    sessions: LiveTable,
     quiet: timedelta = timedelta(minutes=30),
 ) -> DataStreamWriter:
     """Keep each account's sessions: runs of transactions with no pause longer than ``quiet``.
 
     Spark's session windows appear only once the watermark has closed them, and keep an account in
     one task. Here open sessions are visible at once, and a straggler can still join two of them.
+    A batch merges only the recent sessions of its own accounts.
     """
 
     def store(batch: DataFrame, number: int) -> None:
@@ -82,7 +87,7 @@ def track_sessions(
             merged = merge_runs(pieces, "account_id", "started_at", "ended_at", quiet, totals)
             return merged.withColumn("txn_date", day_of("ended_at"))
 
-        in_reach = [day for day in sessions.days() if (min(days) - day).days <= quiet.days + 1]
-        sessions.rewrite(in_reach, merged_into, once_as=f"batch-{number}")
+        since = min(widened(days, before=quiet.days + 1))
+        sessions.revise(number, moments.select("account_id").distinct(), since, merged_into)
 
     return each_batch(deliveries, store)

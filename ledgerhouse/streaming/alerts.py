@@ -1,8 +1,12 @@
-"""Fraud alerts on live deliveries."""
+"""Fraud alerts on live deliveries.
+
+All their memory is in stored tables. None keeps streaming state, so none grows on an executor's
+heap, ties a hot key to one task, or loses a row to a watermark.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,26 +15,23 @@ from ledgerhouse.fraud.rules import Thresholds, invalid_account
 from ledgerhouse.functions.times import (
     day_literal,
     day_of,
-    from_event_time,
     interval,
     interval_text,
     is_among,
-    to_event_time,
+    whole_days,
 )
-from ledgerhouse.functions.txns import has, is_declined
-from ledgerhouse.operators.dedup import thin_copies
-from ledgerhouse.operators.joins import exchange_rows
-from ledgerhouse.operators.windows import account_window
+from ledgerhouse.functions.txns import has, is_debit, is_declined
+from ledgerhouse.parallel import run_together
 from ledgerhouse.schemas import DATE, FLAG, LONG, MONEY, TEXT, TIME, schema
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.tables import DayTable, distinct_days
 from ledgerhouse.streaming.inbox import each_batch
 from ledgerhouse.streaming.ledger import OnTimeLedger
+from ledgerhouse.streaming.live import LiveTable
 from ledgerhouse.warehouse.facts import dated
 
 # A delivery that agrees with another in these columns is the same attempt.
 ATTEMPT = ["txn_id", "account_id", "txn_ts"]
-JOIN_SALTS = 16
 
 INVALID_ATTEMPTS = schema(
     txn_id=LONG, account_id=LONG, txn_ts=TIME, expired=FLAG, blocked=FLAG, txn_date=DATE
@@ -38,7 +39,11 @@ INVALID_ATTEMPTS = schema(
 RULE_ALERTS = schema(
     txn_id=LONG, rule=TEXT, account_id=LONG, txn_ts=TIME, amount=MONEY, txn_date=DATE
 )
+ALERT_KEY = ("txn_id", "rule")
+DECLINES = schema(txn_id=LONG, account_id=LONG, txn_ts=TIME, txn_date=DATE)
 BURSTS = schema(account_id=LONG, window_start=TIME, declines=LONG, txn_date=DATE)
+SEEN_DELIVERIES = schema(txn_id=LONG, received_at=TIME, account_id=LONG, amount=MONEY, day=DATE)
+SEEN_VERDICTS = schema(txn_id=LONG, review_id=LONG, reviewed_at=TIME, day=DATE)
 CONFIRMED_FRAUD = schema(
     review_id=LONG, txn_id=LONG, reviewed_at=TIME, received_at=TIME, account_id=LONG, amount=MONEY
 )
@@ -54,9 +59,7 @@ def alert_invalid_accounts(
 
     def store(batch: DataFrame, _: int) -> None:
         found = invalid_account(batch.select(*ATTEMPT).distinct(), accounts, blocklist)
-        found = checkpointed(dated(found))
-        raised = alerts.read(distinct_days(found, "txn_date"))
-        alerts.append(found.join(raised, ATTEMPT, "left_anti"))
+        _append_new(alerts, checkpointed(dated(found)), ATTEMPT)
 
     return each_batch(deliveries, store)
 
@@ -65,106 +68,128 @@ def alert_on_history(
     deliveries: DataFrame,
     terminals: DataFrame,
     ledger: OnTimeLedger,
-    alerts: DayTable,
+    alerts: LiveTable,
     thresholds: Thresholds = Thresholds(),
 ) -> DataStreamWriter:
     """Keep the hits of the three history rules current, across batches and out of time order.
 
     Each batch scores again, from the ledger, the accounts and days that it can affect. An alert is
     therefore raised at once instead of after the allowed delay, and withdrawn if a straggler
-    explains it. Keeping the history as streaming state would tie the busiest account to one task.
+    explains it. Only alerts that change are written.
     """
     reach = thresholds.lookback_days
+    short_reach = whole_days(max(thresholds.location_jump.within, thresholds.amount_probing.within))
 
     def store(batch: DataFrame, number: int) -> None:
         counted, days = ledger.admit(batch, number)
         affected = widened(days, after=reach) & ledger.counted.days()
         if not affected:
             return
-        recent = ledger.counted.read(widened(affected, before=reach))
+        # Beyond the reach of the other two rules only debits matter, as history for spikes.
+        is_near = is_among(F.col("txn_date"), widened(affected, before=short_reach))
+        recent = ledger.counted.read(widened(affected, before=reach)).where(is_near | is_debit())
         active = checkpointed(counted.select("account_id").distinct())
-        txns = recent.join(active, "account_id", "left_semi")
-        flags = dated(history_flags(txns, terminals, thresholds, account_window(recent)))
+        txns = checkpointed(recent.join(active, "account_id", "left_semi"))
+        flags = dated(history_flags(txns, terminals, thresholds))
         hits = one_row_per_hit(flags, (rule.name for rule in thresholds.rules))
-        hits = hits.where(is_among(F.col("txn_date"), affected))
-        alerts.rewrite(affected, lambda stored: exchange_rows(stored, active, hits, "account_id"))
+
+        def rescored(stored: DataFrame) -> DataFrame:
+            is_affected = is_among(F.col("txn_date"), affected)
+            return stored.where(~is_affected).unionByName(hits.where(is_affected))
+
+        alerts.revise(number, active, min(affected), rescored)
 
     return each_batch(deliveries, store)
 
 
 def watch_decline_bursts(
     deliveries: DataFrame,
+    declines: DayTable,
     bursts: DayTable,
     length: timedelta = timedelta(minutes=10),
     slide: timedelta = timedelta(minutes=5),
     min_declines: int = 3,
-    forget_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep the sliding windows in which an account had at least ``min_declines`` declines.
 
-    By default no decline is too late to count, so the state grows with the declines. With
-    ``forget_after`` it is bounded, and declines that far behind the newest are ignored.
+    Every distinct decline is stored in ``declines``, so none is too late to count. A batch counts
+    again just the windows that its own declines fall in.
     """
-    declines = thin_copies(deliveries.where(is_declined() & has("account_id")).select(*ATTEMPT))
-    declines = declines.select("txn_id", "account_id", to_event_time(F.col("txn_ts")).alias("at"))
-    if forget_after is not None:
-        declines = declines.withWatermark("at", interval_text(forget_after))
-    counts = (
-        declines.dropDuplicates()
-        .groupBy("account_id", F.window("at", interval_text(length), interval_text(slide)))
-        .agg(F.count("*").alias("declines"))
-        .where(F.col("declines") >= min_declines)
-        .select(
-            "account_id", from_event_time(F.col("window.start")).alias("window_start"), "declines"
+    cell = ["account_id", "window_start"]
+
+    def in_windows(attempts: DataFrame) -> DataFrame:
+        window = F.window("txn_ts", interval_text(length), interval_text(slide))
+        return attempts.select("account_id", window["start"].alias("window_start"))
+
+    def store(batch: DataFrame, _: int) -> None:
+        new = checkpointed(dated(batch.distinct()))
+        days = _append_new(declines, new, ATTEMPT)
+        nearby = declines.read(widened(days, whole_days(length), whole_days(length)))
+        counts = (
+            in_windows(nearby.join(new.select("account_id").distinct(), "account_id", "left_semi"))
+            .groupBy(*cell)
+            .agg(F.count("*").alias("declines"))
+            .where(F.col("declines") >= min_declines)
+            .join(in_windows(new).distinct(), cell, "left_semi")
+            .withColumn("txn_date", F.greatest(day_of("window_start"), day_literal(date.min)))
         )
-        .withColumn("txn_date", F.greatest(day_of("window_start"), day_literal(date.min)))
-    )
+        bursts.merge(checkpointed(counts), cell)
+
+    return each_batch(deliveries.where(is_declined() & has("account_id")).select(*ATTEMPT), store)
 
-    def store(changed: DataFrame, _: int) -> None:
-        bursts.merge(checkpointed(changed), ["account_id", "window_start"])
 
-    return each_batch(counts, store).outputMode("update")
+class ReviewTables:
+    """The deliveries and fraud verdicts seen so far, by day of arrival, and their ``matches``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        matched = schema(*CONFIRMED_FRAUD, day=DATE)
+        self.deliveries = DayTable(spark, f"{folder}/delivered", SEEN_DELIVERIES, "day", ["txn_id"])
+        self.verdicts = DayTable(spark, f"{folder}/verdicts", SEEN_VERDICTS, "day", ["txn_id"])
+        self.matches = DayTable(spark, f"{folder}/confirmed_fraud", matched, "day")
 
 
 def report_confirmed_fraud(
     deliveries: DataFrame,
     reviews: DataFrame,
-    path: str,
+    tables: ReviewTables,
     within: timedelta = timedelta(days=14),
-    disorder: timedelta = timedelta(hours=1),
-    spread: int = JOIN_SALTS,
 ) -> DataStreamWriter:
     """Append each fraud verdict with the deliveries of its transaction from the days before.
 
-    Each stream must be in order of arrival up to ``disorder``; either may run ahead of the other.
-    Watermarks then let Spark forget a delivery once no verdict can match it. They start at
-    1970, so anything dated earlier counts as late.
-
-    A streaming join cannot split a hot key by itself. The deliveries of a transaction are therefore
-    dealt over ``spread`` salts, and the far rarer fraud verdicts are copied to all of them.
+    Each side's new rows are matched with the other side's stored days within reach. So the streams
+    may come in any order, either may run ahead, and no time is too early or too late.
     """
-    delivered = (
-        thin_copies(deliveries.select("txn_id", "received_at", "account_id", "amount"))
-        .withColumn("salt", F.pmod(F.hash("received_at"), spread))
-        .withColumn("received", to_event_time(F.col("received_at")))
-        .withWatermark("received", interval_text(disorder))
-    )
-    confirmed = (
-        reviews.where("is_fraud")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-        .withColumn("reviewed", to_event_time(F.col("reviewed_at")))
-        .withWatermark("reviewed", interval_text(disorder))
-    )
-    # Days added to a zoned time can be an hour off, so this range only bounds the state, with a
-    # day to spare. The wall-clock times decide what matches.
-    horizon = F.col("received") + interval(within + timedelta(days=1))
-    return (
-        confirmed.join(delivered, ["txn_id", "salt"])
-        .where((F.col("reviewed") >= F.col("received")) & (F.col("reviewed") <= horizon))
-        .where(F.col("reviewed_at") - F.col("received_at") <= interval(within))
-        .select(*CONFIRMED_FRAUD.names, "reviewed")
-        .dropDuplicates(["review_id", "reviewed", "received_at"])
-        .drop("reviewed")
-        .writeStream.format("parquet")
-        .option("path", path)
-    )
+    reach = whole_days(within)
+    delivered = deliveries.withColumn("day", day_of("received_at")).select(*SEEN_DELIVERIES.names)
+    confirmed = reviews.where("is_fraud").withColumn("day", day_of("reviewed_at"))
+    wait = F.col("reviewed_at") - F.col("received_at")
+
+    def remember(table: DayTable, rows: DataFrame) -> tuple[DataFrame, set[date]]:
+        new = checkpointed(rows.select(*table.schema.names).distinct())
+        # Rows of a repeated batch are stored twice, but give no match twice.
+        table.append(new)
+        return new, distinct_days(new, "day")
+
+    def matched(verdicts: DataFrame, candidates: DataFrame) -> DataFrame:
+        pairs = verdicts.join(candidates.drop("day"), "txn_id")
+        return pairs.where(wait.between(interval(timedelta(0)), interval(within)))
+
+    def store(batch: DataFrame, _: int) -> None:
+        (arrived, arrival_days), (judged, review_days) = run_together(
+            tables.matches.spark,
+            lambda: remember(tables.deliveries, batch.where(has("received_at"))),
+            lambda: remember(tables.verdicts, batch.where(has("reviewed_at"))),
+        )
+        earlier = matched(judged, tables.deliveries.read(widened(review_days, before=reach)))
+        later = matched(tables.verdicts.read(widened(arrival_days, after=reach)), arrived)
+        found = checkpointed(earlier.unionByName(later).distinct())
+        _append_new(tables.matches, found, ["review_id", "received_at"])
+
+    return each_batch(delivered.unionByName(confirmed, allowMissingColumns=True), store)
+
+
+def _append_new(table: DayTable, rows: DataFrame, keys: list[str]) -> set[date]:
+    """Append those of some stored, distinct rows that their days lack, and return the days."""
+    if days := distinct_days(rows, table.day):
+        table.append(rows.join(table.read(days), keys, "left_anti"))
+    return days

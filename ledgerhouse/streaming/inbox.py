@@ -10,19 +10,26 @@ from pyspark.sql.types import StructType
 from ledgerhouse import files
 from ledgerhouse.scratch import scratch_scope
 
+MAX_BATCH_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which a source drops Parquet files of a declared schema."""
+    """A folder into which a source drops Parquet files of a declared schema.
+
+    A backlog is taken oldest file first, in micro-batches of about ``max_batch_bytes``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def stream(self) -> DataFrame:
         """The rows of the files, as they arrive."""
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        pace = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        return self.spark.readStream.schema(self.schema).options(**pace).parquet(self.path)
 
     def deliver(self, rows: DataFrame) -> None:
         """Drop rows into the folder."""

@@ -9,27 +9,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerhouse.functions.times import month_of
 from ledgerhouse.operators.history import scd2_merge
 from ledgerhouse.schemas import DATE, schema
-from ledgerhouse.sources.tables import BatchTable, DayTable
+from ledgerhouse.sources.tables import BatchTable
 from ledgerhouse.streaming.inbox import each_batch
+from ledgerhouse.streaming.live import LiveFacts, LiveTable
 from ledgerhouse.warehouse.dimensions import TIER_CHANGES, VERSIONS
-from ledgerhouse.warehouse.facts import FactTable
 
 # A version is stored under the month in which it ended; open ones under the last possible date.
 LIVE_VERSIONS = schema(*VERSIONS, end_month=DATE)
+VERSION_KEY = ("account_id", "valid_from")
 
 
-def load_facts(deliveries: DataFrame, facts: FactTable) -> DataStreamWriter:
+def load_facts(deliveries: DataFrame, facts: LiveFacts) -> DataStreamWriter:
     """Keep the latest delivery of every transaction in a fact table."""
-    return each_batch(deliveries, lambda batch, _: facts.upsert(batch))
+    return each_batch(deliveries, facts.upsert)
 
 
 def load_account_history(
-    changes: DataFrame, log: BatchTable, versions: DayTable
+    changes: DataFrame, log: BatchTable, versions: LiveTable
 ) -> DataStreamWriter:
     """Keep the versioned account dimension equal to that of all changes so far.
 
-    A change can only concern versions that are open or ended after it, so a batch rewrites just
-    the last few ``end_month``s and never the long tail of history.
+    A change can only concern versions that are open or ended after it, so a batch reads just the
+    last few ``end_month``s, and writes only the versions that it changes.
     """
 
     def store(batch: DataFrame, number: int) -> None:
@@ -41,6 +42,6 @@ def load_account_history(
             return rows.withColumn("end_month", F.coalesce(month_of("valid_to"), F.lit(date.max)))
 
         if first_month:
-            versions.rewrite([month for month in versions.days() if month >= first_month], merged)
+            versions.revise(number, logged.select("account_id").distinct(), first_month, merged)
 
     return each_batch(changes, store)

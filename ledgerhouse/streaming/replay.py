@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerhouse.operators.increments import incremental_extract
-from ledgerhouse.streaming.inbox import Inbox, drain
+from ledgerhouse.streaming.inbox import MAX_BATCH_BYTES, Inbox, drain
 
 
 class Replay:
-    """Feeds the rows of archives, unchanged and in order of arrival, through a job's inboxes."""
+    """Feeds the rows of archives, unchanged and in order of arrival, through a job's inboxes.
 
-    def __init__(self, folder: str, parts: int) -> None:
+    The files of one part are in no order. For a job that needs its rows ``in_order``, each part is
+    therefore one micro-batch, and the number of parts sets the pace.
+    """
+
+    def __init__(self, folder: str, parts: int, in_order: bool = False) -> None:
         self.folder = folder
         self.parts = parts
+        self._max_batch_bytes = None if in_order else MAX_BATCH_BYTES
         self._feeds: list[tuple[Inbox, list[DataFrame]]] = []
 
     def stream(self, archive: DataFrame, arrival: str = "received_at") -> DataFrame:
         """The stream on which `run` will deliver an archive."""
         path = f"{self.folder}/inbox-{len(self._feeds)}"
-        inbox = Inbox(archive.sparkSession, path, archive.schema)
+        inbox = Inbox(archive.sparkSession, path, archive.schema, self._max_batch_bytes)
         self._feeds.append((inbox, self.split(archive, arrival)))
         return inbox.stream()
 

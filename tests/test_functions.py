@@ -65,12 +65,11 @@ def test_time_arithmetic_is_exact_and_ignores_the_clock_change(spark):
     moments = [datetime(1900, 1, 1, 0, 0, 0, 1), datetime(2024, 3, 10, 2, 45), datetime.max]
     at = F.col("at")
     result = frame(spark, [(moment,) for moment in moments], "at timestamp_ntz").select(
-        times.epoch_micros(at), times.from_event_time(times.to_event_time(at)), times.hour_of("at")
+        times.epoch_micros(at), times.hour_of("at")
     )
     assert rows_of(result) == [
         (
             (m - times.EPOCH) // timedelta(microseconds=1),
-            m,
             m.replace(minute=0, second=0, microsecond=0),
         )
         for m in moments

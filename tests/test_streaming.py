@@ -1,6 +1,5 @@
 """Streaming results do not depend on the order of rows, the cuts between batches, or a restart."""
 
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,10 +7,20 @@ import pytest
 from ledgerhouse.plans import streams, streams_sql
 from ledgerhouse.schemas import BANK_TXNS, TERMINALS, TXN_REVIEWS
 from ledgerhouse.sources.tables import DayTable
-from ledgerhouse.streaming import activity, alerts, replay
+from ledgerhouse.streaming import activity, alerts, loads, replay
 from ledgerhouse.streaming.inbox import Inbox, drain
 from ledgerhouse.streaming.ledger import OnTimeLedger
-from tests.support import assert_matches_sql, at, delivery, frame, rows_of
+from ledgerhouse.streaming.live import LiveFacts, LiveTable
+from ledgerhouse.warehouse.facts import FactTable
+from tests.support import (
+    assert_matches_sql,
+    at,
+    data_files,
+    delivery,
+    frame,
+    rows_of,
+    stopped_while_writing,
+)
 
 IN_ANY_ORDER = [
     "stream_load_fact",
@@ -55,13 +64,18 @@ def inbox(spark, tmp_path):
     return Inbox(spark, f"{tmp_path}/inbox", BANK_TXNS)
 
 
+@pytest.fixture
+def sessions(spark, tmp_path):
+    stored = DayTable(spark, f"{tmp_path}/sessions", activity.SESSIONS)
+    return LiveTable(stored, activity.SESSION_KEY, fold_every=1)
+
+
 def send(inbox, job, *deliveries):
     inbox.deliver(frame(inbox.spark, deliveries, BANK_TXNS))
     drain(job, f"{inbox.path}-checkpoint")
 
 
-def test_a_straggler_joins_two_sessions_across_midnight(spark, inbox, tmp_path):
-    sessions = DayTable(spark, f"{tmp_path}/sessions", activity.SESSIONS)
+def test_a_straggler_joins_two_sessions_across_midnight(spark, inbox, sessions, tmp_path):
     ledger = OnTimeLedger(spark, str(tmp_path))
     job = activity.track_sessions(inbox.stream(), ledger, sessions)
     send(inbox, job, delivery(1, "2024-01-01 23:40"), delivery(2, "2024-01-02 00:40"))
@@ -78,7 +92,7 @@ def test_a_straggler_joins_two_sessions_across_midnight(spark, inbox, tmp_path):
 
 
 def test_an_alert_is_raised_at_once_and_moves_when_a_straggler_arrives(spark, inbox, tmp_path):
-    raised = DayTable(spark, f"{tmp_path}/alerts", alerts.RULE_ALERTS)
+    raised = LiveTable(DayTable(spark, f"{tmp_path}/alerts", alerts.RULE_ALERTS), alerts.ALERT_KEY)
     terminals = frame(spark, [(1, "A"), (2, "B")], TERMINALS)
     job = alerts.alert_on_history(
         inbox.stream(), terminals, OnTimeLedger(spark, str(tmp_path)), raised
@@ -96,32 +110,57 @@ def test_an_alert_is_raised_at_once_and_moves_when_a_straggler_arrives(spark, in
     assert rows_of(raised.read(), "txn_id") == [(3,), (9,)]
 
 
-@pytest.mark.parametrize(("forget_after", "windows"), [(None, 2), (timedelta(days=1), 0)])
-def test_a_very_late_decline_counts_unless_state_is_bounded(
-    spark, inbox, tmp_path, forget_after, windows
-):
+def test_a_very_late_decline_still_counts(spark, inbox, tmp_path):
+    declines = DayTable(spark, f"{tmp_path}/declines", alerts.DECLINES)
     bursts = DayTable(spark, f"{tmp_path}/bursts", alerts.BURSTS)
-    job = alerts.watch_decline_bursts(inbox.stream(), bursts, forget_after=forget_after)
-    early = [delivery(n, "2024-01-01", status="DECLINED") for n in range(3)]
+    job = alerts.watch_decline_bursts(inbox.stream(), declines, bursts)
+    early = [delivery(n, "1969-12-31", status="DECLINED") for n in range(3)]
     send(inbox, job, *early[:2], delivery(9, "2024-02-01", status="DECLINED"))
-    send(inbox, job, early[2])
-    assert bursts.read().count() == windows
+    send(inbox, job, *early[1:])
+    assert rows_of(bursts.read(), "window_start", "declines") == [
+        (at("1969-12-30 23:55"), 3),
+        (at("1969-12-31"), 3),
+    ]
 
 
-def test_the_review_join_forgets_deliveries_that_no_verdict_can_match(spark, inbox, tmp_path):
+def test_the_review_join_keeps_no_state_and_matches_any_date_in_any_order(spark, inbox, tmp_path):
     reviews = Inbox(spark, f"{tmp_path}/reviews", TXN_REVIEWS)
-    inbox.deliver(
-        frame(
-            spark,
-            [*(delivery(n, "2024-01-01") for n in range(50)), delivery(50, "2024-03-01")],
-            BANK_TXNS,
-        )
-    )
-    reviews.deliver(frame(spark, [(1, 50, at("2024-03-02"), True)], TXN_REVIEWS))
-    job = alerts.report_confirmed_fraud(inbox.stream(), reviews.stream(), f"{tmp_path}/matches")
-    query = job.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint")
+    tables = alerts.ReviewTables(spark, str(tmp_path))
+    job = alerts.report_confirmed_fraud(inbox.stream(), reviews.stream(), tables)
+    reviews.deliver(frame(spark, [(1, 10, at("2024-03-02"), True)], TXN_REVIEWS))
+    send(inbox, job, delivery(20, "1969-12-17"), delivery(30, "2024-06-01"))
+
+    reviews.deliver(frame(spark, [(2, 20, at("1969-12-31"), True)], TXN_REVIEWS))
+    inbox.deliver(frame(spark, [delivery(10, "2024-03-01")] * 2, BANK_TXNS))
+    query = job.start()
     query.awaitTermination()
-    # Left are the one match, and in the join the recent delivery and the verdict's salted copies.
-    state_rows = sorted(state.numRowsTotal for state in query.lastProgress.stateOperators)
-    assert state_rows == [1, 1 + alerts.JOIN_SALTS]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/matches"), "txn_id") == [(50,)]
+    assert query.lastProgress.stateOperators == []
+    assert rows_of(tables.matches.read(), "review_id", "txn_id") == [(1, 10), (2, 20)]
+
+
+def test_a_backlog_drains_in_several_batches_and_survives_a_stop_while_folding(spark, tmp_path):
+    inbox = Inbox(spark, f"{tmp_path}/inbox", BANK_TXNS, max_batch_bytes=1)
+    facts = LiveFacts(FactTable(spark, f"{tmp_path}/facts"), fold_every=2)
+    for day in range(1, 6):
+        rows = [delivery(n, f"2024-01-0{day}") for n in (0, day)]
+        inbox.deliver(frame(spark, rows, BANK_TXNS).coalesce(1))
+    job = loads.load_facts(inbox.stream(), facts)
+    with stopped_while_writing("facts"):
+        drain(job, f"{tmp_path}/checkpoint")
+    drain(job, f"{tmp_path}/checkpoint")
+
+    assert facts.journal.batches() == list(range(5))
+    found = [(txn_id, day.day) for txn_id, day in rows_of(facts.read(), "txn_id", "txn_date")]
+    assert found == [(0, 5), *((n, n) for n in range(1, 6))]
+
+
+def test_a_small_batch_writes_only_its_own_accounts_rows(spark, inbox, sessions, tmp_path):
+    job = activity.track_sessions(inbox.stream(), OnTimeLedger(spark, str(tmp_path)), sessions)
+    send(inbox, job, *(delivery(n, "2024-01-01 10:00", account_id=n) for n in range(200)))
+    sessions.fold()
+    stored = data_files(tmp_path / "sessions")
+
+    send(inbox, job, *(delivery(200 + n, "2024-01-01 10:20", account_id=n) for n in range(10)))
+    assert data_files(tmp_path / "sessions") == stored
+    assert sessions.journal.read(1).count() == 10
+    assert rows_of(sessions.read().groupBy("txns").count()) == [(1, 190), (2, 10)]
