@@ -1,15 +1,20 @@
 """Boundary cases worked out by hand, for conditions that random tables rarely meet exactly."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from ledgerhouse.plans import fraud, network, quality, relational
-from tests.support import at, delivery, rows_of, write_inputs
+from ledgerhouse.plans import balances, dimensions, fraud, network, quality, relational
+from tests.support import at, block, delivery, rows_of, write_inputs
 
 
-def block(account_id, start="2024-01-01", end=None):
-    return {"account_id": account_id, "blocked_from": at(start), "blocked_to": end and at(end)}
+def snapshots(*entries):
+    """Registry rows for (terminal, day of January, city) tuples."""
+    return [
+        {"terminal_id": terminal, "snapshot_date": date(2024, 1, day), "city": city}
+        for terminal, day, city in entries
+    ]
 
 
 def transfers(*moves):
@@ -78,3 +83,142 @@ def test_a_payment_must_exceed_the_exact_mean(spark, tmp_path):
     folder = write_inputs(tmp_path, bank_txns=feed, accounts=[{"account_id": n} for n in (1, 2, 3)])
     expected = [(Decimal(amount),) for amount in ("-0.01", "-0.01", "0.02", "0.02", "3")]
     assert rows_of(relational.subqueries(spark, folder), "amount") == expected
+
+
+def test_a_victim_is_defrauded_elsewhere_within_exactly_two_weeks_of_a_visit(spark, tmp_path):
+    frauds = {
+        1: ("2024-01-15", 2),
+        2: ("2024-01-02", None),
+        3: ("2024-01-15 00:00:00.000001", 2),
+        4: ("2024-01-01", 2),
+        5: ("2024-01-02", 1),
+    }
+    feed = [delivery(n, "2024-01-01", account_id=n % 10) for n in (*frauds, 11)]
+    for n, (time, terminal) in frauds.items():
+        feed.append(delivery(100 + n, time, account_id=n, terminal_id=terminal))
+    reviews = [
+        {"review_id": n, "txn_id": 100 + n, "reviewed_at": at("2024-02-01"), "is_fraud": True}
+        for n in frauds
+    ]
+    folder = write_inputs(tmp_path, bank_txns=feed, txn_reviews=reviews)
+    assert rows_of(fraud.compromised_terminals(spark, folder)) == [(1, 5, 2, 0.4)]
+
+
+def test_a_span_includes_its_start_and_not_the_same_instant(spark, tmp_path):
+    feed = [
+        delivery(1, "2024-01-01 10:00", "5", status="DECLINED"),
+        delivery(2, "2024-01-02 09:00", None, terminal_id=None),
+        delivery(3, "2024-01-02 10:00", "7", terminal_id=2),
+        delivery(4, "2024-01-02 10:00", "9", terminal_id=2),
+        delivery(5, "2024-01-02 10:00:00.000001"),
+    ]
+    assert rows_of(fraud.velocity_features(spark, write_inputs(tmp_path, bank_txns=feed))) == [
+        (1, 1, 0, 0, 0, 0, 0, 0, True),
+        (2, 1, 0, 1, 1, 5, 1, 1, None),
+        (3, 1, 1, 2, 2, 5, 1, 1, True),
+        (4, 1, 1, 2, 2, 5, 1, 1, True),
+        (5, 1, 2, 3, 4, 16, 0, 1, False),
+    ]
+
+
+def test_cases_and_summaries_count_a_transaction_with_two_hits_once(spark, tmp_path):
+    feed = [
+        delivery(1, "2024-01-30 10:00", "1"),
+        delivery(2, "2024-01-30 11:00", "20", terminal_id=2),
+        delivery(3, "2024-01-31 11:00", "300"),
+        delivery(4, "2024-02-01 11:00:00.000001", None),
+    ]
+    terminals = [{"terminal_id": 1, "city": "A"}, {"terminal_id": 2, "city": "B"}]
+    folder = write_inputs(tmp_path, bank_txns=feed, terminals=terminals, blocklist=[block(1)])
+    times = [row["txn_ts"] for row in feed]
+    assert rows_of(fraud.fraud_cases(spark, folder)) == [
+        (1, 1, times[0], times[2], 3, 321, "invalid_account,location_jump"),
+        (1, 4, times[3], times[3], 1, 0, "invalid_account"),
+    ]
+    assert rows_of(fraud.fraud_summary(spark, folder)) == [
+        (date(2024, 1, 1), None, "all", 3, 1, 321),
+        (date(2024, 1, 1), None, "invalid_account", 3, 1, 321),
+        (date(2024, 1, 1), None, "location_jump", 1, 1, 20),
+        (date(2024, 2, 1), None, "all", 1, 1, 0),
+        (date(2024, 2, 1), None, "invalid_account", 1, 1, 0),
+    ]
+
+
+def test_a_terminal_stands_where_its_latest_snapshot_so_far_puts_it(spark, tmp_path):
+    visits = [("07 23:00", 1), ("07 23:30", 2), ("07 23:45", 3), ("08 00:00", 2), ("08 01:00", 1)]
+    feed = [delivery(n, f"2024-01-{t}", terminal_id=place) for n, (t, place) in enumerate(visits)]
+    registry = snapshots((1, 1, "A"), (2, 1, " A "), (2, 8, "B"), (3, 8, "C"))
+    folder = write_inputs(tmp_path, bank_txns=feed, terminal_snapshots=registry)
+    found = fraud.location_jump_as_of(spark, folder)
+    assert rows_of(found, "txn_id", "city", "prev_txn_id", "prev_city", "gap_micros") == [
+        (3, "B", 1, "A", 1_800_000_000),
+        (4, "A", 3, "B", 3_600_000_000),
+    ]
+
+
+def test_idle_days_count_in_statements_and_a_balance_of_zero_ends_an_overdraft(spark, tmp_path):
+    feed = [
+        delivery(1, "2024-01-30", "41"),
+        delivery(2, "2024-03-02", "31", txn_type="DEPOSIT"),
+        delivery(3, "2024-03-31 23:59", "62"),
+        delivery(4, "2024-03-15", "500", status="DECLINED"),
+    ]
+    accounts = [{"account_id": 1, "opening_balance": Decimal(10)}]
+    folder = write_inputs(tmp_path, bank_txns=feed, accounts=accounts)
+    assert rows_of(balances.monthly_statement(spark, folder)) == [
+        (1, date(2024, 1, 1), 10, 0, 41, -31, -31, pytest.approx((29 * 10 - 2 * 31) / 31)),
+        (1, date(2024, 2, 1), -31, 0, 0, -31, -31, -31),
+        (1, date(2024, 3, 1), -31, 31, 62, -62, -62, -3),
+    ]
+    assert rows_of(balances.overdraft_spells(spark, folder)) == [
+        (1, date(2024, 1, 30), date(2024, 3, 1), 32, -31, False),
+        (1, date(2024, 3, 31), date(2024, 3, 31), 1, -62, True),
+    ]
+
+
+def test_a_missed_snapshot_ends_a_version_even_if_the_terminal_returns(spark, tmp_path):
+    registry = snapshots((1, 1, "A"), (1, 15, "A"), (2, 1, None), (2, 8, None), (2, 15, " "))
+    folder = write_inputs(tmp_path, terminal_snapshots=registry + registry)
+    found = dimensions.scd2_from_snapshots(spark, folder)
+    assert rows_of(found, "terminal_id", "valid_from", "valid_to", "is_current", "city") == [
+        (1, date(2024, 1, 1), date(2024, 1, 8), False, "A"),
+        (1, date(2024, 1, 15), None, True, "A"),
+        (2, date(2024, 1, 1), date(2024, 1, 15), False, None),
+        (2, date(2024, 1, 15), None, True, " "),
+    ]
+
+
+def test_periods_that_touch_or_nest_merge_and_empty_ones_bridge_nothing(spark, tmp_path):
+    days = [(1, 4), (2, 3), (2, 3), (4, 5), (5, 5), (7, 5), (6, None), (8, 9)]
+    orders = [block(1, f"2024-01-0{start}", end and f"2024-01-0{end}") for start, end in days]
+    found = dimensions.merge_block_periods(spark, write_inputs(tmp_path, blocklist=orders))
+    assert rows_of(found) == [
+        (1, at("2024-01-01"), at("2024-01-05"), 4),
+        (1, at("2024-01-06"), None, 2),
+    ]
+
+
+def test_a_change_at_midnight_counts_for_the_month_that_starts_then(spark, tmp_path):
+    log = [("2024-02-01", "U", 1), ("2024-02-01", "U", 2), ("2024-02-09", "U", None)]
+    changes = [
+        {"account_id": 1, "changed_at": at(time), "seq": seq, "op": op, "tier": tier}
+        for seq, (time, op, tier) in enumerate([*log, ("2024-03-01 00:00:01", "D", 0)])
+    ]
+    found = dimensions.tier_migration(spark, write_inputs(tmp_path, account_changes=changes))
+    assert [(month.month, *rest) for month, *rest in rows_of(found)] == [
+        (1, "absent", "2", 1),
+        (2, "2", "unset", 1),
+        (3, "unset", "absent", 1),
+    ]
+
+
+def test_a_day_is_compared_with_the_calendar_day_before_as_set_and_as_bag(spark, tmp_path):
+    bags = {1: [1, 1, 1, 2, 2], 2: [1, 1, 3, 3, None], 4: [1]}
+    visits = [(day, account) for day in bags for account in bags[day]]
+    feed = [delivery(n, f"2024-01-0{day}", account_id=a) for n, (day, a) in enumerate(visits)]
+    found = relational.set_operations(spark, write_inputs(tmp_path, bank_txns=feed))
+    assert [(day.day, *rest) for day, *rest in rows_of(found)] == [
+        (1, 2, 0, 2, 5, 0, 5),
+        (2, 3, 1, 1, 9, 2, 2),
+        (4, 1, 0, 1, 1, 0, 1),
+    ]
