@@ -10,8 +10,11 @@ from ledgerhouse.fraud.rules import AmountProbing, LocationJump, SpendSpike, Thr
 from ledgerhouse.plans import fraud
 from ledgerhouse.plans.catalog import QUERIES, stores_tables
 from ledgerhouse.session import build_session
+from ledgerhouse.sources import compaction
 from ledgerhouse.sources.inputs import Inputs
+from ledgerhouse.sources.tables import DayTable
 from ledgerhouse.warehouse import etl, marts, star
+from ledgerhouse.warehouse.erasure import erase_expired_accounts
 from ledgerhouse.warehouse.extract_load import run_nightly
 
 
@@ -27,11 +30,24 @@ def load(args: Namespace) -> None:
     inputs = _inputs(args)
     warehouse = star.Warehouse(inputs.spark, args.warehouse)
     batch = warehouse.next_batch(args.until)
-    counts = etl.run_etl(etl.Sources.from_inputs(inputs), warehouse, batch)
-    marts.refresh_marts(warehouse, args.first_day, _thresholds(args))
+    sources, rules = etl.Sources.from_inputs(inputs), _thresholds(args)
+    counts = marts.load_and_refresh(sources, warehouse, batch, args.first_day, thresholds=rules)
     counts.show(truncate=False)
 
 
+def erase(args: Namespace) -> None:
+    """Erase the personal data of accounts that have expired and are not blocked."""
+    erase_expired_accounts(star.Warehouse(build_session(), args.warehouse), args.cut_off)
+
+
+def compact(args: Namespace) -> None:
+    """Merge the small files of a Parquet table that is stored by day."""
+    spark = build_session()
+    columns = spark.read.parquet(args.table, mergeSchema=True).schema
+    days = compaction.compact(DayTable(spark, args.table, columns, args.day), args.target_bytes)
+    print(f"compacted {len(days)} days")
+
+
 def report(args: Namespace) -> None:
     """Store the fraud report for some days or for all, straight from the inputs."""
     flags = fraud.fraud_report(
@@ -97,6 +113,13 @@ def _parser() -> ArgumentParser:
     option = command(load, job)
     option("--until", type=moment, required=True, help="take what was received up to this time")
     option("--first-day", type=day, required=True, help="the day of the opening balances")
+    option = command(erase)
+    option("--warehouse", required=True, help="folder with the stored tables")
+    option("--cut-off", type=moment, required=True, help="take accounts expired by this time")
+    option = command(compact)
+    option("table", help="folder of the table")
+    option("--day", default="txn_date", help="the date column that it is stored by")
+    option("--target-bytes", type=int, default=compaction.TARGET_BYTES, help="size of a full file")
     option = command(report, job)
     option("--days", type=day, nargs="+", help="the days to report; all by default")
     option = command(nightly, job)

@@ -18,11 +18,13 @@ from ledgerhouse.plans import (
     quality,
     relational,
     streams,
+    upkeep,
     windows,
 )
 
 MODULES = (
     loading,
+    upkeep,
     quality,
     dimensions,
     balances,

@@ -86,6 +86,23 @@ SPEND_SPIKE = f"WITH t AS ({TXNS}) {SPIKES}"
 
 FRAUD_REPORT = f"WITH t AS ({TXNS}) {REPORT_ROWS}"
 
+# The report per client, given the relation ``holders`` of accounts and their clients.
+FRAUD_PER_HOLDER = f"""
+WITH flags AS (
+    SELECT * EXCLUDE client_name, row_number() OVER (PARTITION BY txn_id) = 1 AS is_first
+    FROM ({FRAUD_REPORT})
+)
+SELECT client_id, client_name,
+       array_to_string(list_sort(list(DISTINCT account_id)), ',') AS account_ids,
+       count(DISTINCT account_id) FILTER (is_first) AS flagged_accounts,
+       count(DISTINCT txn_id) AS txns,
+       coalesce(sum(amount) FILTER (is_first), 0)::DECIMAL(28,2) AS amount,
+       string_agg(DISTINCT rule, ',' ORDER BY rule) AS rules,
+       min(txn_ts) AS first_at, max(txn_ts) AS last_at
+FROM holders FULL JOIN flags USING (account_id)
+GROUP BY ALL
+"""
+
 FRAUD_REPORT_REFRESH = f"""
 WITH earlier AS (WITH t AS ({TXNS_LAST_NIGHT}) {REPORT_ROWS}), later AS ({FRAUD_REPORT})
 SELECT txn_id, rule, outcome, txn_date, account_id, amount FROM (

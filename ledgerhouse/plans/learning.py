@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.fraud.evaluation import verdicts
+from ledgerhouse.fraud.report import FraudScreen
 from ledgerhouse.functions.times import instant
 from ledgerhouse.functions.txns import has, moves_money
 from ledgerhouse.models import anomaly, classifier, clients, clusters, forecast
 from ledgerhouse.models.traits import transaction_traits
 from ledgerhouse.operators.dedup import latest_deliveries
+from ledgerhouse.parallel import run_together
 from ledgerhouse.plans.defaults import FIRST_DAY, MARCH_LOAD
 from ledgerhouse.scratch import checkpointed, scratch_dir
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.warehouse.facts import dated
+from ledgerhouse.warehouse.people import ClientTables
 
 
 def fraud_classifier(
@@ -61,3 +64,16 @@ def withdrawal_forecast(
 def client_matching(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each account with the person who holds it: their id, usual name and number of accounts."""
     return clients.match_clients(Inputs(spark, input_dir).accounts)
+
+
+def client_fraud_report(
+    spark: SparkSession, input_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store the client dimension, and report the flagged transactions of each person."""
+    inputs = Inputs(spark, input_dir)
+    matched, flags = run_together(
+        spark,
+        lambda: clients.match_clients(inputs.accounts),
+        lambda: FraudScreen.from_inputs(inputs).report_from_feed(inputs.bank_txns),
+    )
+    return ClientTables(spark, work_dir or scratch_dir(spark)).rebuild(matched, flags)

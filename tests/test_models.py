@@ -1,13 +1,19 @@
 """The learned jobs reach their accuracy on held-out data, and learn nothing from the future."""
 
+from math import log
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerhouse.models.anomaly import anomaly_scores
 from ledgerhouse.models.clients import match_clients
 from ledgerhouse.models.clusters import FEATURES, peer_groups
+from ledgerhouse.models.traits import TRAITS
 from ledgerhouse.plans import learning
+from ledgerhouse.plans.fraud_sql import FRAUD_PER_HOLDER
 from ledgerhouse.plans.shared_sql import TXNS, VERDICTS
+from ledgerhouse.warehouse.people import ClientTables
 from tests.support import TABLES, assert_matches_sql, at, frame, rows_of, run_sql, write_inputs
 
 WITHDRAWALS = f"""
@@ -57,6 +63,17 @@ def test_anomaly_scores_find_fraud_without_labels(spark, small_dir):
     assert area_under_roc(small_dir, learning.anomaly_scores(spark, small_dir)) > 0.87
 
 
+def test_every_type_keeps_its_whole_histogram_however_many_there_are(spark):
+    def count(kind, size):
+        return 1 + (kind + size) % 3 * (kind % 5)
+
+    cells = [(k, size) for k in range(30) for size in range(12) for _ in range(count(k, size))]
+    rows = [{"txn_id": n, "txn_type": kind, "size": size} for n, (kind, size) in enumerate(cells)]
+    traits = frame(spark, rows, ", ".join(f"{n} long" for n in ("txn_id", "account_id", *TRAITS)))
+    scores = [score for _, score in rows_of(anomaly_scores(traits), "txn_id", "score")]
+    assert scores == pytest.approx([log((1 + k % 5 * 2) / count(k, size)) for k, size in cells])
+
+
 def test_every_transaction_gets_a_finite_anomaly_score(spark, awkward_dir, slicing):
     scored = learning.anomaly_scores(spark, awkward_dir).where("score BETWEEN 0 AND 1000")
     assert_matches_sql(
@@ -153,6 +170,20 @@ def test_clients_are_matched_by_name_together_with_a_number(spark):
         (14, "Orlov Oleg", "0888", "5553", 14),
         (15, "Orlov Oleg", None, "5553", 15),
         (16, None, None, None, 16),
+        # A semicolon is punctuation like any other, and what follows it counts.
+        (17, "Ivanov; Ivan", "0901", None, 17),
+        (18, "Ivanov Ivan", "0901", None, 17),
+        (19, "Mr Ivan Ilyich Ivanov", "0901", None, 17),
+        (20, "Ivanov Oleg Ilyich", "0901", None, 20),
+        (21, "Ivanov", "0901", None, 21),
+        (22, "Smith; John", "0902", "5554", 22),
+        (23, "Smith; Mary", None, "5554", 23),
+        # On a household's phone one letter tells two people apart.
+        (24, "Brown Mark", "0903", "5555", 24),
+        (25, "Brown Mary", None, "5555", 25),
+        (26, "Brown Amy", None, "5555", 26),
+        (27, "Brown May", None, "5555", 27),
+        (28, "mary BROWN", None, "5555", 25),
     ]
     columns = "account_id long, client_name string, document_no string, phone string"
     clients = match_clients(frame(spark, accounts, columns))
@@ -176,3 +207,12 @@ def test_matched_clients_never_hold_two_documents_and_exact_twins_are_found(spar
     """
     counts = run_sql(small_dir, sql, result=learning.client_matching(spark, small_dir))
     assert counts.to_pylist() == [{"mixed": 0, "missed": 0, "lost": 0}]
+
+
+def test_a_flagged_transaction_counts_once_for_its_holder(spark, awkward_dir, tiny_dir, tmp_path):
+    stored = ClientTables(spark, str(tmp_path))
+    for folder in (tiny_dir, awkward_dir):
+        report = learning.client_fraud_report(spark, folder, str(tmp_path))
+        holders = stored.holders.latest().join(stored.dim_client.latest(), "client_id", "full")
+        assert_matches_sql(report, folder, FRAUD_PER_HOLDER, holders=holders)
+        assert_matches_sql(holders.select("account_id"), folder, "SELECT account_id FROM accounts")
