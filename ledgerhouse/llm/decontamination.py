@@ -1,11 +1,12 @@
 """Finding benchmark passages in documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 A span of t words holds t - k + 1 grams of k words. The one with the least hash depends on the
-span alone, so it is a fingerprint of every text that holds the span: none can be missed. Each
-fingerprint carries the t - k words on either side of it. Those of documents and items are joined,
-and each hit is extended word by word through that context, so no hash collision counts and no
-text is shuffled. A bitmap of bounded size keeps nearly all other fingerprints out of the join.
-The benchmark itself is never collected and may be of any size.
+span alone, so it is a fingerprint of every text that holds the span: none can be missed. The
+fingerprints of documents and items are joined. Each hit is then extended, through the t - k words
+that it carries on either side, to the spans around it, and these are matched word for word with
+the items' own. So no hash collision counts, no text is shuffled, and a stock phrase pairs no
+document with items that share nothing more. A bitmap of bounded size keeps nearly all other
+fingerprints out of the join. The benchmark itself is never collected and may be of any size.
 
 Null and empty texts have no words and match nothing. Rows with a null or shared ``doc_id`` are
 told apart by their texts, and repeated rows get equal results. Items that share an id count as
@@ -19,24 +20,22 @@ from itertools import chain
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.arrays import hash_grams, hash_words
 from ledgerhouse.llm.texts import keyed_rows, keyed_texts, map_texts, plain_words
+from ledgerhouse.operators.joins import lookup, named_in
 from ledgerhouse.scratch import checkpointed
 
 WINDOW_WORDS = 10
 BITS_PER_FINGERPRINT = 4096
 MAX_BITMAP_BITS = 1 << 28
 
-# ``before`` runs backwards from the gram. Places that agree in all else share one entry.
+# ``starts`` are all places in the text at which the fingerprint stands in this ``context``.
 FINGERPRINTS = """
     n_words long,
-    fingerprints array<struct<
-        span: int, hash: long, gram: array<string>, before: array<string>, after: array<string>,
-        positions: array<int>
-    >>
+    fingerprints array<struct<span: int, hash: long, context: array<string>, starts: array<int>>>
 """
 
 
@@ -84,8 +83,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
             yield from _fingerprints([words], [min(len(words), window)] if words else [])
 
     items = map_texts(benchmark.select("item_id", "text"), fingerprint_items, FINGERPRINTS)
-    items = items.select("item_id", F.inline("fingerprints")).drop("positions").distinct()
-    items = checkpointed(items.withColumnsRenamed({"before": "leads", "after": "follows"}))
+    items = checkpointed(items.select("item_id", F.inline("fingerprints")).drop("starts"))
     count, spans = items.agg(F.count("*"), F.collect_set("span")).first()
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items, count))
 
@@ -93,23 +91,20 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
         return _fingerprints([plain_words(text) for text in texts], spans, bitmap.value)
 
     scanned = checkpointed(map_texts(keyed_texts(docs), fingerprint_docs, FINGERPRINTS))
-    first, last = F.col("first"), F.col("last")
-    reached = F.transform("positions", lambda at: F.sequence(at + first, at + last))
-    hits = (
-        scanned.select("key", F.inline("fingerprints"))
-        .join(items, ["span", "hash", "gram"])
-        .withColumn("first", -_common_start("before", "leads"))
-        .withColumn("last", F.size("gram") - 1 + _common_start("after", "follows"))
-        .where(last - first + 1 >= F.col("span"))
-        .select("key", "item_id", F.flatten(reached).alias("words"))
-    )
-    return scanned.drop("fingerprints"), hits
+    shared = named_in(scanned.select("key", F.inline("fingerprints")), items, "span", "hash")
+    passages = _extended(items).select("item_id", "passage").distinct()
+    first, last = F.col("offset"), F.col("offset") + F.col("span") - 1
+    words = F.flatten(F.transform("starts", lambda at: F.sequence(at + first, at + last)))
+    hits = lookup(_extended(shared), passages, "passage", "inner")
+    return scanned.drop("fingerprints"), hits.select("key", "item_id", words.alias("words"))
 
 
-def _common_start(one: str, other: str) -> Column:
-    """For how many words two lists agree."""
-    same = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """One row per ``passage`` of ``span`` words in a fingerprint's context, at ``offset``."""
+    context, span = F.col("context"), F.col("span")
+    firsts = F.sequence(F.lit(1), F.size(context) - span + 1)
+    passages = F.transform(firsts, lambda first: F.array_join(F.slice(context, first, span), " "))
+    return fingerprints.select("*", F.posexplode(passages).alias("offset", "passage"))
 
 
 def _bitmap(items: DataFrame, count: int) -> np.ndarray:
@@ -135,8 +130,7 @@ def _fingerprints(
     found: list[dict[tuple, list[int]]] = [defaultdict(list) for _ in texts]
     for span in spans:
         reach = span // 2
-        length = span - reach
-        grams = hash_grams(hashes, length)
+        grams = hash_grams(hashes, span - reach)
         places = winnow(grams, reach + 1)
         if bitmap is not None:
             chosen = grams[places]
@@ -144,10 +138,9 @@ def _fingerprints(
         owners = np.searchsorted(bounds, places, "right") - 1
         starts = places - bounds[owners]
         for owner, start, value in zip(owners.tolist(), starts.tolist(), grams[places].tolist()):
-            words, end = texts[owner], start + length
-            if end <= len(words):
-                before, after = words[max(start - reach, 0) : start], words[end : end + reach]
-                context = map(tuple, (words[start:end], reversed(before), after))
-                found[owner][span, value, *context].append(start)
+            first = max(start - reach, 0)
+            context = tuple(texts[owner][first : start + span])
+            if len(context) >= span:
+                found[owner][span, value, context].append(first)
     for words, entries in zip(texts, found):
-        yield len(words), [(*entry, positions) for entry, positions in entries.items()]
+        yield len(words), [(*entry, firsts) for entry, firsts in entries.items()]
