@@ -72,13 +72,12 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Store the result of `assign_shards` in a new folder, as ``shard=S/part=P`` in slot order.
+    """Store the result of `assign_shards` in a new folder, as ``shard=S/shard_part=P``.
 
-    Each part is one file of ``rows_per_file`` consecutive slots, so many tasks write one shard.
-    A column of the rows that is itself called ``part`` is refused rather than lost.
+    Each part is one file of ``rows_per_file`` consecutive slots in order, so many tasks write one
+    shard. A ``shard_part`` column from an earlier layout is replaced.
     """
-    if "part" in map(str.lower, assigned.columns):
-        raise ValueError("rename the column 'part', which names the files of a shard")
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(path)
+    layout = "shard", "shard_part"
+    parts = assigned.withColumn("shard_part", F.floor(F.col("slot") / rows_per_file))
+    ordered = parts.repartition(*layout).sortWithinPartitions(*layout, "slot")
+    ordered.write.partitionBy(*layout).parquet(path)
