@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.times import instant
@@ -18,11 +18,13 @@ def incremental_extract(
     The column must record arrival rather than business time, or late rows are missed. Both bounds
     are pushed down to the scan.
     """
-    if after is not None:
-        df = df.where(F.col(column) > instant(after))
-    if until is not None:
-        df = df.where(F.col(column) <= instant(until))
-    return df
+    return df.where(arrived_within(column, after, until))
+
+
+def arrived_within(column: str, after: datetime | None, until: datetime | None) -> Column:
+    """The condition of `incremental_extract`."""
+    is_new = F.lit(True) if after is None else F.col(column) > instant(after)
+    return is_new if until is None else is_new & (F.col(column) <= instant(until))
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """A few figures from the driver as a frame, without starting Python on any executor."""
+    """A few known figures as a frame, without starting Python on any executor."""
     text = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
     parsed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
