@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators.joins import lookup
 from ledgerhouse.operators.measures import Lag, LastSeen, Lead, NextSeen, RunningSum, Total
 from ledgerhouse.operators.windows import SlicedWindow
+from ledgerhouse.scratch import checkpointed
+
+# Only the plan depends on this, never the result.
+MAX_GATHERED_ROWS = 100_000
 
 
 def top_k_per_group(
@@ -24,11 +29,21 @@ def top_k_per_group(
 def page(df: DataFrame, order: Sequence[Column], number: int, size: int) -> DataFrame:
     """One page, counted from 1, of a totally ordered list, with each row's ``place`` in the list.
 
-    The list is never sorted whole: only the rows up to the page's end are gathered and numbered.
+    For an early page the list is not sorted whole: only the rows up to the page's end are gathered.
+    For a deep one it is sorted in ranges, whose sizes tell each range where its places begin.
     """
-    place = F.row_number().over(Window.orderBy(*order)).cast("long")
-    head = df.orderBy(*order).limit(number * size)
-    return head.select(place.alias("place"), "*").where(F.col("place") > (number - 1) * size)
+    first, last = (number - 1) * size + 1, number * size
+    if last <= MAX_GATHERED_ROWS:
+        rows = df.orderBy(*order).limit(last)
+        place = F.row_number().over(Window.orderBy(*order)).cast("long")
+    else:
+        marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        rows = checkpointed(df.orderBy(*order).withColumns(marks))
+        ranges = rows.groupBy("_range").agg(F.count("*").alias("n"), F.max("_serial").alias("end"))
+        shift = F.sum("n").over(Window.orderBy("_range")) - F.col("end")
+        rows = lookup(rows, ranges.select("_range", shift.alias("_shift")), "_range")
+        place = F.col("_serial") + F.col("_shift")
+    return rows.select(place.alias("place"), *df.columns).where(F.col("place").between(first, last))
 
 
 def rank_in_groups(

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerhouse.operators import ranking
 from ledgerhouse.operators.graph import connected_components, subtree_totals
 from ledgerhouse.operators.groups import apply_per_group
 from ledgerhouse.operators.ranking import page, rank_in_groups, top_k_per_group
 from ledgerhouse.operators.resample import resample
 from ledgerhouse.operators.statistics import exact_quantiles
-from tests.support import final_plan, frame, rows_of
+from tests.support import final_plan, frame, rows_of, settings
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
@@ -80,8 +81,11 @@ def test_top_rows_can_include_ties_and_are_cut_before_the_shuffle(spark):
     assert "2, Partial" in final_plan(top_k_per_group(rows, ["key"], [F.col("v")], 2))
 
 
-def test_pages_neither_overlap_nor_skip(spark):
-    pages = [rows_of(page(spark.range(7), [F.desc("id")], number, 3)) for number in (1, 2, 3, 4)]
+@pytest.mark.parametrize("gathered", [0, ranking.MAX_GATHERED_ROWS])
+def test_pages_neither_overlap_nor_skip(spark, monkeypatch, gathered):
+    monkeypatch.setattr(ranking, "MAX_GATHERED_ROWS", gathered)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pages = [rows_of(page(spark.range(7), [F.desc("id")], n, 3)) for n in (1, 2, 3, 4)]
     assert sum(pages, []) == [(place, 7 - place) for place in range(1, 8)]
 
 
