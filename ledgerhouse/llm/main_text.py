@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.arrays import hash_grams, hash_words
-from ledgerhouse.llm.html_blocks import ARTICLE, BLOCKS, MAIN, UNMARKED, split_blocks
+from ledgerhouse.llm.html_blocks import ARTICLE, BLOCKS, FORM, MAIN, UNMARKED, split_blocks
 from ledgerhouse.llm.suffix_array import count_pages, shared_runs
 from ledgerhouse.llm.texts import map_texts
 from ledgerhouse.scratch import checkpointed
@@ -31,6 +31,8 @@ HOST_NAME = r"^(?:[^/?#]*//)?([^/?#]*)"
 HOST = ("host", "host_pages")
 MAIN_TEXT = "page_id long, url string, text string, n_repeated_words long"
 PARTS_PER_TASK = 256
+# Some frameworks wrap the whole page in a form; a real form has fewer words of its own than this.
+WRAPPED_WORDS = 50
 
 
 @dataclass(frozen=True)
@@ -263,4 +265,6 @@ def _article_zone(blocks: list[_Block]) -> int:
     def own_words(zone: int) -> float:
         return sum(block.own_words for block in blocks if block.zone >= zone)
 
+    if not own_words(UNMARKED) and own_words(FORM) >= WRAPPED_WORDS:
+        return FORM
     return next(z for z in (ARTICLE, MAIN, UNMARKED) if 4 * own_words(z) >= own_words(UNMARKED))

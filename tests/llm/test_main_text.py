@@ -96,6 +96,8 @@ def test_odd_pages(spark):
         (1, None, None, ""),
         (2, "", "", ""),
         (3, "http://[broken", "<nav>only a menu</nav>", ""),
+        (10, "d.example", "<form>Your name</form>", ""),
+        (11, "d.example", f"<form><nav>menu</nav><div>{IMPRINT}", IMPRINT),
         (None, None, "plain\ttext", "plain text"),
         (None, "a.example", f"<p>{long_text}", long_text),
         *[(4, "http://b.example/", f"<div>{MENU}</div><div>{TAGLINE}", f"{MENU}\n{TAGLINE}")] * 4,
