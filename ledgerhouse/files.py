@@ -48,15 +48,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    # As one text, "{scheme:/a,scheme:/b}", a listing of any length takes a few calls to the JVM.
+    to_paths, to_text = _array_helpers(spark.sparkContext)
+    scheme, _, paths = to_text(to_paths(file_system.listStatus(location)))[1:-1].partition("/")
+    return sorted(path.rpartition("/")[2] for path in paths.split(f",{scheme}/") if path)
 
 
 def any_part(spark: SparkSession, folder: str) -> str | None:
     """The path of one of the data files that Spark wrote into a folder, if there are any."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return None
-    names = (child.getPath().getName() for child in file_system.listStatus(location))
+    names = child_names(spark, folder)
     return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
 
 
@@ -68,13 +68,11 @@ def part_sizes(spark: SparkSession, folder: str) -> list[int]:
 
 
 def listing_digest(spark: SparkSession, folder: str) -> str:
-    """A digest of the paths in a folder, in a few calls however many there are.
+    """A digest of the names in a folder.
 
     Spark names files afresh in every write, so it changes whenever the folder's rows do.
     """
-    file_system, location = _locate(spark, folder)
-    to_paths, to_text = _array_helpers(spark.sparkContext)
-    return sha256(to_text(to_paths(file_system.listStatus(location))).encode()).hexdigest()[:24]
+    return sha256("/".join(child_names(spark, folder)).encode()).hexdigest()[:24]
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
