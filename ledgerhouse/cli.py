@@ -44,8 +44,8 @@ def compact(args: Namespace) -> None:
     """Merge the small files of a Parquet table that is stored by day."""
     spark = build_session()
     columns = spark.read.parquet(args.table, mergeSchema=True).schema
-    days = compaction.compact(DayTable(spark, args.table, columns, args.day), args.target_bytes)
-    print(f"compacted {len(days)} days")
+    table = DayTable(spark, args.table, columns, args.day, args.sort_by)
+    print(f"compacted {len(compaction.compact(table, args.target_bytes))} days")
 
 
 def report(args: Namespace) -> None:
@@ -119,6 +119,7 @@ def _parser() -> ArgumentParser:
     option = command(compact)
     option("table", help="folder of the table")
     option("--day", default="txn_date", help="the date column that it is stored by")
+    option("--sort-by", nargs="+", default=(), help="columns to sort each new file by")
     option("--target-bytes", type=int, default=compaction.TARGET_BYTES, help="size of a full file")
     option = command(report, job)
     option("--days", type=day, nargs="+", help="the days to report; all by default")

@@ -32,7 +32,7 @@ def due_accounts(warehouse: Warehouse, cut_off: datetime) -> DataFrame:
 
 
 def erase_expired_accounts(warehouse: Warehouse, cut_off: datetime) -> None:
-    """Remove `due_accounts` from every table, older snapshots and staged copies included.
+    """Remove `due_accounts` from the star schema and the client tables, old copies included.
 
     Their transactions stay without an owner, so turnover stays whole. Only days and batches that
     name one are written again. The newest ``dim_account`` goes last, so a stopped erasure finds the
