@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerhouse import schemas
+
 SLICE_BYTES = 2 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -63,13 +65,15 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.Re
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each ``text`` with a ``key`` that tells rows apart even if ``key.doc_id`` does not."""
-    return docs.select(_key(), "text")
+    return docs.select(_key(docs), "text")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The ``key`` of `keyed_texts` beside the whole ``row``, whose names thus clash with none."""
-    return docs.select(_key(), F.struct("*").alias("row"))
+    return docs.select(_key(docs), F.struct("*").alias("row"))
 
 
-def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+def _key(docs: DataFrame) -> Column:
+    # With the type that it has once stored, the key joins without a cast and its extra shuffle.
+    stored = schemas.schema(doc_id=docs.schema["doc_id"].dataType, text_hash=schemas.LONG)
+    return F.struct("doc_id", F.xxhash64("text")).cast(stored).alias("key")
