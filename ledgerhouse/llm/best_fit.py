@@ -12,23 +12,30 @@ import numpy as np
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ledgerhouse.llm.copies import number_copies
+
 GROUP_BYTES = 8 << 20
 # What a row weighs besides its text, so that a group of empty texts is bounded too.
 ROW_BYTES = 16
 
 
+def drawn_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``text``, and a hash, ``draw``, in which even equal rows differ."""
+    rows = number_copies(docs.select("doc_id", "text"), "doc_id")
+    return rows.select("doc_id", F.xxhash64("doc_id", "text", "copy").alias("draw"), "text")
+
+
 def packing_groups(pieces: DataFrame, docs: DataFrame, group_bytes: int) -> GroupedData:
     """Deal the pieces of documents into groups that stand for about ``group_bytes`` of text.
 
-    Pieces go by a hash of their ``key`` and ``token_offset``. Each group is thus a fair sample of
-    all lengths, whatever the sources, copies or very long texts, and the same after any retry.
-    Packing by groups costs about one partly filled bin per group.
+    Pieces go by their ``token_offset`` and the ``draw`` of `drawn_texts`. Each group is thus a fair
+    sample of all lengths, whatever the sources, repeated rows or very long texts, and the same
+    after any retry. Packing by groups costs about one partly filled bin per group.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
     groups = (docs.agg(F.sum(size)).first()[0] or 0) // group_bytes + 1
-    group = F.pmod(F.xxhash64("key", "token_offset"), F.lit(groups))
-    dealt = pieces.select(group.alias("group"), "key.doc_id", *pieces.drop("key").columns)
-    return dealt.groupBy("group")
+    group = F.pmod(F.xxhash64("draw", "token_offset"), F.lit(groups))
+    return pieces.withColumn("group", group).drop("draw").groupBy("group")
 
 
 def best_fit(

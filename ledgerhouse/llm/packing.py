@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from ledgerhouse.llm.best_fit import GROUP_BYTES, best_fit, packing_groups
-from ledgerhouse.llm.texts import keyed_texts, map_texts
+from ledgerhouse.llm.best_fit import GROUP_BYTES, best_fit, drawn_texts, packing_groups
+from ledgerhouse.llm.texts import map_texts
 from ledgerhouse.llm.tokens import encode
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -65,7 +65,7 @@ def pack_sequences(
 
     total, longest = F.col("doc_tokens"), F.lit(max(costs)).cast("long")
     pieces = (
-        map_texts(keyed_texts(docs), count, "doc_tokens long")
+        map_texts(drawn_texts(docs), count, "doc_tokens long")
         .withColumn("token_offset", F.explode(F.sequence(F.lit(0), total - 1, longest)))
         .withColumn("n_tokens", F.least(total - F.col("token_offset"), longest))
         .drop("doc_tokens")

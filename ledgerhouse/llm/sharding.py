@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from ledgerhouse.llm.copies import number_copies
+
 # The multiplier of the algorithm's linear congruential generator.
 MULTIPLIER = np.uint64(2862933555777941757)
 
@@ -47,18 +49,24 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow a hash of the row, so each shard comes shuffled, and the same on every run. No
     task numbers a whole shard: the hash cuts shards into sections, whose counts give each its
-    first slot. These are at most `SECTIONS` rows, or one per shard, and so can be broadcast.
+    first slot. These are at most `SECTIONS` rows, or one per shard, and so can be broadcast. The
+    copies of a repeated row are spread over the sections too.
 
     Null is a key like any other. Rows that share a key share a shard, and every row, repeated or
     not, has a slot of its own. Existing ``shard`` and ``slot`` columns are replaced, as when a
     table is sharded anew; other columns pass unchanged. No rows give no rows.
     """
-    shard = shard_of(F.col(key), shards)
+    shard = shard_of(F.col("key"), shards)
     rows = rows.drop("shard", "slot")
     plain = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, NumericType | StringType)]
-    dealt = rows.select(
-        F.struct("*").alias("row"), shard.alias("shard"), F.xxhash64(key, *plain).alias("draw")
-    ).withColumn("section", F.pmod("draw", F.lit(max(SECTIONS // shards, 1))))
+    hashed = rows.select(
+        F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(key, *plain).alias("hash")
+    )
+    dealt = (
+        number_copies(hashed, "key")
+        .select("row", shard.alias("shard"), F.xxhash64("hash", "copy").alias("draw"))
+        .withColumn("section", F.pmod("draw", F.lit(max(SECTIONS // shards, 1))))
+    )
 
     running = F.sum("count").over(Window.partitionBy("shard").orderBy("section"))
     sections = dealt.groupBy("shard", "section").count()

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiktoken import Encoding
 
 from ledgerhouse.llm.arrays import expand_ranges
-from ledgerhouse.llm.best_fit import GROUP_BYTES, best_fit, packing_groups
-from ledgerhouse.llm.texts import keyed_texts, map_texts
+from ledgerhouse.llm.best_fit import GROUP_BYTES, best_fit, drawn_texts, packing_groups
+from ledgerhouse.llm.texts import map_texts
 from ledgerhouse.llm.tokens import encode
 
 PIECES = "pieces array<struct<token_offset: long, ids: binary>>"
@@ -75,7 +75,8 @@ def pack_token_matrices(
     def split(texts: list[str]) -> Iterator[tuple]:
         return ((layout.pieces(encode(shared.value, text)),) for text in texts)
 
-    pieces = map_texts(keyed_texts(docs), split, PIECES).select("key", F.inline("pieces"))
+    tokenised = map_texts(drawn_texts(docs), split, PIECES)
+    pieces = tokenised.select("doc_id", "draw", F.inline("pieces"))
     groups = packing_groups(pieces, docs, group_bytes)
     return groups.applyInArrow(lambda group: layout.pack(group), from_arrow_schema(MATRICES))
 

@@ -1,6 +1,6 @@
 """Packing loses no token, and places pieces as a plain best-fit search would."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -116,6 +116,14 @@ def test_a_plan_covers_every_token_once_however_the_input_is_partitioned(spark,
     assert plan == rows_of(pack_sequences(docs.coalesce(1), encoding, costs, group_bytes=60_000))
 
 
+def test_copies_of_one_row_are_spread_over_the_groups(spark):
+    docs = documents(spark, [(None, "abcd")] * 2000)
+    plan = rows_of(pack_sequences(docs, BYTES, group_bytes=4000), "sequence_id")
+    pieces_per_group = Counter(sequence_id >> 32 for (sequence_id,) in plan)
+    assert pieces_per_group.total() == 2000
+    assert max(pieces_per_group.values()) < 300
+
+
 def test_no_documents_give_nothing(spark):
     assert pack_sequences(documents(spark, []), BYTES).isEmpty()
     assert pack_token_matrices(documents(spark, []), BYTES).isEmpty()
