@@ -8,6 +8,7 @@ are unique too, so a check of the markup follows.
 A large host is dealt into parts of bounded size, and the result is still that of the whole host:
 a run on T pages is on at least T / parts pages of some part. So each part's suffix array nominates
 runs, all parts count the host's nominees, and the sums decide. The three passes read one shuffle.
+Further copies of a row add no evidence. They fill parts of their own, which only get the result.
 """
 
 from collections import Counter
@@ -22,13 +23,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.arrays import hash_grams, hash_words
+from ledgerhouse.llm.copies import number_copies
 from ledgerhouse.llm.html_blocks import ARTICLE, BLOCKS, FORM, MAIN, UNMARKED, split_blocks
 from ledgerhouse.llm.suffix_array import count_pages, shared_runs
 from ledgerhouse.llm.texts import map_texts
 from ledgerhouse.scratch import checkpointed
 
 HOST_NAME = r"^(?:[^/?#]*//)?([^/?#]*)"
-HOST = ("host", "host_pages")
+HOST = ("host", "host_pages", "host_copies")
+NOMINEES = "host string, host_pages long, host_copies long, run long"
 MAIN_TEXT = "page_id long, url string, text string, n_repeated_words long"
 PARTS_PER_TASK = 256
 # Some frameworks wrap the whole page in a form; a real form has fewer words of its own than this.
@@ -61,37 +64,44 @@ def extract_main_text(
 
     A task holds about ``part_pages`` pages at a time, which changes no result.
 
-    Null or empty HTML gives an empty text, and pages without a URL form one host. Rows with the
-    same id count as one page and are each returned, as are rows without an id. A page whose
-    article stands on nearly all pages of its host keeps it. If two elements are equally likely to
-    hold the article, the first does. Extra columns are ignored, and no rows give no rows.
+    Null or empty HTML gives an empty text, and pages without a URL form one host. Equal rows count
+    as one page and are each returned. Rows with a null or shared id are told apart by URL and HTML.
+    A page whose article stands on nearly all pages of its host keeps it. If two elements are
+    equally likely to hold the article, the first does. Extra columns are ignored, and no rows give
+    no rows.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), HOST_NAME, 1)
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    count = F.count_distinct("page_id") + F.count_if(F.col("page_id").isNull())
-    sizes = rows.groupBy("host").agg(count.alias("host_pages"))
-    large_hosts = checkpointed(sizes.where(F.col("host_pages") > part_pages))
+    rows = pages.select(F.col("page_id").cast("long"), "url", "html")
+    rows = number_copies(rows, "page_id").select(
+        *rows.columns,
+        host.alias("host"),
+        F.xxhash64(*rows.columns, "copy").alias("draw"),
+        (F.col("copy") > 0).alias("is_copy"),
+    )
+    is_copy = F.col("is_copy")
+    sizes = rows.groupBy("host").agg(
+        F.count_if(~is_copy).alias("host_pages"), F.count_if(is_copy).alias("host_copies")
+    )
+    split_hosts = checkpointed(sizes.where(f"host_pages > {part_pages} OR host_copies > 0"))
 
-    rows = rows.withColumn("page", F.coalesce("page_id", F.xxhash64("url", "html")))
     parsed = map_texts(rows, lambda htmls: ((split_blocks(h),) for h in htmls), BLOCKS, "html")
     # ``host_pages`` stays null for a host that fits into one part, which counts its own pages.
-    part_count = F.coalesce(F.ceil(F.col("host_pages") / part_pages), F.lit(1))
+    page_parts = F.coalesce(F.ceil(F.col("host_pages") / part_pages), F.lit(1))
+    copy_parts = F.coalesce(F.ceil(F.col("host_copies") / part_pages), F.lit(0))
+    all_parts, part_of_copy = page_parts + copy_parts, page_parts + F.pmod("draw", copy_parts)
     parts = (
-        parsed.join(large_hosts, "host", "left")
-        .withColumn("part", F.pmod(F.xxhash64("page"), part_count))
+        parsed.join(split_hosts, "host", "left")
+        .withColumn("part", F.when(is_copy, part_of_copy).otherwise(F.pmod("draw", page_parts)))
+        .drop("draw")
         .groupBy("host", "part")
     )
 
-    nominees = parts.applyInArrow(
-        lambda part: _Part(part, rules).nominate(part_pages),
-        "host string, host_pages long, run long",
-    )
-    counts = parts.cogroup(_to_each_part(nominees, F.struct("run"), part_count)).applyInArrow(
-        lambda part, sent: _Part(part, rules).count(sent),
-        "host string, host_pages long, run long, pages long, needed long",
+    nominees = parts.applyInArrow(lambda part: _Part(part, rules).nominate(part_pages), NOMINEES)
+    counts = parts.cogroup(_to_each_part(nominees, F.struct("run"), page_parts)).applyInArrow(
+        lambda part, sent: _Part(part, rules).count(sent), f"{NOMINEES}, pages long, needed long"
     )
     totals = counts.groupBy(*HOST, "run", "needed").agg(F.sum("pages").alias("pages"))
-    repeats = _to_each_part(totals.where("pages >= needed"), F.struct("run", "pages"), part_count)
+    repeats = _to_each_part(totals.where("pages >= needed"), F.struct("run", "pages"), all_parts)
     return parts.cogroup(repeats).applyInArrow(
         lambda part, sent: _Part(part, rules).extract(sent), MAIN_TEXT
     )
@@ -150,12 +160,13 @@ class _Part:
         self.tokens = words ^ np.array(self.blocks.field("style"), np.uint64)[self.block_of]
         self.runs = hash_grams(self.tokens, rules.run_tokens)
 
-        distinct, self.page_of_row = np.unique(np.array(rows["page"]), return_inverse=True)
-        self.host_pages = pc.max(rows["host_pages"]).as_py() or len(distinct)
+        self.host_pages = pc.max(rows["host_pages"]).as_py() or len(rows)
         self.needed = self._pages_for(rules.repeated_share)
 
     def nominate(self, part_pages: int) -> pa.Table:
         """The runs that this part holds often enough that they may be repeated on the host."""
+        if pc.any(self.rows["is_copy"]).as_py():
+            return self._of_host(run=self.runs[:0])
         parts = -(-self.host_pages // part_pages)
         quota = -(-self.needed // parts)
         starts = shared_runs(self.tokens, self.row_of, self.rules.run_tokens, quota)
@@ -165,7 +176,7 @@ class _Part:
         """On how many of this part's pages each of the host's nominees stands."""
         runs = _field(sent, "run")
         starts, found = self._find(runs)
-        pages = count_pages(found, self.page_of_row[self.row_of[starts]], len(runs))
+        pages = count_pages(found, self.row_of[starts], len(runs))
         runs, pages = runs[pages > 0], pages[pages > 0]
         return self._of_host(run=runs, pages=pages, needed=np.full(len(runs), self.needed))
 

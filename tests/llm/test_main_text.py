@@ -90,6 +90,14 @@ def test_a_run_is_counted_across_the_parts_of_a_host(spark):
     assert repeated == [(0, 8), (20, 8), (40, 8)]
 
 
+def test_copies_of_a_page_lose_its_boilerplate_and_are_no_evidence(spark):
+    rows = [(n, f"a.example/{n}", f"<div class=a>{MENU}</div><p>{prose(n)}") for n in range(6)]
+    copies = [rows[0]] * 50
+    found = extract_main_text(pages(spark, rows + copies), part_pages=4)
+    expected = in_order((n, prose(n), 8) for n, _, _ in rows + copies)
+    assert rows_of(found, "page_id", "text", "n_repeated_words") == expected
+
+
 def test_odd_pages(spark):
     long_text = prose(1, 50_000)
     cases = [
