@@ -2,9 +2,10 @@
 
 Equal fingerprints are merged first, so copies cost nothing. The rest are filed under several
 choices of bits, such that any two within the radius agree on one choice, and only fingerprints in
-the same bucket are compared. A crowded bucket is cut into tiles that are compared pair by pair in
-different tasks. Each task reduces what it finds to a spanning forest, so no link is lost, yet
-there are never more links than entries.
+the same bucket are compared. A very large bucket is filed anew, under the bits that vary in it.
+What is still crowded is cut into tiles that are compared pair by pair in different tasks. Each task
+reduces what it finds to a spanning forest, so no link is lost, yet there are never more links than
+entries.
 
 Texts without words, null ones included, have the fingerprint zero and are linked like any other.
 Rows with a null id are linked too, but lead a group only if it has no other. Rows that share an
@@ -18,7 +19,7 @@ from itertools import combinations, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,6 +33,8 @@ SEED = 42
 SHINGLE_WORDS = 4
 RADIUS = 4
 TILE_SIZE = 1024
+# In a bucket of more tiles than this, finer buckets usually cost less than all pairs of tiles.
+SPLIT_TILES = 16
 MAX_CHOICES = 128
 ENTRIES_AT_ONCE = 32_768
 
@@ -78,12 +81,10 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int = TILE_SI
     masks = _bit_choices(distinct.count(), radius, tile_size)
     buckets = F.array(*(F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in masks))
     entries = distinct.select(F.explode(buckets).alias("bucket"), value)
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    crowded = checkpointed(sizes.where("tiles > 1"))
 
-    tiles, own, met = F.coalesce("tiles", F.lit(1)), F.col("own"), F.col("met")
+    tiles, own, met = F.col("tiles"), F.col("own"), F.col("met")
     tile_pairs = (
-        entries.join(crowded, "bucket", "left")
+        tile_buckets(entries, radius, tile_size)
         .withColumn("own", F.pmod(F.xxhash64(value), tiles))
         .withColumn("met", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .groupBy("bucket", F.least(own, met), F.greatest(own, met))
@@ -98,6 +99,53 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int = TILE_SI
     return tile_pairs.mapInArrow(partial(_link_tiles, radius), "node long, other long")
 
 
+def tile_buckets(entries: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Entries ``(bucket, fingerprint)`` with their bucket's number of ``tiles``.
+
+    A bucket of over `SPLIT_TILES` gives way to finer ones, again and again, wherever that saves a
+    third of its comparisons. Close fingerprints that shared a bucket still share one.
+    """
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    crowded = checkpointed(sizes.where("tiles > 1"))
+    tiled = entries.join(crowded, "bucket", "left").fillna({"tiles": 1})
+    large = crowded.where(F.col("tiles") > SPLIT_TILES)
+    if large.isEmpty():
+        return tiled
+
+    refiled = checkpointed(_refile(entries.join(large, "bucket", "left_semi"), radius))
+    before, after = F.pow(F.sum("count") / (radius + 1), 2), F.sum(F.pow("count", 2))
+    finer_sizes = refiled.groupBy("bucket", "finer").count()
+    verdicts = finer_sizes.groupBy("bucket").agg((3 * after <= 2 * before).alias("pays"))
+    split = checkpointed(verdicts.where("pays").select("bucket"))
+    finer = refiled.join(split, "bucket", "left_semi")
+    finer = finer.select(F.col("finer").alias("bucket"), "fingerprint")
+    return tiled.join(split, "bucket", "left_anti").union(tile_buckets(finer, radius, tile_size))
+
+
+def _refile(entries: DataFrame, radius: int) -> DataFrame:
+    """Each entry with ``radius + 1`` values of ``finer``, one per band of bits.
+
+    Close fingerprints must agree on one band. Near copies of a text differ in a few unsteady bits,
+    so each bucket's bits are dealt to the bands in the order of how much they vary there.
+    """
+    value, bands = F.col("fingerprint"), radius + 1
+
+    def steadiness(bit: int) -> Column:
+        bias = F.abs(2 * F.sum(F.getbit(value, F.lit(bit))) - F.count("*"))
+        return F.struct(bias.alias("bias"), F.shiftleft(F.lit(1).cast("long"), bit).alias("mask"))
+
+    def band_mask(band: Column) -> Column:
+        dealt = F.filter("bits", lambda _, rank: rank % bands == band)
+        return F.aggregate(dealt, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    ranked = F.sort_array(F.array(*map(steadiness, range(BITS))))["mask"]
+    masks = F.transform(F.sequence(F.lit(0), F.lit(radius)), band_mask).alias("masks")
+    per_bucket = entries.groupBy("bucket").agg(ranked.alias("bits")).select("bucket", masks)
+    finer = F.transform("masks", lambda mask: F.xxhash64("bucket", mask, value.bitwiseAND(mask)))
+    banded = lookup(entries, per_bucket, "bucket")
+    return banded.select("bucket", F.explode(finer).alias("finer"), value)
+
+
 def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
     """Each row's ``key``, its ``fingerprint``, and the key of its group's ``leader``."""
 

@@ -1,6 +1,7 @@
 """SimHash groups equal those that comparing all pairs gives."""
 
 import re
+from collections import defaultdict
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from ledgerhouse.llm import queries
 from ledgerhouse.llm.bit_slices import close_pairs
-from ledgerhouse.llm.simhash import drop_near_duplicates, link_fingerprints
+from ledgerhouse.llm.simhash import drop_near_duplicates, link_fingerprints, tile_buckets
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tests.support import frame, rows_of
 
@@ -71,6 +72,22 @@ def test_tiles_and_longer_keys_lose_no_link(spark, radius, tile_size):
     assert groups_of(values, links) == groups_by_hand(values, radius)
 
 
+def test_a_large_bucket_is_split_until_it_is_cheap_and_keeps_close_pairs_together(spark):
+    rng = Random(0)
+    unsteady = [-(2**63), *(1 << bit for bit in rng.sample(range(63), 19))]
+    values = sorted({sum(bit for bit in unsteady if rng.random() < 0.5) for _ in range(1500)})
+    entries = frame(spark, [(0, value) for value in values], "bucket long, fingerprint long")
+    tiled = tile_buckets(entries, radius=4, tile_size=4).collect()
+    # One split alone would leave 5/16 of the entries that all pairs of tiles take.
+    assert sum(row.tiles for row in tiled) < 0.25 * len(values) ** 2 / 4
+
+    buckets = defaultdict(set)
+    for row in tiled:
+        buckets[row.fingerprint].add(row.bucket)
+    close = [(a, b) for a in values for b in values if a < b and distance(a, b) <= 4]
+    assert close and all(buckets[a] & buckets[b] for a, b in close)
+
+
 def test_the_query_matches_brute_force(spark, tmp_path):
     edited = [f"{prose(n % 3, 500)} {prose(n, n // 3)}" for n in range(45)]
     rows = [*enumerate(["A b", "a\tB", "É", "é", *edited]), *odd_rows()]
