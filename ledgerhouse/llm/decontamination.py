@@ -61,7 +61,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns."""
-    _, hits = _search(docs, benchmark, window_words)
+    # Under one id, a passage that many items share hits a document only once.
+    _, hits = _search(docs, benchmark.withColumn("item_id", F.lit(0)), window_words)
     contaminated = checkpointed(hits.select("key").distinct())
     return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
 
