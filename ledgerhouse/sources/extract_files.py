@@ -41,11 +41,11 @@ class TextFolder(ExtractFiles):
         return self._listing().select(*FILE)
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
-        """Large files are read in blocks by many tasks, each of which numbers its own lines."""
-        listing = self._listing() if files is None else self._listing().join(files, FILE, "semi")
-        # Spark takes paths as patterns.
-        literal_path = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
-        paths = [path for (path,) in listing.select(literal_path).collect()]
+        """Large files are read in blocks by many tasks, each of which numbers its own lines.
+
+        The paths of ``files`` are handed to Spark's reader as a list, so name a bounded number.
+        """
+        paths = [self.folder] if files is None else self._paths(files)
         if not paths:
             return empty_frame(self.spark, TXN_EXTRACTS)
 
@@ -69,6 +69,12 @@ class TextFolder(ExtractFiles):
             .select(*TXN_EXTRACTS.names)
         )
 
+    def _paths(self, files: DataFrame) -> list[str]:
+        # Spark takes paths as patterns.
+        literal_path = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
+        wanted = self._listing().join(files, FILE, "semi")
+        return [path for (path,) in wanted.select(literal_path).collect()]
+
     def _listing(self) -> DataFrame:
         listing = self.spark.read.format("binaryFile").load(self.folder)
         return listing.select("path", *_file_identity())

@@ -21,6 +21,7 @@ from ledgerhouse.warehouse.progress import ChangedDays
 
 # Of two lines with one transaction, the later by these columns wins.
 LINE_ORDER = ("file_date", "file_name", "line_no")
+FILES_PER_RUN = 10_000
 
 STAGED = schema(*TRANSACTION, file_date=DATE, file_name=TEXT, line_no=LONG)
 QUARANTINED = schema(*TXN_EXTRACTS, reasons=TEXT)
@@ -42,29 +43,27 @@ class ExtractLoader:
         inbox: ExtractFiles,
         until: date = date.max,
         then: Callable[[set[date]], None] | None = None,
+        files_per_run: int = FILES_PER_RUN,
     ) -> None:
         """Load the files delivered up to a day that are not registered yet; others are not read.
 
-        ``then`` is given the days whose facts changed. Files are registered last of all, so after
-        a stop they are taken again, and every earlier step is safe to repeat.
+        A backlog is worked off whole, oldest first, in runs of ``files_per_run``. After each,
+        ``then`` is given the days whose facts changed. A run's files are registered last of all,
+        so after a stop they are taken again, and every earlier step is safe to repeat.
         """
-        run = (self.loaded_files.last_batch() or 0) + 1
-        changed = ChangedDays(self.spark, self.loaded_files.path, run)
+        if files_per_run < 1:
+            raise ValueError("a run must take at least one file")
         due = inbox.files().where(F.col("file_date") <= until)
         with scratch_scope():
-            new_files = checkpointed(due.join(self.loaded_files.log(), FILE, "left_anti"))
-            if new_files.isEmpty():
-                return
-            lines = inbox.lines(new_files)
-            good, rejected = split_rejects(checkpointed(cleanse_lines(lines)))
-            run_together(
-                self.spark,
-                lambda: self._upsert(good, changed),
-                lambda: self.quarantine.write(run, rejected),
-            )
-            if then:
-                then(changed.read())
-            self.loaded_files.write(run, _tally(lines, rejected))
+            backlog = checkpointed(due.join(self.loaded_files.log(), FILE, "left_anti"))
+            waiting = backlog.count()
+            while waiting > files_per_run:
+                oldest = backlog.orderBy("file_date", "file_name").limit(files_per_run)
+                self._load_run(inbox, oldest, then)
+                backlog = checkpointed(backlog.join(oldest, FILE, "left_anti"))
+                waiting -= files_per_run
+            if waiting:
+                self._load_run(inbox, backlog, then)
 
     def line_accounts(self) -> DataFrame:
         """Per file, what became of its lines: header, rejected, superseded or loaded."""
@@ -85,6 +84,23 @@ class ExtractLoader:
             or_zero("amount").alias("amount"),
         )
 
+    def _load_run(
+        self, inbox: ExtractFiles, files: DataFrame, then: Callable[[set[date]], None] | None
+    ) -> None:
+        run = (self.loaded_files.last_batch() or 0) + 1
+        changed = ChangedDays(self.spark, self.loaded_files.path, run)
+        with scratch_scope():
+            lines = inbox.lines(files)
+            good, rejected = split_rejects(checkpointed(cleanse_lines(lines)))
+            run_together(
+                self.spark,
+                lambda: self._upsert(good, changed),
+                lambda: self.quarantine.write(run, rejected),
+            )
+            if then:
+                then(changed.read())
+            self.loaded_files.write(run, _tally(lines, rejected))
+
     def _upsert(self, good: DataFrame, changed: ChangedDays) -> None:
         days = self.facts.touched_days(good)
         changed.add(days)

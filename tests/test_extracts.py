@@ -86,6 +86,19 @@ def test_reasons_name_every_faulty_field(spark):
     assert [row[1:] for row in cleansed] == list(cases.values())
 
 
+def test_a_backlog_is_loaded_whole_in_runs_of_a_few_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for day in (1, 2, 3):
+        lines = [f"{txn_id};2024-01-01 10:00:00;1;;;;{day}" for txn_id in (day, 9)]
+        (inbox / f"txn_2024-01-0{day}.csv").write_text("\n".join(lines))
+    loader = ExtractLoader(spark, str(tmp_path / "warehouse"))
+    loader.load(TextFolder(spark, str(inbox)), files_per_run=2)
+    runs = [(1, date(2024, 1, 1)), (1, date(2024, 1, 2)), (2, date(2024, 1, 3))]
+    assert rows_of(loader.loaded_files.log(), "batch", "file_date") == runs
+    assert rows_of(loader.facts.read(), "txn_id", "amount") == [(1, 1), (2, 2), (3, 3), (9, 3)]
+
+
 def test_the_nightly_job_withdraws_a_moved_flag_even_across_stops(spark, tmp_path):
     block = {"account_id": 1, "blocked_from": at("2024-01-05"), "blocked_to": at("2024-01-06")}
     screen = FraudScreen.from_inputs(
