@@ -31,9 +31,9 @@ MIN_ASSIGNED_CHARS = 8
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 
-# Strings that look random but are public.
+# Strings that look random but are public, alone or as a part of a path or name.
 DIGEST_OR_ID = re.compile(
-    r"""
+    r"""(?<![a-z0-9]) (?:
       [0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}          # UUID
     | [0-9a-f]{24}                                       # object id
     | [0-9a-f]{32} | [0-9a-f]{40}                        # MD5, SHA-1
@@ -41,7 +41,7 @@ DIGEST_OR_ID = re.compile(
     | sha(1|256|384|512)-[a-z0-9+/]+=*                   # subresource integrity
     | 0x[0-9a-f]{40}                                     # ledger address
     | (?-i:[0-7][0-9A-HJKMNP-TV-Z]{25})                  # ULID
-    """,
+    ) (?![a-z0-9])""",
     re.IGNORECASE | re.VERBOSE,
 )
 # Names, paths and numbers: words, each in one case or in camel case, between separators.
@@ -57,19 +57,34 @@ Span = tuple[str, int, int]
 @dataclass(frozen=True)
 class RandomnessTest:
     """A run of at least ``min_chars`` key characters is random if it takes fewer than
-    ``max_chars_per_token`` and is no known digest or identifier."""
+    ``max_chars_per_token`` and is no name.
+
+    Known digests and identifiers are cut out first, so a link to a commit stays harmless. Where a
+    run passes as a whole, its parts are tested too, so readable words around a key do not hide it.
+    """
 
     min_chars: int = 20
     max_chars_per_token: float = 2.0
 
     def spans(self, encoding: Encoding, text: str) -> Iterator[Span]:
         """Where a text holds random strings."""
-        for match in re.finditer(rf"[A-Za-z0-9+/_-]{{{self.min_chars},}}={{0,2}}", text):
-            run = match[0]
-            if DIGEST_OR_ID.fullmatch(run) or NAME.fullmatch(run):
-                continue
-            if len(run) < self.max_chars_per_token * len(encode(encoding, run)):
-                yield "random", *match.span()
+        runs = re.compile(rf"[A-Za-z0-9+/_-]{{{self.min_chars},}}={{0,2}}")
+        parts = re.compile(rf"[A-Za-z0-9]{{{self.min_chars},}}={{0,2}}")
+        for whole in runs.finditer(text):
+            unknown = DIGEST_OR_ID.sub(lambda known: " " * len(known[0]), whole[0])
+            for run in runs.finditer(unknown):
+                if self._is_random(encoding, run[0]):
+                    found = [run]
+                else:
+                    within = parts.finditer(unknown, *run.span())
+                    found = [part for part in within if self._is_random(encoding, part[0])]
+                for match in found:
+                    yield "random", whole.start() + match.start(), whole.start() + match.end()
+
+    def _is_random(self, encoding: Encoding, run: str) -> bool:
+        if NAME.fullmatch(run):
+            return False
+        return len(run) < self.max_chars_per_token * len(encode(encoding, run))
 
 
 def scan_secrets(

@@ -16,6 +16,10 @@ HARMLESS = [
     "123e4567-e89b-12d3-a456-426614174000",
     "DA39A3EE5E6B4B0D3255BFEF95601890AFD80709",
     "sha256-47DEQpj8HBSa+/TImW+5JCeuQeRkm5NMpJWZG3hSuFU=",
+    "https://example.org/a/commit/DA39A3EE5E6B4B0D3255BFEF95601890AFD80709",
+    "https://example.org/users/123e4567-e89b-12d3-a456-426614174000/edit",
+    "request-9f1c2d3e-7a4b-4c5d-8e6f-0a1b2c3d4e5f",
+    "img_d41d8cd98f00b204e9800998ecf8427e.png",
     "AbstractSingletonProxyFactoryBean",
     "XMLHttpRequestEventTargetList",
     "MAX_RETRY_COUNT_FOR_S3_UPLOADS",
@@ -38,6 +42,15 @@ def test_random_keys_are_exposed_and_digests_and_names_are_not(encoding):
     assert [text for text in HARMLESS if is_flagged(text)] == []
 
 
+def test_neither_readable_words_nor_an_identifier_hide_a_key(encoding):
+    def found(text):
+        return [text[start:end] for _, start, end in RandomnessTest().spans(encoding, text)]
+
+    path = "/international/communication/development/information" * 2
+    assert found(f"é {path}/{RANDOM_KEY}{path}") == [RANDOM_KEY]
+    assert found(f"é users/{HARMLESS[0]}/{RANDOM_KEY}") == [f"/{RANDOM_KEY}"]
+
+
 def test_spans_worked_out_by_hand(spark, tmp_path):
     cases = {
         "😀 PassWord' : 'abcd.efg'": "assign:2:23",
