@@ -46,6 +46,11 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Class names such as has-sidebar or tag-social describe the article rather than furniture.
 MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
+# After the class that says what an element is, one such as sidebar-left or comments-open tells how
+# the page is laid out. Taking it at its word would lose the whole article.
+_PART = "(?:comments|footer|header|menu|nav|navbar|sidebar)"
+_STATE = "(?:closed|collapsed|disabled|enabled|fixed|left|open|right|sticky)"
+LAYOUT_CLASS = re.compile(rf"(?<=\S)\s++(?:{_PART}[-_]++{_STATE}|{_STATE}[-_]++{_PART})(?!\S)")
 LETTERS = re.compile(r"[a-z]+")
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
 LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
@@ -164,8 +169,9 @@ def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
             return FURNITURE
         if tag not in ("html", "body"):
             # The id of a heading is made from its words, and says nothing about its role.
-            named_by = ("class", "role") if tag in PROSE_TAGS else ("class", "id", "role")
-            names = " ".join(attributes.get(name, "") for name in named_by)
+            named_by = ("role",) if tag in PROSE_TAGS else ("id", "role")
+            classes = LAYOUT_CLASS.sub("", attributes.get("class", ""))
+            names = " ".join([classes, *(attributes.get(name, "") for name in named_by)])
             marks |= FURNITURE_WORDS.intersection(LETTERS.findall(MODIFIER.sub("", names)))
     if tag == "main" or attributes.get("role") == "main":
         return max(outer, MAIN)

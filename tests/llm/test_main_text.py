@@ -60,6 +60,9 @@ def test_suffixes_are_sorted_and_shared_runs_match_brute_force(size, alphabet):
         ("<header>site</header><article><header><h1>Title</h1></header>", ["Title"]),
         ("<form><p>Search<article>text</article></form><aside><article>teaser", ["text"]),
         ("<div class=has-sidebar><h2 id=related-work>Work</h2><p><a href=/>Home</a>", ["Work"]),
+        ("<div class='page sidebar-left'><p>text</p><div class=' sidebar-left'>links", ["text"]),
+        ("<article class='post comments-open'>text<div class='box comments'>first!", ["text"]),
+        ("<div class='site fixed-header'>text<div class=column id=sidebar-left>links", ["text"]),
         ("<a " * 50_000, []),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
