@@ -47,18 +47,25 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row, repeated ones included: ``doc_id``, its ``fingerprint`` and ``component_id``, the
     smallest id that can be reached through fingerprints at most ``radius`` bits apart."""
-    grouped = _with_leaders(docs, shingle_words, radius, tile_size)
+    grouped = _with_leaders(_fingerprinted(docs, shingle_words), radius, tile_size)
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Exactly one row of each group, that with the smallest id, with all its columns."""
-    grouped = _with_leaders(docs, shingle_words, radius, TILE_SIZE)
-    followers = grouped.where(F.col("key") != F.col("leader")).select("key")
-    distinct = keyed_rows(docs).dropDuplicates(["key"])
-    return distinct.join(followers, "key", "left_anti").select("row.*")
+    """Exactly one row of each group, that with the smallest id, with all its columns.
+
+    Texts are shuffled, once, only if rows repeat in both id and text, or if the stored keys of
+    the rows that go are too many to broadcast.
+    """
+    fingerprinted = _fingerprinted(docs, shingle_words)
+    grouped = _with_leaders(fingerprinted, radius, TILE_SIZE)
+    followers = checkpointed(grouped.where(F.col("key") != F.col("leader")).select("key"))
+    rows = keyed_rows(docs)
+    if not fingerprinted.groupBy("key").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["key"])
+    return rows.join(followers, "key", "left_anti").select("row.*")
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -146,13 +153,17 @@ def _refile(entries: DataFrame, radius: int) -> DataFrame:
     return banded.select("bucket", F.explode(finer).alias("finer"), value)
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
-    """Each row's ``key``, its ``fingerprint``, and the key of its group's ``leader``."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``, stored."""
 
     def fingerprints(texts: list[str]) -> Iterator[tuple]:
         return ((fingerprint(text, shingle_words),) for text in texts)
 
-    rows = checkpointed(map_texts(keyed_texts(docs), fingerprints, "fingerprint long"))
+    return checkpointed(map_texts(keyed_texts(docs), fingerprints, "fingerprint long"))
+
+
+def _with_leaders(rows: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Rows ``(key, fingerprint)`` with the key of their group's ``leader``."""
     rank = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 

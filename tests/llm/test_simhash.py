@@ -12,7 +12,7 @@ from ledgerhouse.llm import queries
 from ledgerhouse.llm.bit_slices import close_pairs
 from ledgerhouse.llm.simhash import drop_near_duplicates, link_fingerprints, tile_buckets
 from tests.llm.corpus import documents, in_order, odd_rows, prose
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of, settings
 
 
 def fingerprint_by_hand(text):
@@ -111,3 +111,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, kept + copies)
     assert rows_of(drop_near_duplicates(docs)) == rows_of(documents(spark, kept))
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_texts_are_shuffled_only_if_the_rows_that_go_cannot_be_broadcast(spark, tmp_path):
+    documents(spark, [(n, prose(n % 5)) for n in range(20)]).write.parquet(f"{tmp_path}/docs")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    expected = [(n, prose(n)) for n in range(5)]
+    assert "hashpartitioning" not in final_plan(kept)
+    assert rows_of(kept, "doc_id", "text") == expected
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(kept, "doc_id", "text") == expected
