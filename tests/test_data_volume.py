@@ -11,7 +11,7 @@ from ledgerhouse.operators.snapshots import apply_diff
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.compaction import file_sizes
 from ledgerhouse.sources.tables import DayTable
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, settings, stopped_while_writing
 
 ROWS = 160_000
 UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
@@ -64,3 +64,21 @@ def test_rows_are_exchanged_exactly_however_full_the_filter_is(spark, monkeypatc
     outgoing = frame(spark, [(n,) for n in (None, *range(2, 400))], "id int")
     result = joins.exchange_rows(rows, outgoing, frame(spark, [(7,)], "id bigint"), "id")
     assert rows_of(result) == [(None,), (0,), (1,), (1,), (7,)]
+
+
+def test_rewriting_large_days_does_not_shuffle_them(spark, keyed):
+    with shuffling_at_most(spark, ROWS):
+        keyed.rewrite(keyed.days(), lambda stored: stored.where("id >= 10"))
+    assert keyed.read().selectExpr("count(*)", "min(id)").first() == (ROWS - 10, 10)
+
+
+def test_a_stopped_rewrite_of_large_days_is_finished_and_gathers_scattered_rows(keyed):
+    def scatter(stored):
+        return stored.where("id >= 1000").union(stored.where("id < 1000").repartition(16))
+
+    before = rows_of(keyed.read())
+    with stopped_while_writing("keyed"):
+        keyed.rewrite(keyed.days(), scatter)
+    keyed.recover()
+    assert rows_of(keyed.read()) == before
+    assert max(map(len, file_sizes(keyed).values())) <= 2
