@@ -10,10 +10,21 @@ from ledgerhouse.operators import joins
 from ledgerhouse.operators.snapshots import apply_diff
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.compaction import file_sizes
+from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import DayTable
-from tests.support import frame, rows_of, settings, stopped_while_writing
+from ledgerhouse.warehouse.star import stage_deliveries
+from tests.support import (
+    at,
+    delivery,
+    frame,
+    rows_of,
+    settings,
+    stopped_while_writing,
+    write_inputs,
+)
 
 ROWS = 160_000
+TXNS = 5_000
 UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
 SHUFFLE_SIZE = re.compile(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)")
 
@@ -82,3 +93,24 @@ def test_a_stopped_rewrite_of_large_days_is_finished_and_gathers_scattered_rows(
     keyed.recover()
     assert rows_of(keyed.read()) == before
     assert max(map(len, file_sizes(keyed).values())) <= 2
+
+
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """A day's transactions on one valid account; only the first of them is corrected."""
+    feed = [delivery(n, "2024-01-02") for n in range(TXNS)]
+    correction = delivery(0, "2024-01-02", "11", received_at="2024-01-03")
+    change = {"changed_at": at("2024-01-01"), "op": "U", "received_at": at("2024-01-01")}
+    folder = write_inputs(
+        tmp_path / "inputs",
+        bank_txns=[correction, *feed],
+        accounts=[{"account_id": 1, "expires_at": at("2030-01-01")}],
+        account_changes=[{"account_id": 1, "seq": 1, **change}],
+    )
+    return Inputs(spark, folder)
+
+
+def test_staging_shuffles_only_the_ids_of_transactions_that_came_once(spark, inputs):
+    with shuffling_at_most(spark, 60 * TXNS):
+        staged = stage_deliveries(inputs.bank_txns)
+    assert staged.selectExpr("count(*)", "sum(amount)").first() == (TXNS, 10 * TXNS + 1)
