@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.functions import keys
 from ledgerhouse.operators import history, intervals, snapshots
-from ledgerhouse.operators.dedup import latest_deliveries
+from ledgerhouse.operators.dedup import latest_deliveries, latest_stored_deliveries
 from ledgerhouse.operators.increments import Batch, batches
 from ledgerhouse.parallel import run_together
 from ledgerhouse.plans.defaults import LAST_DAY, LAST_NIGHT_LOAD, MARCH_LOAD, MONTH_STARTS
@@ -167,12 +167,13 @@ def rekey_facts(
     late_changes = late.of(inputs.account_changes)
 
     old = stored.apply(known.number, known.of(inputs.account_changes))
-    txns = dated(latest_deliveries(inputs.bank_txns, *TRANSACTION.names, "received_at"))
-    new, _ = run_together(
-        spark,
-        lambda: stored.apply(late.number, late_changes),
-        lambda: facts.replace(with_version_key(txns, old, version_window(inputs.bank_txns, old))),
-    )
+    txns = dated(latest_stored_deliveries(inputs.bank_txns, *TRANSACTION.names, "received_at"))
+
+    def load() -> None:
+        window = version_window(inputs.bank_txns, old)
+        facts.replace(with_version_key(txns, old, window, gather_for=facts), gathered=True)
+
+    new, _ = run_together(spark, lambda: stored.apply(late.number, late_changes), load)
     concerned = checkpointed(dimensions.rekeyed(facts, late_changes, new))
     facts.merge(concerned.where(dimensions.key_changed()), ["txn_id"])
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from ledgerhouse.operators import joins
 from ledgerhouse.operators.snapshots import apply_diff
+from ledgerhouse.plans.dimensions import rekey_facts
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.compaction import file_sizes
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import DayTable
-from ledgerhouse.warehouse.star import stage_deliveries
+from ledgerhouse.warehouse.star import Warehouse, stage_deliveries
 from tests.support import (
     at,
     delivery,
@@ -114,3 +115,10 @@ def test_staging_shuffles_only_the_ids_of_transactions_that_came_once(spark, inp
     with shuffling_at_most(spark, 60 * TXNS):
         staged = stage_deliveries(inputs.bank_txns)
     assert staged.selectExpr("count(*)", "sum(amount)").first() == (TXNS, 10 * TXNS + 1)
+
+
+def test_rekeying_shuffles_whole_facts_twice_and_without_their_keys(spark, inputs, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/dwh")
+    with shuffling_at_most(spark, 300 * TXNS):
+        rekey_facts(spark, inputs.folder, warehouse.folder)
+    assert warehouse.facts.totals() == (TXNS, 10 * TXNS + 1, 0)
