@@ -10,7 +10,7 @@ from ledgerhouse.operators.increments import Batch
 from ledgerhouse.schemas import LONG, MONEY_TOTAL, TRANSACTION, schema
 from ledgerhouse.scratch import checkpointed, scratch_scope
 from ledgerhouse.sources.tables import BatchTable
-from ledgerhouse.warehouse.facts import FactTable
+from ledgerhouse.warehouse.facts import FactTable, dated
 
 EFFECTS = schema(extracted=LONG, inserted=LONG, updated=LONG, unchanged=LONG)
 LOAD_LOG = schema(*EFFECTS, stored_rows=LONG, stored_amount=MONEY_TOTAL)
@@ -48,7 +48,7 @@ class Backfill:
             days = self.facts.touched_days(latest)
             if not self.effects.has(batch.number):
                 self.effects.write(batch.number, _effects(latest, self.facts.read(days)))
-            self.facts.swap(latest, latest, days)
+            self.facts.swap(latest, self.facts.gather(dated(latest)), days)
 
     def record(self, batch: Batch) -> None:
         """The second half: log the batch as done, with what is now stored."""

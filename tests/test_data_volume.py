@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerhouse.operators import joins
+from ledgerhouse.operators.increments import Batch
 from ledgerhouse.operators.snapshots import apply_diff
 from ledgerhouse.plans.dimensions import rekey_facts
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.compaction import file_sizes
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import DayTable
+from ledgerhouse.warehouse.etl import Sources, run_etl
 from ledgerhouse.warehouse.star import Warehouse, stage_deliveries
 from tests.support import (
     at,
@@ -122,3 +124,10 @@ def test_rekeying_shuffles_whole_facts_twice_and_without_their_keys(spark, input
     with shuffling_at_most(spark, 300 * TXNS):
         rekey_facts(spark, inputs.folder, warehouse.folder)
     assert warehouse.facts.totals() == (TXNS, 10 * TXNS + 1, 0)
+
+
+def test_a_load_shuffles_whole_facts_twice_and_without_their_keys(spark, inputs, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/dwh")
+    with shuffling_at_most(spark, 280 * TXNS):
+        run_etl(Sources.from_inputs(inputs), warehouse, Batch(1))
+    assert warehouse.facts.totals() == (TXNS, 10 * TXNS + 1, 0)
