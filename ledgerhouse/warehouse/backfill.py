@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.operators.dedup import dedup_latest
+from ledgerhouse.operators.dedup import dedup_latest, split_repeats
 from ledgerhouse.operators.increments import Batch
+from ledgerhouse.operators.joins import split_candidates
 from ledgerhouse.schemas import LONG, MONEY_TOTAL, TRANSACTION, schema
 from ledgerhouse.scratch import checkpointed, scratch_scope
 from ledgerhouse.sources.tables import BatchTable
@@ -42,9 +43,9 @@ class Backfill:
         if self.log.has(batch.number):
             return
         with scratch_scope():
-            rows = batch.of(self.deliveries)
-            latest = dedup_latest(rows, ["txn_id"], ["received_at"], deliveries=F.count("*"))
-            latest = checkpointed(latest)
+            repeats, singles = split_repeats(batch.of(self.deliveries), ["txn_id"], ["received_at"])
+            latest = dedup_latest(repeats, ["txn_id"], ["received_at"], deliveries=F.count("*"))
+            latest = checkpointed(latest.unionByName(singles.withColumn("deliveries", F.lit(1))))
             days = self.facts.touched_days(latest)
             if not self.effects.has(batch.number):
                 self.effects.write(batch.number, _effects(latest, self.facts.read(days)))
@@ -62,7 +63,10 @@ class Backfill:
 
 def _effects(latest: DataFrame, stored: DataFrame) -> DataFrame:
     values, old = F.struct(*TRANSACTION.names), F.col("old")
-    return latest.join(stored.select("txn_id", values.alias("old")), "txn_id", "left").agg(
+    in_doubt, unseen = split_candidates(latest, stored, "txn_id")
+    concerned, _ = split_candidates(stored, latest, "txn_id")
+    compared = in_doubt.join(concerned.select("txn_id", values.alias("old")), "txn_id", "left")
+    return compared.unionByName(unseen, allowMissingColumns=True).agg(
         F.zeroifnull(F.sum("deliveries")).alias("extracted"),
         F.count_if(old.isNull()).alias("inserted"),
         F.count_if(old != values).alias("updated"),

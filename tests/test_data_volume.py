@@ -14,6 +14,7 @@ from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.compaction import file_sizes
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import DayTable
+from ledgerhouse.warehouse.backfill import Backfill
 from ledgerhouse.warehouse.etl import Sources, run_etl
 from ledgerhouse.warehouse.star import Warehouse, stage_deliveries
 from tests.support import (
@@ -131,3 +132,14 @@ def test_a_load_shuffles_whole_facts_twice_and_without_their_keys(spark, inputs,
     with shuffling_at_most(spark, 280 * TXNS):
         run_etl(Sources.from_inputs(inputs), warehouse, Batch(1))
     assert warehouse.facts.totals() == (TXNS, 10 * TXNS + 1, 0)
+
+
+def test_a_backfill_shuffles_whole_facts_once(spark, inputs, tmp_path):
+    cut = at("2024-01-02")
+    backfill = Backfill(spark, inputs.bank_txns, f"{tmp_path}/dwh")
+    with shuffling_at_most(spark, 170 * TXNS):
+        backfill.run([Batch(1, None, cut)])
+    assert rows_of(backfill.run([Batch(2, cut)])) == [
+        (1, TXNS, TXNS, 0, 0, TXNS, 10 * TXNS),
+        (2, 1, 0, 1, 0, TXNS, 10 * TXNS + 1),
+    ]
