@@ -6,16 +6,19 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgerhouse.fraud.rules import invalid_account
 from ledgerhouse.operators import joins
 from ledgerhouse.operators.increments import Batch
 from ledgerhouse.operators.snapshots import apply_diff
 from ledgerhouse.plans.dimensions import rekey_facts
+from ledgerhouse.schemas import BANK_TXNS
 from ledgerhouse.scratch import checkpointed
 from ledgerhouse.sources.compaction import file_sizes
 from ledgerhouse.sources.inputs import Inputs
 from ledgerhouse.sources.tables import DayTable
 from ledgerhouse.warehouse.backfill import Backfill
 from ledgerhouse.warehouse.etl import Sources, run_etl
+from ledgerhouse.warehouse.facts import FactTable
 from ledgerhouse.warehouse.star import Warehouse, stage_deliveries
 from tests.support import (
     at,
@@ -143,3 +146,17 @@ def test_a_backfill_shuffles_whole_facts_once(spark, inputs, tmp_path):
         (1, TXNS, TXNS, 0, 0, TXNS, 10 * TXNS),
         (2, 1, 0, 1, 0, TXNS, 10 * TXNS + 1),
     ]
+
+
+def test_an_upsert_shuffles_whole_facts_once(spark, inputs, tmp_path):
+    facts = FactTable(spark, f"{tmp_path}/facts")
+    with shuffling_at_most(spark, 170 * TXNS):
+        facts.upsert(inputs.bank_txns)
+    assert facts.totals() == (TXNS, 10 * TXNS + 1, 0)
+
+
+def test_transactions_before_any_expiry_or_block_are_not_shuffled(spark, inputs):
+    txns = inputs.bank_txns.union(frame(spark, [delivery(-1, "2030-01-01")], BANK_TXNS))
+    with shuffling_at_most(spark, TXNS):
+        hits = invalid_account(txns, inputs.accounts, inputs.blocklist)
+    assert rows_of(hits, "txn_id", "expired") == [(-1, True)]
